@@ -1,0 +1,8 @@
+"""The dates that queries assume unless the caller passes others. Jobs have no such defaults."""
+
+import datetime as dt
+
+FETCH_START = dt.date(2019, 1, 1)
+FETCH_END = dt.date(2026, 8, 18)
+RUN_DATE = dt.date(2026, 8, 22)
+MODELS_FRESH_FROM = dt.date(2026, 6, 1)
