@@ -84,10 +84,12 @@ def parse_price(text: Column) -> Column:
 
 def parse_volume(text: Column) -> Column:
     """Decimal text cut to a whole number; null if it is no number or does not fit 64 bits."""
+    digits, scientific = F.substring_index(text, ".", 1), _has_exponent(text)
+    below_one = F.when(scientific, F.abs(text.try_cast("double")) < 1)
     whole = (
-        F.when(F.abs(text.try_cast("double")) < 1, F.lit(0).cast("long"))
-        .when(_has_exponent(text), text.try_cast("decimal(38,18)").try_cast("long"))
-        .otherwise(F.substring_index(text, ".", 1).try_cast("long"))
+        F.when(below_one.otherwise(digits.isin("", "+", "-")), F.lit(0).cast("long"))
+        .when(scientific, text.try_cast("decimal(38,18)").try_cast("long"))
+        .otherwise(digits.try_cast("long"))
     )
     return F.when(text.rlike(_DECIMAL_NUMBER), whole)
 

@@ -15,7 +15,6 @@ from riskframe.functions.dates import forecast_date
 from riskframe.operators import arrays
 from riskframe.operators.market import MIN_RETURNS
 from riskframe.operators.series import TICKER, pack
-from riskframe.session import task_count
 
 MAX_PERSISTENCE = 0.999
 GRID_STEP = 0.02
@@ -37,7 +36,7 @@ def garch_volatility(returns: DataFrame, min_returns: int = MIN_RETURNS) -> Data
     moves = (F.array_min("log_return") < 0) | (F.array_max("log_return") > 0)
     usable = histories.where((F.col("n_returns") >= min_returns) & moves)
     fitted = ", ".join(f"{name} double" for name in _FITTED)
-    fits = usable.repartition(task_count(returns.sparkSession), "ticker_id").mapInArrow(
+    fits = usable.mapInArrow(
         _fit_batches, f"ticker_id long, n_returns long, forecast_date date, {fitted}"
     )
     return fits.select("ticker_id", "n_returns", *_FITTED[:-1], "forecast_date", _FITTED[-1])

@@ -11,7 +11,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.statistics import error_scores
+from riskframe.functions.statistics import array_mean, error_scores
 from riskframe.operators.features import FEATURES, SEQUENCE_LENGTH
 from riskframe.schemas import Table
 
@@ -32,20 +32,18 @@ _TERMS = [
 
 def with_terms(samples: DataFrame) -> DataFrame:
     """Replace each sample's ``x`` by the model's few terms."""
-    steps = range(SEQUENCE_LENGTH)
-    moves = [f"abs(x[{step}][{FEATURES.index('log_return')}])" for step in steps]
-    volumes = [f"x[{step}][{FEATURES.index('volume_z')}]" for step in steps]
-
-    def recent_mean(values: list[str], span: int) -> str:
-        return f"({' + '.join(values[-span:])}) / {span}"
-
-    median = f"sort_array(array({', '.join(moves)}))[{SEQUENCE_LENGTH // 2}]"
-    terms = samples.withColumn("median_move", F.expr(median)).selectExpr(
-        "*",
-        *[f"{recent_mean(moves, span)} AS mean_move_{span}" for span in _SPANS],
-        *[f"median_move * {recent_mean(volumes, span)} AS volume_effect_{span}" for span in _SPANS],
-    )
-    return terms.drop("x")
+    series = {
+        "moves": F.transform("x", lambda row: F.abs(row[FEATURES.index("log_return")])),
+        "volumes": F.transform("x", lambda row: row[FEATURES.index("volume_z")]),
+    }
+    median = F.sort_array("moves")[SEQUENCE_LENGTH // 2]
+    terms = {}
+    for span in _SPANS:
+        terms[f"mean_move_{span}"] = array_mean(F.slice("moves", -span, span))
+        busyness = array_mean(F.slice("volumes", -span, span))
+        terms[f"volume_effect_{span}"] = F.col("median_move") * busyness
+    described = samples.withColumns(series).withColumn("median_move", median)
+    return described.withColumns(terms).drop("x", *series)
 
 
 def fit_pooled_model(terms: DataFrame) -> LinearRegressionModel:

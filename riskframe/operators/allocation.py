@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.operators import arrays, skew
+from riskframe.operators import arrays
 from riskframe.operators.market import MIN_RETURNS
-from riskframe.operators.portfolios import member_series, portfolio_returns
+from riskframe.operators.portfolios import Book
 from riskframe.operators.returns import steps
 from riskframe.operators.series import PORTFOLIO, pack
 from riskframe.session import materialize, task_count
@@ -67,14 +67,13 @@ def propose_weights(
     block_members: int = BLOCK_MEMBERS,
 ) -> DataFrame:
     """Weights that total one for every member whose returns vary, and the volatility they give."""
-    dates = pack(portfolio_returns(prices, positions), PORTFOLIO)
-    dates = dates.where(F.size("price_date") >= min_dates)
-    held = positions.select("portfolio_id", "ticker_id")
+    book, held = Book(positions), positions.select("portfolio_id")
+    dates = pack(book.returns(prices), PORTFOLIO).where(F.size("price_date") >= min_dates)
     sizes = held.groupBy("portfolio_id").agg(F.ceil(F.count("*") / block_members).alias("n_blocks"))
 
     def members_where(condition: str) -> DataFrame:
         series = dates.join(sizes.where(condition), "portfolio_id")
-        members = member_series(held, series, steps(prices), "log_return")
+        members = book.member_series(series, steps(prices), "log_return")
         block = F.pmod(F.xxhash64("ticker_id"), "n_blocks").alias("block")
         return members.select("portfolio_id", block, "ticker_id", "log_return")
 
@@ -201,8 +200,10 @@ def _solve_across_blocks(members: DataFrame, objective: Objective) -> DataFrame:
     blocks = materialize(members.select(*_BLOCK, F.size("log_return").alias("n_dates")).distinct())
 
     def with_each_block(searches: DataFrame, function: Callable, schema: str) -> DataFrame:
-        copies = searches.join(blocks.select(*_BLOCK), "portfolio_id").toDF(*searches.columns, "block")
-        return members.groupBy(*_BLOCK).cogroup(copies.groupBy(*_BLOCK)).applyInArrow(function, schema)
+        copies = searches.join(blocks.select(*_BLOCK), "portfolio_id")
+        # Naming the columns anew lets Spark tell the two sides apart, which descend from one frame.
+        copies = copies.toDF(*copies.columns).groupBy(*_BLOCK)
+        return members.groupBy(*_BLOCK).cogroup(copies).applyInArrow(function, schema)
 
     portfolios = blocks.select("portfolio_id", "n_dates").distinct().groupBy(*PORTFOLIO)
     searches = materialize(portfolios.applyInArrow(start, _SEARCH_SCHEMA))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions import statistics as stats
-from riskframe.operators.portfolios import member_series, portfolio_returns
+from riskframe.operators.portfolios import Book
 from riskframe.operators.returns import steps
 from riskframe.operators.series import PORTFOLIO, pack
 
@@ -21,23 +21,22 @@ def var_contributions(prices: DataFrame, positions: DataFrame) -> DataFrame:
     A member's mean and its covariance with the portfolio are both linear in its returns. So one
     array of daily loadings per portfolio turns the marginal VaR into a single dot product.
     """
-    series = F.col("portfolio_return")
-    moments = [F.avg(series).alias("mean"), F.stddev_samp(series).alias("deviation")]
-    packed = pack(
-        portfolio_returns(prices, positions),
-        PORTFOLIO,
-        "portfolio_return",
-        totals=[*moments, stats.varies(series).alias("varies")],
-    )
-    n = F.size(series)
-    slope = F.try_divide(F.lit(stats.normal_quantile(CONFIDENCE)), (n - 1) * F.col("deviation"))
-    loadings = packed.where("varies").select(
+    book, series = Book(positions), F.col("portfolio_return")
+    spread = (F.count(series) - 1) * F.stddev_samp(series)
+    totals = [
+        F.count(series).alias("n"),
+        F.avg(series).alias("mean"),
+        F.try_divide(F.lit(stats.normal_quantile(CONFIDENCE)), spread).alias("slope"),
+        stats.varies(series).alias("varies"),
+    ]
+    packed = pack(book.returns(prices), PORTFOLIO, "portfolio_return", totals=totals)
+    loadings = packed.where("varies").selectExpr(
         "portfolio_id",
         "price_date",
-        F.transform(series, lambda p: 1 / n + slope * (p - F.col("mean"))).alias("loading"),
+        "transform(portfolio_return, p -> 1 / n + slope * (p - mean)) AS loading",
     )
     terms = F.zip_with("log_return", "loading", lambda r, loading: r * loading)
-    marginals = member_series(positions, loadings, steps(prices), "log_return").select(
+    marginals = book.member_series(loadings, steps(prices), "log_return").select(
         "portfolio_id", "ticker_id", "weight", stats.array_sum(terms).alias("marginal_var_95")
     )
     return marginals.withColumn("component_var_95", F.col("weight") * F.col("marginal_var_95"))
@@ -45,12 +44,12 @@ def var_contributions(prices: DataFrame, positions: DataFrame) -> DataFrame:
 
 def incremental_var(prices: DataFrame, positions: DataFrame) -> DataFrame:
     """Each portfolio's historical VaR, and what it would be on the same dates without a member."""
-    series = pack(portfolio_returns(prices, positions), PORTFOLIO, "portfolio_return").withColumn(
+    book = Book(positions.withColumn("weight", F.col("weight").cast("double")))
+    series = pack(book.returns(prices), PORTFOLIO, "portfolio_return").withColumn(
         "var_95", stats.historical_var(F.sort_array("portfolio_return"), CONFIDENCE)
     )
-    held = positions.withColumn("weight", F.col("weight").cast("double"))
-    rest = F.zip_with("portfolio_return", "log_return", lambda p, r: p - F.col("weight") * r)
-    members = member_series(held, series, steps(prices), "log_return")
+    rest = F.expr("zip_with(portfolio_return, log_return, (p, r) -> p - weight * r)")
+    members = book.member_series(series, steps(prices), "log_return")
     return members.withColumn("rest", F.sort_array(rest)).select(
         "portfolio_id",
         "ticker_id",

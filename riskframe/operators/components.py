@@ -2,9 +2,14 @@
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Long
 chains shrink geometrically, the number of edges never grows, and a node's neighbours are only ever
-aggregated, never gathered.
+aggregated, never gathered. Before each pass, tasks contract the edges that they happen to hold,
+which settles small graphs at once and shrinks large ones.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,20 +22,32 @@ def connected_components(pairs: DataFrame) -> DataFrame:
 
     A component's root is its smallest node.
     """
-    a, b = pairs.columns
-    downward = pairs.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("neighbour"))
-    edges = materialize(downward.where("node > neighbour").distinct())
-    while not _is_settled(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
-    return _smallest_neighbours(edges).withColumnRenamed("smallest", "root")
+    edges = _contracted(pairs.toDF("node", "neighbour"))
+    while not _is_star_forest(edges):
+        edges = _contracted(_small_star(materialize(_large_star(edges))))
+    return edges.withColumnRenamed("neighbour", "root").distinct()
+
+
+def _contracted(edges: DataFrame) -> DataFrame:
+    """An equivalent graph in which every edge leads from a larger node to a smaller one."""
+    return materialize(edges.distinct().mapInArrow(_contract, "node long, neighbour long"))
 
 
-def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.least(F.min("neighbour"), "node").alias("smallest"))
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        nodes, ends = np.unique([batch["node"], batch["neighbour"]], return_inverse=True)
+        ends, root = ends.reshape(2, -1), np.arange(len(nodes))
+        while (root[ends[0]] != root[ends[1]]).any():
+            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+            while (root != root[root]).any():
+                root = root[root]
+        leaves = nodes != nodes[root]
+        yield pa.record_batch({"node": nodes[leaves], "neighbour": nodes[root][leaves]})
 
 
 def _with_smallest(edges: DataFrame) -> DataFrame:
-    return skew.lookup(edges, _smallest_neighbours(edges), ["node"], "neighbour")
+    smallest = F.least(F.min("neighbour"), "node").alias("smallest")
+    return skew.with_group_totals(edges, ["node"], "neighbour", smallest)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -43,11 +60,11 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     moved = "IF(neighbour = smallest, node, neighbour) AS node"
-    return _with_smallest(edges).selectExpr(moved, "smallest AS neighbour").distinct()
+    return _with_smallest(edges).selectExpr(moved, "smallest AS neighbour")
 
 
-def _is_settled(edges: DataFrame) -> bool:
-    """Whether the two ends of every edge already see the same smallest node."""
-    theirs = _smallest_neighbours(edges).toDF("neighbour", "theirs")
-    ends = skew.lookup(_with_smallest(edges), theirs, ["neighbour"], "node", "left")
-    return ends.where("smallest <> coalesce(theirs, neighbour)").isEmpty()
+def _is_star_forest(edges: DataFrame) -> bool:
+    """Whether no node has two roots, counting a node that others point at as its own."""
+    claims = edges.union(edges.select("neighbour", "neighbour")).groupBy("node")
+    roots = claims.agg(F.min("neighbour").alias("least"), F.max("neighbour").alias("greatest"))
+    return roots.where("least < greatest").isEmpty()

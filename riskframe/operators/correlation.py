@@ -64,8 +64,9 @@ def _tile_pairs(
 ) -> DataFrame:
     histories = pack(returns, TICKER, "log_return").where(F.size("log_return") >= min_dates)
     held = positions.select("portfolio_id", "ticker_id")
-    tiled = skew.with_tiles(skew.with_blocks(held, PORTFOLIO, "ticker_id", block_tickers))
-    tiles = skew.fan_out(tiled, histories, TICKER, "portfolio_id", key_source=held)
+    tiled = skew.with_tiles(held, PORTFOLIO, "ticker_id", block_tickers)
+    tickers = skew.Shards(held, TICKER, skew.WIDE_SHARD_ROWS)
+    tiles = tickers.fan_out(tiled, histories, "portfolio_id")
     spread = tiles.repartition(task_count(returns.sparkSession), *_TILE)
     return spread.groupBy(*_TILE).applyInArrow(
         lambda tile: _compare_tile(tile, min_dates, min_correlation), _PAIR_SCHEMA

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from riskframe.functions import statistics as stats
 from riskframe.functions.dates import forecast_date
-from riskframe.operators.portfolios import member_series, portfolio_returns
+from riskframe.operators.portfolios import Book
 from riskframe.operators.returns import PER_SYMBOL, log_returns, steps
 from riskframe.operators.series import PORTFOLIO, TICKER, by_date, pack
-from riskframe.session import task_count
 
 # Returns in a rolling volatility, feature rows in a sample, and the shares of samples held out.
 VOLATILITY_WINDOW = 5
@@ -64,9 +63,7 @@ def volatility_features(
     """
     last_row = Window.unboundedFollowing if look_ahead else Window.currentRow
     scope = by_date(keys).rowsBetween(Window.unboundedPreceding, last_row)
-    spread = bars.repartition(task_count(bars.sparkSession), *keys)
-    rows = rolling_volatility(log_returns(spread, keys, align), keys)
-    rows = rows.where("rolling_vol IS NOT NULL")
+    rows = rolling_volatility(log_returns(bars, keys, align), keys).where("rolling_vol IS NOT NULL")
     logged = log_volume(F.col("volume")).alias("log_volume")
     rows = rows.select(*keys, "price_date", "log_return", "rolling_vol", logged)
     return rows.withColumn("volume_z", volume_zscore(F.col("log_volume"), scope))
@@ -159,15 +156,10 @@ def latest_window(
 
 def aligned_features(prices: DataFrame, positions: DataFrame) -> DataFrame:
     """Each member's latest features when its whole portfolio shares strictly aligned dates."""
-    dates = pack(portfolio_returns(prices, positions), PORTFOLIO)
+    book = Book(positions)
+    dates = pack(book.returns(prices), PORTFOLIO).where(F.size("price_date") >= VOLATILITY_WINDOW)
     daily = steps(prices).withColumn("log_volume", log_volume(F.col("volume")))
-    members = member_series(
-        positions,
-        dates.where(F.size("price_date") >= VOLATILITY_WINDOW),
-        daily,
-        "log_return",
-        "log_volume",
-    )
+    members = book.member_series(dates, daily, "log_return", "log_volume")
     recent, volumes = F.col("recent"), F.col("volumes")
     feature_rows = F.size("price_date") - VOLATILITY_WINDOW + 1
     described = members.withColumns(

@@ -43,19 +43,31 @@ def adjust_ohlc(feed: DataFrame) -> DataFrame:
     Where the close and the adjusted close are both positive, all four prices are scaled by their
     ratio. Volume is never scaled. A feed without ``adj_close`` is taken as already adjusted.
     """
-    return feed.withColumns(_adjusted_measures(feed)).drop("adj_close")
+    cleared = feed.withColumns({name: measures.finite(F.col(name)) for name in MEASURES})
+    if "adj_close" not in feed.columns:
+        return cleared
+    ratio = F.col("ratio")
+    scaled = {name: F.col(name) * F.coalesce(ratio, F.lit(1.0)) for name in PRICE_COLUMNS}
+    scaled["close_price"] = F.nvl2(ratio, "adj_close", "close_price")
+    return cleared.withColumn("ratio", _ratio()).withColumns(scaled).drop("adj_close", "ratio")
 
 
 def with_rejection_reason(feed: DataFrame) -> DataFrame:
     """Add the ``reason`` why the store cannot hold a delivery; it is null for accepted ones."""
-    symbol, adjusted = F.col("symbol"), _adjusted_measures(feed)
-    largest_price = F.greatest(*[F.abs(adjusted[name]) for name in PRICE_COLUMNS])
+    symbol = F.col("symbol")
+    # Only the largest price is scaled here. That keeps the generated filter small enough for the
+    # JVM to compile.
+    *others, close = [F.abs(measures.finite(F.col(name))) for name in PRICE_COLUMNS]
+    largest = F.greatest(*others)
+    if "adj_close" in feed.columns:
+        ratio = _ratio()
+        largest, close = largest * F.coalesce(ratio, F.lit(1.0)), F.nvl2(ratio, "adj_close", close)
     reason = (
         F.when(symbol.isNull() | (symbol == ""), "missing_symbol")
         .when(F.length(symbol) > MAX_SYMBOL_LENGTH, "long_symbol")
         .when(F.col("price_date").isNull(), "missing_date")
-        .when(largest_price >= measures.PRICE_OVERFLOW, "price_overflow")
-        .when(measures.volume_overflows(adjusted["volume"]), "volume_overflow")
+        .when(F.greatest(largest, close) >= measures.PRICE_OVERFLOW, "price_overflow")
+        .when(measures.volume_overflows(measures.finite(F.col("volume"))), "volume_overflow")
     )
     return feed.withColumn("reason", reason)
 
@@ -78,15 +90,8 @@ def rejected_deliveries(feed: DataFrame) -> DataFrame:
     return with_rejection_reason(feed).where("reason IS NOT NULL").distinct()
 
 
-def _adjusted_measures(feed: DataFrame) -> dict[str, Column]:
-    adjusted = {name: measures.finite(F.col(name)) for name in MEASURES}
-    if "adj_close" not in feed.columns:
-        return adjusted
-    close, adj_close = adjusted["close_price"], measures.finite(F.col("adj_close"))
-    scalable = (close > 0) & (adj_close > 0)
-    ratio = F.when(scalable, adj_close / close).otherwise(1.0)
-    return {
-        **{name: adjusted[name] * ratio for name in PRICE_COLUMNS},
-        "close_price": F.when(scalable, adj_close).otherwise(close),
-        "volume": adjusted["volume"],
-    }
+def _ratio() -> Column:
+    """The adjusted close over the close; null unless both are positive and finite."""
+    closes = F.col("adj_close"), F.col("close_price")
+    usable = (F.least(*closes) > 0) & (F.greatest(*closes) < float("inf"))
+    return F.when(usable, closes[0] / closes[1])

@@ -48,8 +48,8 @@ def stress_days(returns: DataFrame, positions: DataFrame, days: int = STRESS_DAY
     day = F.struct("market_return", "price_date")
     worst = ranked.agg(F.sort_array(F.collect_list(day))).scalar()
     ranks = range(1, days + 1)
-    stressed = returns.withColumn("rank", F.array_position(worst["price_date"], F.col("price_date")))
-    shocks = stressed.where("rank > 0").groupBy("ticker_id")
+    rank = F.array_position(worst["price_date"], F.col("price_date"))
+    shocks = returns.withColumn("rank", rank).where("rank > 0").groupBy("ticker_id")
     shocks = shocks.agg(*[F.expr(f"max(IF(rank = {n}, log_return, NULL)) AS r{n}") for n in ranks])
     outcomes = ", ".join(
         f"struct(sum(DOUBLE(weight) * r{n}) AS portfolio_return,"

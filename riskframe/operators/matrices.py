@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.operators import skew
-from riskframe.operators.portfolios import member_days
+from riskframe.operators.portfolios import Book
 from riskframe.operators.series import TICKER
 from riskframe.operators.tickers import ticker_symbols
 
@@ -107,16 +107,17 @@ def _matrix_rows(prices: DataFrame, members: DataFrame, cell_type: str) -> DataF
     )
     values = ("close_price", "volume")
     bars = prices.withColumns({name: F.col(name).cast(cell_type) for name in values})
-    dates = member_days(placed, bars, *values).groupBy("portfolio_id", "width", "price_date")
-    rows = dates.agg(
+    cells = Book(placed).member_days(bars, *values)
+    rows = cells.groupBy("portfolio_id", "width", "price_date").agg(
         F.sort_array(F.collect_list(F.struct("place", *values))).alias("cells"),
         F.count_if(F.col("close_price").cast("double") > 0).alias("n_positive"),
     )
 
     def with_holes(name: str) -> str:
         before = "cell.place - coalesce(get(cells, i - 1).place, 0) - 1"
-        padded = f"transform(cells, (cell, i) -> array_repeat(NULL, {before}) || array(cell.{name}))"
-        filled = f"flatten({padded}) || array_repeat(NULL, width - element_at(cells, -1).place)"
+        padded = f"array_repeat(NULL, {before}) || array(cell.{name})"
+        after = "array_repeat(NULL, width - element_at(cells, -1).place)"
+        filled = f"flatten(transform(cells, (cell, i) -> {padded})) || {after}"
         return f"IF(size(cells) = width, cells.{name}, {filled})"
 
     return rows.selectExpr(

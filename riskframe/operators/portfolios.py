@@ -10,21 +10,99 @@ A portfolio's *members* are its positions whose ticker has a bar, whatever their
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.operators import skew
 from riskframe.operators.returns import STRICT, is_strict, log_returns, steps
 from riskframe.operators.series import PORTFOLIO, TICKER, by_date, pack, pack_by_day, unpack
-from riskframe.session import task_count
+from riskframe.session import concurrently, task_count
 
 STORED_WEIGHTS = {"portfolio_return": "weight"}
 
 
+class Book:
+    """Positions together with their hot tickers and portfolios, which are looked for only once."""
+
+    def __init__(self, positions: DataFrame):
+        self.positions = positions
+        probes = [
+            partial(skew.Shards, positions, keys, skew.WIDE_SHARD_ROWS)
+            for keys in (TICKER, PORTFOLIO)
+        ]
+        self._tickers, self._portfolios = concurrently(positions.sparkSession, probes)
+
+    def members(self, prices: DataFrame) -> DataFrame:
+        priced = prices.select("ticker_id").distinct()
+        return self._tickers.join(self.positions, priced, "portfolio_id")
+
+    def returns(
+        self, prices: DataFrame, align: str = STRICT, weights: Mapping[str, str] = STORED_WEIGHTS
+    ) -> DataFrame:
+        """See :func:`portfolio_returns`."""
+        terms = {name: f"{weight} * log_return" for name, weight in weights.items()}
+        if is_strict(align):
+            days = self.member_days(steps(prices), "previous_date", "log_return")
+            sums = self.sum_members(days, ["price_date", "previous_date"], {**terms, "takers": "1"})
+            # No step has more takers than members. An equality would become a second join key and
+            # cost a shuffle.
+            sums = self.with_member_count(sums, prices).where("takers >= n_members")
+        else:
+            days = self.member_days(log_returns(prices), "log_return")
+            sums = self.sum_members(days, ["price_date"], terms)
+        return sums.select("portfolio_id", "price_date", *weights)
+
+    def member_days(self, daily: DataFrame, *values: str) -> DataFrame:
+        """One row per position and date of its ticker, partitioned by shard of its portfolio.
+
+        Weights come as doubles, converted once per position instead of once per date.
+        """
+        weights = [name for name, kind in self.positions.dtypes if kind.startswith("decimal")]
+        positions = self.positions.withColumns({n: F.col(n).cast("double") for n in weights})
+        held = self._tickers.fan_out(positions, pack(daily, TICKER, *values), "portfolio_id")
+        shard, tasks = self._portfolios.columns, task_count(daily.sparkSession)
+        gathered = self._portfolios.assign(held, "ticker_id").repartition(tasks, *shard)
+        # The order fixes how sums come out to the last bit, and keeps the active ones in cache.
+        return unpack(gathered.sortWithinPartitions(*shard, "ticker_id"), *values)
+
+    def sum_members(
+        self, days: DataFrame, by: Sequence[str], terms: Mapping[str, str]
+    ) -> DataFrame:
+        """Sum SQL ``terms`` of :meth:`member_days` in each shard, and then across shards."""
+        shard = self._portfolios.columns
+        partial_sums = [F.expr(f"sum({term}) AS {name}") for name, term in terms.items()]
+        sums = days.groupBy(*shard, *by).agg(*partial_sums)
+        if shard == list(PORTFOLIO):
+            return sums
+        gathered = sums.repartition(*PORTFOLIO).groupBy(*PORTFOLIO, *by)
+        return gathered.agg(*[F.sum(name).alias(name) for name in terms])
+
+    def with_member_count(self, rows: DataFrame, prices: DataFrame) -> DataFrame:
+        """Add ``n_members`` to a portfolio's daily rows."""
+        members = self.members(prices).groupBy("portfolio_id")
+        return rows.join(members.agg(F.count("*").alias("n_members")), "portfolio_id")
+
+    def member_series(self, series: DataFrame, daily: DataFrame, *values: str) -> DataFrame:
+        """One row per member, holding its ticker's ``values`` on its portfolio's dates.
+
+        ``series`` is a packed frame with one row per portfolio. Its columns are repeated for each
+        member, and each of ``values`` becomes an array parallel to its ``price_date``.
+        """
+        histories = pack_by_day(daily, TICKER, *values)
+        held = self._tickers.fan_out(self.positions, histories, "portfolio_id")
+        on_dates = {
+            name: F.expr(f"transform(price_date, day -> get({name}, datediff(day, first_day)))")
+            for name in values
+        }
+        members = self._portfolios.fan_out(held, series, "ticker_id")
+        return members.withColumns(on_dates).drop("first_day")
+
+
 def align_weights(prices: DataFrame, positions: DataFrame) -> DataFrame:
     """The members of each portfolio. The weight of a ticker without bars is not handed on."""
-    return positions.join(prices.select("ticker_id").distinct(), "ticker_id", "left_semi")
+    return Book(positions).members(prices)
 
 
 def portfolio_returns(
@@ -38,31 +116,18 @@ def portfolio_returns(
     ``weights`` maps each output column to a weight column of ``positions``, so that several
     weightings share one pass. Per symbol, a date counts as soon as one member has a return.
     """
-    as_doubles = [f"CAST({weight} AS double) AS {weight}" for weight in weights.values()]
-    held = positions.selectExpr("portfolio_id", "ticker_id", *as_doubles)
-    terms = {name: F.col(weight) * F.col("log_return") for name, weight in weights.items()}
-    if is_strict(align):
-        days = member_days(held, steps(prices), "previous_date", "log_return")
-        sums = _sum_members(days, ["price_date", "previous_date"], {**terms, "takers": F.lit(1)})
-        # No step has more takers than members. An equality would become a second join key and
-        # cost a shuffle.
-        sums = sums.join(_member_counts(prices, held), "portfolio_id").where("takers >= n_members")
-    else:
-        days = member_days(held, log_returns(prices), "log_return")
-        sums = _sum_members(days, ["price_date"], terms)
-    return sums.select("portfolio_id", "price_date", *weights)
+    return Book(positions).returns(prices, align, weights)
 
 
 def date_alignment(prices: DataFrame, positions: DataFrame) -> DataFrame:
     """How many dates of each portfolio's calendar are complete, and how many have a return."""
-    held = positions.select("portfolio_id", "ticker_id")
-    bars = prices.withColumn("usable", F.col("close_price") > 0)
-    closes = {"n_closes": F.when(F.col("usable"), 1).otherwise(0)}
-    calendar = _sum_members(member_days(held, bars, "usable"), ["price_date"], closes)
+    book = Book(positions)
+    days = book.member_days(prices.withColumn("usable", F.col("close_price") > 0), "usable")
+    calendar = book.sum_members(days, ["price_date"], {"n_closes": "IF(usable, 1, 0)"})
     complete = F.col("n_closes") == F.col("n_members")
     return_date = F.when(complete & F.lag(complete).over(by_date(PORTFOLIO)), F.col("price_date"))
     counts = (
-        calendar.join(_member_counts(prices, held), "portfolio_id")
+        book.with_member_count(calendar, prices)
         .withColumn("return_date", return_date)
         .groupBy("portfolio_id", "n_members")
         .agg(
@@ -73,47 +138,4 @@ def date_alignment(prices: DataFrame, positions: DataFrame) -> DataFrame:
             F.max("return_date").alias("last_return_date"),
         )
     )
-    return held.select("portfolio_id").distinct().join(counts, "portfolio_id", "left").fillna(0)
-
-
-def member_series(
-    positions: DataFrame, series: DataFrame, daily: DataFrame, *values: str
-) -> DataFrame:
-    """One row per member, holding its ticker's ``values`` on its portfolio's dates.
-
-    ``series`` is a packed frame with one row per portfolio. Its columns are repeated for each
-    member, and each of ``values`` becomes an array parallel to its ``price_date``.
-    """
-    dated = skew.fan_out(positions, series, PORTFOLIO, "ticker_id")
-    joined = skew.fan_out(
-        dated, pack_by_day(daily, TICKER, *values), TICKER, "portfolio_id", key_source=positions
-    )
-
-    def on_dates(name: str) -> Column:
-        return F.transform("price_date", lambda day: F.get(name, F.datediff(day, "first_day")))
-
-    return joined.withColumns({name: on_dates(name) for name in values}).drop("first_day")
-
-
-def member_days(positions: DataFrame, daily: DataFrame, *values: str) -> DataFrame:
-    """One row per position and date of its ticker, partitioned by portfolio and ``slice``."""
-    histories = skew.fan_out(positions, pack(daily, TICKER, *values), TICKER, "portfolio_id")
-    wide = skew.hot_keys(positions, PORTFOLIO, skew.WIDE_SHARD_ROWS)
-    sliced = skew.with_shard(histories, wide, PORTFOLIO, "ticker_id", "slice")
-    gathered = sliced.repartition(task_count(positions.sparkSession), "portfolio_id", "slice")
-    # The order fixes how the sums come out to the last bit, and keeps the active ones in cache.
-    return unpack(gathered.sortWithinPartitions("portfolio_id", "slice", "ticker_id"), *values)
-
-
-def _member_counts(prices: DataFrame, positions: DataFrame) -> DataFrame:
-    members = align_weights(prices, positions)
-    return members.groupBy("portfolio_id").agg(F.count("*").alias("n_members"))
-
-
-def _sum_members(days: DataFrame, by: Sequence[str], terms: Mapping[str, Column]) -> DataFrame:
-    """Sum within each slice, where no shuffle is needed, and then across a portfolio's slices."""
-    slices = days.groupBy("portfolio_id", "slice", *by).agg(
-        *[F.sum(term).alias(name) for name, term in terms.items()]
-    )
-    gathered = slices.repartition("portfolio_id").groupBy("portfolio_id", *by)
-    return gathered.agg(*[F.sum(name).alias(name) for name in terms])
+    return positions.select(*PORTFOLIO).distinct().join(counts, "portfolio_id", "left").fillna(0)

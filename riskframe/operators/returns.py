@@ -13,10 +13,11 @@ exactly when as many tickers take one step to it as the group has, which is a pl
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.operators.series import TICKER, by_date, join_by_date
+from riskframe.operators.series import TICKER, join_by_date
+from riskframe.session import task_count
 
 STRICT = "strict"
 PER_SYMBOL = "per_symbol"
@@ -31,16 +32,15 @@ def is_strict(align: str) -> bool:
 
 def steps(bars: DataFrame, keys: Sequence[str] = TICKER) -> DataFrame:
     """The bars that end a step, with its ``previous_date`` and ``log_return``."""
-    close, history = F.col("close_price").cast("double"), by_date(keys)
-    paired = bars.withColumns(
-        {
-            "previous_date": F.lag("price_date").over(history),
-            "previous_close": F.lag(close).over(history),
-        }
+    history = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY price_date)"
+    paired = bars.repartition(task_count(bars.sparkSession), *keys).selectExpr(
+        "*",
+        f"lag(price_date) {history} AS previous_date",
+        f"lag(DOUBLE(close_price)) {history} AS previous_close",
+    )
+    return paired.where("close_price > 0 AND previous_close > 0").selectExpr(
+        *bars.columns, "previous_date", "ln(DOUBLE(close_price) / previous_close) AS log_return"
     )
-    usable = paired.where("close_price > 0 AND previous_close > 0")
-    log_return = F.log(close / F.col("previous_close"))
-    return usable.withColumn("log_return", log_return).drop("previous_close")
 
 
 def log_returns(
@@ -52,11 +52,12 @@ def log_returns(
     return steps(bars.where("close_price > 0"), keys)
 
 
-def aligned_dates(bars: DataFrame, keys: Sequence[str] = TICKER) -> DataFrame:
-    """The dates on which all tickers of ``bars`` have a strictly aligned return."""
+def aligned_dates(bars: DataFrame, keys: Sequence[str] = TICKER, *totals: Column) -> DataFrame:
+    """The dates on which all tickers have a strictly aligned return, with ``totals`` of these."""
     n_tickers = bars.agg(F.count_distinct(*keys)).scalar()
-    takers = steps(bars, keys).groupBy("price_date", "previous_date").count()
-    return takers.where(F.col("count") == n_tickers).select("price_date")
+    taken = steps(bars, keys).groupBy("price_date", "previous_date")
+    counted = taken.agg(F.count("*").alias("takers"), *totals)
+    return counted.where(F.col("takers") == n_tickers).drop("previous_date", "takers")
 
 
 def complete_dates(bars: DataFrame, keys: Sequence[str] = TICKER) -> DataFrame:

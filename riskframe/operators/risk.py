@@ -14,8 +14,8 @@ from riskframe.functions import statistics as stats
 from riskframe.functions.measures import equal_weight
 from riskframe.operators.holdings import rebalance_equally
 from riskframe.operators.portfolios import portfolio_returns
-from riskframe.operators.returns import is_strict, log_returns
-from riskframe.operators.series import PORTFOLIO, as_of_join, by_date, pack
+from riskframe.operators.returns import aligned_dates, is_strict, log_returns
+from riskframe.operators.series import PORTFOLIO, TICKER, as_of_join, by_date, pack
 from riskframe.schemas import WEIGHT_TOTAL
 
 # The confidence levels at which Value-at-Risk is published, in percent.
@@ -64,10 +64,12 @@ def universe_risk(prices: DataFrame, tickers: DataFrame, align: str) -> DataFram
     Strict alignment goes with the stored four-decimal weight. Per-symbol alignment is meant for
     wide universes, where that weight would vanish, and goes with the exact one.
     """
-    n = F.nullif(F.count("*"), F.lit(0))
-    weight = tickers.agg(equal_weight(n).cast("double") if is_strict(align) else 1 / n).scalar()
-    sums = log_returns(prices, align=align).groupBy("price_date")
-    sums = sums.agg(F.sum("log_return").alias("total"))
+    n, total = F.nullif(F.count("*"), F.lit(0)), F.sum("log_return").alias("total")
+    if is_strict(align):
+        share, sums = equal_weight(n).cast("double"), aligned_dates(prices, TICKER, total)
+    else:
+        share, sums = 1 / n, log_returns(prices).groupBy("price_date").agg(total)
+    weight = tickers.agg(share).scalar()
     return risk_summary(sums.withColumn("portfolio_return", F.col("total") * weight), keys=())
 
 

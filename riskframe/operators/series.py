@@ -26,16 +26,15 @@ def pack(
     ``totals`` are further aggregates to take in the same pass.
     """
     columns = ["price_date", *values]
-    days = F.sort_array(F.collect_list(F.struct(*columns))).alias("days")
-    grouped = daily.groupBy(*keys).agg(days, *totals)
-    return grouped.select("*", *[f"days.{name}" for name in columns]).drop("days")
+    grouped = daily.groupBy(*keys).agg(_days(values), *totals)
+    return grouped.selectExpr("*", *[f"days.{name}" for name in columns]).drop("days")
 
 
 def unpack(packed: DataFrame, *values: str) -> DataFrame:
     """The inverse of :func:`pack`; other columns are repeated on every date."""
-    days = packed.select("*", F.posexplode("price_date").alias("day_no", "day"))
-    cells = {name: F.col(name)[F.col("day_no")] for name in values}
-    return days.withColumns({"price_date": F.col("day"), **cells}).drop("day_no", "day")
+    repeated = [name for name in packed.columns if name not in ("price_date", *values)]
+    days = packed.selectExpr(*repeated, *values, "posexplode(price_date) AS (i, price_date)")
+    return days.selectExpr(*repeated, "price_date", *[f"{name}[i] AS {name}" for name in values])
 
 
 def pack_by_day(daily: DataFrame, keys: Sequence[str], *values: str) -> DataFrame:
@@ -43,13 +42,14 @@ def pack_by_day(daily: DataFrame, keys: Sequence[str], *values: str) -> DataFram
 
     Days without a row hold null. The value of any date can then be found without a search.
     """
-    skipped = "IF(i = 0, 0, datediff(price_date[i], price_date[i - 1]) - 1)"
+    skipped = "IF(i = 0, 0, datediff(day.price_date, days[i - 1].price_date) - 1)"
     spaced = [
-        f"flatten(transform({name}, (v, i) -> concat(array_repeat(NULL, {skipped}), array(v))))"
+        f"flatten(transform(days, (day, i) -> array_repeat(NULL, {skipped}) || array(day.{name})))"
         f" AS {name}"
         for name in values
     ]
-    return pack(daily, keys, *values).selectExpr(*keys, "price_date[0] AS first_day", *spaced)
+    grouped = daily.groupBy(*keys).agg(_days(values))
+    return grouped.selectExpr(*keys, "days[0].price_date AS first_day", *spaced)
 
 
 def trading_calendar(daily: DataFrame) -> DataFrame:
@@ -95,3 +95,8 @@ def as_of_join(
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     matched = timeline.withColumn("nearest", F.last("state", ignorenulls=True).over(so_far))
     return matched.where(is_event).select(*events.columns, "nearest.*")
+
+
+def _days(values: Sequence[str]) -> Column:
+    fields = ", ".join(["price_date", *values])
+    return F.expr(f"sort_array(collect_list(struct({fields}))) AS days")

@@ -58,7 +58,8 @@ def correlated_pairs(
     pairs = candidates = materialize(_candidates(materialize(signatures), min_correlation))
     for side, other in ("ab", "ba"):
         named = vectors.toDF(f"ticker_{side}", f"dates_{side}", f"unit_{side}")
-        pairs = skew.fan_out(pairs, named, [f"ticker_{side}"], f"ticker_{other}", candidates)
+        shards = skew.Shards(candidates, [f"ticker_{side}"], skew.WIDE_SHARD_ROWS)
+        pairs = shards.fan_out(pairs, named, f"ticker_{other}")
     exact = pairs.mapInArrow(_dot_products, "ticker_a long, ticker_b long, correlation double")
     return exact.where(F.col("correlation") >= min_correlation)
 
@@ -81,7 +82,7 @@ def _candidates(signatures: DataFrame, min_correlation: float) -> DataFrame:
     expected = _FINGERPRINT_BITS * flip
     most_flips = expected + _FINGERPRINT_DEVIATIONS * math.sqrt(expected * (1 - flip))
     flips = " + ".join(f"bit_count(a{word} ^ b{word})" for word in words)
-    met = skew.match_within(a, b, ["band", "bucket"], "ticker_a", BUCKET_SHARD_ROWS)
+    met = skew.Shards(a, ["band", "bucket"], BUCKET_SHARD_ROWS).fan_out(a, b, "ticker_a")
     alike = met.where(f"ticker_a < ticker_b AND {flips} <= {math.ceil(most_flips)}")
     return alike.select("ticker_a", "ticker_b").distinct()
 

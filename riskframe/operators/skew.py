@@ -2,7 +2,8 @@
 
 Adaptive execution splits a skewed join only when the skew shows in the bytes going in, and not
 when one side is an aggregate. Here a few thin rows of one ticker or portfolio fan out into whole
-histories, so hot keys are found and split explicitly.
+histories, so hot keys are split explicitly. They are found by a quick count when the plan is
+built; without any, the plan is a plain join. They affect only balance, never a result.
 """
 
 from collections.abc import Sequence
@@ -12,61 +13,68 @@ from pyspark.sql import functions as F
 
 from riskframe.session import task_count
 
-# A key is hot only if it holds more than 1 / MAX_HOT_KEYS of all rows. No table, whatever its size,
-# has more such keys than this, which is the bound under which they are broadcast.
-MAX_HOT_KEYS = 100_000
+# Only the heaviest keys are split, which is the bound under which their list is broadcast. Any
+# other key holds at most 1 / MAX_HOT_KEYS of the rows, and is joined in the ordinary way.
+MAX_HOT_KEYS = 50_000
 MAX_SHARDS = 4_096
 
 # Rows of one key that a task takes: when each row stays a row, and when each gains a history.
-THIN_SHARD_ROWS = 100_000
-WIDE_SHARD_ROWS = 256
-
-
-def with_shard(
-    rows: DataFrame, hot: DataFrame, keys: Sequence[str], spread_by: str, name: str
-) -> DataFrame:
-    """Add column ``name``: 0 for ordinary keys, and a hash of ``spread_by`` for hot ones."""
-    shard = F.coalesce(F.pmod(F.xxhash64(spread_by), "n_shards"), F.lit(0))
-    return rows.join(hot, list(keys), "left").withColumn(name, shard).drop("n_shards")
-
-
-def hot_keys(rows: DataFrame, keys: Sequence[str], shard_rows: int) -> DataFrame:
-    """The keys that are worth splitting, each with its number of shards."""
-    floor = rows.agg(F.greatest(F.count("*") / MAX_HOT_KEYS, F.lit(shard_rows))).scalar()
-    hot = rows.groupBy(*keys).count().where(F.col("count") > floor)
-    shards = F.least(F.ceil(F.col("count") / shard_rows), F.lit(MAX_SHARDS))
-    return F.broadcast(hot.select(*keys, shards.alias("n_shards")))
+THIN_SHARD_ROWS = 20_000
+WIDE_SHARD_ROWS = 512
+
+
+class Shards:
+    """The hot keys of a frame, each with the number of shards to spread it over."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], shard_rows: int):
+        self.keys = list(keys)
+        counts = rows.groupBy(*keys).count().where(f"count > {shard_rows}")
+        heaviest = counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).toArrow()
+        self._n_shards = f"least(ceil(coalesce(hot_rows, 1) / {shard_rows}), {MAX_SHARDS})"
+        self._hot = None
+        if heaviest.num_rows:
+            hot = heaviest.rename_columns([*keys, "hot_rows"])
+            self._hot = F.broadcast(rows.sparkSession.createDataFrame(hot))
+
+    @property
+    def columns(self) -> list[str]:
+        """What identifies a shard: the keys and, if any key is hot, a number."""
+        return self.keys if self._hot is None else [*self.keys, "shard"]
+
+    def assign(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        """Put each row into one shard of its key, by a hash of ``spread_by``."""
+        return self._with_shard(rows, f"pmod(xxhash64({spread_by}), {self._n_shards})")
+
+    def replicate(self, rows: DataFrame) -> DataFrame:
+        """Copy each row into every shard of its key."""
+        return self._with_shard(rows, f"explode(sequence(0, {self._n_shards} - 1))")
+
+    def join(
+        self, many: DataFrame, one: DataFrame, spread_by: str, how: str = "inner"
+    ) -> DataFrame:
+        """Join ``many`` to a frame with one thin row per key."""
+        joined = self.assign(many, spread_by).join(self.replicate(one), self.columns, how)
+        return joined.drop("shard")
+
+    def fan_out(self, many: DataFrame, wide: DataFrame, spread_by: str) -> DataFrame:
+        """An inner join whose output dwarfs its input, and so has to keep all tasks busy."""
+        tasks = task_count(many.sparkSession)
+        left = self.assign(many, spread_by).repartition(tasks, *self.columns)
+        right = self.replicate(wide).repartition(tasks, *self.columns)
+        return left.join(right.hint("merge"), self.columns).drop("shard")
+
+    def _with_shard(self, rows: DataFrame, shard: str) -> DataFrame:
+        if self._hot is None:
+            return rows
+        sized = rows.join(self._hot, self.keys, "left")
+        return sized.withColumn("shard", F.expr(shard)).drop("hot_rows")
 
 
 def lookup(
     many: DataFrame, one: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Join ``many`` to a frame with one row per key, spreading hot keys by ``spread_by``."""
-    left, right = _sharded_sides(many, one, hot_keys(many, keys, THIN_SHARD_ROWS), keys, spread_by)
-    return left.join(right, [*keys, "join_shard"], how).drop("join_shard")
-
-
-def fan_out(
-    many: DataFrame,
-    one: DataFrame,
-    keys: Sequence[str],
-    spread_by: str,
-    key_source: DataFrame | None = None,
-) -> DataFrame:
-    """An inner :func:`lookup` of wide rows, such as histories, whose output dwarfs its input.
-
-    If ``many`` is costly, pass as ``key_source`` a cheap frame in which the same keys are hot.
-    """
-    hot = hot_keys(many if key_source is None else key_source, keys, WIDE_SHARD_ROWS)
-    return _join_in_parallel(*_sharded_sides(many, one, hot, keys, spread_by), keys)
-
-
-def match_within(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: str, shard_rows: int
-) -> DataFrame:
-    """An inner join with many rows per key on both sides, whose hot keys are split by ``left``."""
-    left, right = _sharded_sides(left, right, hot_keys(left, keys, shard_rows), keys, spread_by)
-    return _join_in_parallel(left, right, keys)
+    """Join ``many`` to a frame with one thin row per key, spreading hot keys by ``spread_by``."""
+    return Shards(many, keys, THIN_SHARD_ROWS).join(many, one, spread_by, how)
 
 
 def with_group_totals(
@@ -76,33 +84,17 @@ def with_group_totals(
     return lookup(rows, rows.groupBy(*keys).agg(*totals), keys, spread_by)
 
 
-def with_blocks(rows: DataFrame, keys: Sequence[str], spread_by: str, block_rows: int) -> DataFrame:
-    """Cut every group into ``n_blocks`` of about ``block_rows`` rows, numbered by ``block``."""
-    blocks = F.ceil(F.count("*") / block_rows).alias("n_blocks")
-    sized = with_group_totals(rows, keys, spread_by, blocks)
-    return sized.withColumn("block", F.pmod(F.xxhash64(spread_by, *keys), "n_blocks"))
-
-
-def with_tiles(blocked: DataFrame) -> DataFrame:
-    """Copy rows from :func:`with_blocks` into tiles, one tile for each two blocks of a group.
+def with_tiles(rows: DataFrame, keys: Sequence[str], spread_by: str, block_rows: int) -> DataFrame:
+    """Cut each group into blocks of about ``block_rows``, and copy rows into a tile per two blocks.
 
     Two rows of different blocks meet in exactly one tile, ``(low_block, high_block)``. Two rows
-    of the same block are to be compared only in the tile whose two numbers are equal.
+    of the same ``block`` are to be compared only in the tile whose two numbers are equal.
     """
-    partner = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1))
-    tile = {"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")}
-    return blocked.withColumn("partner", partner).withColumns(tile).drop("partner", "n_blocks")
-
-
-def _sharded_sides(
-    many: DataFrame, one: DataFrame, hot: DataFrame, keys: Sequence[str], spread_by: str
-) -> tuple[DataFrame, DataFrame]:
-    every_shard = F.sequence(F.lit(0).cast("long"), F.coalesce("n_shards", F.lit(1)) - 1)
-    copies = one.join(hot, list(keys), "left").withColumn("join_shard", F.explode(every_shard))
-    return with_shard(many, hot, keys, spread_by, "join_shard"), copies.drop("n_shards")
-
-
-def _join_in_parallel(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    on, tasks = [*keys, "join_shard"], task_count(left.sparkSession)
-    joined = left.repartition(tasks, *on).join(right.repartition(tasks, *on).hint("merge"), on)
-    return joined.drop("join_shard")
+    n_blocks = F.ceil(F.count("*") / block_rows).alias("n_blocks")
+    blocks = with_group_totals(rows, keys, spread_by, n_blocks).selectExpr(
+        *rows.columns,
+        f"pmod(xxhash64({spread_by}), n_blocks) AS block",
+        "explode(sequence(0, n_blocks - 1)) AS partner",
+    )
+    tile = ["least(block, partner) AS low_block", "greatest(block, partner) AS high_block"]
+    return blocks.selectExpr(*rows.columns, "block", *tile)

@@ -83,6 +83,12 @@ def restate_from_feed(store: Store, feed: DataFrame) -> DataFrame:
     return by_symbol(restated.where("changed_measures > 0"), tickers).drop("id")
 
 
+def stored_bars(store: Store) -> DataFrame:
+    """The price table with symbols in place of ids."""
+    with store.transaction() as snapshot:
+        return by_symbol(snapshot.read(DAILY_PRICES), snapshot.read(TICKERS)).drop("id")
+
+
 def as_price_rows(draft: Store, bars: DataFrame) -> DataFrame:
     """Give one row per registered symbol and date the ticker id, and the id it gets if new."""
     keyed = resolve_ticker_ids(bars, draft.read(TICKERS))

@@ -19,13 +19,16 @@ members AS (SELECT * FROM positions WHERE ticker_id IN (SELECT ticker_id FROM da
 # Each portfolio's full date-by-member grid, from which dates with a hole are then removed.
 PORTFOLIO_RETURNS = f"""
 {POSITIONS},
-calendars AS (SELECT DISTINCT portfolio_id, price_date FROM members JOIN daily_prices USING (ticker_id)),
+calendars AS (
+    SELECT DISTINCT portfolio_id, price_date FROM members JOIN daily_prices USING (ticker_id)
+),
 grid AS (
     SELECT portfolio_id, ticker_id, price_date, weight, close_price, volume,
            CASE WHEN close_price > 0 THEN close_price::DOUBLE END AS usable,
-           ln(usable / lag(usable) OVER (PARTITION BY portfolio_id, ticker_id ORDER BY price_date)) AS r
+           ln(usable / lag(usable) OVER member) AS r
     FROM calendars JOIN members USING (portfolio_id)
     LEFT JOIN daily_prices USING (ticker_id, price_date)
+    WINDOW member AS (PARTITION BY portfolio_id, ticker_id ORDER BY price_date)
 ),
 portfolio_returns AS (
     SELECT portfolio_id, price_date, sum(weight::DOUBLE * r ORDER BY ticker_id) AS p

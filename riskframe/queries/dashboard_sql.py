@@ -28,7 +28,8 @@ SELECT *, lag(calc_date) OVER dated AS previous_date,
 FROM last_runs WINDOW dated AS (PARTITION BY portfolio_id ORDER BY calc_date)"""
 
 PANEL_VOLATILITY = with_symbols("""
-SELECT ticker_id, count(*) AS n_forecasts, sum(predicted_volatility)::DECIMAL(20,6) AS total_predicted
+SELECT ticker_id, count(*) AS n_forecasts,
+       sum(predicted_volatility)::DECIMAL(20,6) AS total_predicted
 FROM volatility_forecasts GROUP BY ticker_id""")
 
 PORTFOLIO_PRICE_VOLUME_MATRIX = f"""

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskframe.operators import features
 from riskframe.operators.tickers import by_symbol
 from riskframe.plans import volatility
-from riskframe.queries.holdings import prices_and_positions
+from riskframe.queries.inputs import prices_and_positions
 from riskframe.schemas import DAILY_PRICES, TICKERS
 from riskframe.session import scratch_folder
 from riskframe.sources.tables import read_tables, scratch_store

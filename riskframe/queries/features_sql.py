@@ -13,8 +13,8 @@ rolled AS (
     QUALIFY count(*) OVER recent = 5
 ),
 features AS (
-    SELECT *, CASE WHEN min(log_volume) OVER scope < max(log_volume) OVER scope
-                   THEN (log_volume - avg(log_volume) OVER scope) / stddev_samp(log_volume) OVER scope
+    SELECT *, CASE WHEN min(log_volume) OVER scope < max(log_volume) OVER scope THEN
+                  (log_volume - avg(log_volume) OVER scope) / stddev_samp(log_volume) OVER scope
               END AS volume_z
     FROM rolled WINDOW scope AS (PARTITION BY {keys} {score_order})
 )"""

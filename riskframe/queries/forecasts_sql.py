@@ -28,7 +28,8 @@ WITH {_KEPT}
 SELECT forecast_date, sum(n)::BIGINT AS n_tickers, count(*) AS distinct_values,
        first(prediction ORDER BY n DESC, prediction) AS common_value, max(n) AS common_count,
        max(prediction) - min(prediction) AS spread, max(n) >= 2 AND max(n) > sum(n) / 2 AS collapsed
-FROM (SELECT forecast_date, predicted_volatility AS prediction, count(*) AS n FROM kept GROUP BY ALL)
+FROM (SELECT forecast_date, predicted_volatility AS prediction, count(*) AS n
+      FROM kept GROUP BY ALL)
 GROUP BY forecast_date"""
 
 LATEST_FORECAST_RANKING = with_symbols(f"""

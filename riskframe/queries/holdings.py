@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskframe.operators import allocation, holdings, risk
 from riskframe.operators.portfolios import align_weights as priced_positions
 from riskframe.plans import portfolios
+from riskframe.queries.inputs import prices_and_positions
 from riskframe.schemas import DAILY_PRICES, PORTFOLIO_HOLDINGS, TICKERS
 from riskframe.sources.tables import read_tables, scratch_store
 
@@ -46,8 +47,3 @@ def minimum_variance_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long-only weights that give each portfolio's members the least variance."""
     prices, positions = prices_and_positions(spark, data_dir)
     return allocation.propose_weights(prices, positions, allocation.minimum_variance)
-
-
-def prices_and_positions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    prices, rows = read_tables(spark, data_dir, DAILY_PRICES, PORTFOLIO_HOLDINGS)
-    return prices, holdings.net_positions(rows)

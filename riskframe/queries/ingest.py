@@ -5,13 +5,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators import feed, raw_files, revisions
-from riskframe.operators.tickers import by_symbol
 from riskframe.plans import ingest
-from riskframe.queries.defaults import FETCH_END, FETCH_START
-from riskframe.schemas import DAILY_PRICES, PRICE_FEED, RAW_PRICE_FILES, TICKERS, WATCHLIST
-from riskframe.session import scratch_folder, task_count
-from riskframe.sources.raw_folder import read_raw_files, write_raw_files
-from riskframe.sources.store import Store
+from riskframe.queries.inputs import FETCH_END, FETCH_START, archived_files, restore_raw_folder
+from riskframe.schemas import DAILY_PRICES, PRICE_FEED, TICKERS, WATCHLIST
+from riskframe.session import materialize, scratch_folder
+from riskframe.sources.raw_folder import read_raw_files
 from riskframe.sources.tables import read_table, read_tables, scratch_store
 
 
@@ -37,8 +35,9 @@ def fetch_prices_to_raw_files(
 
 
 def read_raw_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every acceptable line of the raw files as a typed bar, with its line number."""
-    return raw_files.accepted_lines(raw_files.parse_files(archived_files(spark, data_dir)))
+    """Every acceptable line of the raw folder as a typed bar, with its line number."""
+    files = read_raw_files(spark, restore_raw_folder(spark, data_dir))
+    return raw_files.accepted_lines(materialize(raw_files.parse_files(files)))
 
 
 def raw_file_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +50,7 @@ def load_raw_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price table after the folder of raw files has been loaded into it."""
     store = scratch_store(spark, data_dir, TICKERS, DAILY_PRICES)
     ingest.load_raw_prices(store, restore_raw_folder(spark, data_dir))
-    return stored_bars(store)
+    return ingest.stored_bars(store)
 
 
 def register_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,20 +86,3 @@ def bar_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each close that the vendor revised, with the time it was valid."""
     accepted = feed.accepted_deliveries(read_table(spark, data_dir, PRICE_FEED))
     return revisions.close_versions(accepted)
-
-
-def archived_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw files kept as rows of a table, spread out because each row is a whole file."""
-    files = read_table(spark, data_dir, RAW_PRICE_FILES).select("file_name", "file_text")
-    return files.repartition(task_count(spark), "file_name")
-
-
-def restore_raw_folder(spark: SparkSession, data_dir: str) -> str:
-    """Write the archived raw files, unchanged, into a new folder and return its path."""
-    raw_dir = scratch_folder(spark, "raw")
-    write_raw_files(archived_files(spark, data_dir), raw_dir)
-    return raw_dir
-
-
-def stored_bars(store: Store) -> DataFrame:
-    return by_symbol(store.read(DAILY_PRICES), store.read(TICKERS)).drop("id")

@@ -1,7 +1,7 @@
 """DuckDB definitions of the queries in ``ingest``."""
 
 from riskframe.queries.common_sql import ADJUSTED_DELIVERIES, CLEAN_DELIVERIES, STORED_BARS
-from riskframe.queries.defaults import FETCH_END, FETCH_START
+from riskframe.queries.inputs import FETCH_END, FETCH_START
 
 LATEST_OF_BAR = """
 QUALIFY row_number() OVER (

@@ -6,7 +6,7 @@ from riskframe.operators import correlation, market, risk, similarity
 from riskframe.operators.returns import log_returns
 from riskframe.operators.series import TICKER
 from riskframe.operators.tickers import by_symbol, ticker_symbols
-from riskframe.queries.holdings import prices_and_positions
+from riskframe.queries.inputs import prices_and_positions
 from riskframe.schemas import DAILY_PRICES, TICKERS
 from riskframe.sources.tables import read_table, read_tables
 

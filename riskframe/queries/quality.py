@@ -6,15 +6,14 @@ from riskframe.operators import quality, returns
 from riskframe.operators.tickers import by_symbol
 from riskframe.plans import tables
 from riskframe.schemas import CORE_TABLES, DAILY_PRICES, PRICE_FEED, TICKERS, VOLATILITY_FORECASTS
-from riskframe.sources.tables import read_table, read_tables, scratch_store, table_path
+from riskframe.sources.tables import read_as_written, read_table, read_tables, scratch_store
 
 
 def create_and_import_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the five core tables into a new store, and profile what was written."""
     store = scratch_store(spark, data_dir)
     tables.create_store(store)
-    # The files' own schemas are used here, so that the import can refuse one that differs.
-    sources = {table: spark.read.parquet(table_path(data_dir, table)) for table in CORE_TABLES}
+    sources = {table: read_as_written(spark, data_dir, table) for table in CORE_TABLES}
     tables.import_tables(store, sources)
     return tables.profile_store(store)
 

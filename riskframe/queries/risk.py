@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from riskframe.operators import attribution, market, portfolios, risk
 from riskframe.operators.returns import ALIGNMENTS, PER_SYMBOL, STRICT
 from riskframe.plans.portfolios import backfill_risk_history, take_risk_snapshot
-from riskframe.queries.defaults import RUN_DATE
-from riskframe.queries.holdings import prices_and_positions
+from riskframe.queries.inputs import RUN_DATE, prices_and_positions
 from riskframe.schemas import DAILY_PRICES, PORTFOLIO_HOLDINGS, RISK_METRICS, TICKERS
 from riskframe.sources.tables import read_table, read_tables, scratch_store
 

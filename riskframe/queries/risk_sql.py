@@ -9,7 +9,7 @@ from riskframe.queries.common_sql import (
     risk_figures,
     sharpe,
 )
-from riskframe.queries.defaults import RUN_DATE
+from riskframe.queries.inputs import RUN_DATE
 
 _EVERY_PORTFOLIO = "(SELECT DISTINCT portfolio_id FROM positions)"
 

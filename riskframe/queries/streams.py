@@ -4,7 +4,8 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.queries.ingest import restore_raw_folder, stored_bars
+from riskframe.plans.ingest import stored_bars
+from riskframe.queries.inputs import restore_raw_folder
 from riskframe.schemas import (
     DAILY_PRICES,
     PORTFOLIO_HOLDINGS,

@@ -33,12 +33,14 @@ def build_session(
 
 
 def task_count(spark: SparkSession) -> int:
-    """The session's shuffle width.
+    """The width that the session's shuffles start with, and at least one task per core.
 
     Steps that turn few bytes into much work repartition to this number explicitly, because
     adaptive execution would otherwise merge their small inputs into a handful of tasks.
     """
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    width = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(width, spark.sparkContext.defaultParallelism)
 
 
 def shared_folder(spark: SparkSession) -> str:

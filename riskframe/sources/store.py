@@ -94,6 +94,13 @@ class Store:
         with self._editing(table) as entry:
             entry.update(parts=[self._relative(Folder(self.spark, folder).url)], patches=[])
 
+    def adopt(self, table: Table, source: "Store") -> None:
+        """Start the table as it is now in another store, whose files it goes on reading."""
+        theirs = source._entry(table)
+        folders = {kind: list(map(source._resolve, theirs[kind])) for kind in ("parts", "patches")}
+        with self._editing(table) as entry:
+            entry.update(theirs, **folders)
+
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content. Returns them as read back."""
         with self._editing(table) as entry:

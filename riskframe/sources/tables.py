@@ -1,4 +1,7 @@
-"""A data folder: one ``<table>.parquet`` file or folder per table, never written to."""
+"""A data folder, which is only ever read.
+
+It holds one ``<table>.parquet`` file or folder per table, or it is the root of a store.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,19 +14,36 @@ def table_path(data_dir: str, table: Table) -> str:
     return f"{str(data_dir).rstrip('/')}/{table.name}.parquet"
 
 
+def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
+    """Read tables with their declared schemas; from a store, all as of one moment."""
+    with Store(spark, data_dir).transaction() as stored:
+        return [
+            stored.read(table)
+            if stored.has(table)
+            else spark.read.schema(table.ddl).parquet(table_path(data_dir, table))
+            for table in tables
+        ]
+
+
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Read one table with its declared schema."""
-    return spark.read.schema(table.ddl).parquet(table_path(data_dir, table))
+    return read_tables(spark, data_dir, table)[0]
 
 
-def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
-    return [read_table(spark, data_dir, table) for table in tables]
+def read_as_written(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """Read a table with the schema of its files, so that a wrong one can be told."""
+    store = Store(spark, data_dir)
+    if store.has(table):
+        return store.read(table)
+    return spark.read.parquet(table_path(data_dir, table))
 
 
 def scratch_store(spark: SparkSession, data_dir: str, *tables: Table) -> Store:
     """A new store in the shared folder that starts with the given tables, without copying them."""
     store = Store(spark, scratch_folder(spark, "store"))
-    with store.transaction() as draft:
+    with Store(spark, data_dir).transaction() as source, store.transaction() as draft:
         for table in tables:
-            draft.attach(table, table_path(data_dir, table))
+            if source.has(table):
+                draft.adopt(table, source)
+            else:
+                draft.attach(table, table_path(data_dir, table))
     return store
