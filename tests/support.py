@@ -1,12 +1,21 @@
-"""Helpers shared by the tests: finding the data, running DuckDB, and comparing rows."""
+"""Helpers shared by the tests: building and finding data, running DuckDB, and comparing rows."""
 
+import datetime as dt
 import math
 import os
+from collections.abc import Mapping, Sequence
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from riskframe.schemas import Table
 
 Rows = DataFrame | pa.Table | list[dict]
 
@@ -47,6 +56,52 @@ def assert_same_rows(actual: Rows, expected: Rows, tolerance: float = 1e-9) -> N
         assert all(_close(got[name], wanted[name], tolerance) for name in got), f"{got}\n{wanted}"
 
 
+def frame(spark: SparkSession, table: Table, rows: Sequence[tuple | dict]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(table, rows), table.ddl)
+
+
+def arrow_table(table: Table, rows: Sequence[tuple | dict]) -> pa.Table:
+    """Rows in a table's types. Decimals and dates may be text, and absent values are null."""
+    named = [row if isinstance(row, dict) else dict(zip(table.columns, row)) for row in rows]
+    schema = to_arrow_schema(StructType.fromDDL(table.ddl))
+    columns = [[_typed(row.get(field.name), field.type) for row in named] for field in schema]
+    return pa.table(columns, schema=schema)
+
+
+def write_tables(folder: Path, tables: Mapping[Table, Sequence[tuple | dict]]) -> str:
+    folder.mkdir(exist_ok=True)
+    for table, rows in tables.items():
+        pq.write_table(arrow_table(table, rows), folder / f"{table.name}.parquet")
+    return str(folder)
+
+
+def weekdays(count: int, start: str = "2024-01-01") -> list[dt.date]:
+    return np.busday_offset(start, np.arange(count), roll="forward").tolist()
+
+
+def bars(closes: Mapping[int, Sequence], dates: Sequence[dt.date] | None = None) -> list[dict]:
+    """Price rows from each ticker's closes on consecutive weekdays; ``...`` leaves a bar out."""
+    rows = [
+        {"ticker_id": ticker, "price_date": date, "close_price": close, "volume": 500 + 7 * day}
+        for ticker, series in closes.items()
+        for day, (date, close) in enumerate(zip(dates or weekdays(len(series)), series))
+        if close is not ...
+    ]
+    return [{"id": number, **row} for number, row in enumerate(rows, 1)]
+
+
+def _typed(value, kind: pa.DataType):
+    if value is None:
+        return None
+    if pa.types.is_decimal(kind):
+        return round(Decimal(str(value)), kind.scale)
+    if isinstance(value, str) and pa.types.is_date(kind):
+        return dt.date.fromisoformat(value)
+    if isinstance(value, str) and pa.types.is_timestamp(kind):
+        return dt.datetime.fromisoformat(value).replace(tzinfo=dt.UTC)
+    return value
+
+
 def _sort_key(row: dict) -> list[str]:
     values = [row[name] for name in sorted(row)]
     return [str(value) for value in values if not isinstance(value, float | list | None)]
