@@ -27,9 +27,13 @@ def normal_quantile(confidence: float) -> float:
     return NormalDist().inv_cdf(tail_probability(confidence))
 
 
-def varies(values: Column, window: WindowSpec | None = None) -> Column:
-    """Whether a group holds two different values. Unlike a deviation, this has no noise."""
-    return _over(F.min(values), window) < _over(F.max(values), window)
+def varies(values: Column) -> Column:
+    """Whether a group holds two different values.
+
+    The deviation of equal values is exactly zero over a window, but a group's is merged from
+    partial results and can come out as noise.
+    """
+    return F.min(values) < F.max(values)
 
 
 def sorted_values(values: Column) -> Column:
@@ -37,9 +41,20 @@ def sorted_values(values: Column) -> Column:
     return F.sort_array(F.collect_list(values))
 
 
-def historical_var(ascending: Column, confidence: float = 0.95) -> Column:
-    """The loss-tail quantile of an ascending array, interpolated at position ``(n - 1) * q``."""
-    position = (F.size(ascending) - 1) * tail_probability(confidence)
+def tail_length(n_returns: int, confidence: float) -> int:
+    """How many of the lowest of ``n_returns`` it takes to know their historical VaR."""
+    return math.ceil((n_returns - 1) * tail_probability(confidence)) + 1
+
+
+def historical_var(
+    ascending: Column, confidence: float = 0.95, n_returns: int | None = None
+) -> Column:
+    """The loss-tail quantile of an ascending array, interpolated at position ``(n - 1) * q``.
+
+    Given ``n_returns``, the array needs to hold only the :func:`tail_length` lowest of them.
+    """
+    n = F.size(ascending) if n_returns is None else F.lit(n_returns)
+    position = (n - 1) * tail_probability(confidence)
     below = F.get(ascending, F.floor(position).cast("int"))
     above = F.get(ascending, F.ceil(position).cast("int"))
     return below + (above - below) * (position - F.floor(position))
@@ -61,9 +76,12 @@ def sharpe_ratio(
     returns: Column, risk_free_rate: float = RISK_FREE_RATE, window: WindowSpec | None = None
 ) -> Column:
     """Aggregate returns into the annualised Sharpe ratio; null if they are all equal."""
-    excess = _over(F.avg(returns), window) - risk_free_rate / TRADING_DAYS
-    ratio = F.try_divide(excess, _over(F.stddev_samp(returns), window))
-    return F.when(varies(returns, window), math.sqrt(TRADING_DAYS) * ratio)
+    mean, deviation = F.avg(returns), F.stddev_samp(returns)
+    if window is None:
+        deviation = F.when(varies(returns), deviation)
+    else:
+        mean, deviation = mean.over(window), deviation.over(window)
+    return math.sqrt(TRADING_DAYS) * F.try_divide(mean - risk_free_rate / TRADING_DAYS, deviation)
 
 
 def array_sum(values: Column) -> Column:
@@ -75,7 +93,7 @@ def array_mean(values: Column) -> Column:
 
 
 def array_deviation(values: Column, mean: Column) -> Column:
-    """The sample deviation of an array without nulls, given its mean as a plain column."""
+    """The sample deviation of an array without nulls, with ``mean`` evaluated per value."""
     squares = F.aggregate(values, F.lit(0.0), lambda total, v: total + (v - mean) * (v - mean))
     return F.sqrt(F.try_divide(squares, F.size(values) - 1))
 
@@ -83,7 +101,3 @@ def array_deviation(values: Column, mean: Column) -> Column:
 def error_scores(error: Column, prefix: str) -> list[Column]:
     """Aggregate errors into ``<prefix>mse`` and ``<prefix>mae``."""
     return [F.avg(error * error).alias(f"{prefix}mse"), F.avg(F.abs(error)).alias(f"{prefix}mae")]
-
-
-def _over(aggregate: Column, window: WindowSpec | None) -> Column:
-    return aggregate if window is None else aggregate.over(window)

@@ -22,6 +22,9 @@ GRID_STEP = 0.02
 _ZOOMS = 3
 _ZOOM_FACTOR = 4
 
+# Variances are multiplied over this many days before a logarithm is taken; too few to overflow.
+_DAYS_PER_LOGARITHM = 32
+
 _FITTED = ("long_run_variance", "alpha", "beta", "log_likelihood", "predicted_deviation")
 
 
@@ -74,11 +77,12 @@ def _best_on_grid(squares: np.ndarray, alphas: np.ndarray, betas: np.ndarray) ->
     while reach < len(squares):
         surprises[:, reach:] += betas[:, None] ** reach * surprises[:, :-reach]
         reach *= 2
-    candidates = []
+    candidates, stretches = [], np.arange(0, len(squares), _DAYS_PER_LOGARITHM)
     for beta, surprise in zip(betas, surprises):
         allowed = alphas[(alphas >= 0) & (alphas + beta <= MAX_PERSISTENCE)]
         ratios = 1 + allowed[:, None] * surprise
-        costs = (np.log(ratios[:, :-1]) + squares / ratios[:, :-1]).sum(axis=1)
+        products = np.multiply.reduceat(ratios[:, :-1], stretches, axis=1)
+        costs = np.log(products).sum(axis=1) + np.reciprocal(ratios[:, :-1]) @ squares
         if len(allowed):
             best = costs.argmin()
             candidates.append((costs[best], allowed[best], beta, ratios[best, -1]))

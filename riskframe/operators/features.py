@@ -31,9 +31,7 @@ def log_volume(volume: Column) -> Column:
 
 def volume_zscore(logged: Column, window: WindowSpec) -> Column:
     """``logged`` standardised over ``window``; null unless that holds two different values."""
-    centred = logged - F.avg(logged).over(window)
-    score = F.try_divide(centred, F.stddev_samp(logged).over(window))
-    return F.when(stats.varies(logged, window), score)
+    return F.try_divide(logged - F.avg(logged).over(window), F.stddev_samp(logged).over(window))
 
 
 def feature_vector() -> Column:
@@ -154,32 +152,48 @@ def latest_window(
     )
 
 
-def aligned_features(prices: DataFrame, positions: DataFrame) -> DataFrame:
-    """Each member's latest features when its whole portfolio shares strictly aligned dates."""
-    book = Book(positions)
-    dates = pack(book.returns(prices), PORTFOLIO).where(F.size("price_date") >= VOLATILITY_WINDOW)
+def aligned_windows(
+    prices: DataFrame, positions: DataFrame, length: int = SEQUENCE_LENGTH
+) -> DataFrame:
+    """Each member's last ``length`` feature rows as ``x``, on its portfolio's aligned dates.
+
+    All members of a portfolio then share their ``feature_rows`` and ``forecast_date``.
+    """
+    book, warm_up = Book(positions), VOLATILITY_WINDOW - 1
+    dates = pack(book.returns(prices), PORTFOLIO).withColumn(
+        "feature_rows", F.size("price_date") - warm_up
+    )
     daily = steps(prices).withColumn("log_volume", log_volume(F.col("volume")))
-    members = book.member_series(dates, daily, "log_return", "log_volume")
-    recent, volumes = F.col("recent"), F.col("volumes")
-    feature_rows = F.size("price_date") - VOLATILITY_WINDOW + 1
-    described = members.withColumns(
-        {
-            "recent": F.slice("log_return", -VOLATILITY_WINDOW, VOLATILITY_WINDOW),
-            "volumes": F.array_compact(F.slice("log_volume", VOLATILITY_WINDOW, feature_rows)),
-        }
-    ).withColumns(
-        {"mean_return": stats.array_mean(recent), "mean_volume": stats.array_mean(volumes)}
+    members = book.member_series(
+        dates.where(F.col("feature_rows") >= length), daily, "log_return", "log_volume"
     )
-    score = F.try_divide(
-        F.element_at("log_volume", -1) - F.col("mean_volume"),
-        stats.array_deviation(volumes, F.col("mean_volume")),
+    volumes, mean = F.col("volumes"), F.col("mean_volume")
+    varied = F.array_min(volumes) < F.array_max(volumes)
+    known = F.array_compact(F.slice("log_volume", warm_up + 1, F.col("feature_rows")))
+    described = (
+        members.withColumn("volumes", known)
+        .withColumn("mean_volume", stats.array_mean(volumes))
+        .withColumn("volume_spread", F.when(varied, stats.array_deviation(volumes, mean)))
     )
+
+    def feature_row(from_end: Column) -> Column:
+        recent = F.slice("log_return", from_end - warm_up, VOLATILITY_WINDOW)
+        return F.array(
+            F.element_at("log_return", from_end),
+            stats.array_deviation(recent, stats.array_mean(recent)),
+            F.try_divide(F.element_at("log_volume", from_end) - mean, F.col("volume_spread")),
+        )
+
     return described.select(
         "portfolio_id",
         "ticker_id",
-        feature_rows.cast("long").alias("feature_rows"),
+        F.col("feature_rows").cast("long"),
         forecast_date(F.element_at("price_date", -1)).alias("forecast_date"),
-        F.element_at("log_return", -1).alias("log_return"),
-        stats.array_deviation(recent, F.col("mean_return")).alias("rolling_vol"),
-        F.when(F.array_min(volumes) < F.array_max(volumes), score).alias("volume_z"),
+        F.transform(F.sequence(F.lit(-length), F.lit(-1)), feature_row).alias("x"),
     )
+
+
+def aligned_features(prices: DataFrame, positions: DataFrame) -> DataFrame:
+    """Each member's latest feature row of :func:`aligned_windows`, as columns."""
+    latest = {name: F.col("x")[0][place] for place, name in enumerate(FEATURES)}
+    return aligned_windows(prices, positions, length=1).withColumns(latest).drop("x")

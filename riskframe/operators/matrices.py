@@ -9,13 +9,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.operators import skew
-from riskframe.operators.portfolios import Book
 from riskframe.operators.series import TICKER
 from riskframe.operators.tickers import ticker_symbols
+from riskframe.session import task_count
 
 # Spreadsheets and Spark itself both stop at a little over ten thousand columns.
 SHEET_SYMBOLS = 8_192
 
+_MATRICES = {"closes": "close_price", "volumes": "volume"}
+_DAYS_OF_MONTH = range(31)
+
 
 def price_matrix(bars: DataFrame, symbols: Sequence[str]) -> DataFrame:
     """The closes of the given symbols, with one row per date and one column per symbol."""
@@ -31,7 +34,8 @@ def portfolio_matrices(prices: DataFrame, tickers: DataFrame, positions: DataFra
     """Per portfolio and date, its members' ``closes`` and ``volumes`` in symbol order."""
     held = positions.select("portfolio_id", "ticker_id")
     members = skew.lookup(held, _priced(prices, tickers), TICKER, "portfolio_id")
-    return _matrix_rows(prices, members, "double")
+    is_complete = F.expr("forall(closes, close -> close > 0) IS TRUE")
+    return _matrix_rows(prices, members, "double").withColumn("is_complete", is_complete)
 
 
 def matrix_sheets(
@@ -49,9 +53,9 @@ def matrix_sheets(
     labels = F.collect_list(F.struct("symbol", F.translate(quoted, "\r\n", "  ").alias("label")))
     names = members.groupBy("portfolio_id").agg(F.sort_array(labels)["label"].alias("names"))
     headers = names.selectExpr("portfolio_id", "DATE(NULL)", "names", "names")
-    rows = _matrix_rows(prices, members, "string").drop("is_complete").union(headers)
+    rows = _matrix_rows(prices, members, "string").union(headers)
     first_cell = F.coalesce(F.col("price_date").cast("string"), F.lit("price_date"))
-    cells = rows.unpivot(["portfolio_id", "price_date"], ["closes", "volumes"], "measure", "cells")
+    cells = rows.unpivot(["portfolio_id", "price_date"], list(_MATRICES), "measure", "cells")
     return cells.select(
         "measure",
         F.col("portfolio_id").alias("sheet"),
@@ -72,11 +76,11 @@ def sheet_cells(lines: DataFrame) -> DataFrame:
             "DATE(substring_index(line, ',', 1)) AS price_date",
             f"split(line, ',') AS {measure}",
         )
-        for measure in ("closes", "volumes")
+        for measure in _MATRICES
     ]
-    rows = closes.join(volumes, ["sheet", "price_date"]).join(
-        headers.select("sheet", symbols.alias("symbols")), "sheet"
-    )
+    named = closes.join(headers.select("sheet", symbols.alias("symbols")), "sheet")
+    line, tasks = ["sheet", "price_date"], task_count(lines.sparkSession)
+    rows = named.repartition(tasks, *line).join(volumes.repartition(tasks, *line), line)
     return rows.selectExpr("*", "posexplode(symbols) AS (i, symbol)").selectExpr(
         "symbol",
         "price_date",
@@ -97,7 +101,11 @@ def _priced(prices: DataFrame, tickers: DataFrame) -> DataFrame:
 
 
 def _matrix_rows(prices: DataFrame, members: DataFrame, cell_type: str) -> DataFrame:
-    """One row per portfolio and date. A row lists every member, so it bounds the window below."""
+    """One row per portfolio and date, made by transposing the portfolio one month at a time.
+
+    A result row lists every member. So neither the window over a portfolio's members nor a month
+    of their values is more than a small multiple of one such row.
+    """
     portfolio = Window.partitionBy("portfolio_id")
     placed = members.select(
         "portfolio_id",
@@ -105,25 +113,42 @@ def _matrix_rows(prices: DataFrame, members: DataFrame, cell_type: str) -> DataF
         F.row_number().over(portfolio.orderBy("symbol")).alias("place"),
         F.count("*").over(portfolio).cast("int").alias("width"),
     )
-    values = ("close_price", "volume")
-    bars = prices.withColumns({name: F.col(name).cast(cell_type) for name in values})
-    cells = Book(placed).member_days(bars, *values)
-    rows = cells.groupBy("portfolio_id", "width", "price_date").agg(
-        F.sort_array(F.collect_list(F.struct("place", *values))).alias("cells"),
-        F.count_if(F.col("close_price").cast("double") > 0).alias("n_positive"),
+    tickers = skew.Shards(members, TICKER, skew.WIDE_SHARD_ROWS)
+    held = tickers.fan_out(placed, _ticker_months(prices, cell_type), "portfolio_id")
+    spread = held.repartition(task_count(prices.sparkSession), "portfolio_id", "month")
+    months = spread.groupBy("portfolio_id", "month", "width").agg(
+        F.bit_or("bar_days").alias("bar_days"),
+        F.sort_array(F.collect_list(F.struct("place", *_MATRICES))).alias("present"),
+    )
+    absent_before = "array_repeat(NULL, one.place - coalesce(get(present, i - 1).place, 0) - 1)"
+    absent_after = "array_repeat(NULL, width - element_at(present, -1).place)"
+    everyone = f"flatten(transform(present, (one, i) -> {absent_before} || array(one)))"
+    days = (
+        months.withColumn("members", F.expr(f"{everyone} || {absent_after}"))
+        .withColumn("day", F.explode(F.lit(list(_DAYS_OF_MONTH))))
+        .where("getbit(bar_days, day) = 1")
+    )
+    return days.selectExpr(
+        "portfolio_id",
+        "date_add(month, day) AS price_date",
+        *[f"transform(members, one -> one.{name}[day]) AS {name}" for name in _MATRICES],
     )
 
-    def with_holes(name: str) -> str:
-        before = "cell.place - coalesce(get(cells, i - 1).place, 0) - 1"
-        padded = f"array_repeat(NULL, {before}) || array(cell.{name})"
-        after = "array_repeat(NULL, width - element_at(cells, -1).place)"
-        filled = f"flatten(transform(cells, (cell, i) -> {padded})) || {after}"
-        return f"IF(size(cells) = width, cells.{name}, {filled})"
 
-    return rows.selectExpr(
-        "portfolio_id",
-        "price_date",
-        f"{with_holes('close_price')} AS closes",
-        f"{with_holes('volume')} AS volumes",
-        "n_positive = width AS is_complete",
+def _ticker_months(prices: DataFrame, cell_type: str) -> DataFrame:
+    """A ticker's values in one month as arrays by day, and a bit for each day that has a bar."""
+    cells = ", ".join(f"CAST({value} AS {cell_type}) AS {m}" for m, value in _MATRICES.items())
+    bars = prices.selectExpr(
+        "ticker_id",
+        "trunc(price_date, 'month') AS month",
+        "day(price_date) - 1 AS day",
+        f"struct({cells}) AS cells",
+    )
+    months = bars.groupBy("ticker_id", "month").agg(
+        F.expr("bit_or(shiftleft(1, day)) AS bar_days"),
+        F.expr("map_from_entries(collect_list(struct(day, cells))) AS by_day"),
+    )
+    dense = F.transform(F.lit(list(_DAYS_OF_MONTH)), lambda day: F.try_element_at("by_day", day))
+    return months.withColumn("cells", dense).select(
+        "ticker_id", "month", "bar_days", *[f"cells.{name}" for name in _MATRICES]
     )

@@ -5,6 +5,7 @@ partitioned by portfolio, so the groupings and windows here add no shuffle, and
 exact because a series has one value per date.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,11 +23,14 @@ from riskframe.schemas import WEIGHT_TOTAL
 CONFIDENCE_LEVELS = (95, 99)
 ROLLING_SHARPE_WINDOW = 60
 
+# The 95% point of the chi-squared distribution with one degree of freedom.
+CRITICAL_RATIO = 3.841459
 
-def var_columns(ascending: Column) -> list[Column]:
+
+def var_columns(ascending: Column, n_returns: int | None = None) -> list[Column]:
     """``var_95`` and ``var_99`` of an ascending array of returns."""
     return [
-        stats.historical_var(ascending, level / 100).alias(f"var_{level}")
+        stats.historical_var(ascending, level / 100, n_returns).alias(f"var_{level}")
         for level in CONFIDENCE_LEVELS
     ]
 
@@ -117,21 +121,37 @@ def rolling_sharpe(
 
 
 def rolling_var(returns: DataFrame, window: int = stats.TRADING_DAYS) -> DataFrame:
-    """Each return against the historical VaR of the ``window`` returns before it."""
-    series = pack(returns, PORTFOLIO, "portfolio_return").selectExpr(
-        "portfolio_id", "portfolio_return AS series", "posexplode(price_date) AS (i, price_date)"
+    """Each return against the historical VaR of the ``window`` returns before it.
+
+    The windows of a run of days share most of their returns. That *core* is sorted once per run,
+    and each day then sorts only the core's lowest returns together with its own few others.
+    """
+    run = math.isqrt(window)
+    tail = stats.tail_length(window, min(CONFIDENCE_LEVELS) / 100)
+    # A return is never null. Saying so lets Spark sort the arrays as primitives.
+    certain = returns.fillna({"portfolio_return": 0.0})
+    series = pack(certain, PORTFOLIO, "portfolio_return").where(F.size("price_date") > window)
+    runs = series.selectExpr(
+        "*", f"explode(sequence(1, size(price_date) - {window}, {run})) AS start"
+    ).selectExpr(
+        "portfolio_id",
+        f"slice(portfolio_return, start, {run - 1}) AS leaving",
+        f"slice(sort_array(slice(portfolio_return, start + {run - 1}, {window - run + 1})),"
+        f" 1, {tail}) AS core",
+        f"slice(portfolio_return, start + {window}, {run}) AS entering",
+        f"slice(price_date, start + {window}, {run}) AS dates",
     )
-    days = series.where(F.col("i") >= window).select(
+    days = runs.selectExpr("*", "posexplode(dates) AS (i, price_date)").selectExpr(
         "portfolio_id",
         "price_date",
-        F.get("series", F.col("i")).alias("portfolio_return"),
-        F.sort_array(F.slice("series", F.col("i") - window + 1, window)).alias("ascending"),
+        "entering[i] AS portfolio_return",
+        f"sort_array(core || slice(leaving, i + 1, {run}) || slice(entering, 1, i)) AS ascending",
     )
     breaches = {
         f"breach_{level}": F.col("portfolio_return") < F.col(f"var_{level}")
         for level in CONFIDENCE_LEVELS
     }
-    limits = days.select("*", *var_columns(F.col("ascending"))).drop("ascending")
+    limits = days.select("*", *var_columns(F.col("ascending"), window)).drop("ascending")
     return limits.withColumns(breaches)
 
 
@@ -195,6 +215,39 @@ def var_backtest(returns: DataFrame, risk_history: DataFrame) -> DataFrame:
     return grouped.agg(F.count("*").alias("n_days"), *breaches).withColumns(rates)
 
 
+def breach_tests(tracked: DataFrame) -> DataFrame:
+    """Test the breaches of :func:`rolling_var`, per portfolio and confidence level.
+
+    ``coverage_ratio`` grows as their rate departs from the promised one (Kupiec, 1995), and
+    ``clustering_ratio`` as one day's breach predicts the next (Christoffersen, 1998). Both are
+    likelihood-ratio statistics, and the VaR is ``rejected`` if either is significant at 5%.
+    """
+    history = "OVER (PARTITION BY portfolio_id ORDER BY price_date)"
+    levels = ", ".join(
+        f"struct({level} AS confidence_pct, breach_{level} AS breach,"
+        f" lag(breach_{level}) {history} AS after_breach)"
+        for level in CONFIDENCE_LEVELS
+    )
+    days = tracked.selectExpr("portfolio_id", f"array({levels}) AS levels")
+    breach, after = F.col("breach"), F.col("after_breach")
+
+    def likelihood(among: Column, rate: Column | None = None) -> Column:
+        """The log-likelihood of some days' breaches at ``rate``, by default their own."""
+        hits, misses = F.count_if(among & breach), F.count_if(among & ~breach)
+        rate = F.try_divide(hits, hits + misses) if rate is None else rate
+        return F.zeroifnull(hits * F.log(rate)) + F.zeroifnull(misses * F.log(1 - rate))
+
+    always, promised = F.lit(True), 1 - F.col("confidence_pct") / 100
+    apart = likelihood(after) + likelihood(~after)
+    tests = days.select("portfolio_id", F.inline("levels")).groupBy(*PORTFOLIO, "confidence_pct")
+    return tests.agg(
+        F.count("*").alias("n_days"),
+        F.count_if(breach).alias("breaches"),
+        (2 * (likelihood(always) - likelihood(always, promised))).alias("coverage_ratio"),
+        (2 * (apart - likelihood(after.isNotNull()))).alias("clustering_ratio"),
+    ).withColumn("rejected", F.greatest("coverage_ratio", "clustering_ratio") > CRITICAL_RATIO)
+
+
 def equal_weight_preview(prices: DataFrame, positions: DataFrame) -> DataFrame:
     """The turnover of an equal-weight reset, and each portfolio's risk before and after it."""
     both = rebalance_equally(positions)

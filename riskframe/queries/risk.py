@@ -72,6 +72,11 @@ def rolling_var(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.rolling_var(portfolio_daily_returns(spark, data_dir))
 
 
+def rolling_var_breach_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the breaches of :func:`rolling_var` are as rare and scattered as they should be."""
+    return risk.breach_tests(rolling_var(spark, data_dir))
+
+
 def stored_var_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each portfolio's returns fell below the Value-at-Risk published before them."""
     history = read_table(spark, data_dir, RISK_METRICS)

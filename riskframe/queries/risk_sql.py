@@ -13,6 +13,13 @@ from riskframe.queries.inputs import RUN_DATE
 
 _EVERY_PORTFOLIO = "(SELECT DISTINCT portfolio_id FROM positions)"
 
+
+def _own_outcome_share(alike: str) -> str:
+    """Among the days that agree with a day in ``alike``, the share that ended as it did."""
+    days = f"PARTITION BY portfolio_id, confidence_pct, {alike}"
+    return f"count(*) OVER ({days}, breach) / count(*) OVER ({days})"
+
+
 PORTFOLIO_DAILY_RETURNS = f"""
 WITH {PORTFOLIO_RETURNS}
 SELECT portfolio_id, price_date, p AS portfolio_return FROM portfolio_returns"""
@@ -96,6 +103,25 @@ WINDOW earlier AS (
     PARTITION BY portfolio_id ORDER BY price_date ROWS BETWEEN 252 PRECEDING AND 1 PRECEDING)
 QUALIFY count(*) OVER earlier = 252"""
 
+ROLLING_VAR_BREACH_TESTS = f"""
+WITH days AS (
+    SELECT portfolio_id, level[-2:]::INT AS confidence_pct, breach,
+           lag(breach) OVER (PARTITION BY portfolio_id, level ORDER BY price_date) AS previous
+    FROM ({ROLLING_VAR}) UNPIVOT (breach FOR level IN (breach_95, breach_99))
+),
+chances AS (
+    SELECT *, if(breach, 100 - confidence_pct, confidence_pct) / 100 AS promised,
+           {_own_outcome_share("true")} AS overall,
+           {_own_outcome_share("previous IS NULL")} AS after_any_day,
+           {_own_outcome_share("previous")} AS after_such_a_day
+    FROM days
+)
+SELECT portfolio_id, confidence_pct, count(*) AS n_days, count(*) FILTER (breach) AS breaches,
+       2 * sum(ln(overall / promised)) AS coverage_ratio,
+       2 * sum(ln(after_such_a_day / after_any_day)) AS clustering_ratio,
+       greatest(coverage_ratio, clustering_ratio) > 3.841459 AS rejected
+FROM chances GROUP BY portfolio_id, confidence_pct"""
+
 STORED_VAR_BACKTEST = f"""
 WITH {PORTFOLIO_RETURNS},
 tested AS (

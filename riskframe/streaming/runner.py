@@ -5,18 +5,21 @@ late, and every result is the same whatever the order and batching of arrival.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskframe.schemas import Table
-from riskframe.session import scratch_folder
+from riskframe.session import scratch_folder, task_count
 from riskframe.sources.store import Store
 
 REPLAY_BATCHES = 3
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def read_stream(
     spark: SparkSession, inbox: str, table: Table, files_per_batch: int | None = None
@@ -66,7 +69,9 @@ def start_job(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.start(checkpointLocation=f"{store.root}/_streams/{target.name}")
+    # Spark looks up each file of a batch in a task of its own, unless this limits their number.
+    with _setting(stream.sparkSession, _LISTING_TASKS, task_count(stream.sparkSession)):
+        return writer.start(checkpointLocation=f"{store.root}/_streams/{target.name}")
 
 
 def matching(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -78,3 +83,14 @@ def on_dates_of(batch: DataFrame, date: str = "price_date") -> Column:
     """A literal filter for a batch's dates, which the calendar bounds and file scans can use."""
     days = batch.agg(F.collect_set(F.col(date).cast("string"))).first()[0]
     return F.expr(f"{date} IN ({', '.join(f'DATE {day!r}' for day in days)})" if days else "false")
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: int) -> Iterator[None]:
+    """Change a setting just while a stream starts and takes its own copy of the session."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
