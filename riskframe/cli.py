@@ -55,6 +55,8 @@ OPTIONS = {
     "run-date": {**_DATE, "help": "date to record the run under (default: today in UTC)"},
     "fresh-from": {**_DATE, "help": "models saved before this date are retrained"},
     "run-id": {"help": "the id of a stopped run to resume, or a name for a new one"},
+    "all-tickers": {"action": "store_true", "help": "keep one portfolio of all tickers instead"},
+    "train": {"action": "store_true", "help": "train new models before forecasting"},
     "align": {"choices": ALIGNMENTS, "help": "what a missing close does to other tickers"},
     "gap": {"type": int, "default": 1, "help": "rows between inputs and the row before the target"},
     "seed": {"type": int, "default": DEFAULT_SEED, "help": "seed of the networks"},
@@ -223,7 +225,7 @@ def export_matrices(spark: SparkSession, args: Namespace) -> None:
 
 
 _RUN_NEEDS = ("store", "feed", "watchlist", "start", "end", "raw-dir", "training-dir")
-_RUN_TAKES = ("model-dir", "export-dir", "run-date", "run-id", "seed")
+_RUN_TAKES = ("model-dir", "export-dir", "run-date", "run-id", "align", "seed")
 
 
 @command(*_RUN_NEEDS, optional=_RUN_TAKES)
@@ -232,10 +234,11 @@ def first_run(spark: SparkSession, args: Namespace) -> DataFrame:
     return refresh.first_run(_store(spark, args), _refresh(spark, args), args.run_id)
 
 
-@command(*_RUN_NEEDS, optional=_RUN_TAKES)
+@command(*_RUN_NEEDS, optional=[*_RUN_TAKES, "all-tickers", "train"])
 def daily_refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fetch, load, rebalance, measure risk, prepare samples and forecast."""
-    return refresh.daily_refresh(_store(spark, args), _refresh(spark, args), args.run_id)
+    run = _store(spark, args), _refresh(spark, args), args.run_id
+    return refresh.daily_refresh(*run, all_tickers=args.all_tickers, train=args.train)
 
 
 @command("store", "url", optional=["properties"])
@@ -395,5 +398,6 @@ def _refresh(spark: SparkSession, args: Namespace) -> refresh.Refresh:
         training_dir=args.training_dir,
         model_dir=args.model_dir,
         export_dir=args.export_dir,
+        align=args.align or PER_SYMBOL,
         seed=args.seed,
     )

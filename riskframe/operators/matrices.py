@@ -49,8 +49,9 @@ def matrix_sheets(
     priced = _priced(prices, tickers)
     n_sheets = priced.agg(F.ceil(F.count("*") / sheet_symbols)).scalar()
     members = priced.withColumn("portfolio_id", F.pmod(F.xxhash64("symbol"), n_sheets))
-    quoted = F.concat(F.lit('"'), F.replace("symbol", F.lit('"'), F.lit('""')), F.lit('"'))
-    labels = F.collect_list(F.struct("symbol", F.translate(quoted, "\r\n", "  ").alias("label")))
+    printable = F.regexp_replace("symbol", r"\p{Cntrl}", " ")
+    quoted = F.concat(F.lit('"'), F.replace(printable, F.lit('"'), F.lit('""')), F.lit('"'))
+    labels = F.collect_list(F.struct("symbol", quoted.alias("label")))
     names = members.groupBy("portfolio_id").agg(F.sort_array(labels)["label"].alias("names"))
     headers = names.selectExpr("portfolio_id", "DATE(NULL)", "names", "names")
     rows = _matrix_rows(prices, members, "string").union(headers)

@@ -69,6 +69,13 @@ def join_by_date(daily: DataFrame, per_date: DataFrame) -> DataFrame:
     return daily.join(F.broadcast(per_date), "price_date")
 
 
+def on_dates_of(daily: DataFrame) -> Column:
+    """A filter for the dates that occur in ``daily``, as literals that file scans can use."""
+    days = daily.select("price_date").distinct().selectExpr("STRING(price_date)").collect()
+    listed = ", ".join(f"DATE '{day}'" for (day,) in days)
+    return F.expr(f"price_date IN ({listed})") if days else F.lit(False)
+
+
 def as_of_join(
     events: DataFrame,
     states: DataFrame,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskframe.operators import feed as deliveries
 from riskframe.operators import raw_files, upsert
+from riskframe.operators.series import on_dates_of
 from riskframe.operators.tickers import by_symbol, resolve_ticker_ids, unseen_symbols, valid_symbols
 from riskframe.plans.tables import as_new_rows, quarantine
 from riskframe.schemas import DAILY_PRICES, REJECTED_DELIVERIES, REJECTED_LINES, TICKERS
@@ -78,8 +79,9 @@ def restate_from_feed(store: Store, feed: DataFrame) -> DataFrame:
         tickers = draft.read(TICKERS)
         latest = deliveries.latest_deliveries(deliveries.accepted_deliveries(feed))
         incoming = materialize(resolve_ticker_ids(latest, tickers))
-        restated = upsert.restate_prices(draft.read(DAILY_PRICES), incoming)
-        draft.replace(DAILY_PRICES, restated)
+        touched, untouched = _split_stored(draft, incoming)
+        restated = upsert.restate_prices(touched, incoming)
+        draft.replace(DAILY_PRICES, restated.unionByName(untouched, allowMissingColumns=True))
     return by_symbol(restated.where("changed_measures > 0"), tickers).drop("id")
 
 
@@ -96,6 +98,14 @@ def as_price_rows(draft: Store, bars: DataFrame) -> DataFrame:
 
 
 def _merge_bars(draft: Store, bars: DataFrame) -> DataFrame:
-    merged = upsert.upsert_prices(draft.read(DAILY_PRICES), as_price_rows(draft, bars))
+    touched, untouched = _split_stored(draft, bars)
+    merged = upsert.upsert_prices(touched, as_price_rows(draft, bars))
+    merged = merged.unionByName(untouched.withColumn("outcome", F.lit("untouched")))
     draft.replace(DAILY_PRICES, merged)
     return merged
+
+
+def _split_stored(draft: Store, incoming: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored bars on the dates of ``incoming``, and the rest, which need no shuffle."""
+    stored, touched = draft.read(DAILY_PRICES), on_dates_of(incoming)
+    return stored.where(touched), stored.where(~touched)

@@ -11,6 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -29,7 +30,10 @@ def build_session(
     builder = SparkSession.builder.appName("riskframe")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    if _is_single_machine(spark) and spark.conf.get(_SHUFFLE_WIDTH, None) is None:
+        spark.conf.set(_SHUFFLE_WIDTH, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def task_count(spark: SparkSession) -> int:
@@ -39,7 +43,7 @@ def task_count(spark: SparkSession) -> int:
     adaptive execution would otherwise merge their small inputs into a handful of tasks.
     """
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    width = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    width = int(initial or spark.conf.get(_SHUFFLE_WIDTH))
     return max(width, spark.sparkContext.defaultParallelism)
 
 
@@ -53,7 +57,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not _is_single_machine(spark):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     own_folder = tempfile.mkdtemp(prefix="riskframe-")
     atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
@@ -80,3 +84,7 @@ def concurrently(spark: SparkSession, actions: Sequence[Callable]) -> list:
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
+
+
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

@@ -1,8 +1,8 @@
 """The folder of raw price files, read and written by executors as ``file_name``, ``file_text``.
 
-A symbol may hold characters that a file name cannot, and Spark takes names that start with a dot
-or an underscore for unfinished files. On disk such characters are therefore percent-escaped, so
-the symbol ``.DJI`` lives in ``%2EDJI.csv``. Ordinary names are stored as they are.
+A symbol may hold characters that a file name cannot or that Spark reads as wildcards, and Spark
+takes names that start with a dot or an underscore for unfinished files. On disk such characters are
+percent-escaped, so the symbol ``.DJI`` lives in ``%2EDJI.csv``. Ordinary names stay as they are.
 """
 
 import hashlib
@@ -21,7 +21,7 @@ from riskframe.session import materialize
 from riskframe.sources.files import Folder
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-_UNSAFE_IN_NAME = re.compile(r"\A[._]|_(?=COPYING_\Z)|[\x00-\x1f%/:\\]")
+_UNSAFE_IN_NAME = re.compile(r"\A[._]|_(?=COPYING_\Z)|[\x00-\x1f%/:\\*?\[\]{}]")
 _LONGEST_NAME_BYTES = 240
 
 # Hadoop's URL schemes that Arrow knows under another name.

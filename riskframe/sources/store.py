@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 from riskframe.schemas import Table
 from riskframe.sources.files import Folder
 
-# An upsert writes only its own rows, as a patch; this many patches are merged into one.
-MAX_PATCHES = 16
+# An append adds a *part* to a table and an upsert a *patch*, each with only its own rows. When this
+# many of a kind have piled up, they are merged into one.
+MAX_SMALL_FOLDERS = 16
+
+Progress = int | list[str]
 
 
 class MissingTableError(LookupError):
@@ -92,7 +95,7 @@ class Store:
     def attach(self, table: Table, folder: str) -> None:
         """Make the files of ``folder`` the table's whole content, without copying them."""
         with self._editing(table) as entry:
-            entry.update(parts=[self._relative(Folder(self.spark, folder).url)], patches=[])
+            entry.update(_content([self._relative(Folder(self.spark, folder).url)]))
 
     def adopt(self, table: Table, source: "Store") -> None:
         """Start the table as it is now in another store, whose files it goes on reading."""
@@ -104,12 +107,17 @@ class Store:
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content. Returns them as read back."""
         with self._editing(table) as entry:
-            entry.update(parts=[self._write(table, rows)], patches=[])
+            entry.update(_content([self._write(table, rows)]))
             return self._scan(table, entry["parts"])
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows whose keys the table has never held. Returns them as read back."""
         with self._editing(table) as entry:
+            recent = entry["parts"][entry["settled"] :]
+            if len(recent) >= MAX_SMALL_FOLDERS:
+                merged = self._write(table, self._scan(table, recent))
+                entry["parts"][entry["settled"] :] = [merged]
+                entry["settled"] += 1
             entry["parts"].append(self._write(table, rows))
             return self._scan(table, entry["parts"][-1:])
 
@@ -125,7 +133,7 @@ class Store:
             changes = changes.fillna({"withdrawn": True})
         patch_table = _patch_table(table)
         with self._editing(table) as entry:
-            if len(entry["patches"]) >= MAX_PATCHES:
+            if len(entry["patches"]) >= MAX_SMALL_FOLDERS:
                 merged = _newest(table, self._scan(patch_table, entry["patches"]))
                 entry["patches"] = [self._write(patch_table, merged)]
             entry["revision"] += 1
@@ -150,11 +158,11 @@ class Store:
             entry["last_id"] = newest or entry["last_id"]
             return entry["last_id"]
 
-    def progress(self, job: str) -> int | None:
-        """The last step or batch that ``job`` has published."""
+    def progress(self, job: str) -> Progress | None:
+        """What ``job`` last recorded: the number of a batch, or the names of finished steps."""
         return self._current()["progress"].get(job)
 
-    def record_progress(self, job: str, position: int) -> None:
+    def record_progress(self, job: str, position: Progress) -> None:
         with self.transaction() as draft:
             draft._state["progress"][job] = position
 
@@ -182,7 +190,7 @@ class Store:
     @contextmanager
     def _editing(self, table: Table) -> Iterator[dict]:
         with self.transaction() as draft:
-            empty = {"parts": [], "patches": [], "revision": 0, "last_id": 0}
+            empty = {**_content([]), "revision": 0, "last_id": 0}
             yield draft._state["tables"].setdefault(table.name, empty)
 
     def _write(self, table: Table, rows: DataFrame) -> str:
@@ -202,6 +210,11 @@ class Store:
         return folder if ":/" in folder else f"{self.root}/{folder}"
 
 
+def _content(parts: list[str]) -> dict:
+    """A table's first part is taken to be large, so it counts as settled and is never merged."""
+    return {"parts": parts, "settled": 1, "patches": []}
+
+
 def _version_file(version: int) -> str:
     return f"_versions/{version:012d}.json"
 

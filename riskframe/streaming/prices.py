@@ -6,12 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskframe.operators import raw_files, upsert
 from riskframe.operators.feed import BAR, DELIVERY_ORDER
+from riskframe.operators.series import on_dates_of
 from riskframe.operators.tickers import by_symbol
 from riskframe.plans import ingest
 from riskframe.schemas import DAILY_PRICES, PRICE_FEED, STORED_MEASURES, TICKERS, Table
 from riskframe.session import materialize
 from riskframe.sources.store import Store
-from riskframe.streaming.runner import matching, on_dates_of, start_job
+from riskframe.streaming.runner import matching, start_job
 
 
 def _delivery_type(measures: tuple[str, ...]) -> str:

@@ -66,6 +66,7 @@ RAW_FILES = {
     ".DJX.csv": "Price,Volume,Open,High,Low,Close\r\nT\r\nD\r\n2026-08-03,-0.5,1,2,0.5,1.5\r\n",
     "NEW.B.csv": HEADER + "2026-08-04,5,6,4,5,10,OTHER\n2026-08-03,,,,,,OTHER\n",
     "É%2F+.csv": HEADER + "1999-12-31,5,6,4,5,10,X\n",
+    "*.csv": HEADER + "2026-08-03,1,1,1,1,1,X\n",
     "HEADONLY.csv": "Price,Close,High,Low,Open,Volume",
     "EMPTY.csv": "",
     "NOVOL.csv": "Price,Close,High,Low,Open\na\nb\n2026-08-03,1,1,1,1\n",
