@@ -35,7 +35,8 @@ def portfolio_matrices(prices: DataFrame, tickers: DataFrame, positions: DataFra
     held = positions.select("portfolio_id", "ticker_id")
     members = skew.lookup(held, _priced(prices, tickers), TICKER, "portfolio_id")
     is_complete = F.expr("forall(closes, close -> close > 0) IS TRUE")
-    return _matrix_rows(prices, members, "double").withColumn("is_complete", is_complete)
+    rows = _matrix_rows(prices, members, "portfolio_id", "double")
+    return rows.withColumn("is_complete", is_complete)
 
 
 def matrix_sheets(
@@ -48,21 +49,17 @@ def matrix_sheets(
     """
     priced = _priced(prices, tickers)
     n_sheets = priced.agg(F.ceil(F.count("*") / sheet_symbols)).scalar()
-    members = priced.withColumn("portfolio_id", F.pmod(F.xxhash64("symbol"), n_sheets))
+    members = priced.withColumn("sheet", F.pmod(F.xxhash64("symbol"), n_sheets))
     printable = F.regexp_replace("symbol", r"\p{Cntrl}", " ")
     quoted = F.concat(F.lit('"'), F.replace(printable, F.lit('"'), F.lit('""')), F.lit('"'))
     labels = F.collect_list(F.struct("symbol", quoted.alias("label")))
-    names = members.groupBy("portfolio_id").agg(F.sort_array(labels)["label"].alias("names"))
-    headers = names.selectExpr("portfolio_id", "DATE(NULL)", "names", "names")
-    rows = _matrix_rows(prices, members, "string").union(headers)
+    names = members.groupBy("sheet").agg(F.sort_array(labels)["label"].alias("names"))
+    headers = names.selectExpr("sheet", "DATE(NULL)", "names", "names")
+    rows = _matrix_rows(prices, members, "sheet", "string").union(headers)
     first_cell = F.coalesce(F.col("price_date").cast("string"), F.lit("price_date"))
-    cells = rows.unpivot(["portfolio_id", "price_date"], list(_MATRICES), "measure", "cells")
-    return cells.select(
-        "measure",
-        F.col("portfolio_id").alias("sheet"),
-        "price_date",
-        F.concat_ws(",", first_cell, F.array_join("cells", ",", "")).alias("line"),
-    )
+    line = F.concat_ws(",", first_cell, F.array_join("cells", ",", ""))
+    cells = rows.unpivot(["sheet", "price_date"], list(_MATRICES), "measure", "cells")
+    return cells.select("measure", "sheet", "price_date", line.alias("line"))
 
 
 def sheet_cells(lines: DataFrame) -> DataFrame:
@@ -101,23 +98,23 @@ def _priced(prices: DataFrame, tickers: DataFrame) -> DataFrame:
     return ticker_symbols(tickers).join(prices.select("ticker_id").distinct(), "ticker_id")
 
 
-def _matrix_rows(prices: DataFrame, members: DataFrame, cell_type: str) -> DataFrame:
-    """One row per portfolio and date, made by transposing the portfolio one month at a time.
+def _matrix_rows(prices: DataFrame, members: DataFrame, group: str, cell_type: str) -> DataFrame:
+    """One row per group and date, made by transposing the group one month at a time.
 
-    A result row lists every member. So neither the window over a portfolio's members nor a month
+    A result row lists every member. So neither the window over a group's members nor a month
     of their values is more than a small multiple of one such row.
     """
-    portfolio = Window.partitionBy("portfolio_id")
+    together = Window.partitionBy(group)
     placed = members.select(
-        "portfolio_id",
+        group,
         "ticker_id",
-        F.row_number().over(portfolio.orderBy("symbol")).alias("place"),
-        F.count("*").over(portfolio).cast("int").alias("width"),
+        F.row_number().over(together.orderBy("symbol")).alias("place"),
+        F.count("*").over(together).cast("int").alias("width"),
     )
     tickers = skew.Shards(members, TICKER, skew.WIDE_SHARD_ROWS)
-    held = tickers.fan_out(placed, _ticker_months(prices, cell_type), "portfolio_id")
-    spread = held.repartition(task_count(prices.sparkSession), "portfolio_id", "month")
-    months = spread.groupBy("portfolio_id", "month", "width").agg(
+    held = tickers.fan_out(placed, _ticker_months(prices, cell_type), group)
+    spread = held.repartition(task_count(prices.sparkSession), group, "month")
+    months = spread.groupBy(group, "month", "width").agg(
         F.bit_or("bar_days").alias("bar_days"),
         F.sort_array(F.collect_list(F.struct("place", *_MATRICES))).alias("present"),
     )
@@ -130,7 +127,7 @@ def _matrix_rows(prices: DataFrame, members: DataFrame, cell_type: str) -> DataF
         .where("getbit(bar_days, day) = 1")
     )
     return days.selectExpr(
-        "portfolio_id",
+        group,
         "date_add(month, day) AS price_date",
         *[f"transform(members, one -> one.{name}[day]) AS {name}" for name in _MATRICES],
     )

@@ -21,6 +21,8 @@ from riskframe.schemas import WEIGHT_TOTAL
 
 # The confidence levels at which Value-at-Risk is published, in percent.
 CONFIDENCE_LEVELS = (95, 99)
+
+# The returns in a rolling Sharpe ratio: about a quarter of a year.
 ROLLING_SHARPE_WINDOW = 60
 
 # The 95% point of the chi-squared distribution with one degree of freedom.

@@ -30,7 +30,7 @@ def fetch_prices(
 
 def check_raw_files(store: Store, files: DataFrame) -> DataFrame:
     """Quarantine what a load of ``files`` would reject, and return its report; load nothing."""
-    return raw_files.load_report(parse_and_quarantine(store, files))
+    return raw_files.load_report(quarantine_lines(store, raw_files.parse_files(files)))
 
 
 def load_raw_prices(store: Store, raw_dir: str) -> DataFrame:
@@ -39,15 +39,16 @@ def load_raw_prices(store: Store, raw_dir: str) -> DataFrame:
     Tickers, prices and quarantine are published together. Returns the line counts per file.
     """
     with store.transaction() as draft:
-        parsed = parse_and_quarantine(draft, read_raw_files(store.spark, raw_dir))
+        files = read_raw_files(store.spark, raw_dir)
+        parsed = quarantine_lines(draft, raw_files.parse_files(files))
         register_tickers(draft, raw_files.loaded_symbols(parsed))
         _merge_bars(draft, upsert.collapse_bars(raw_files.accepted_lines(parsed), ["line_no"]))
     return raw_files.load_report(parsed)
 
 
-def parse_and_quarantine(store: Store, files: DataFrame) -> DataFrame:
-    """Parse raw files once and set their rejected files and lines aside."""
-    parsed = materialize(raw_files.parse_files(files))
+def quarantine_lines(store: Store, parsed: DataFrame) -> DataFrame:
+    """Set the rejects of parsed files aside. Returns all rows, computed once for further use."""
+    parsed = materialize(parsed)
     quarantine(store, REJECTED_LINES, raw_files.rejections(parsed))
     return parsed
 

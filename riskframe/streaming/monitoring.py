@@ -5,57 +5,66 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskframe.functions.dates import utc_date, utc_hour
+from riskframe.operators.series import on_dates_of
 from riskframe.schemas import Table
 from riskframe.sources.store import Store
-from riskframe.streaming.runner import matching, start_job
+from riskframe.streaming.runner import start_job
 
 # A bar is late if it is fetched more than this many days after its date.
 LATE_AFTER_DAYS = 1
 
-_HOUR = ("window_start",)
-_COUNTS = ("deliveries", "symbols", "late_bars", "missing_closes")
-
 FEED_HOURS = Table(
     "feed_hours",
-    {"window_start": "timestamp", **dict.fromkeys(_COUNTS, "bigint"), "newest_date": "date"},
-    key=_HOUR,
+    {
+        "window_start": "timestamp",
+        **dict.fromkeys(("deliveries", "symbols", "late_bars", "missing_closes"), "bigint"),
+        "newest_date": "date",
+    },
+    key=("window_start",),
 )
 
-# The same figures per symbol. Deliveries without a symbol have an empty one and count none.
-FEED_SYMBOL_HOURS = Table(
-    "feed_symbol_hours",
-    {**FEED_HOURS.columns, "symbol": "string"},
-    key=(*_HOUR, "symbol", "symbols"),
+# What the figures need of each delivery. A replay in a later batch adds an identical row.
+FEED_ARRIVALS = Table(
+    "feed_arrivals",
+    {
+        "fetch_date": "date",
+        "window_start": "timestamp",
+        "delivery_id": "bigint",
+        "symbol": "string",
+        "price_date": "date",
+        "lacks_close": "boolean",
+    },
 )
 
 
 def start_feed_freshness(store: Store, feed: DataFrame, every: str | None = None) -> StreamingQuery:
     """Maintain each UTC hour's deliveries, symbols, late bars and missing closes.
 
-    A streaming aggregate cannot count distinct values exactly without holding an hour's symbols
-    in one row. So Spark keeps state per hour and symbol, and changed hours are summed from that.
+    Without a watermark, removing replays in streaming state would keep every delivery id in it for
+    good. A replay has its original's fetch time, though, so it is enough to log arrivals and count
+    the hours that a batch touches again.
     """
-    age = F.datediff(utc_date(F.col("fetched_at")), "price_date")
-    facts = feed.select(
-        "delivery_id",
-        "symbol",
-        "price_date",
-        utc_hour(F.col("fetched_at")).alias("window_start"),
-        (age > LATE_AFTER_DAYS).alias("is_late"),
-        (F.col("close_price").isNull() | F.isnan("close_price")).alias("lacks_close"),
+    arrivals = feed.withColumns(
+        {
+            "fetch_date": utc_date(F.col("fetched_at")),
+            "window_start": utc_hour(F.col("fetched_at")),
+            "lacks_close": F.col("close_price").isNull() | F.isnan("close_price"),
+        }
     )
-    symbol_hours = facts.dropDuplicates(["delivery_id"]).groupBy(*_HOUR, "symbol").agg(
+    return start_job(store, FEED_HOURS, FEED_ARRIVALS.conform(arrivals), _recount_hours, every)
+
+
+def _recount_hours(draft: Store, batch: DataFrame) -> None:
+    arrived = draft.append(FEED_ARRIVALS, batch.distinct().sortWithinPartitions("fetch_date"))
+    same_days = draft.read(FEED_ARRIVALS).where(on_dates_of(arrived, "fetch_date"))
+    # The calendar bounds the hours, and shuffling by them would put a busy one into one task.
+    touched = F.broadcast(arrived.select("window_start").distinct())
+    deliveries = same_days.join(touched, "window_start", "left_semi").distinct()
+    hours = deliveries.groupBy("window_start").agg(
         F.count("*").alias("deliveries"),
-        F.count_if("is_late").alias("late_bars"),
+        F.count_distinct("symbol").alias("symbols"),
+        F.count_if(F.datediff("fetch_date", "price_date") > LATE_AFTER_DAYS).alias("late_bars"),
         F.count_if("lacks_close").alias("missing_closes"),
         F.max("price_date").alias("newest_date"),
     )
-    return start_job(store, FEED_HOURS, symbol_hours, _update_hours, every)
-
-
-def _update_hours(draft: Store, batch: DataFrame) -> None:
-    keyed = batch.withColumn("symbols", F.col("symbol").isNotNull()).fillna({"symbol": ""})
-    changed = draft.upsert(FEED_SYMBOL_HOURS, keyed)
-    hours = matching(draft.read(FEED_SYMBOL_HOURS), changed, _HOUR).groupBy(*_HOUR)
-    totals = [F.sum(name).alias(name) for name in _COUNTS]
-    draft.upsert(FEED_HOURS, hours.agg(*totals, F.max("newest_date").alias("newest_date")))
+    draft.upsert(FEED_HOURS, hours)

@@ -50,7 +50,7 @@ def start_price_upsert(store: Store, feed: DataFrame, every: str | None = None)
 
 def start_file_ingest(store: Store, files: DataFrame, every: str | None = None) -> StreamingQuery:
     """Load a stream of raw files, and keep each file's counts in ``loaded_files``."""
-    return start_job(store, LOADED_FILES, files, _load_files, every)
+    return start_job(store, LOADED_FILES, raw_files.parse_files(files), _load_files, every)
 
 
 def ingest_report(store: Store) -> DataFrame:
@@ -86,8 +86,8 @@ def _merge_deliveries(draft: Store, batch: DataFrame) -> None:
     draft.upsert(DELIVERED_BARS, origins)
 
 
-def _load_files(draft: Store, files: DataFrame) -> None:
-    parsed = ingest.parse_and_quarantine(draft, files)
+def _load_files(draft: Store, batch: DataFrame) -> None:
+    parsed = ingest.quarantine_lines(draft, batch)
     new_tickers = ingest.register_tickers(draft, raw_files.loaded_symbols(parsed))
     lines = raw_files.accepted_lines(parsed)
     bars = materialize(ingest.as_price_rows(draft, upsert.collapse_bars(lines, ["line_no"])))
