@@ -110,6 +110,13 @@ def compact(spark: SparkSession, args: Namespace) -> None:
             draft.compact(table)
 
 
+@command("store")
+def unused(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that can be expired once no job is reading or writing the store."""
+    for folder in _store(spark, args).unused_folders():
+        print(folder)
+
+
 @command("feed", "watchlist", "start", "end", "raw-dir")
 def fetch(spark: SparkSession, args: Namespace) -> DataFrame:
     """Save the watchlist's adjusted bars as one raw file per symbol."""

@@ -93,20 +93,20 @@ def _sign(
     n_planes = _FINGERPRINT_BITS + bands * bits
     for batch in batches:
         calendar = arrays.calendar_of(batch["price_date"])
-        vectors = arrays.date_matrix(batch["price_date"], batch["unit"], calendar, 0.0)
         # A date seeds its own coordinates, so all tasks draw the same planes without sharing any.
         planes = np.empty((len(calendar), n_planes), np.float32)
         for row, day in zip(planes, calendar.astype(np.uint32)):
             np.random.default_rng([seed, day]).standard_normal(dtype=np.float32, out=row)
-        sides = vectors.astype(np.float32) @ planes > 0
-        fingerprints = np.packbits(sides[:, :_FINGERPRINT_BITS], axis=1).view(np.int64)
-        buckets = np.zeros((len(sides), bands), np.int64)
-        for bit in np.split(sides[:, _FINGERPRINT_BITS:], bits, axis=1):
-            buckets = 2 * buckets + bit
+        vectors = arrays.date_matrix(batch["price_date"], batch["unit"], calendar, 0.0)
+        vectors = vectors.astype(np.float32)
+        fingerprints = np.packbits(vectors @ planes[:, :_FINGERPRINT_BITS] > 0, axis=1)
+        buckets = np.zeros((len(vectors), bands), np.int64)
+        for one_per_band in np.split(planes[:, _FINGERPRINT_BITS:], bits, axis=1):
+            buckets = 2 * buckets + (vectors @ one_per_band > 0)
         yield pa.record_batch(
             {
                 "ticker_id": batch["ticker_id"],
-                "fingerprint": arrays.list_column(fingerprints),
+                "fingerprint": arrays.list_column(fingerprints.view(np.int64)),
                 "buckets": arrays.list_column(buckets),
             }
         )

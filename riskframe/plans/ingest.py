@@ -10,11 +10,15 @@ from riskframe.operators import raw_files, upsert
 from riskframe.operators.series import on_dates_of
 from riskframe.operators.tickers import by_symbol, resolve_ticker_ids, unseen_symbols, valid_symbols
 from riskframe.plans.tables import as_new_rows, quarantine
-from riskframe.schemas import DAILY_PRICES, REJECTED_DELIVERIES, REJECTED_LINES, TICKERS
+from riskframe.schemas import DAILY_PRICES, REJECTED_DELIVERIES, REJECTED_LINES, TICKERS, Table
 from riskframe.session import materialize
 from riskframe.sources.raw_folder import read_raw_files, write_raw_files
 from riskframe.sources.store import Store
 
+# A feed merge leaves each bar's outcome in the files, so that reporting it needs no second merge.
+# Readers of the price table ask for the declared columns and do not see it.
+_PRICES_WITH_OUTCOME = Table(DAILY_PRICES.name, {**DAILY_PRICES.columns, "outcome": "string"})
+
 
 def fetch_prices(
     feed: DataFrame, symbols: DataFrame, start: dt.date, end: dt.date, raw_dir: str
@@ -42,7 +46,8 @@ def load_raw_prices(store: Store, raw_dir: str) -> DataFrame:
         files = read_raw_files(store.spark, raw_dir)
         parsed = quarantine_lines(draft, raw_files.parse_files(files))
         register_tickers(draft, raw_files.loaded_symbols(parsed))
-        _merge_bars(draft, upsert.collapse_bars(raw_files.accepted_lines(parsed), ["line_no"]))
+        bars = upsert.collapse_bars(raw_files.accepted_lines(parsed), ["line_no"])
+        draft.replace(DAILY_PRICES, _merged_prices(draft, bars))
     return raw_files.load_report(parsed)
 
 
@@ -71,7 +76,8 @@ def merge_feed(store: Store, feed: DataFrame) -> DataFrame:
     with store.transaction() as draft:
         bars = materialize(upsert.collapse_bars(clean_feed(draft, feed), deliveries.DELIVERY_ORDER))
         register_tickers(draft, bars)
-        return by_symbol(_merge_bars(draft, bars), draft.read(TICKERS)).drop("id")
+        merged = draft.replace(_PRICES_WITH_OUTCOME, _merged_prices(draft, bars))
+        return by_symbol(merged, draft.read(TICKERS)).drop("id")
 
 
 def restate_from_feed(store: Store, feed: DataFrame) -> DataFrame:
@@ -98,12 +104,10 @@ def as_price_rows(draft: Store, bars: DataFrame) -> DataFrame:
     return as_new_rows(draft, DAILY_PRICES, keyed, DAILY_PRICES.key)
 
 
-def _merge_bars(draft: Store, bars: DataFrame) -> DataFrame:
+def _merged_prices(draft: Store, bars: DataFrame) -> DataFrame:
     touched, untouched = _split_stored(draft, bars)
     merged = upsert.upsert_prices(touched, as_price_rows(draft, bars))
-    merged = merged.unionByName(untouched.withColumn("outcome", F.lit("untouched")))
-    draft.replace(DAILY_PRICES, merged)
-    return merged
+    return merged.unionByName(untouched.withColumn("outcome", F.lit("untouched")))
 
 
 def _split_stored(draft: Store, incoming: DataFrame) -> tuple[DataFrame, DataFrame]:

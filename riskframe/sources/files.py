@@ -21,6 +21,11 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._files.exists(self._path(name))
 
+    def contents(self, name: str) -> list[str]:
+        """The URLs of everything directly inside the subfolder ``name``, if there is one."""
+        entries = self._files.listStatus(self._path(name)) if self.holds(name) else []
+        return [f"{self.url}/{name}/{entry.getPath().getName()}" for entry in entries]
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path(name))
         try:

@@ -17,7 +17,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.session import materialize
+from riskframe.session import materialize, task_count
 from riskframe.sources.files import Folder
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
@@ -59,7 +59,8 @@ def _as_files(contents: DataFrame) -> DataFrame:
     stored_name = F.substring_index("path", "/", -1)
     # The URL decoder must see stray percent signs and plus signs as plain characters.
     shielded = F.regexp_replace(stored_name, "%(?![0-7][0-9A-F])", "%25")
-    return contents.select(
+    # Spark gives a task only a few dozen small files, so far fewer tasks than it plans will do.
+    return contents.coalesce(task_count(contents.sparkSession)).select(
         F.url_decode(F.replace(shielded, F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),
     )

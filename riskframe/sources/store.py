@@ -73,6 +73,14 @@ class Store:
         entry = self._entry(table)
         return [self._resolve(folder) for folder in entry["parts"] + entry["patches"]]
 
+    def unused_folders(self) -> list[str]:
+        """The folders of superseded and of unpublished writes, including any still under way."""
+        unused = []
+        for name, entry in self._current()["tables"].items():
+            in_use = set(map(self._resolve, entry["parts"] + entry["patches"]))
+            unused += [folder for folder in self._folder.contents(name) if folder not in in_use]
+        return sorted(unused)
+
     def read(self, table: Table) -> DataFrame:
         """The table as it is now; later changes do not affect the returned frame."""
         entry = self._entry(table)
