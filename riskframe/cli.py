@@ -19,6 +19,8 @@ from riskframe.schemas import (
     DAILY_PRICES,
     DEFAULT_PORTFOLIO,
     PRICE_FEED,
+    REJECTED_DELIVERIES,
+    REJECTED_LINES,
     VOLATILITY_FORECASTS,
     VOLATILITY_MODELS,
     WATCHLIST,
@@ -68,6 +70,26 @@ OPTIONS = {
     "name": {"choices": sorted(all_queries()), "metavar": "QUERY", "help": "one of %(choices)s"},
 }
 
+_GROWING_TABLES = (
+    *CORE_TABLES,
+    VOLATILITY_MODELS,
+    REJECTED_DELIVERIES,
+    REJECTED_LINES,
+    volatility.MODEL_SCORES,
+    refresh.RUN_FIGURES,
+    prices.DELIVERED_BARS,
+    prices.LOADED_FILES,
+    risk.TICKER_BOARD,
+    risk.PORTFOLIO_BOARD,
+    risk.PORTFOLIO_BOARD_CLOSES,
+    forecasts.FORECAST_BOARD,
+    forecasts.FORECAST_BOARD_BARS,
+    forecasts.BREACH_ALERTS,
+    forecasts.BREACH_EVENTS,
+    monitoring.FEED_HOURS,
+    monitoring.FEED_ARRIVALS,
+)
+
 _COMMANDS: list[tuple[Command, Sequence[str], Sequence[str]]] = []
 
 
@@ -104,10 +126,11 @@ def check(spark: SparkSession, args: Namespace) -> DataFrame:
 
 @command("store")
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite each core table into one folder."""
+    """Rewrite each table that takes appends or upserts into one folder."""
     with _store(spark, args).transaction() as draft:
-        for table in CORE_TABLES:
-            draft.compact(table)
+        for table in _GROWING_TABLES:
+            if draft.has(table) and len(draft.folders(table)) > 1:
+                draft.compact(table)
 
 
 @command("store")

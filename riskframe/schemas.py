@@ -26,13 +26,15 @@ class Table:
     """A table's name, its column types in order, and the rules its rows must keep.
 
     ``key`` is the natural key that upserts match on. A column named ``id`` is a surrogate key,
-    and one named ``ticker_id`` points into ``tickers``.
+    and one named ``ticker_id`` points into ``tickers``. Each file is sorted by ``file_order``, so
+    that a filter on those columns skips most of it.
     """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
+    file_order: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:
@@ -122,6 +124,7 @@ VOLATILITY_MODELS = Table(
     "volatility_models",
     {"symbol": "string", "weights": "array<float>", "saved_at": "timestamp"},
     key=("symbol",),
+    file_order=("symbol",),
 )
 
 TRAINING_SET = Table(

@@ -7,6 +7,7 @@ in the same step as its output. Nothing is ever deleted. A store has one writer
 """
 
 import copy
+import dataclasses
 import json
 import uuid
 from collections.abc import Iterator
@@ -107,7 +108,7 @@ class Store:
 
     def adopt(self, table: Table, source: "Store") -> None:
         """Start the table as it is now in another store, whose files it goes on reading."""
-        theirs = source._entry(table)
+        theirs = copy.deepcopy(source._entry(table))
         folders = {kind: list(map(source._resolve, theirs[kind])) for kind in ("parts", "patches")}
         with self._editing(table) as entry:
             entry.update(theirs, **folders)
@@ -121,13 +122,7 @@ class Store:
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows whose keys the table has never held. Returns them as read back."""
         with self._editing(table) as entry:
-            recent = entry["parts"][entry["settled"] :]
-            if len(recent) >= MAX_SMALL_FOLDERS:
-                merged = self._write(table, self._scan(table, recent))
-                entry["parts"][entry["settled"] :] = [merged]
-                entry["settled"] += 1
-            entry["parts"].append(self._write(table, rows))
-            return self._scan(table, entry["parts"][-1:])
+            return self._add_folder(entry, "parts", table, rows)
 
     def upsert(self, table: Table, rows: DataFrame, scope: DataFrame | None = None) -> DataFrame:
         """Insert or overwrite ``rows`` by the table's key, at a cost that follows their number.
@@ -139,15 +134,10 @@ class Store:
         if scope is not None:
             changes = changes.join(scope.select(*table.key), list(table.key), "full")
             changes = changes.fillna({"withdrawn": True})
-        patch_table = _patch_table(table)
         with self._editing(table) as entry:
-            if len(entry["patches"]) >= MAX_SMALL_FOLDERS:
-                merged = _newest(table, self._scan(patch_table, entry["patches"]))
-                entry["patches"] = [self._write(patch_table, merged)]
             entry["revision"] += 1
             changes = changes.withColumn("revision", F.lit(entry["revision"]))
-            entry["patches"].append(self._write(patch_table, changes))
-            written = self._scan(patch_table, entry["patches"][-1:])
+            written = self._add_folder(entry, "patches", _patch_table(table), changes)
             return table.conform(written.where("NOT withdrawn"))
 
     def compact(self, table: Table) -> None:
@@ -201,9 +191,20 @@ class Store:
             empty = {**_content([]), "revision": 0, "last_id": 0}
             yield draft._state["tables"].setdefault(table.name, empty)
 
+    def _add_folder(self, entry: dict, kind: str, table: Table, rows: DataFrame) -> DataFrame:
+        """Write one more part or patch. Merged folders are *settled*, and not merged again."""
+        folders, settled = entry[kind], entry["settled"][kind]
+        if len(folders) - settled >= MAX_SMALL_FOLDERS:
+            folders[settled:] = [self._write(table, self._scan(table, folders[settled:]))]
+            entry["settled"][kind] += 1
+        folders.append(self._write(table, rows))
+        return self._scan(table, folders[-1:])
+
     def _write(self, table: Table, rows: DataFrame) -> str:
-        folder = self.new_folder(table)
-        table.conform(rows).write.parquet(folder)
+        folder, rows = self.new_folder(table), table.conform(rows)
+        if table.file_order:
+            rows = rows.sortWithinPartitions(*table.file_order)
+        rows.write.parquet(folder)
         return self._relative(folder)
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
@@ -220,7 +221,7 @@ class Store:
 
 def _content(parts: list[str]) -> dict:
     """A table's first part is taken to be large, so it counts as settled and is never merged."""
-    return {"parts": parts, "settled": 1, "patches": []}
+    return {"parts": parts, "patches": [], "settled": {"parts": 1, "patches": 0}}
 
 
 def _version_file(version: int) -> str:
@@ -228,7 +229,8 @@ def _version_file(version: int) -> str:
 
 
 def _patch_table(table: Table) -> Table:
-    return Table(table.name, {**table.columns, "withdrawn": "boolean", "revision": "bigint"})
+    columns = {**table.columns, "withdrawn": "boolean", "revision": "bigint"}
+    return dataclasses.replace(table, columns=columns)
 
 
 def _newest(table: Table, patches: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from riskframe.schemas import METRIC, PRICE, VOLATILITY_FORECASTS, VOLATILITY_MO
 from riskframe.session import materialize
 from riskframe.sources.store import Store
 from riskframe.streaming.risk import CLOSE_COLUMNS
-from riskframe.streaming.runner import matching, start_job
+from riskframe.streaming.runner import Touched, start_job
 
 _SYMBOL = ("symbol",)
 
@@ -42,8 +42,10 @@ FORECAST_BOARD_BARS = Table(
         "close_price": PRICE,
         "volume": "bigint",
     },
+    file_order=_SYMBOL,
 )
 
+# The ticker adds nothing to the key, but lets a filter on it reach the files.
 BREACH_ALERTS = Table(
     "breach_alerts",
     {
@@ -54,11 +56,14 @@ BREACH_ALERTS = Table(
         "predicted_volatility": METRIC,
         "realised": "double",
     },
-    key=("forecast_id",),
+    key=("forecast_id", *TICKER),
+    file_order=TICKER,
 )
 
 # Both inputs as they arrived: a row is either a forecast or a close.
-BREACH_EVENTS = Table("breach_events", {**VOLATILITY_FORECASTS.columns, **CLOSE_COLUMNS})
+BREACH_EVENTS = Table(
+    "breach_events", {**VOLATILITY_FORECASTS.columns, **CLOSE_COLUMNS}, file_order=TICKER
+)
 
 
 def start_forecast_board(
@@ -88,19 +93,19 @@ def start_breach_alerts(
 
 def _renew_forecasts(model_root: str, draft: Store, batch: DataFrame) -> None:
     newest = latest_deliveries(FORECAST_BOARD_BARS.conform(batch))
-    touched = draft.append(FORECAST_BOARD_BARS, newest).select(*_SYMBOL).distinct()
-    models = draft.at(model_root).read(VOLATILITY_MODELS)
-    wanted = matching(touched, models, _SYMBOL)
-    bars = latest_deliveries(matching(draft.read(FORECAST_BOARD_BARS), wanted, _SYMBOL))
+    touched = Touched(draft.append(FORECAST_BOARD_BARS, newest), "symbol")
+    models = touched.rows_of(draft.at(model_root).read(VOLATILITY_MODELS))
+    history = touched.rows_of(draft.read(FORECAST_BOARD_BARS))
+    bars = latest_deliveries(history).join(models, "symbol", "left_semi")
     windows = features.latest_window(features.volatility_features(bars, _SYMBOL), _SYMBOL)
-    draft.upsert(FORECAST_BOARD, predict_windows(windows, models), scope=touched)
+    draft.upsert(FORECAST_BOARD, predict_windows(windows, models), scope=touched.keys)
 
 
 def _renew_alerts(draft: Store, batch: DataFrame) -> None:
-    arrived = draft.append(BREACH_EVENTS, batch)
-    events = matching(draft.read(BREACH_EVENTS), arrived, TICKER)
+    touched = Touched(draft.append(BREACH_EVENTS, batch), "ticker_id")
+    events = touched.rows_of(draft.read(BREACH_EVENTS))
     returns = log_returns(events.select(*CLOSE_COLUMNS))
     alerts = materialize(forecast_breaches(events.select(*VOLATILITY_FORECASTS.columns), returns))
-    standing = matching(draft.read(BREACH_ALERTS), arrived, TICKER)
+    standing = touched.rows_of(draft.read(BREACH_ALERTS))
     raised, outdated = rows_absent_from(alerts, standing), rows_absent_from(standing, alerts)
     draft.upsert(BREACH_ALERTS, raised, scope=outdated)

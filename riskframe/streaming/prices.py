@@ -1,6 +1,6 @@
 """Keeping the price table current. A batch writes only the bars that it touches."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,7 +12,7 @@ from riskframe.plans import ingest
 from riskframe.schemas import DAILY_PRICES, PRICE_FEED, STORED_MEASURES, TICKERS, Table
 from riskframe.session import materialize
 from riskframe.sources.store import Store
-from riskframe.streaming.runner import matching, start_job
+from riskframe.streaming.runner import start_job
 
 
 def _delivery_type(measures: tuple[str, ...]) -> str:
@@ -31,6 +31,7 @@ DELIVERED_BARS = Table(
         "from_feed": "boolean",
     },
     key=BAR,
+    file_order=("price_date",),
 )
 
 LOADED_FILES = Table(
@@ -70,17 +71,18 @@ def _merge_deliveries(draft: Store, batch: DataFrame) -> None:
     ingest.register_tickers(draft, arrived)
 
     dates = on_dates_of(arrived)
-    earlier = matching(draft.read(DELIVERED_BARS).where(dates), arrived, BAR)
+    earlier = draft.read(DELIVERED_BARS).where(dates).join(arrived, list(BAR), "left_semi")
     ends = upsert.outermost_ends(
         arrived.withColumn("from_feed", F.lit(False)).unionByName(earlier),
         F.max("from_feed").alias("from_feed"),
     )
     bars = materialize(ingest.as_price_rows(draft, upsert.with_measures(ends)))
-    stored = matching(draft.read(DAILY_PRICES).where(dates), bars, DAILY_PRICES.key)
+    stored = _stored_versions(draft, bars, dates)
 
     # A bar that came from the feed follows its first delivery, which may only now have arrived.
     merged = upsert.upsert_prices(stored, bars, overwrite=F.col("from_feed"))
     written = draft.upsert(DAILY_PRICES, merged).selectExpr(*DAILY_PRICES.key, "id AS stored_id")
+    # A bar was inserted exactly if it is stored under the id that it was offered.
     from_feed = F.col("from_feed") | (F.col("stored_id") == F.col("id"))
     origins = bars.join(written, list(DAILY_PRICES.key)).withColumn("from_feed", from_feed)
     draft.upsert(DELIVERED_BARS, origins)
@@ -91,12 +93,13 @@ def _load_files(draft: Store, batch: DataFrame) -> None:
     new_tickers = ingest.register_tickers(draft, raw_files.loaded_symbols(parsed))
     lines = raw_files.accepted_lines(parsed)
     bars = materialize(ingest.as_price_rows(draft, upsert.collapse_bars(lines, ["line_no"])))
-    stored = matching(draft.read(DAILY_PRICES).where(on_dates_of(bars)), bars, DAILY_PRICES.key)
+    stored = _stored_versions(draft, bars, on_dates_of(bars))
     written = draft.upsert(DAILY_PRICES, upsert.upsert_prices(stored, bars))
 
     inserted = bars.join(written, "id", "left_semi").groupBy("symbol").count()
     loaded = raw_files.load_report(parsed).where("status = 'loaded'")
-    counts = loaded.join(inserted, "symbol", "left").join(new_tickers, "symbol", "left").selectExpr(
+    loaded = loaded.join(inserted, "symbol", "left").join(new_tickers, "symbol", "left")
+    counts = loaded.selectExpr(
         "symbol",
         "id IS NOT NULL AS is_new",
         "accepted_lines",
@@ -104,3 +107,8 @@ def _load_files(draft: Store, batch: DataFrame) -> None:
         "coalesce(count, 0) AS inserted_bars",
     )
     draft.append(LOADED_FILES, counts)
+
+
+def _stored_versions(draft: Store, bars: DataFrame, dates: Column) -> DataFrame:
+    """Only the stored bars that ``bars`` would change, so that the merge shuffles no others."""
+    return draft.read(DAILY_PRICES).where(dates).join(bars, list(DAILY_PRICES.key), "left_semi")

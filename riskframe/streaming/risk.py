@@ -21,7 +21,7 @@ from riskframe.operators.series import PORTFOLIO, TICKER
 from riskframe.schemas import PORTFOLIO_HOLDINGS, PRICE, Table
 from riskframe.session import materialize
 from riskframe.sources.store import Store
-from riskframe.streaming.runner import matching, start_job
+from riskframe.streaming.runner import Touched, start_job
 
 CLOSE_COLUMNS = {"ticker_id": "bigint", "price_date": "date", "close_price": PRICE}
 
@@ -46,7 +46,7 @@ PORTFOLIO_BOARD = Table(
     },
     key=PORTFOLIO,
 )
-PORTFOLIO_BOARD_CLOSES = Table("portfolio_risk_closes", CLOSE_COLUMNS)
+PORTFOLIO_BOARD_CLOSES = Table("portfolio_risk_closes", CLOSE_COLUMNS, file_order=TICKER)
 
 
 def start_ticker_risk(store: Store, bars: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -82,5 +82,5 @@ def _update_portfolios(positions: DataFrame, draft: Store, batch: DataFrame) ->
     holders = skew.lookup(positions, moved, TICKER, "portfolio_id", "left_semi")
     affected = materialize(holders.select(*PORTFOLIO).distinct())
     held = materialize(skew.lookup(positions, affected, PORTFOLIO, "ticker_id", "left_semi"))
-    closes = matching(draft.read(PORTFOLIO_BOARD_CLOSES), held, TICKER)
+    closes = Touched(held, "ticker_id").rows_of(draft.read(PORTFOLIO_BOARD_CLOSES))
     draft.upsert(PORTFOLIO_BOARD, latest_risk(portfolio_returns(closes, held)), scope=affected)

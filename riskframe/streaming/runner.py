@@ -5,7 +5,7 @@ late, and every result is the same whatever the order and batching of arrival.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,7 @@ from riskframe.session import scratch_folder, task_count
 from riskframe.sources.store import Store
 
 REPLAY_BATCHES = 3
+MAX_LITERALS = 2_000
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -73,9 +74,25 @@ def start_job(
         return writer.start(checkpointLocation=f"{store.root}/_streams/{target.name}")
 
 
-def matching(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose keys a batch touches, so that later joins do not shuffle the rest."""
-    return stored.join(batch.select(*keys).distinct(), list(keys), "left_semi")
+class Touched:
+    """The keys that a batch touches, for picking their rows out of stored tables.
+
+    A few keys become a literal filter, with which scans skip the row groups that hold none.
+    More are matched by a join, and then the batch is large enough to be worth a whole scan.
+    """
+
+    def __init__(self, batch: DataFrame, key: str):
+        self.key, self.keys = key, batch.select(key).distinct()
+        self._literals = [_sql_literal(value) for (value,) in self.keys.take(MAX_LITERALS + 1)]
+
+    def rows_of(self, stored: DataFrame) -> DataFrame:
+        if 0 < len(self._literals) <= MAX_LITERALS:
+            return stored.where(f"{self.key} IN ({', '.join(self._literals)})")
+        return stored.join(self.keys, self.key, "left_semi")
+
+
+def _sql_literal(value: int | str) -> str:
+    return f"STRING(X'{value.encode().hex()}')" if isinstance(value, str) else f"{value}L"
 
 
 @contextmanager

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskframe.operators import skew
+from riskframe.streaming import runner
 from tests.definitions import sql_definitions
 from tests.support import assert_same_rows, sql_result
 
@@ -37,6 +38,7 @@ def every_key_is_hot_and_nothing_is_small(spark):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(skew, "THIN_SHARD_ROWS", 2)
         patch.setattr(skew, "WIDE_SHARD_ROWS", 2)
+        patch.setattr(runner, "MAX_LITERALS", 2)
         yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
