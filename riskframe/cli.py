@@ -26,7 +26,7 @@ from riskframe.schemas import (
     WATCHLIST,
     Table,
 )
-from riskframe.session import build_session
+from riskframe.session import build_session, task_count
 from riskframe.sources.database import Database
 from riskframe.sources.raw_folder import read_raw_files, stream_raw_files
 from riskframe.sources.store import MissingTableError, Store
@@ -133,6 +133,12 @@ def compact(spark: SparkSession, args: Namespace) -> None:
                 draft.compact(table)
 
 
+@command("store")
+def bucket(spark: SparkSession, args: Namespace) -> None:
+    """Keep prices bucketed by ticker at this session's shuffle width, to spare later shuffles."""
+    _store(spark, args).bucket(DAILY_PRICES, task_count(spark))
+
+
 @command("store")
 def unused(spark: SparkSession, args: Namespace) -> None:
     """List the folders that can be expired once no job is reading or writing the store."""

@@ -1,6 +1,7 @@
 """Getting prices into the store: from the vendor feed to raw files, and from either to bars."""
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,14 +11,14 @@ from riskframe.operators import raw_files, upsert
 from riskframe.operators.series import on_dates_of
 from riskframe.operators.tickers import by_symbol, resolve_ticker_ids, unseen_symbols, valid_symbols
 from riskframe.plans.tables import as_new_rows, quarantine
-from riskframe.schemas import DAILY_PRICES, REJECTED_DELIVERIES, REJECTED_LINES, TICKERS, Table
+from riskframe.schemas import DAILY_PRICES, REJECTED_DELIVERIES, REJECTED_LINES, TICKERS
 from riskframe.session import materialize
 from riskframe.sources.raw_folder import read_raw_files, write_raw_files
 from riskframe.sources.store import Store
 
 # A feed merge leaves each bar's outcome in the files, so that reporting it needs no second merge.
 # Readers of the price table ask for the declared columns and do not see it.
-_PRICES_WITH_OUTCOME = Table(DAILY_PRICES.name, {**DAILY_PRICES.columns, "outcome": "string"})
+_PRICES_WITH_OUTCOME = replace(DAILY_PRICES, columns={**DAILY_PRICES.columns, "outcome": "string"})
 
 
 def fetch_prices(

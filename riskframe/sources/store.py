@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.schemas import Table
+from riskframe.sources.buckets import read_bucketed, write_bucketed
 from riskframe.sources.files import Folder
 
 # An append adds a *part* to a table and an upsert a *patch*, each with only its own rows. When this
@@ -85,7 +86,7 @@ class Store:
     def read(self, table: Table) -> DataFrame:
         """The table as it is now; later changes do not affect the returned frame."""
         entry = self._entry(table)
-        rows = self._scan(table, entry["parts"])
+        rows = self._scan_parts(table, entry)
         if not entry["patches"]:
             return rows
         patches = self._scan(_patch_table(table), entry["patches"])
@@ -104,7 +105,7 @@ class Store:
     def attach(self, table: Table, folder: str) -> None:
         """Make the files of ``folder`` the table's whole content, without copying them."""
         with self._editing(table) as entry:
-            entry.update(_content([self._relative(Folder(self.spark, folder).url)]))
+            entry.update(_content([self._relative(Folder(self.spark, folder).url)]), buckets=0)
 
     def adopt(self, table: Table, source: "Store") -> None:
         """Start the table as it is now in another store, whose files it goes on reading."""
@@ -116,8 +117,13 @@ class Store:
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content. Returns them as read back."""
         with self._editing(table) as entry:
-            entry.update(_content([self._write(table, rows)]))
-            return self._scan(table, entry["parts"])
+            if entry["buckets"]:
+                folder = self.new_folder(table)
+                write_bucketed(rows, folder, table, entry["buckets"])
+                entry.update(_content([self._relative(folder)]))
+            else:
+                entry.update(_content([self._write(table, rows)]))
+            return self._scan_parts(table, entry)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows whose keys the table has never held. Returns them as read back."""
@@ -145,6 +151,17 @@ class Store:
         with self.transaction() as draft:
             draft.replace(table, draft.read(table).hint("rebalance"))
 
+    def bucket(self, table: Table, buckets: int) -> None:
+        """From now on keep the table in ``buckets`` by the first column of its key; 0 ends that.
+
+        Work by that column then needs no shuffle in sessions with as many shuffle partitions,
+        except between an append or upsert and the next :meth:`compact`.
+        """
+        with self.transaction() as draft:
+            rows = draft.read(table)
+            draft._entry(table)["buckets"] = buckets
+            draft.replace(table, rows)
+
     def last_id(self, table: Table) -> int:
         """The greatest id that the table has held, or 0.
 
@@ -188,7 +205,7 @@ class Store:
     @contextmanager
     def _editing(self, table: Table) -> Iterator[dict]:
         with self.transaction() as draft:
-            empty = {**_content([]), "revision": 0, "last_id": 0}
+            empty = {**_content([]), "buckets": 0, "revision": 0, "last_id": 0}
             yield draft._state["tables"].setdefault(table.name, empty)
 
     def _add_folder(self, entry: dict, kind: str, table: Table, rows: DataFrame) -> DataFrame:
@@ -207,6 +224,12 @@ class Store:
         rows.write.parquet(folder)
         return self._relative(folder)
 
+    def _scan_parts(self, table: Table, entry: dict) -> DataFrame:
+        if entry["buckets"] and len(entry["parts"]) == 1:
+            folder = self._resolve(entry["parts"][0])
+            return read_bucketed(self.spark, folder, table, entry["buckets"])
+        return self._scan(table, entry["parts"])
+
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
             return table.empty(self.spark)

@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with a half-hour offset exposes anything that leans on the session being in UTC.
         "spark.sql.session.timeZone": "Asia/Kolkata",
     }
