@@ -28,7 +28,7 @@ from riskframe.schemas import (
 )
 from riskframe.session import build_session, task_count
 from riskframe.sources.database import Database
-from riskframe.sources.raw_folder import read_raw_files, stream_raw_files
+from riskframe.sources.raw_folder import read_raw_files
 from riskframe.sources.store import MissingTableError, Store
 from riskframe.sources.tables import read_as_written
 from riskframe.streaming import forecasts, monitoring, prices, risk
@@ -303,9 +303,10 @@ def stream_prices(spark: SparkSession, args: Namespace) -> None:
 @command("store", "raw-dir", optional=_STREAM_TAKES)
 def stream_files(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load each raw file once, as it arrives."""
-    files = stream_raw_files(spark, args.raw_dir, args.files_per_batch)
-    prices.start_file_ingest(_store(spark, args), files, args.every).awaitTermination()
-    return prices.ingest_report(_store(spark, args))
+    store = _store(spark, args)
+    job = prices.start_file_ingest(store, args.raw_dir, args.files_per_batch, args.every)
+    job.awaitTermination()
+    return prices.ingest_report(store)
 
 
 @command("store", "bars", optional=_STREAM_TAKES)

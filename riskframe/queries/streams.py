@@ -16,7 +16,6 @@ from riskframe.schemas import (
     VOLATILITY_MODELS,
     Table,
 )
-from riskframe.sources.raw_folder import stream_raw_files
 from riskframe.sources.tables import read_table, scratch_store
 from riskframe.streaming import forecasts, monitoring, prices, risk
 from riskframe.streaming.runner import REPLAY_BATCHES, replay
@@ -34,8 +33,8 @@ def stream_raw_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     store = scratch_store(spark, data_dir, TICKERS, DAILY_PRICES)
     n_files = read_table(spark, data_dir, RAW_PRICE_FILES).count()
     files_per_batch = max(1, math.ceil(n_files / REPLAY_BATCHES))
-    files = stream_raw_files(spark, restore_raw_folder(spark, data_dir), files_per_batch)
-    prices.start_file_ingest(store, files).awaitTermination()
+    raw_dir = restore_raw_folder(spark, data_dir)
+    prices.start_file_ingest(store, raw_dir, files_per_batch).awaitTermination()
     return prices.ingest_report(store)
 
 

@@ -29,15 +29,23 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 def read_raw_files(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Every file in the folder, including the empty ones that Spark's own scan passes over."""
-    url = Folder(spark, raw_dir).url
-    filled = spark.read.format("binaryFile").schema(_FILE_SCHEMA).load(url)
-    empty = spark.range(1, numPartitions=1).mapInArrow(partial(_list_empty, url), "path string")
-    return _as_files(filled).union(_as_files(empty.withColumn("content", F.lit(""))))
+    """Every file in the folder."""
+    scanned = spark.read.format("binaryFile").schema(_FILE_SCHEMA).load(Folder(spark, raw_dir).url)
+    return _as_files(scanned).union(overlooked_files(spark, raw_dir))
+
+
+def overlooked_files(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The few files that Spark's scans pass over, looked up anew whenever the frame is computed.
+
+    These are the empty ones, and CSV files to which another tool gave an unescaped hidden name.
+    """
+    find = partial(_find_overlooked, Folder(spark, raw_dir).url)
+    found = spark.range(1, numPartitions=1).mapInArrow(find, "path string, content binary")
+    return _as_files(found)
 
 
 def stream_raw_files(spark: SparkSession, raw_dir: str, files_per_batch: int) -> DataFrame:
-    """Each file of the folder once, as it appears. A file without content gives no row."""
+    """Each file of the folder once, as it appears, except for the :func:`overlooked_files`."""
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     # Spark would otherwise pass over a file whose time stamp is a week behind the newest one.
     reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
@@ -79,11 +87,16 @@ def _open_folder(url: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(place, '/:@')}")
 
 
-def _list_empty(url: str, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _find_overlooked(url: str, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files, folder = _open_folder(url)
-    entries = files.get_file_info(fs.FileSelector(folder))
-    paths = [e.path for e in entries if e.size == 0 and not e.base_name.startswith((".", "_"))]
-    yield pa.record_batch({"path": pa.array(paths, pa.string())})
+    for entry in files.get_file_info(fs.FileSelector(folder)):
+        overlooked = entry.size == 0
+        if entry.base_name.startswith((".", "_")):
+            superseded = files.get_file_info(f"{folder}/{_stored_name(entry.base_name)}").is_file
+            overlooked = entry.is_file and entry.extension == "csv" and not superseded
+        if overlooked:
+            with files.open_input_file(entry.path) as stream:
+                yield pa.record_batch({"path": [entry.path], "content": [stream.read()]})
 
 
 def _save(url: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,6 +11,7 @@ from riskframe.operators.tickers import by_symbol
 from riskframe.plans import ingest
 from riskframe.schemas import DAILY_PRICES, PRICE_FEED, STORED_MEASURES, TICKERS, Table
 from riskframe.session import materialize
+from riskframe.sources.raw_folder import overlooked_files, stream_raw_files
 from riskframe.sources.store import Store
 from riskframe.streaming.runner import start_job
 
@@ -49,9 +50,22 @@ def start_price_upsert(store: Store, feed: DataFrame, every: str | None = None)
     return start_job(store, DELIVERED_BARS, feed, _merge_deliveries, every)
 
 
-def start_file_ingest(store: Store, files: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Load a stream of raw files, and keep each file's counts in ``loaded_files``."""
-    return start_job(store, LOADED_FILES, raw_files.parse_files(files), _load_files, every)
+def start_file_ingest(
+    store: Store, raw_dir: str, files_per_batch: int, every: str | None = None
+) -> StreamingQuery:
+    """Load each file that appears in a raw folder once, and keep its counts in ``loaded_files``.
+
+    A file that the stream cannot see, being empty or hidden, is quarantined with the next batch.
+    """
+    lines = raw_files.parse_files(stream_raw_files(store.spark, raw_dir, files_per_batch))
+    unseen = raw_files.classify_files(overlooked_files(store.spark, raw_dir)).selectExpr(
+        "file_name", "IF(status = 'loaded', 'hidden_name', status) AS reason"
+    )
+
+    def load(draft: Store, batch: DataFrame) -> None:
+        _load_files(draft, batch.unionByName(unseen, allowMissingColumns=True))
+
+    return start_job(store, LOADED_FILES, lines, load, every)
 
 
 def ingest_report(store: Store) -> DataFrame:

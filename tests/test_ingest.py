@@ -20,6 +20,7 @@ from riskframe.schemas import (
     TICKERS,
     WATCHLIST,
 )
+from riskframe.sources.raw_folder import read_raw_files
 from riskframe.sources.tables import read_table, scratch_store
 from tests import odd_market
 from tests.support import assert_same_rows, frame, keyed, sql_result, write_tables
@@ -155,6 +156,14 @@ def test_loading_twice_changes_nothing_and_rejects_are_kept_with_reasons(spark,
     assert rejected["BUSY.csv", 15]["line"] == "2026-02-30,1,1,1,1,1,X"
 
 
+def test_hidden_names_from_other_tools_are_read_unless_a_fetch_superseded_them(spark, tmp_path):
+    files = {".OWN.csv": "a", "_OLD.csv": "b", "%5FOLD.csv": "c", ".half.draft": "d", "_DONE": ""}
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    found = sorted(read_raw_files(spark, str(tmp_path)).collect())
+    assert found == [(".OWN.csv", "a"), ("_OLD.csv", "c")]
+
+
 def test_a_load_that_fails_late_registers_no_ticker(spark, store, tmp_path):
     store.create(TICKERS)
     store.attach(DAILY_PRICES, str(tmp_path / "lost"))
