@@ -10,6 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskframe.functions.statistics import RISK_FREE_RATE
 from riskframe.models.training import DEFAULT_SEED
 from riskframe.operators.returns import ALIGNMENTS, PER_SYMBOL, STRICT
 from riskframe.plans import database, exports, ingest, portfolios, refresh, tables, volatility
@@ -60,6 +61,7 @@ OPTIONS = {
     "all-tickers": {"action": "store_true", "help": "keep one portfolio of all tickers instead"},
     "train": {"action": "store_true", "help": "train new models before forecasting"},
     "align": {"choices": ALIGNMENTS, "help": "what a missing close does to other tickers"},
+    "risk-free-rate": {"type": float, "default": RISK_FREE_RATE, "help": "a year, as a fraction"},
     "gap": {"type": int, "default": 1, "help": "rows between inputs and the row before the target"},
     "seed": {"type": int, "default": DEFAULT_SEED, "help": "seed of the networks"},
     "portfolio": {"type": int, "default": DEFAULT_PORTFOLIO, "help": "id of the portfolio"},
@@ -189,10 +191,11 @@ def rebalance(spark: SparkSession, args: Namespace) -> DataFrame:
     return portfolios.rebalance_portfolios(_store(spark, args))
 
 
-@command("store", optional=["run-date", "align"])
+@command("store", optional=["run-date", "align", "risk-free-rate"])
 def snapshot(spark: SparkSession, args: Namespace) -> DataFrame:
     """Append every portfolio's Value-at-Risk and Sharpe ratio to the risk history."""
-    return portfolios.take_risk_snapshot(_store(spark, args), _run_date(args), args.align or STRICT)
+    store, align = _store(spark, args), args.align or STRICT
+    return portfolios.take_risk_snapshot(store, _run_date(args), align, args.risk_free_rate)
 
 
 @command("store")

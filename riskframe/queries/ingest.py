@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators import feed, raw_files, revisions
 from riskframe.plans import ingest
-from riskframe.queries.inputs import FETCH_END, FETCH_START, archived_files, restore_raw_folder
-from riskframe.schemas import DAILY_PRICES, PRICE_FEED, TICKERS, WATCHLIST
+from riskframe.queries.inputs import FETCH_END, FETCH_START, restore_raw_folder
+from riskframe.schemas import DAILY_PRICES, PRICE_FEED, RAW_PRICE_FILES, TICKERS, WATCHLIST
 from riskframe.session import materialize, scratch_folder
 from riskframe.sources.raw_folder import read_raw_files
 from riskframe.sources.tables import read_table, read_tables, scratch_store
@@ -42,8 +42,8 @@ def read_raw_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_file_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each raw file would load and why lines would not; rejects are written out."""
-    store = scratch_store(spark, data_dir)
-    return ingest.check_raw_files(store, archived_files(spark, data_dir)).drop("symbol")
+    files = read_table(spark, data_dir, RAW_PRICE_FILES)
+    return ingest.check_raw_files(scratch_store(spark, data_dir), files).drop("symbol")
 
 
 def load_raw_price_files(spark: SparkSession, data_dir: str) -> DataFrame:

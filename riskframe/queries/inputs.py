@@ -29,16 +29,10 @@ def prices_and_positions(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return prices, net_positions(holdings)
 
 
-def archived_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw files kept as rows of a table, spread out because each row is a whole file."""
-    files = read_table(spark, data_dir, RAW_PRICE_FILES).select("file_name", "file_text")
-    return files.repartition(task_count(spark), "file_name")
-
-
 def restore_raw_folder(spark: SparkSession, data_dir: str) -> str:
     """Write the archived raw files, unchanged, into a new folder and return its path."""
-    raw_dir = scratch_folder(spark, "raw")
-    write_raw_files(archived_files(spark, data_dir), raw_dir)
+    files, raw_dir = read_table(spark, data_dir, RAW_PRICE_FILES), scratch_folder(spark, "raw")
+    write_raw_files(files.drop("saved_at").repartition(task_count(spark), "file_name"), raw_dir)
     return raw_dir
 
 

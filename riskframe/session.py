@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
+_INITIAL_WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -31,20 +32,22 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
-    if _is_single_machine(spark) and spark.conf.get(_SHUFFLE_WIDTH, None) is None:
-        spark.conf.set(_SHUFFLE_WIDTH, spark.sparkContext.defaultParallelism)
+    if spark.conf.get(_SHUFFLE_WIDTH, None) is None:
+        spark.conf.set(_SHUFFLE_WIDTH, task_count(spark))
     return spark
 
 
 def task_count(spark: SparkSession) -> int:
-    """The width that the session's shuffles start with, and at least one task per core.
+    """The shuffle width that the session has chosen, and at least one task per core.
 
     Steps that turn few bytes into much work repartition to this number explicitly, because
     adaptive execution would otherwise merge their small inputs into a handful of tasks.
     """
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    width = int(initial or spark.conf.get(_SHUFFLE_WIDTH))
-    return max(width, spark.sparkContext.defaultParallelism)
+    chosen = spark.conf.get(_INITIAL_WIDTH, None) or spark.conf.get(_SHUFFLE_WIDTH, None)
+    cores = spark.sparkContext.defaultParallelism
+    if chosen is None and _is_single_machine(spark):
+        return cores
+    return max(int(chosen or spark.conf.get(_SHUFFLE_WIDTH)), cores)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -18,7 +18,12 @@ from riskframe.sources.store import Store
 REPLAY_BATCHES = 3
 MAX_LITERALS = 2_000
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# Left alone, Spark looks up each file of a batch in a task of its own, and commits 200 state
+# partitions per batch even on one machine.
+_WIDTH_SETTINGS = (
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism",
+    "spark.sql.shuffle.partitions",
+)
 
 
 def read_stream(
@@ -69,8 +74,7 @@ def start_job(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    # Spark looks up each file of a batch in a task of its own, unless this limits their number.
-    with _setting(stream.sparkSession, _LISTING_TASKS, task_count(stream.sparkSession)):
+    with _session_width(stream.sparkSession):
         return writer.start(checkpointLocation=f"{store.root}/_streams/{target.name}")
 
 
@@ -96,11 +100,13 @@ def _sql_literal(value: int | str) -> str:
 
 
 @contextmanager
-def _setting(spark: SparkSession, name: str, value: int) -> Iterator[None]:
-    """Change a setting just while a stream starts and takes its own copy of the session."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
+def _session_width(spark: SparkSession) -> Iterator[None]:
+    """Set the widths just while a stream starts and takes its own copy of the session."""
+    unset = [name for name in _WIDTH_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, task_count(spark))
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        for name in unset:
+            spark.conf.unset(name)

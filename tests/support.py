@@ -27,7 +27,8 @@ def data_dir(scale: str) -> str:
 def sql_result(sql: str, folder: str) -> pa.Table:
     """Run DuckDB SQL with each Parquet table of ``folder`` as a view."""
     with duckdb.connect() as connection:
-        connection.execute("SET TimeZone = 'UTC'")
+        # With several threads, DuckDB's windows have been seen to differ from run to run.
+        connection.execute("SET TimeZone = 'UTC'; SET threads = 1")
         for path in Path(folder).glob("*.parquet"):
             connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return connection.sql(sql).to_arrow_table()

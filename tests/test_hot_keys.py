@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from riskframe.operators import skew
+from riskframe.operators import raw_files, skew
 from riskframe.streaming import runner
 from tests.definitions import sql_definitions
 from tests.support import assert_same_rows, sql_result
@@ -19,12 +19,14 @@ QUERIES_THAT_SPLIT = [
     "holdings_validation",
     "incremental_var",
     "latest_forecast_ranking",
+    "load_raw_price_files",
     "market_stress_days",
     "panel_allocation",
     "portfolio_aligned_features",
     "portfolio_date_alignment",
     "portfolio_forecast_exposure",
     "portfolio_price_volume_matrix",
+    "read_raw_prices",
     "risk_summary",
     "risk_summary_unaligned",
     "stream_forecast_breaches",
@@ -39,6 +41,7 @@ def every_key_is_hot_and_nothing_is_small(spark):
         patch.setattr(skew, "THIN_SHARD_ROWS", 2)
         patch.setattr(skew, "WIDE_SHARD_ROWS", 2)
         patch.setattr(runner, "MAX_LITERALS", 2)
+        patch.setattr(raw_files, "BLOCK_LINES", 2)
         yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 

@@ -4,6 +4,8 @@ import datetime as dt
 import math
 from decimal import Decimal
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from riskframe.operators import features, risk
@@ -64,6 +66,16 @@ def test_per_symbol_alignment_keeps_every_date(spark):
     assert by_date(returns, "portfolio_return") == near(expected)
 
 
+@pytest.mark.parametrize("window", [1, 7, 41])
+def test_rolling_var_of_any_window_is_the_plain_quantile(spark, window):
+    series = pd.DataFrame({"portfolio_id": 1, "price_date": weekdays(100)})
+    series["portfolio_return"] = np.random.default_rng(window).normal(size=100)
+    found = risk.rolling_var(spark.createDataFrame(series), window).orderBy("price_date").toPandas()
+    earlier = series.portfolio_return.shift().rolling(window)
+    for column, q in {"var_95": 0.05, "var_99": 0.01}.items():
+        assert list(found[column]) == near(list(earlier.quantile(q))[window:])
+
+
 def test_an_unknown_alignment_is_refused(spark):
     with pytest.raises(ValueError, match="align must be"):
         log_returns(DAILY_PRICES.empty(spark), align="loose")
