@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from riskframe.operators import skew
 from riskframe.session import materialize
 
+EDGE_SCHEMA = "node long, neighbour long"
+
 
 def connected_components(pairs: DataFrame) -> DataFrame:
     """``node`` and ``root`` for each node of a two-column edge list that is not a root itself.
@@ -28,21 +30,26 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     return edges.withColumnRenamed("neighbour", "root").distinct()
 
 
+def as_stars(edges: pa.Table | pa.RecordBatch) -> pa.Table:
+    """Edges that a task holds, reduced to one from each node to the smallest it is linked with."""
+    nodes, ends = np.unique([column.to_numpy() for column in edges.columns], return_inverse=True)
+    ends, root = ends.reshape(2, -1), np.arange(len(nodes))
+    while (root[ends[0]] != root[ends[1]]).any():
+        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+    leaves = nodes != nodes[root]
+    return pa.table({"node": nodes[leaves], "neighbour": nodes[root][leaves]})
+
+
 def _contracted(edges: DataFrame) -> DataFrame:
     """An equivalent graph in which every edge leads from a larger node to a smaller one."""
-    return materialize(edges.distinct().mapInArrow(_contract, "node long, neighbour long"))
+    return materialize(edges.distinct().mapInArrow(_contract, EDGE_SCHEMA))
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        nodes, ends = np.unique([batch["node"], batch["neighbour"]], return_inverse=True)
-        ends, root = ends.reshape(2, -1), np.arange(len(nodes))
-        while (root[ends[0]] != root[ends[1]]).any():
-            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
-        leaves = nodes != nodes[root]
-        yield pa.record_batch({"node": nodes[leaves], "neighbour": nodes[root][leaves]})
+        yield from as_stars(batch).to_batches()
 
 
 def _with_smallest(edges: DataFrame) -> DataFrame:

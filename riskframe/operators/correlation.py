@@ -7,11 +7,12 @@ portfolio too large for one tile is cut into blocks, and each two blocks form a
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from riskframe.operators import arrays, skew
-from riskframe.operators.components import connected_components
+from riskframe.operators.components import EDGE_SCHEMA, as_stars, connected_components
 from riskframe.operators.market import MIN_RETURNS
 from riskframe.operators.series import PORTFOLIO, TICKER, pack
 from riskframe.session import task_count
@@ -33,11 +34,32 @@ def held_pair_correlations(
     block_tickers: int = BLOCK_TICKERS,
 ) -> DataFrame:
     """Covariance and correlation of each pair held together, over the dates both have a return."""
-    pairs = _tile_pairs(returns, positions, min_dates, None, block_tickers)
+    tiles = _tiles(returns, positions, min_dates, block_tickers)
+    pairs = tiles.applyInArrow(lambda tile: _compare_tile(tile, min_dates), _PAIR_SCHEMA)
     figures = [F.min(name).alias(name) for name in ("n_dates", "covariance", "correlation")]
     return pairs.groupBy("ticker_a", "ticker_b").agg(F.count("*").alias("n_portfolios"), *figures)
 
 
+def correlation_links(
+    returns: DataFrame,
+    positions: DataFrame,
+    min_correlation: float = LINK_CORRELATION,
+    min_dates: int = MIN_RETURNS,
+    block_tickers: int = BLOCK_TICKERS,
+) -> DataFrame:
+    """Edges that connect the same tickers as all strongly correlated held pairs do.
+
+    A tile gives at most one edge per ticker, so a group that moves as one is not listed by pairs.
+    """
+
+    def link(tile: pa.Table) -> pa.Table:
+        pairs = _compare_tile(tile, min_dates)
+        strong = pairs.filter(pc.greater_equal(pairs["correlation"], min_correlation))
+        return as_stars(strong.select(["ticker_a", "ticker_b"]))
+
+    return _tiles(returns, positions, min_dates, block_tickers).applyInArrow(link, EDGE_SCHEMA)
+
+
 def correlation_clusters(
     returns: DataFrame,
     positions: DataFrame,
@@ -45,9 +67,9 @@ def correlation_clusters(
     min_dates: int = MIN_RETURNS,
     block_tickers: int = BLOCK_TICKERS,
 ) -> DataFrame:
-    """Held tickers grouped by chains of strongly correlated pairs. Only those leave a tile."""
-    links = _tile_pairs(returns, positions, min_dates, min_correlation, block_tickers)
-    linked = connected_components(links.select("ticker_a", "ticker_b")).toDF("ticker_id", "root")
+    """Held tickers grouped by chains of strongly correlated pairs."""
+    links = correlation_links(returns, positions, min_correlation, min_dates, block_tickers)
+    linked = connected_components(links).toDF("ticker_id", "root")
     held = positions.select("ticker_id").distinct().join(linked, "ticker_id", "left")
     clusters = held.select("ticker_id", F.coalesce("root", "ticker_id").alias("cluster_id"))
     size = F.count("*").alias("cluster_size")
@@ -55,25 +77,18 @@ def correlation_clusters(
     return sized.select("ticker_id", "cluster_id", "cluster_size")
 
 
-def _tile_pairs(
-    returns: DataFrame,
-    positions: DataFrame,
-    min_dates: int,
-    min_correlation: float | None,
-    block_tickers: int,
-) -> DataFrame:
+def _tiles(
+    returns: DataFrame, positions: DataFrame, min_dates: int, block_tickers: int
+) -> GroupedData:
     histories = pack(returns, TICKER, "log_return").where(F.size("log_return") >= min_dates)
     held = positions.select("portfolio_id", "ticker_id")
     tiled = skew.with_tiles(held, PORTFOLIO, "ticker_id", block_tickers)
     tickers = skew.Shards(held, TICKER, skew.WIDE_SHARD_ROWS)
     tiles = tickers.fan_out(tiled, histories, "portfolio_id")
-    spread = tiles.repartition(task_count(returns.sparkSession), *_TILE)
-    return spread.groupBy(*_TILE).applyInArrow(
-        lambda tile: _compare_tile(tile, min_dates, min_correlation), _PAIR_SCHEMA
-    )
+    return tiles.repartition(task_count(returns.sparkSession), *_TILE).groupBy(*_TILE)
 
 
-def _compare_tile(tile: pa.Table, min_dates: int, min_correlation: float | None) -> pa.Table:
+def _compare_tile(tile: pa.Table, min_dates: int) -> pa.Table:
     calendar = arrays.calendar_of(tile["price_date"])
     returns = arrays.date_matrix(tile["price_date"], tile["log_return"], calendar, np.nan)
     tickers, blocks = tile["ticker_id"].to_numpy(), tile["block"].to_numpy()
@@ -84,8 +99,6 @@ def _compare_tile(tile: pa.Table, min_dates: int, min_correlation: float | None)
     wanted = n_dates >= min_dates
     if low == high:
         wanted &= tickers[left, None] < tickers[right]
-    if min_correlation is not None:
-        wanted &= correlation >= min_correlation
     rows, columns = np.nonzero(wanted)
     a, b = tickers[left][rows], tickers[right][columns]
     return pa.table(

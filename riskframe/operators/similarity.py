@@ -4,6 +4,10 @@ The side of a random hyperplane on which a vector lies is one bit, and two vecto
 a probability proportional to their angle (Charikar, 2002). Tickers that agree on a whole *band* of
 bits meet in a bucket. There a short fingerprint of further bits weeds out chance meetings, and only
 the survivors have their histories moved and their exact correlation taken.
+
+A large group of near copies meets in almost every band and has far more pairs than tickers. So a
+pair is passed on only where it has not just met before, and pairs are checked in *tiles* that
+receive each history once, however many of their pairs need it.
 """
 
 import math
@@ -12,12 +16,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.operators import arrays, skew
 from riskframe.operators.market import MIN_RETURNS, unit_vectors
-from riskframe.session import materialize
+from riskframe.operators.series import TICKER
+from riskframe.session import materialize, task_count
 
 MIN_CORRELATION = 0.9
 
@@ -25,10 +30,14 @@ MIN_CORRELATION = 0.9
 MISS_RATE = 0.001
 
 BUCKET_SHARD_ROWS = 1_024
+TILE_PAIRS = 8_192
 
 _FINGERPRINT_WORDS = 8
 _FINGERPRINT_BITS = 64 * _FINGERPRINT_WORDS
 _FINGERPRINT_DEVIATIONS = 4.5
+_REMEMBERED_BANDS = 4
+
+_TILE = ("block_a", "block_b", "part")
 
 
 def band_layout(n_vectors: int, min_correlation: float, miss_rate: float) -> tuple[int, int]:
@@ -55,26 +64,41 @@ def correlated_pairs(
         partial(_sign, bands, bits, seed),
         "ticker_id long, fingerprint array<long>, buckets array<long>",
     )
-    pairs = candidates = materialize(_candidates(materialize(signatures), min_correlation))
-    for side, other in ("ab", "ba"):
-        named = vectors.toDF(f"ticker_{side}", f"dates_{side}", f"unit_{side}")
-        shards = skew.Shards(candidates, [f"ticker_{side}"], skew.WIDE_SHARD_ROWS)
-        pairs = shards.fan_out(pairs, named, f"ticker_{other}")
-    exact = pairs.mapInArrow(_dot_products, "ticker_a long, ticker_b long, correlation double")
+    candidates = materialize(_candidates(materialize(signatures), min_correlation))
+    exact = _exact_correlations(candidates, vectors)
     return exact.where(F.col("correlation") >= min_correlation)
 
 
+def tiled_pairs(pairs: DataFrame) -> DataFrame:
+    """Put pairs into tiles of at most ``TILE_PAIRS``, so that those of a tile share tickers.
+
+    Both tickers are hashed into as many blocks as leave a tile half full on average.
+    """
+    n_blocks = F.lit(math.isqrt(2 * pairs.count() // TILE_PAIRS) + 1)
+    blocks = {f"block_{side}": F.pmod(F.xxhash64(f"ticker_{side}"), n_blocks) for side in "ab"}
+    place = F.row_number().over(Window.partitionBy(*blocks).orderBy("ticker_a", "ticker_b"))
+    return pairs.withColumns(blocks).withColumn("part", F.ceil(place / TILE_PAIRS))
+
+
+def tile_tickers(tiled: DataFrame) -> DataFrame:
+    """One row for each tile of :func:`tiled_pairs` and ticker whose history it needs."""
+    ticker = F.explode(F.array("ticker_a", "ticker_b")).alias("ticker_id")
+    return tiled.select(*_TILE, ticker).distinct()
+
+
 def _flip_chance(correlation: float) -> float:
     return math.acos(correlation) / math.pi
 
 
 def _candidates(signatures: DataFrame, min_correlation: float) -> DataFrame:
-    words = range(_FINGERPRINT_WORDS)
+    words, steps_back = range(_FINGERPRINT_WORDS), range(1, _REMEMBERED_BANDS + 1)
     a, b = [
-        signatures.selectExpr(
+        signatures.selectExpr("*", "posexplode(buckets) AS (band, bucket)").selectExpr(
+            "band",
+            "bucket",
             f"ticker_id AS ticker_{side}",
             *[f"fingerprint[{word}] AS {side}{word}" for word in words],
-            "posexplode(buckets) AS (band, bucket)",
+            *[f"get(buckets, band - {back}) AS {side}_before{back}" for back in steps_back],
         )
         for side in "ab"
     ]
@@ -83,10 +107,26 @@ def _candidates(signatures: DataFrame, min_correlation: float) -> DataFrame:
     most_flips = expected + _FINGERPRINT_DEVIATIONS * math.sqrt(expected * (1 - flip))
     flips = " + ".join(f"bit_count(a{word} ^ b{word})" for word in words)
     met = skew.Shards(a, ["band", "bucket"], BUCKET_SHARD_ROWS).fan_out(a, b, "ticker_a")
-    alike = met.where(f"ticker_a < ticker_b AND {flips} <= {math.ceil(most_flips)}")
+    met_before = " OR ".join(f"a_before{back} = b_before{back}" for back in steps_back)
+    new = met.where(f"ticker_a < ticker_b AND ({met_before}) IS NOT TRUE")
+    alike = new.where(f"{flips} <= {math.ceil(most_flips)}")
     return alike.select("ticker_a", "ticker_b").distinct()
 
 
+def _exact_correlations(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    tiled = tiled_pairs(pairs)
+    needed = materialize(tile_tickers(tiled))
+    tickers = skew.Shards(needed, TICKER, skew.WIDE_SHARD_ROWS)
+    histories = tickers.fan_out(needed, vectors, ", ".join(_TILE))
+    tasks = task_count(pairs.sparkSession)
+    # Naming the columns anew lets Spark tell the two sides apart, which descend from one frame.
+    sides = tiled, histories.toDF(*histories.columns)
+    tiles, tile_histories = (side.repartition(tasks, *_TILE).groupBy(*_TILE) for side in sides)
+    return tiles.cogroup(tile_histories).applyInArrow(
+        _dot_products, "ticker_a long, ticker_b long, correlation double"
+    )
+
+
 def _sign(
     bands: int, bits: int, seed: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -112,10 +152,9 @@ def _sign(
         )
 
 
-def _dot_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        calendar = arrays.calendar_of(batch["dates_a"], batch["dates_b"])
-        a = arrays.date_matrix(batch["dates_a"], batch["unit_a"], calendar, 0.0)
-        b = arrays.date_matrix(batch["dates_b"], batch["unit_b"], calendar, 0.0)
-        correlation = pa.array(np.minimum(np.einsum("ij,ij->i", a, b), 1.0))
-        yield batch.select(["ticker_a", "ticker_b"]).append_column("correlation", correlation)
+def _dot_products(pairs: pa.Table, histories: pa.Table) -> pa.Table:
+    pairs, histories = pairs.select(["ticker_a", "ticker_b"]), histories.sort_by("ticker_id")
+    calendar = arrays.calendar_of(histories["price_date"])
+    vectors = arrays.date_matrix(histories["price_date"], histories["unit"], calendar, 0.0)
+    a, b = (vectors[np.searchsorted(histories["ticker_id"], side)] for side in pairs.columns)
+    return pairs.append_column("correlation", [np.minimum(np.einsum("ij,ij->i", a, b), 1.0)])

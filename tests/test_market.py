@@ -5,13 +5,13 @@ import math
 import numpy as np
 import pytest
 
-from riskframe.operators import correlation, similarity
+from riskframe.operators import correlation, similarity, skew
 from riskframe.operators.components import connected_components
 from riskframe.operators.returns import log_returns
 from riskframe.queries.common_sql import PORTFOLIO_RETURNS, TICKER_RETURNS
 from riskframe.queries.inputs import prices_and_positions
-from riskframe.queries.market_sql import HELD_PAIR_CORRELATIONS
-from riskframe.schemas import DAILY_PRICES
+from riskframe.queries.market_sql import CORRELATION_CLUSTERS, HELD_PAIR_CORRELATIONS
+from riskframe.schemas import DAILY_PRICES, PORTFOLIO_HOLDINGS
 from riskframe.sources.tables import read_table
 from tests.definitions import unit_vectors
 from tests.support import assert_same_rows, bars, keyed, sql_result, write_tables
@@ -136,3 +136,42 @@ def test_components_of_long_chains_that_no_task_sees_whole(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     expected = [(node, min(chain)) for chain in chains for node in chain if node != min(chain)]
     assert sorted(roots) == sorted(expected)
+
+
+@pytest.fixture
+def near_copies(tmp_path) -> str:
+    """Made-up tickers in one portfolio, of which the first 40 of 120 move almost as one."""
+    random = np.random.default_rng(5)
+    moves = random.normal(0, 0.01, (120, 90))
+    moves[:40] = moves[0] + 0.1 * moves[40:80]
+    prices = bars(dict(enumerate((100 * np.exp(moves.cumsum(axis=1))).tolist())))
+    holdings = [(ticker, 1, ticker, 0.01) for ticker in range(120)]
+    return write_tables(tmp_path, {DAILY_PRICES: prices, PORTFOLIO_HOLDINGS: holdings})
+
+
+def test_near_copies_are_linked_without_listing_their_pairs(spark, near_copies):
+    prices, positions = prices_and_positions(spark, near_copies)
+    links = correlation.correlation_links(log_returns(prices), positions)
+    assert sorted(links.collect()) == [(ticker, 0) for ticker in range(1, 40)]
+    clusters = correlation.correlation_clusters(log_returns(prices), positions, block_tickers=16)
+    assert_same_rows(clusters, sql_result(CORRELATION_CLUSTERS, near_copies))
+
+
+def test_all_pairs_of_near_copies_are_found_across_tiles(spark, near_copies, monkeypatch):
+    monkeypatch.setattr(similarity, "TILE_PAIRS", 50)
+    monkeypatch.setattr(similarity, "BUCKET_SHARD_ROWS", 16)
+    monkeypatch.setattr(skew, "WIDE_SHARD_ROWS", 4)
+    found = similarity.correlated_pairs(log_returns(read_table(spark, near_copies, DAILY_PRICES)))
+    expected = pairs_above(near_copies, similarity.MIN_CORRELATION)
+    assert len(expected) == math.comb(40, 2)
+    assert_same_rows(found, expected)
+
+
+def test_tiles_share_the_histories_of_a_group_and_cut_up_a_hub(spark):
+    group = spark.range(600 * 600).selectExpr("id DIV 600 AS ticker_a", "id % 600 AS ticker_b")
+    moved = similarity.tile_tickers(similarity.tiled_pairs(group.where("ticker_a < ticker_b")))
+    assert moved.count() < math.comb(600, 2) / 10
+    hub = similarity.tiled_pairs(spark.range(1, 99_999).selectExpr("0L ticker_a", "id ticker_b"))
+    sizes = [row["count"] for row in hub.groupBy("block_a", "block_b", "part").count().collect()]
+    assert sum(sizes) == 99_998
+    assert max(sizes) == similarity.TILE_PAIRS
