@@ -1,6 +1,8 @@
 """Calendar expressions that give the same answer in every session time zone."""
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FORECAST_HORIZON_DAYS = 1
@@ -22,3 +24,15 @@ def utc_hour(moment: Column) -> Column:
 def forecast_date(last_date: Column) -> Column:
     """The calendar day after the last observed one, even if no market opens on it."""
     return F.date_add(last_date, FORECAST_HORIZON_DAYS)
+
+
+def dates_of(rows: DataFrame, date: str = "price_date") -> list[str]:
+    """The distinct dates of ``rows`` as text. The calendar bounds their number."""
+    days = rows.select(date).distinct().selectExpr(f"STRING({date})").collect()
+    return sorted(day for (day,) in days)
+
+
+def on_dates(days: Sequence[str], date: str = "price_date") -> Column:
+    """A filter for the given :func:`dates_of`, as literals that file scans can use."""
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    return F.expr(f"{date} IN ({listed})") if days else F.lit(False)

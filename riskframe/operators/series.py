@@ -69,13 +69,6 @@ def join_by_date(daily: DataFrame, per_date: DataFrame) -> DataFrame:
     return daily.join(F.broadcast(per_date), "price_date")
 
 
-def on_dates_of(rows: DataFrame, date: str = "price_date") -> Column:
-    """A filter for the dates that occur in ``rows``, as literals that file scans can use."""
-    days = rows.select(date).distinct().selectExpr(f"STRING({date})").collect()
-    listed = ", ".join(f"DATE '{day}'" for (day,) in days)
-    return F.expr(f"{date} IN ({listed})") if days else F.lit(False)
-
-
 def as_of_join(
     events: DataFrame,
     states: DataFrame,

@@ -6,9 +6,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.functions.dates import dates_of, on_dates
 from riskframe.operators import feed as deliveries
 from riskframe.operators import raw_files, upsert
-from riskframe.operators.series import on_dates_of
 from riskframe.operators.tickers import by_symbol, resolve_ticker_ids, unseen_symbols, valid_symbols
 from riskframe.plans.tables import as_new_rows, quarantine
 from riskframe.schemas import DAILY_PRICES, REJECTED_DELIVERIES, REJECTED_LINES, TICKERS
@@ -16,7 +16,7 @@ from riskframe.session import materialize
 from riskframe.sources.raw_folder import read_raw_files, write_raw_files
 from riskframe.sources.store import Store
 
-# A feed merge leaves each bar's outcome in the files, so that reporting it needs no second merge.
+# A merge leaves each bar's outcome in the files, so that reporting it needs no second merge.
 # Readers of the price table ask for the declared columns and do not see it.
 _PRICES_WITH_OUTCOME = replace(DAILY_PRICES, columns={**DAILY_PRICES.columns, "outcome": "string"})
 
@@ -48,7 +48,7 @@ def load_raw_prices(store: Store, raw_dir: str) -> DataFrame:
         parsed = quarantine_lines(draft, raw_files.parse_files(files))
         register_tickers(draft, raw_files.loaded_symbols(parsed))
         bars = upsert.collapse_bars(raw_files.accepted_lines(parsed), ["line_no"])
-        draft.replace(DAILY_PRICES, _merged_prices(draft, bars))
+        _merge_bars(draft, bars)
     return raw_files.load_report(parsed)
 
 
@@ -77,8 +77,7 @@ def merge_feed(store: Store, feed: DataFrame) -> DataFrame:
     with store.transaction() as draft:
         bars = materialize(upsert.collapse_bars(clean_feed(draft, feed), deliveries.DELIVERY_ORDER))
         register_tickers(draft, bars)
-        merged = draft.replace(_PRICES_WITH_OUTCOME, _merged_prices(draft, bars))
-        return by_symbol(merged, draft.read(TICKERS)).drop("id")
+        return by_symbol(_merge_bars(draft, bars), draft.read(TICKERS)).drop("id")
 
 
 def restate_from_feed(store: Store, feed: DataFrame) -> DataFrame:
@@ -87,9 +86,9 @@ def restate_from_feed(store: Store, feed: DataFrame) -> DataFrame:
         tickers = draft.read(TICKERS)
         latest = deliveries.latest_deliveries(deliveries.accepted_deliveries(feed))
         incoming = materialize(resolve_ticker_ids(latest, tickers))
-        touched, untouched = _split_stored(draft, incoming)
-        restated = upsert.restate_prices(touched, incoming)
-        draft.replace(DAILY_PRICES, restated.unionByName(untouched, allowMissingColumns=True))
+        days = dates_of(incoming)
+        restated = upsert.restate_prices(draft.read(DAILY_PRICES).where(on_dates(days)), incoming)
+        draft.replace_dates(DAILY_PRICES, restated, days)
     return by_symbol(restated.where("changed_measures > 0"), tickers).drop("id")
 
 
@@ -105,13 +104,9 @@ def as_price_rows(draft: Store, bars: DataFrame) -> DataFrame:
     return as_new_rows(draft, DAILY_PRICES, keyed, DAILY_PRICES.key)
 
 
-def _merged_prices(draft: Store, bars: DataFrame) -> DataFrame:
-    touched, untouched = _split_stored(draft, bars)
-    merged = upsert.upsert_prices(touched, as_price_rows(draft, bars))
-    return merged.unionByName(untouched.withColumn("outcome", F.lit("untouched")))
-
-
-def _split_stored(draft: Store, incoming: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The stored bars on the dates of ``incoming``, and the rest, which need no shuffle."""
-    stored, touched = draft.read(DAILY_PRICES), on_dates_of(incoming)
-    return stored.where(touched), stored.where(~touched)
+def _merge_bars(draft: Store, bars: DataFrame) -> DataFrame:
+    """Upsert ``bars``, shuffling and writing only their dates. Returns all bars with outcomes."""
+    stored, days = draft.read(DAILY_PRICES), dates_of(bars)
+    merged = upsert.upsert_prices(stored.where(on_dates(days)), as_price_rows(draft, bars))
+    untouched = stored.where(~on_dates(days)).withColumn("outcome", F.lit("untouched"))
+    return draft.replace_dates(_PRICES_WITH_OUTCOME, merged, days).unionByName(untouched)

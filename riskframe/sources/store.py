@@ -10,12 +10,14 @@ import copy
 import dataclasses
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.functions.dates import dates_of, on_dates
 from riskframe.schemas import Table
 from riskframe.sources.buckets import read_bucketed, write_bucketed
 from riskframe.sources.files import Folder
@@ -89,7 +91,7 @@ class Store:
         rows = self._scan_parts(table, entry)
         if not entry["patches"]:
             return rows
-        patches = self._scan(_patch_table(table), entry["patches"])
+        patches = self._scan_current(_patch_table(table), entry, entry["patches"])
         newest = _newest(table, patches) if len(entry["patches"]) > 1 else patches
         unpatched = rows.join(patches, list(table.key), "left_anti")
         return table.conform(unpatched).union(table.conform(newest.where("NOT withdrawn")))
@@ -111,8 +113,9 @@ class Store:
         """Start the table as it is now in another store, whose files it goes on reading."""
         theirs = copy.deepcopy(source._entry(table))
         folders = {kind: list(map(source._resolve, theirs[kind])) for kind in ("parts", "patches")}
+        kept_dates = {source._resolve(name): days for name, days in theirs["kept_dates"].items()}
         with self._editing(table) as entry:
-            entry.update(theirs, **folders)
+            entry.update(theirs, **folders, kept_dates=kept_dates)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content. Returns them as read back."""
@@ -125,6 +128,27 @@ class Store:
                 entry.update(_content([self._write(table, rows)]))
             return self._scan_parts(table, entry)
 
+    def replace_dates(self, table: Table, rows: DataFrame, days: Sequence[str]) -> DataFrame:
+        """Make ``rows`` the table's whole content on the given price dates, and return them.
+
+        Rows of other dates stay in their files, which are from now on read for those dates only.
+        A bucketed table has to remain one folder, so it is rewritten.
+        """
+        with self.transaction() as draft:
+            entry = draft._entry(table)
+            if entry["buckets"]:
+                others = draft.read(table).where(~on_dates(days))
+                return draft.replace(table, others.union(table.conform(rows))).where(on_dates(days))
+            kept_dates = {}
+            for folder in entry["parts"] + entry["patches"]:
+                held = entry["kept_dates"].get(folder) or dates_of(self._scan(table, [folder]))
+                if kept := sorted(set(held).difference(days)):
+                    kept_dates[folder] = kept
+            for kind in ("parts", "patches"):
+                entry[kind] = [folder for folder in entry[kind] if folder in kept_dates]
+            entry["kept_dates"] = kept_dates
+            return draft.append(table, rows)
+
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows whose keys the table has never held. Returns them as read back."""
         with self._editing(table) as entry:
@@ -212,7 +236,8 @@ class Store:
         """Write one more part or patch. Merged folders are *settled*, and not merged again."""
         folders, settled = entry[kind], entry["settled"][kind]
         if len(folders) - settled >= MAX_SMALL_FOLDERS:
-            folders[settled:] = [self._write(table, self._scan(table, folders[settled:]))]
+            merged = self._scan_current(table, entry, folders[settled:])
+            folders[settled:] = [self._write(table, merged)]
             entry["settled"][kind] += 1
         folders.append(self._write(table, rows))
         return self._scan(table, folders[-1:])
@@ -228,7 +253,18 @@ class Store:
         if entry["buckets"] and len(entry["parts"]) == 1:
             folder = self._resolve(entry["parts"][0])
             return read_bucketed(self.spark, folder, table, entry["buckets"])
-        return self._scan(table, entry["parts"])
+        return self._scan_current(table, entry, entry["parts"])
+
+    def _scan_current(self, table: Table, entry: dict, folders: list[str]) -> DataFrame:
+        """The rows of ``folders``, less those of the dates that have been replaced since."""
+        kept_dates = entry["kept_dates"]
+        whole = self._scan(table, [folder for folder in folders if folder not in kept_dates])
+        remainders = [
+            self._scan(table, [folder]).where(on_dates(kept_dates[folder]))
+            for folder in folders
+            if folder in kept_dates
+        ]
+        return reduce(DataFrame.union, remainders, whole)
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
@@ -244,7 +280,7 @@ class Store:
 
 def _content(parts: list[str]) -> dict:
     """A table's first part is taken to be large, so it counts as settled and is never merged."""
-    return {"parts": parts, "patches": [], "settled": {"parts": 1, "patches": 0}}
+    return {"parts": parts, "patches": [], "settled": {"parts": 1, "patches": 0}, "kept_dates": {}}
 
 
 def _version_file(version: int) -> str:

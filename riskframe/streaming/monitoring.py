@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from riskframe.functions.dates import utc_date, utc_hour
-from riskframe.operators.series import on_dates_of
+from riskframe.functions.dates import dates_of, on_dates, utc_date, utc_hour
 from riskframe.schemas import Table
 from riskframe.sources.store import Store
 from riskframe.streaming.runner import start_job
@@ -56,7 +55,8 @@ def start_feed_freshness(store: Store, feed: DataFrame, every: str | None = None
 
 def _recount_hours(draft: Store, batch: DataFrame) -> None:
     arrived = draft.append(FEED_ARRIVALS, batch.distinct().sortWithinPartitions("fetch_date"))
-    same_days = draft.read(FEED_ARRIVALS).where(on_dates_of(arrived, "fetch_date"))
+    fetch_dates = dates_of(arrived, "fetch_date")
+    same_days = draft.read(FEED_ARRIVALS).where(on_dates(fetch_dates, "fetch_date"))
     # The calendar bounds the hours, and shuffling by them would put a busy one into one task.
     touched = F.broadcast(arrived.select("window_start").distinct())
     deliveries = same_days.join(touched, "window_start", "left_semi").distinct()

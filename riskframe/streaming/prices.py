@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from riskframe.functions.dates import dates_of, on_dates
 from riskframe.operators import raw_files, upsert
 from riskframe.operators.feed import BAR, DELIVERY_ORDER
-from riskframe.operators.series import on_dates_of
 from riskframe.operators.tickers import by_symbol
 from riskframe.plans import ingest
 from riskframe.schemas import DAILY_PRICES, PRICE_FEED, STORED_MEASURES, TICKERS, Table
@@ -84,7 +84,7 @@ def _merge_deliveries(draft: Store, batch: DataFrame) -> None:
     arrived = materialize(upsert.outermost_ends(accepted))
     ingest.register_tickers(draft, arrived)
 
-    dates = on_dates_of(arrived)
+    dates = on_dates(dates_of(arrived))
     earlier = draft.read(DELIVERED_BARS).where(dates).join(arrived, list(BAR), "left_semi")
     ends = upsert.outermost_ends(
         arrived.withColumn("from_feed", F.lit(False)).unionByName(earlier),
@@ -107,7 +107,7 @@ def _load_files(draft: Store, batch: DataFrame) -> None:
     new_tickers = ingest.register_tickers(draft, raw_files.loaded_symbols(parsed))
     lines = raw_files.accepted_lines(parsed)
     bars = materialize(ingest.as_price_rows(draft, upsert.collapse_bars(lines, ["line_no"])))
-    stored = _stored_versions(draft, bars, on_dates_of(bars))
+    stored = _stored_versions(draft, bars, on_dates(dates_of(bars)))
     written = draft.upsert(DAILY_PRICES, upsert.upsert_prices(stored, bars))
 
     inserted = bars.join(written, "id", "left_semi").groupBy("symbol").count()

@@ -23,7 +23,7 @@ from riskframe.schemas import (
 from riskframe.sources.raw_folder import read_raw_files
 from riskframe.sources.tables import read_table, scratch_store
 from tests import odd_market
-from tests.support import assert_same_rows, frame, keyed, sql_result, write_tables
+from tests.support import assert_same_rows, bars, frame, keyed, sql_result, write_tables
 
 
 def delivery(number: int, symbol: str, date: str, *measures: float | None) -> tuple:
@@ -63,6 +63,21 @@ def test_a_known_bar_takes_only_open_and_close(spark, store):
     assert ids[:4] == [1, 2, 3, 4]
 
 
+def test_a_merge_writes_only_the_dates_that_it_touches(spark, store):
+    store.replace(TICKERS, frame(spark, TICKERS, [(1, "AAA"), (2, "BBB")]))
+    store.replace(DAILY_PRICES, frame(spark, DAILY_PRICES, bars({1: [10] * 30, 2: [20] * 30})))
+    feed = [delivery(1, "AAA", "2024-01-02", *[5] * 5), delivery(2, "AAA", "2024-06-03", *[6] * 5)]
+    (history,) = store.folders(DAILY_PRICES)
+
+    outcomes = ingest.merge_feed(store, frame(spark, PRICE_FEED, feed)).groupBy("outcome").count()
+
+    kept, written = store.folders(DAILY_PRICES)
+    assert kept == history
+    assert spark.read.parquet(written).count() == 3
+    assert dict(outcomes.collect()) == {"untouched": 59, "matched": 1, "inserted": 1}
+    assert len(keyed(store.read(DAILY_PRICES), "id")) == 61
+
+
 def test_merging_a_feed_again_changes_nothing_and_loses_no_delivery(spark, folders):
     store = scratch_store(spark, folders["odd"], TICKERS, DAILY_PRICES)
     feed, written = read_table(spark, folders["odd"], PRICE_FEED), []
