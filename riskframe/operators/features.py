@@ -176,20 +176,25 @@ def aligned_windows(
         .withColumn("volume_spread", F.when(varied, stats.array_deviation(volumes, mean)))
     )
 
-    def feature_row(from_end: Column) -> Column:
-        recent = F.slice("log_return", from_end - warm_up, VOLATILITY_WINDOW)
-        return F.array(
-            F.element_at("log_return", from_end),
-            stats.array_deviation(recent, stats.array_mean(recent)),
-            F.try_divide(F.element_at("log_volume", from_end) - mean, F.col("volume_spread")),
-        )
-
-    return described.select(
+    # Spark evaluates whatever a lambda refers to once per element. So all work on a whole history
+    # is done in the arguments of these functions, and their lambdas see only a few values.
+    volume_z = F.zip_with(
+        F.slice("log_volume", -length, length),
+        F.array_repeat(F.struct("mean_volume", "volume_spread"), length),
+        lambda logged, scale: F.try_divide(logged - scale["mean_volume"], scale["volume_spread"]),
+    )
+    spans = F.array(*[F.slice("recent", row + 1, VOLATILITY_WINDOW) for row in range(length)])
+
+    def feature_row(span: Column, z: Column) -> Column:
+        return F.array(span[warm_up], stats.array_deviation(span, stats.array_mean(span)), z)
+
+    recent = F.slice("log_return", -length - warm_up, length + warm_up)
+    return described.withColumn("recent", recent).select(
         "portfolio_id",
         "ticker_id",
         F.col("feature_rows").cast("long"),
         forecast_date(F.element_at("price_date", -1)).alias("forecast_date"),
-        F.transform(F.sequence(F.lit(-length), F.lit(-1)), feature_row).alias("x"),
+        F.zip_with(spans, volume_z, feature_row).alias("x"),
     )
 
 
