@@ -19,6 +19,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Spark drops the checkpoints it made as soon as no frame needs them any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A refresh or a stream batch needs more generated classes than the 100 that Spark keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down building large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
