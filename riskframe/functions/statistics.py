@@ -81,6 +81,11 @@ def sharpe_ratio(
         deviation = F.when(varies(returns), deviation)
     else:
         mean, deviation = mean.over(window), deviation.over(window)
+    return annualised_ratio(mean, deviation, risk_free_rate)
+
+
+def annualised_ratio(mean: Column, deviation: Column, risk_free_rate: float) -> Column:
+    """The Sharpe ratio of daily returns that have this mean and deviation."""
     return math.sqrt(TRADING_DAYS) * F.try_divide(mean - risk_free_rate / TRADING_DAYS, deviation)
 
 

@@ -114,12 +114,28 @@ def rolling_sharpe(
     window: int = ROLLING_SHARPE_WINDOW,
     risk_free_rate: float = stats.RISK_FREE_RATE,
 ) -> DataFrame:
-    """The Sharpe ratio of the last ``window`` returns; null until there are that many."""
+    """The Sharpe ratio of the last ``window`` returns; null until there are that many.
+
+    Spark aggregates a sliding window anew for every row, so the window is put together from short
+    blocks that neighbouring rows share. Its variance is that within the blocks plus that between
+    their means; unlike a difference of running sums, this is exactly zero for equal returns.
+    """
+    block = max(size for size in range(1, math.isqrt(window) + 1) if window % size == 0)
     history = by_date(PORTFOLIO)
-    recent = history.rowsBetween(1 - window, 0)
-    ratio = stats.sharpe_ratio(F.col("portfolio_return"), risk_free_rate, recent)
-    full = F.row_number().over(history) >= window
-    return returns.select("portfolio_id", "price_date", F.when(full, ratio).alias("rolling_sharpe"))
+    last_block = history.rowsBetween(1 - block, 0)
+    blocks = returns.select(
+        "portfolio_id",
+        "price_date",
+        F.row_number().over(history).alias("row_no"),
+        F.avg("portfolio_return").over(last_block).alias("mean"),
+        F.var_pop("portfolio_return").over(last_block).alias("variance"),
+    ).withColumn("phase", F.col("row_no") % block)
+    adjoining = by_date([*PORTFOLIO, "phase"]).rowsBetween(1 - window // block, 0)
+    variance = F.avg("variance").over(adjoining) + F.var_pop("mean").over(adjoining)
+    deviation = F.sqrt(F.try_divide(variance * window, F.lit(window - 1)))
+    ratio = stats.annualised_ratio(F.avg("mean").over(adjoining), deviation, risk_free_rate)
+    full = F.col("row_no") >= window
+    return blocks.select("portfolio_id", "price_date", F.when(full, ratio).alias("rolling_sharpe"))
 
 
 def rolling_var(returns: DataFrame, window: int = stats.TRADING_DAYS) -> DataFrame:

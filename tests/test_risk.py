@@ -15,7 +15,7 @@ from riskframe.operators.returns import PER_SYMBOL, STRICT, log_returns
 from riskframe.plans import portfolios as jobs
 from riskframe.plans.tables import create_store
 from riskframe.schemas import DAILY_PRICES, PORTFOLIO_HOLDINGS, RISK_METRICS, TICKERS
-from tests.support import bars, frame, keyed, weekdays
+from tests.support import assert_same_rows, bars, frame, keyed, weekdays
 
 DATES = weekdays(8, "2024-01-03")
 FIRST = [100, 102, 101, 104, 103, 105, 102, 106]
@@ -47,6 +47,21 @@ def test_two_tickers_held_equally(spark):
     assert [rolling[date] for date in DATES[4:]] == near([None, 8.023057, 6.839699, 6.766165])
 
 
+@pytest.mark.parametrize("window", [1, 7, 12, 60])
+def test_rolling_sharpe_is_exact_in_calm_and_flat_stretches_after_a_crash(spark, window):
+    noise = np.random.default_rng(0).normal(0, 1e-9, 70)
+    values, dates = np.array([-18.0, *noise, *[0.1] * 70]), weekdays(141)
+    rows = [(7, date, value) for date, value in zip(dates, values.tolist())]
+    returns = spark.createDataFrame(rows, ["portfolio_id", "price_date", "portfolio_return"])
+    expected = dict.fromkeys(dates)
+    for end in range(window, len(values) + 1):
+        recent = values[end - window : end]
+        if recent.min() < recent.max():
+            expected[dates[end - 1]] = 252**0.5 * (recent.mean() - 0.04 / 252) / recent.std(ddof=1)
+    found = by_date(risk.rolling_sharpe(returns, window), "rolling_sharpe")
+    assert_same_rows([found], [expected])
+
+
 @pytest.mark.parametrize("hole", [..., None, 0])
 def test_one_hole_costs_its_date_and_the_next(spark, hole):
     returns = returns_of(spark, {1: FIRST, 2: [*SECOND[:3], hole, *SECOND[4:]]}, HALVES)
