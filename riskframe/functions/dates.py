@@ -34,5 +34,13 @@ def dates_of(rows: DataFrame, date: str = "price_date") -> list[str]:
 
 def on_dates(days: Sequence[str], date: str = "price_date") -> Column:
     """A filter for the given :func:`dates_of`, as literals that file scans can use."""
-    listed = ", ".join(f"DATE '{day}'" for day in days)
-    return F.expr(f"{date} IN ({listed})") if days else F.lit(False)
+    return F.expr(f"{date} IN ({_literals(days)})") if days else F.lit(False)
+
+
+def place_among(days: Sequence[str]) -> Column:
+    """The position of a row's ``price_date`` among the given :func:`dates_of`, from 1."""
+    return F.expr(f"array_position(CAST(array({_literals(days)}) AS array<date>), price_date)")
+
+
+def _literals(days: Sequence[str]) -> str:
+    return ", ".join(f"DATE '{day}'" for day in days)

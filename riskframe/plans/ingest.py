@@ -1,15 +1,23 @@
 """Getting prices into the store: from the vendor feed to raw files, and from either to bars."""
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.dates import dates_of, on_dates
+from riskframe.functions.dates import dates_of, on_dates, place_among
 from riskframe.operators import feed as deliveries
 from riskframe.operators import raw_files, upsert
-from riskframe.operators.tickers import by_symbol, resolve_ticker_ids, unseen_symbols, valid_symbols
+from riskframe.operators.ids import with_fresh_ids
+from riskframe.operators.tickers import (
+    by_symbol,
+    resolve_ticker_ids,
+    ticker_symbols,
+    unseen_symbols,
+    valid_symbols,
+)
 from riskframe.plans.tables import as_new_rows, quarantine
 from riskframe.schemas import DAILY_PRICES, REJECTED_DELIVERIES, REJECTED_LINES, TICKERS
 from riskframe.session import materialize
@@ -98,15 +106,20 @@ def stored_bars(store: Store) -> DataFrame:
         return by_symbol(snapshot.read(DAILY_PRICES), snapshot.read(TICKERS)).drop("id")
 
 
-def as_price_rows(draft: Store, bars: DataFrame) -> DataFrame:
-    """Give one row per registered symbol and date the ticker id, and the id it gets if new."""
-    keyed = resolve_ticker_ids(bars, draft.read(TICKERS))
-    return as_new_rows(draft, DAILY_PRICES, keyed, DAILY_PRICES.key)
+def as_price_rows(draft: Store, bars: DataFrame, days: Sequence[str]) -> DataFrame:
+    """Give one row per registered symbol and date the ticker id, and the id it gets if new.
+
+    Each ticker is dealt a run of unused ids, one for each of the ``days`` that the bars fall on.
+    So only the tickers are shuffled to be numbered, and not their bars.
+    """
+    runs = with_fresh_ids(ticker_symbols(draft.read(TICKERS)), 0, TICKERS.key)
+    run_start = draft.last_id(DAILY_PRICES) + (F.col("id") - 1) * len(days)
+    return bars.join(runs, "symbol").withColumn("id", run_start + place_among(days))
 
 
 def _merge_bars(draft: Store, bars: DataFrame) -> DataFrame:
     """Upsert ``bars``, shuffling and writing only their dates. Returns all bars with outcomes."""
     stored, days = draft.read(DAILY_PRICES), dates_of(bars)
-    merged = upsert.upsert_prices(stored.where(on_dates(days)), as_price_rows(draft, bars))
+    merged = upsert.upsert_prices(stored.where(on_dates(days)), as_price_rows(draft, bars, days))
     untouched = stored.where(~on_dates(days)).withColumn("outcome", F.lit("untouched"))
     return draft.replace_dates(_PRICES_WITH_OUTCOME, merged, days).unionByName(untouched)

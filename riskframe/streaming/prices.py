@@ -1,6 +1,8 @@
 """Keeping the price table current. A batch writes only the bars that it touches."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -84,14 +86,14 @@ def _merge_deliveries(draft: Store, batch: DataFrame) -> None:
     arrived = materialize(upsert.outermost_ends(accepted))
     ingest.register_tickers(draft, arrived)
 
-    dates = on_dates(dates_of(arrived))
-    earlier = draft.read(DELIVERED_BARS).where(dates).join(arrived, list(BAR), "left_semi")
+    days = dates_of(arrived)
+    earlier = draft.read(DELIVERED_BARS).where(on_dates(days)).join(arrived, list(BAR), "left_semi")
     ends = upsert.outermost_ends(
         arrived.withColumn("from_feed", F.lit(False)).unionByName(earlier),
         F.max("from_feed").alias("from_feed"),
     )
-    bars = materialize(ingest.as_price_rows(draft, upsert.with_measures(ends)))
-    stored = _stored_versions(draft, bars, dates)
+    bars = materialize(ingest.as_price_rows(draft, upsert.with_measures(ends), days))
+    stored = _stored_versions(draft, bars, days)
 
     # A bar that came from the feed follows its first delivery, which may only now have arrived.
     merged = upsert.upsert_prices(stored, bars, overwrite=F.col("from_feed"))
@@ -106,8 +108,9 @@ def _load_files(draft: Store, batch: DataFrame) -> None:
     parsed = ingest.quarantine_lines(draft, batch)
     new_tickers = ingest.register_tickers(draft, raw_files.loaded_symbols(parsed))
     lines = raw_files.accepted_lines(parsed)
-    bars = materialize(ingest.as_price_rows(draft, upsert.collapse_bars(lines, ["line_no"])))
-    stored = _stored_versions(draft, bars, on_dates(dates_of(bars)))
+    collapsed, days = upsert.collapse_bars(lines, ["line_no"]), dates_of(lines)
+    bars = materialize(ingest.as_price_rows(draft, collapsed, days))
+    stored = _stored_versions(draft, bars, days)
     written = draft.upsert(DAILY_PRICES, upsert.upsert_prices(stored, bars))
 
     inserted = bars.join(written, "id", "left_semi").groupBy("symbol").count()
@@ -123,6 +126,7 @@ def _load_files(draft: Store, batch: DataFrame) -> None:
     draft.append(LOADED_FILES, counts)
 
 
-def _stored_versions(draft: Store, bars: DataFrame, dates: Column) -> DataFrame:
+def _stored_versions(draft: Store, bars: DataFrame, days: Sequence[str]) -> DataFrame:
     """Only the stored bars that ``bars`` would change, so that the merge shuffles no others."""
-    return draft.read(DAILY_PRICES).where(dates).join(bars, list(DAILY_PRICES.key), "left_semi")
+    same_days = draft.read(DAILY_PRICES).where(on_dates(days))
+    return same_days.join(bars, list(DAILY_PRICES.key), "left_semi")

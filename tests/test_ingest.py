@@ -1,6 +1,7 @@
 """What the ingest jobs do to folders and stores, beyond the rows that they return."""
 
 import datetime as dt
+import itertools
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from riskframe.operators import revisions
 from riskframe.operators.feed import accepted_deliveries, adjust_ohlc
 from riskframe.plans import ingest
+from riskframe.plans.tables import create_store
 from riskframe.queries import ingest as queries
 from riskframe.queries.ingest_sql import BAR_REVISION_HISTORY
 from riskframe.queries.inputs import restore_raw_folder
@@ -78,6 +80,19 @@ def test_a_merge_writes_only_the_dates_that_it_touches(spark, store):
     assert len(keyed(store.read(DAILY_PRICES), "id")) == 61
 
 
+def test_new_bars_get_distinct_ids_above_all_earlier_ones(spark, store):
+    create_store(store)
+    earlier = {0}
+    for dates in (["1970-01-01", "2024-01-02", "2024-01-03"], ["2024-01-03", "2024-01-04"]):
+        keys = itertools.product(["AAA", "BBB", f"NEW{len(dates)}"], dates)
+        feed = [delivery(number, *key, *[1] * 5) for number, key in enumerate(keys)]
+        merged = ingest.merge_feed(store, frame(spark, PRICE_FEED, feed))
+        new = keyed(store.read(DAILY_PRICES), "id").keys() - earlier
+        assert len(new) == merged.where("outcome = 'inserted'").count()
+        assert min(new) > max(earlier)
+        earlier |= new
+
+
 def test_merging_a_feed_again_changes_nothing_and_loses_no_delivery(spark, folders):
     store = scratch_store(spark, folders["odd"], TICKERS, DAILY_PRICES)
     feed, written = read_table(spark, folders["odd"], PRICE_FEED), []
