@@ -24,11 +24,15 @@ WIDE_SHARD_ROWS = 512
 
 
 class Shards:
-    """The hot keys of a frame, each with the number of shards to spread it over."""
+    """The hot keys of a frame, each with the number of shards to spread it over.
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], shard_rows: int):
+    If the keys have been counted already, ``weight`` names the column that holds the counts.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], shard_rows: int, weight: str = "1"):
         self.keys = list(keys)
-        counts = rows.groupBy(*keys).count().where(f"count > {shard_rows}")
+        counts = rows.groupBy(*keys).agg(F.expr(f"sum({weight}) AS count"))
+        counts = counts.where(f"count > {shard_rows}")
         heaviest = counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).toArrow()
         self._n_shards = f"least(ceil(coalesce(hot_rows, 1) / {shard_rows}), {MAX_SHARDS})"
         self._hot = None

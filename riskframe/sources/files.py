@@ -1,9 +1,20 @@
 """Small control files, through the same file systems and credentials that Spark uses."""
 
 import uuid
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
+# Hadoop's URL schemes that Arrow knows under another name.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def open_in_task(url: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path behind a :attr:`Folder.url`, for code that runs in a task."""
+    scheme, place = url.split(":", 1)
+    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(place, '/:@')}")
+
 
 class Folder:
     """A folder on any Hadoop-compatible file system."""

@@ -10,7 +10,6 @@ import re
 import uuid
 from collections.abc import Iterator
 from functools import partial
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -18,15 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.session import materialize, task_count
-from riskframe.sources.files import Folder
+from riskframe.sources.files import Folder, open_in_task
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _UNSAFE_IN_NAME = re.compile(r"\A[._]|_(?=COPYING_\Z)|[\x00-\x1f%/:\\*?\[\]{}]")
 _LONGEST_NAME_BYTES = 240
 
-# Hadoop's URL schemes that Arrow knows under another name.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-
 
 def read_raw_files(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Every file in the folder."""
@@ -82,13 +78,8 @@ def _stored_name(name: str) -> str:
     return hashlib.sha256(name.encode()).hexdigest() + escaped[-8:]
 
 
-def _open_folder(url: str) -> tuple[fs.FileSystem, str]:
-    scheme, place = url.split(":", 1)
-    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(place, '/:@')}")
-
-
 def _find_overlooked(url: str, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, folder = _open_folder(url)
+    files, folder = open_in_task(url)
     for entry in files.get_file_info(fs.FileSelector(folder)):
         overlooked = entry.size == 0
         if entry.base_name.startswith((".", "_")):
@@ -100,7 +91,7 @@ def _find_overlooked(url: str, _: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 
 
 def _save(url: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, folder = _open_folder(url)
+    files, folder = open_in_task(url)
     for batch in batches:
         for name, text in zip(batch["file_name"].to_pylist(), batch["file_text"]):
             draft = f"{folder}/.{uuid.uuid4().hex}.draft"
