@@ -1,4 +1,4 @@
-"""Parquet folders that are bucketed by the first column of a table's key.
+"""Parquet folders that are bucketed by a column, so that joins and groupings on it need no shuffle.
 
 Spark knows about buckets only through its catalog. So each call registers the folder as an external
 table for just long enough to plan with it; unregistering leaves the files alone.
@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.schemas import Table
+from riskframe.session import scratch_folder, task_count
 
 
 def write_bucketed(rows: DataFrame, folder: str, table: Table, buckets: int) -> None:
@@ -23,11 +24,25 @@ def write_bucketed(rows: DataFrame, folder: str, table: Table, buckets: int) ->
 
 def read_bucketed(spark: SparkSession, folder: str, table: Table, buckets: int) -> DataFrame:
     """Read a folder of :func:`write_bucketed` as a frame that is already hash-partitioned."""
+    return _read(spark, folder, table.ddl, table.key[0], buckets)
+
+
+def stored_in_buckets(rows: DataFrame, column: str) -> DataFrame:
+    """Compute a few large rows per task into the shared folder, bucketed but never shuffled."""
+    spark = rows.sparkSession
+    folder, buckets = scratch_folder(spark, "buckets"), task_count(spark)
+    with _catalog_name(spark) as name:
+        writer = rows.write.bucketBy(buckets, column)
+        writer.saveAsTable(name, format="parquet", path=folder, compression="zstd")
+    return _read(spark, folder, rows.schema.toNullable().toDDL(), column, buckets)
+
+
+def _read(spark: SparkSession, folder: str, ddl: str, column: str, buckets: int) -> DataFrame:
     location = folder.replace("\\", "\\\\").replace("'", "\\'")
     with _catalog_name(spark) as name:
         spark.sql(
-            f"CREATE TABLE {name} ({table.ddl}) USING parquet"
-            f" CLUSTERED BY ({table.key[0]}) INTO {buckets} BUCKETS LOCATION '{location}'"
+            f"CREATE TABLE {name} ({ddl}) USING parquet"
+            f" CLUSTERED BY ({column}) INTO {buckets} BUCKETS LOCATION '{location}'"
         )
         return spark.table(name)
 
