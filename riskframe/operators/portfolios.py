@@ -10,17 +10,17 @@ A portfolio's *members* are its positions whose ticker has a bar, whatever their
 """
 
 from collections.abc import Mapping, Sequence
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.operators import skew
 from riskframe.operators.returns import STRICT, is_strict, log_returns, steps
 from riskframe.operators.series import PORTFOLIO, TICKER, by_date, pack, pack_by_day, unpack
-from riskframe.session import concurrently, task_count
+from riskframe.session import task_count
 
 STORED_WEIGHTS = {"portfolio_return": "weight"}
+STEP = ("price_date", "previous_date")
 
 
 class Book:
@@ -28,11 +28,9 @@ class Book:
 
     def __init__(self, positions: DataFrame):
         self.positions = positions
-        probes = [
-            partial(skew.Shards, positions, keys, skew.WIDE_SHARD_ROWS)
-            for keys in (TICKER, PORTFOLIO)
-        ]
-        self._tickers, self._portfolios = concurrently(positions.sparkSession, probes)
+        self._tickers, self._portfolios = skew.Shards.of_each(
+            positions, TICKER + PORTFOLIO, skew.WIDE_SHARD_ROWS
+        )
 
     def members(self, prices: DataFrame) -> DataFrame:
         priced = prices.select("ticker_id").distinct()
@@ -42,18 +40,20 @@ class Book:
         self, prices: DataFrame, align: str = STRICT, weights: Mapping[str, str] = STORED_WEIGHTS
     ) -> DataFrame:
         """See :func:`portfolio_returns`."""
-        terms = {name: f"{weight} * log_return" for name, weight in weights.items()}
         if is_strict(align):
-            days = self.member_days(steps(prices), "previous_date", "log_return")
-            sums = self.sum_members(days, ["price_date", "previous_date"], {**terms, "takers": "1"})
-            # No step has more takers than members. An equality would become a second join key and
-            # cost a shuffle.
-            sums = self.with_member_count(sums, prices).where("takers >= n_members")
+            sums = self.aligned_returns(prices, weights)
         else:
             days = self.member_days(log_returns(prices), "log_return")
-            sums = self.sum_members(days, ["price_date"], terms)
+            sums = self.sum_members(days, ["price_date"], _terms(weights))
         return sums.select("portfolio_id", "price_date", *weights)
 
+    def aligned_returns(
+        self, prices: DataFrame, weights: Mapping[str, str] = STORED_WEIGHTS
+    ) -> DataFrame:
+        """The strictly aligned returns with ``n_members``, from one pass over prices and positions."""
+        days = self.member_days(steps(prices, with_entries=True), "previous_date", "log_return")
+        return common_steps(self.sum_members(days, STEP, {**_terms(weights), "takers": "1"}))
+
     def member_days(self, daily: DataFrame, *values: str) -> DataFrame:
         """One row per position and date of its ticker, partitioned by shard of its portfolio.
 
@@ -100,6 +100,13 @@ class Book:
         return members.withColumns(on_dates).drop("first_day")
 
 
+def common_steps(sums: DataFrame) -> DataFrame:
+    """Of each portfolio's steps, entries included, the dated ones that all ``n_members`` take."""
+    n_members = F.max("takers").over(Window.partitionBy(*PORTFOLIO))
+    counted = sums.withColumn("n_members", n_members)
+    return counted.where("takers = n_members AND price_date IS NOT NULL")
+
+
 def align_weights(prices: DataFrame, positions: DataFrame) -> DataFrame:
     """The members of each portfolio. The weight of a ticker without bars is not handed on."""
     return Book(positions).members(prices)
@@ -139,3 +146,7 @@ def date_alignment(prices: DataFrame, positions: DataFrame) -> DataFrame:
         )
     )
     return positions.select(*PORTFOLIO).distinct().join(counts, "portfolio_id", "left").fillna(0)
+
+
+def _terms(weights: Mapping[str, str]) -> dict[str, str]:
+    return {name: f"{weight} * log_return" for name, weight in weights.items()}

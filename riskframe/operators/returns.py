@@ -30,15 +30,23 @@ def is_strict(align: str) -> bool:
     return align == STRICT
 
 
-def steps(bars: DataFrame, keys: Sequence[str] = TICKER) -> DataFrame:
-    """The bars that end a step, with its ``previous_date`` and ``log_return``."""
+def steps(bars: DataFrame, keys: Sequence[str] = TICKER, with_entries: bool = False) -> DataFrame:
+    """The bars that end a step, with its ``previous_date`` and ``log_return``.
+
+    ``with_entries`` adds a step without dates or return for each ticker's first bar. Every ticker
+    takes that one, so counting the takers of steps then counts the tickers as well.
+    """
     history = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY price_date)"
     paired = bars.repartition(task_count(bars.sparkSession), *keys).selectExpr(
         "*",
         f"lag(price_date) {history} AS previous_date",
         f"lag(DOUBLE(close_price)) {history} AS previous_close",
     )
-    return paired.where("close_price > 0 AND previous_close > 0").selectExpr(
+    is_step = "close_price > 0 AND previous_close > 0"
+    if with_entries:
+        is_step += " OR previous_date IS NULL"
+        paired = paired.withColumn("price_date", F.expr("nvl2(previous_date, price_date, NULL)"))
+    return paired.where(is_step).selectExpr(
         *bars.columns, "previous_date", "ln(DOUBLE(close_price) / previous_close) AS log_return"
     )
 

@@ -18,6 +18,7 @@ from riskframe.operators.portfolios import portfolio_returns
 from riskframe.operators.returns import aligned_dates, is_strict, log_returns
 from riskframe.operators.series import PORTFOLIO, TICKER, as_of_join, by_date, pack
 from riskframe.schemas import WEIGHT_TOTAL
+from riskframe.session import materialize
 
 # The confidence levels at which Value-at-Risk is published, in percent.
 CONFIDENCE_LEVELS = (95, 99)
@@ -29,10 +30,10 @@ ROLLING_SHARPE_WINDOW = 60
 CRITICAL_RATIO = 3.841459
 
 
-def var_columns(ascending: Column, n_returns: int | None = None) -> list[Column]:
+def var_columns(ascending: Column, n_returns: int | None = None, prefix: str = "") -> list[Column]:
     """``var_95`` and ``var_99`` of an ascending array of returns."""
     return [
-        stats.historical_var(ascending, level / 100, n_returns).alias(f"var_{level}")
+        stats.historical_var(ascending, level / 100, n_returns).alias(f"{prefix}var_{level}")
         for level in CONFIDENCE_LEVELS
     ]
 
@@ -268,7 +269,7 @@ def breach_tests(tracked: DataFrame) -> DataFrame:
 
 def equal_weight_preview(prices: DataFrame, positions: DataFrame) -> DataFrame:
     """The turnover of an equal-weight reset, and each portfolio's risk before and after it."""
-    both = rebalance_equally(positions)
+    both = materialize(rebalance_equally(positions))
     returns = portfolio_returns(prices, both, weights={"stored": "old_weight", "equal": "weight"})
     sides = {name: F.col(name) for name in ("stored", "equal")}
     figures = returns.groupBy("portfolio_id").agg(

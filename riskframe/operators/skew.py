@@ -8,7 +8,9 @@ built; without any, the plan is a plain join. They affect only balance, never a
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.session import task_count
@@ -30,15 +32,25 @@ class Shards:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], shard_rows: int, weight: str = "1"):
+        self._spread(rows.sparkSession, keys, _heaviest(rows, keys, shard_rows, weight), shard_rows)
+
+    @classmethod
+    def of_each(cls, rows: DataFrame, columns: Sequence[str], shard_rows: int) -> list["Shards"]:
+        """The hot values of several columns of one type, found in a single pass."""
+        values = rows.select(F.posexplode(F.array(*columns)).alias("place", "value"))
+        heaviest, found = _heaviest(values, ["place", "value"], shard_rows, "1"), []
+        for place, column in enumerate(columns):
+            found.append(cls.__new__(cls))
+            own = heaviest.filter(pc.field("place") == place).drop_columns("place")
+            found[-1]._spread(rows.sparkSession, [column], own, shard_rows)
+        return found
+
+    def _spread(self, spark: SparkSession, keys: Sequence[str], hot: pa.Table, shard_rows: int):
         self.keys = list(keys)
-        counts = rows.groupBy(*keys).agg(F.expr(f"sum({weight}) AS count"))
-        counts = counts.where(f"count > {shard_rows}")
-        heaviest = counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).toArrow()
         self._n_shards = f"least(ceil(coalesce(hot_rows, 1) / {shard_rows}), {MAX_SHARDS})"
         self._hot = None
-        if heaviest.num_rows:
-            hot = heaviest.rename_columns([*keys, "hot_rows"])
-            self._hot = F.broadcast(rows.sparkSession.createDataFrame(hot))
+        if hot.num_rows:
+            self._hot = F.broadcast(spark.createDataFrame(hot.rename_columns([*keys, "hot_rows"])))
 
     @property
     def columns(self) -> list[str]:
@@ -102,3 +114,9 @@ def with_tiles(rows: DataFrame, keys: Sequence[str], spread_by: str, block_rows:
     )
     tile = ["least(block, partner) AS low_block", "greatest(block, partner) AS high_block"]
     return blocks.selectExpr(*rows.columns, "block", *tile)
+
+
+def _heaviest(rows: DataFrame, keys: Sequence[str], shard_rows: int, weight: str) -> pa.Table:
+    counts = rows.groupBy(*keys).agg(F.expr(f"sum({weight}) AS count"))
+    hot = counts.where(f"count > {shard_rows}")
+    return hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).toArrow()
