@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.operators import skew
-from riskframe.session import task_count
+from riskframe.session import materialize, task_count
 
 _LANES_PER_TASK = 8
 
@@ -37,3 +37,30 @@ def with_descending_rank(rows: DataFrame, metric: str, spread_by: str, name: str
     rank = F.col("offset") + F.sum("count").over(band) - F.col("count") + 1
     ranks = values.join(offsets, "band").select(metric, rank.alias(name))
     return skew.lookup(rows, ranks, [metric], spread_by)
+
+
+def in_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Store the rows in ``order``, cut into even ranges that ``slice`` numbers.
+
+    Within a slice, ``serial`` counts up by one. The cuts follow a sample of the rows, which are thus
+    read twice. A hot leading key is spread over as many slices as it needs, provided that the later
+    keys tell its rows apart.
+    """
+    ranges = rows.repartitionByRange(task_count(rows.sparkSession), *order)
+    numbers = {"slice": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    return materialize(ranges.sortWithinPartitions(*order).withColumns(numbers))
+
+
+def with_positions(
+    rows: DataFrame, group: str, order: Sequence[str], name: str, size: str | None = None
+) -> DataFrame:
+    """Number the rows of each non-null ``group`` from 0 in ``order``, without gathering a group.
+
+    ``size`` names a further column for the number of rows in the group.
+    """
+    sliced, whole = in_slices(rows, [group, *order]), Window.partitionBy(group)
+    runs = sliced.groupBy(group, "slice").agg(F.count("*").alias("n"), F.min("serial").alias("low"))
+    shift = F.sum("n").over(whole.orderBy("slice")) - F.col("n") - F.col("low")
+    shifts = runs.select(group, "slice", shift.alias("shift"), F.sum("n").over(whole).alias("total"))
+    added = [F.expr(f"serial + shift AS {name}"), *([F.col("total").alias(size)] if size else [])]
+    return sliced.join(materialize(shifts), [group, "slice"]).select(*rows.columns, *added)
