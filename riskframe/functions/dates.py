@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FORECAST_HORIZON_DAYS = 1
@@ -37,9 +37,10 @@ def on_dates(days: Sequence[str], date: str = "price_date") -> Column:
     return F.expr(f"{date} IN ({_literals(days)})") if days else F.lit(False)
 
 
-def place_among(days: Sequence[str]) -> Column:
-    """The position of a row's ``price_date`` among the given :func:`dates_of`, from 1."""
-    return F.expr(f"array_position(CAST(array({_literals(days)}) AS array<date>), price_date)")
+def numbered_dates(spark: SparkSession, days: Sequence[str]) -> DataFrame:
+    """The given :func:`dates_of` as ``price_date``, each with its ``day_no`` from 0."""
+    dates = f"CAST(array({_literals(days)}) AS array<date>)"
+    return spark.sql(f"SELECT posexplode({dates}) AS (day_no, price_date)")
 
 
 def _literals(days: Sequence[str]) -> str:

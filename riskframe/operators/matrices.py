@@ -3,123 +3,145 @@
 These are outputs for people and other tools; no computation in the library goes through them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.operators import skew
-from riskframe.operators.series import TICKER
+from riskframe.operators.ids import with_positions
+from riskframe.operators.series import TICKER, join_by_date, trading_calendar
 from riskframe.operators.tickers import ticker_symbols
-from riskframe.session import task_count
+from riskframe.session import materialize, task_count
 
-# Spreadsheets and Spark itself both stop at a little over ten thousand columns.
-SHEET_SYMBOLS = 8_192
+# The members that are transposed together, a month at a time.
+BLOCK_MEMBERS = 128
+
+MATRICES = {"closes": "close_price", "volumes": "volume"}
 
-_MATRICES = {"closes": "close_price", "volumes": "volume"}
 _DAYS_OF_MONTH = range(31)
 
+# What a header holds in place of the characters that would end its line or its quotes. A percent
+# sign that could be taken for such an escape is written as %25.
+_HEADER_ESCAPES = {"\n": "%0A", "\r": "%0D", '"': '""'}
+
 
 def price_matrix(bars: DataFrame, symbols: Sequence[str]) -> DataFrame:
-    """The closes of the given symbols, with one row per date and one column per symbol."""
+    """The closes of the given symbols, with one row per date and one column per symbol.
+
+    Two bars of one of the symbols on one date are an error.
+    """
     return _pivot(bars, symbols, F.col("close_price"))
 
 
 def volume_matrix(bars: DataFrame, symbols: Sequence[str]) -> DataFrame:
-    """The volumes of the given symbols, with one row per date and one column per symbol."""
+    """Like :func:`price_matrix`, for volumes."""
     return _pivot(bars, symbols, F.col("volume"))
 
 
+def symbol_matrix(prices: DataFrame, tickers: DataFrame, symbols: Iterable[str]) -> DataFrame:
+    """A ``close`` and a ``volume`` row for every date of ``prices``, with a column per symbol.
+
+    The columns come once each and in code point order, also for symbols that are not registered.
+    """
+    symbols = sorted(set(symbols))
+    # The caller's list bounds the broadcast.
+    named = F.broadcast(ticker_symbols(tickers).where(F.col("symbol").isin(symbols)))
+    bars, dates = prices.join(named, "ticker_id"), prices.select("price_date").distinct()
+    cells = [f"cell_{place}" for place in range(len(symbols))]
+    closes, volumes = (
+        dates.join(matrix(bars, symbols).toDF("price_date", *cells), "price_date", "left")
+        .select(F.lit(measure), "price_date", *cells)
+        for measure, matrix in {"close": price_matrix, "volume": volume_matrix}.items()
+    )
+    return closes.union(volumes).toDF("measure", "price_date", *symbols)
+
+
 def portfolio_matrices(prices: DataFrame, tickers: DataFrame, positions: DataFrame) -> DataFrame:
     """Per portfolio and date, its members' ``closes`` and ``volumes`` in symbol order."""
     held = positions.select("portfolio_id", "ticker_id")
     members = skew.lookup(held, _priced(prices, tickers), TICKER, "portfolio_id")
     is_complete = F.expr("forall(closes, close -> close > 0) IS TRUE")
-    rows = _matrix_rows(prices, members, "portfolio_id", "double")
+    rows = _whole_rows(row_slices(prices, members, "portfolio_id", "double"), "portfolio_id")
     return rows.withColumn("is_complete", is_complete)
 
 
-def matrix_sheets(
-    prices: DataFrame, tickers: DataFrame, sheet_symbols: int = SHEET_SYMBOLS
-) -> DataFrame:
-    """The close and volume matrices of all tickers, as CSV lines; the header has no date.
+def matrix_lines(prices: DataFrame, tickers: DataFrame, n_files: int) -> DataFrame:
+    """The ``closes`` and ``volumes`` of all priced tickers as CSV lines, one row per date.
 
-    A table cannot be arbitrarily wide, so a universe of more than ``sheet_symbols`` is dealt by
-    hash onto several sheets of about that many columns.
+    The dates are cut into at most ``n_files`` ranges, and each ``file`` also gets a header, which
+    has no ``price_date``. Lines are plain text, so no limit on columns applies to them.
     """
-    priced = _priced(prices, tickers)
-    n_sheets = priced.agg(F.ceil(F.count("*") / sheet_symbols)).scalar()
-    members = priced.withColumn("sheet", F.pmod(F.xxhash64("symbol"), n_sheets))
-    printable = F.regexp_replace("symbol", r"\p{Cntrl}", " ")
-    quoted = F.concat(F.lit('"'), F.replace(printable, F.lit('"'), F.lit('""')), F.lit('"'))
-    labels = F.collect_list(F.struct("symbol", quoted.alias("label")))
-    names = members.groupBy("sheet").agg(F.sort_array(labels)["label"].alias("names"))
-    headers = names.selectExpr("sheet", "DATE(NULL)", "names", "names")
-    rows = _matrix_rows(prices, members, "sheet", "string").union(headers)
-    first_cell = F.coalesce(F.col("price_date").cast("string"), F.lit("price_date"))
-    line = F.concat_ws(",", first_cell, F.array_join("cells", ",", ""))
-    cells = rows.unpivot(["sheet", "price_date"], list(_MATRICES), "measure", "cells")
-    return cells.select("measure", "sheet", "price_date", line.alias("line"))
-
-
-def sheet_cells(lines: DataFrame) -> DataFrame:
-    """Fold the lines of :func:`matrix_sheets` into one row per cell of the two matrices."""
-    is_header = F.col("line").startswith("price_date")
-    labels = F.regexp_extract_all("line", F.lit('"((?:[^"]|"")*)"'))
-    symbols = F.transform(labels, lambda label: F.replace(label, F.lit('""'), F.lit('"')))
-    headers = lines.where(is_header & (F.col("measure") == "closes"))
-    closes, volumes = [
-        lines.where(~is_header & (F.col("measure") == measure)).selectExpr(
-            "sheet",
-            "DATE(substring_index(line, ',', 1)) AS price_date",
-            f"split(line, ',') AS {measure}",
-        )
-        for measure in _MATRICES
-    ]
-    named = closes.join(headers.select("sheet", symbols.alias("symbols")), "sheet")
-    line, tasks = ["sheet", "price_date"], task_count(lines.sparkSession)
-    rows = named.repartition(tasks, *line).join(volumes.repartition(tasks, *line), line)
-    return rows.selectExpr("*", "posexplode(symbols) AS (i, symbol)").selectExpr(
-        "symbol",
+    members = _priced(prices, tickers).withColumn("universe", F.lit(0))
+    rows = _whole_rows(row_slices(prices, members, "universe", "string"), "universe")
+    calendar = materialize(trading_calendar(prices))
+    file = F.expr(f"INT(day_no * {n_files}L DIV {max(calendar.count(), 1)}) AS file")
+    files = calendar.select("price_date", file)
+
+    label = _replaced(F.regexp_replace("symbol", "%(?=0A|0D|25)", "%25"), _HEADER_ESCAPES.items())
+    quoted = F.struct("symbol", F.concat(F.lit('"'), label, F.lit('"')).alias("label"))
+    labels = members.agg(F.sort_array(F.collect_list(quoted))["label"].alias("labels"))
+    numbers = sorted({0, *(row.file for row in files.select("file").distinct().collect())})
+    headers = labels.select(
+        F.explode(F.lit(numbers)).alias("file"), *(F.col("labels").alias(m) for m in MATRICES)
+    )
+    cells = join_by_date(rows, files).unionByName(headers, allowMissingColumns=True)
+    first = F.array(F.coalesce(F.col("price_date").cast("string"), F.lit("price_date")))
+    lines = (F.array_join(F.concat(first, name), ",", "").alias(name) for name in MATRICES)
+    return cells.select("file", "price_date", *lines)
+
+
+def line_cells(closes: DataFrame, volumes: DataFrame) -> DataFrame:
+    """Fold the ``line`` columns of the two :func:`matrix_lines` into one row per cell."""
+    is_header, tasks = F.col("line").startswith("price_date"), task_count(closes.sparkSession)
+    undo = [*((escape, sign) for sign, escape in _HEADER_ESCAPES.items()), ("%25", "%")]
+    labels = F.posexplode(F.regexp_extract_all("line", F.lit('"((?:[^"]|"")*)"')))
+    columns = closes.where(is_header).distinct().select(labels.alias("i", "label"))
+    columns = columns.select("i", _replaced(F.col("label"), undo).alias("symbol"))
+    closes, volumes = (
+        lines.where(~is_header)
+        .selectExpr("DATE(substring_index(line, ',', 1)) AS price_date", f"split(line, ',') AS {m}")
+        .repartition(tasks, "price_date")
+        for m, lines in zip(MATRICES, (closes, volumes))
+    )
+    cells = closes.join(volumes, "price_date").selectExpr(
+        "*", "posexplode(slice(closes, 2, size(closes))) AS (i, close)"
+    )
+    typed = cells.selectExpr(
+        "i",
         "price_date",
-        "sheet",
-        "i + 1 AS column_no",
-        "try_cast(closes[i + 1] AS double) AS close_price",
+        "try_cast(close AS double) AS close_price",
         "try_cast(volumes[i + 1] AS double) AS volume",
     )
+    return typed.join(columns, "i").selectExpr(
+        "symbol", "price_date", "i + 1 AS column_no", "close_price", "volume"
+    )
 
 
-def _pivot(bars: DataFrame, symbols: Sequence[str], value: Column) -> DataFrame:
-    dates = bars.where(F.col("symbol").isin(*symbols)).groupBy("price_date")
-    return dates.pivot("symbol", list(symbols)).agg(F.max(value.cast("double")))
-
-
-def _priced(prices: DataFrame, tickers: DataFrame) -> DataFrame:
-    return ticker_symbols(tickers).join(prices.select("ticker_id").distinct(), "ticker_id")
-
-
-def _matrix_rows(prices: DataFrame, members: DataFrame, group: str, cell_type: str) -> DataFrame:
-    """One row per group and date, made by transposing the group one month at a time.
+def row_slices(prices: DataFrame, members: DataFrame, group: str, cell_type: str) -> DataFrame:
+    """Each group's matrices in slices: one row per date and ``block`` of members that has a bar.
 
-    A result row lists every member. So neither the window over a group's members nor a month
-    of their values is more than a small multiple of one such row.
+    Members are numbered by symbol without being gathered, and no row on the way holds more than a
+    month of ``BLOCK_MEMBERS``, however many members the group has; that number is its ``width``.
     """
-    together = Window.partitionBy(group)
-    placed = members.select(
+    placed = with_positions(materialize(members), group, ["symbol"], "place", size="width")
+    placed = placed.selectExpr(
         group,
         "ticker_id",
-        F.row_number().over(together.orderBy("symbol")).alias("place"),
-        F.count("*").over(together).cast("int").alias("width"),
+        "INT(width)",
+        f"INT(place DIV {BLOCK_MEMBERS}) AS block",
+        f"INT(place % {BLOCK_MEMBERS}) + 1 AS place",
     )
-    tickers = skew.Shards(members, TICKER, skew.WIDE_SHARD_ROWS)
+    tickers = skew.Shards(placed, TICKER, skew.WIDE_SHARD_ROWS)
     held = tickers.fan_out(placed, _ticker_months(prices, cell_type), group)
-    spread = held.repartition(task_count(prices.sparkSession), group, "month")
-    months = spread.groupBy(group, "month", "width").agg(
+    spread = held.repartition(task_count(prices.sparkSession), group, "block", "month")
+    months = spread.groupBy(group, "block", "month", "width").agg(
         F.bit_or("bar_days").alias("bar_days"),
-        F.sort_array(F.collect_list(F.struct("place", *_MATRICES))).alias("present"),
+        F.sort_array(F.collect_list(F.struct("place", *MATRICES))).alias("present"),
     )
+    size = f"least({BLOCK_MEMBERS}, width - block * {BLOCK_MEMBERS})"
     absent_before = "array_repeat(NULL, one.place - coalesce(get(present, i - 1).place, 0) - 1)"
-    absent_after = "array_repeat(NULL, width - element_at(present, -1).place)"
+    absent_after = f"array_repeat(NULL, {size} - element_at(present, -1).place)"
     everyone = f"flatten(transform(present, (one, i) -> {absent_before} || array(one)))"
     days = (
         months.withColumn("members", F.expr(f"{everyone} || {absent_after}"))
@@ -127,15 +149,49 @@ def _matrix_rows(prices: DataFrame, members: DataFrame, group: str, cell_type: s
         .where("getbit(bar_days, day) = 1")
     )
     return days.selectExpr(
-        group,
-        "date_add(month, day) AS price_date",
-        *[f"transform(members, one -> one.{name}[day]) AS {name}" for name in _MATRICES],
+        *(group, "width", "block", "date_add(month, day) AS price_date"),
+        *[f"transform(members, one -> one.{name}[day]) AS {name}" for name in MATRICES],
     )
 
 
+def _pivot(bars: DataFrame, symbols: Sequence[str], value: Column) -> DataFrame:
+    symbols = list(dict.fromkeys(symbols))
+    twice = F.raise_error(F.concat("symbol", F.lit(" has several bars on "), "price_date"))
+    cell = F.when(F.count("*") > 1, twice).otherwise(F.max(value.cast("double"))).alias("cell")
+    cells = bars.where(F.col("symbol").isin(symbols)).groupBy("price_date", "symbol").agg(cell)
+    # Cells are picked out of a map, since a pivot would take symbols for column references.
+    by_symbol = F.map_from_entries(F.collect_list(F.struct("symbol", "cell"))).alias("cells")
+    rows = cells.groupBy("price_date").agg(by_symbol)
+    return rows.select("price_date", *(F.col("cells")[F.lit(s)].alias(s) for s in symbols))
+
+
+def _replaced(text: Column, pairs: Iterable[tuple[str, str]]) -> Column:
+    for old, new in pairs:
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
+
+
+def _priced(prices: DataFrame, tickers: DataFrame) -> DataFrame:
+    return ticker_symbols(tickers).join(prices.select("ticker_id").distinct(), "ticker_id")
+
+
+def _whole_rows(slices: DataFrame, group: str) -> DataFrame:
+    """Lay each date's slices side by side, with nulls for the blocks that have no bar on it."""
+    gathered = F.sort_array(F.collect_list(F.struct("block", *MATRICES))).alias("slices")
+    dates = slices.repartition(task_count(slices.sparkSession), group, "price_date")
+    skipped = f"{BLOCK_MEMBERS} * (one.block - coalesce(get(slices, i - 1).block, -1) - 1)"
+    joined = [
+        f"flatten(transform(slices, (one, i) -> array_repeat(NULL, {skipped}) || one.{m})) AS {m}"
+        for m in MATRICES
+    ]
+    padded = [f"{m} || array_repeat(NULL, width - size({m})) AS {m}" for m in MATRICES]
+    rows = dates.groupBy(group, "price_date", "width").agg(gathered)
+    return rows.selectExpr("*", *joined).selectExpr(group, "price_date", *padded)
+
+
 def _ticker_months(prices: DataFrame, cell_type: str) -> DataFrame:
     """A ticker's values in one month as arrays by day, and a bit for each day that has a bar."""
-    cells = ", ".join(f"CAST({value} AS {cell_type}) AS {m}" for m, value in _MATRICES.items())
+    cells = ", ".join(f"CAST({value} AS {cell_type}) AS {m}" for m, value in MATRICES.items())
     bars = prices.selectExpr(
         "ticker_id",
         "trunc(price_date, 'month') AS month",
@@ -148,5 +204,5 @@ def _ticker_months(prices: DataFrame, cell_type: str) -> DataFrame:
     )
     dense = F.transform(F.lit(list(_DAYS_OF_MONTH)), lambda day: F.try_element_at("by_day", day))
     return months.withColumn("cells", dense).select(
-        "ticker_id", "month", "bar_days", *[f"cells.{name}" for name in _MATRICES]
+        "ticker_id", "month", "bar_days", *[f"cells.{name}" for name in MATRICES]
     )

@@ -1,16 +1,16 @@
 """Getting prices into the store: from the vendor feed to raw files, and from either to bars."""
 
 import datetime as dt
-from collections.abc import Sequence
-from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.dates import dates_of, on_dates, place_among
+from riskframe.functions.dates import dates_of, numbered_dates
+from riskframe.functions.measures import to_price
 from riskframe.operators import feed as deliveries
 from riskframe.operators import raw_files, upsert
 from riskframe.operators.ids import with_fresh_ids
+from riskframe.operators.series import TICKER, join_by_date
 from riskframe.operators.tickers import (
     by_symbol,
     resolve_ticker_ids,
@@ -19,15 +19,17 @@ from riskframe.operators.tickers import (
     valid_symbols,
 )
 from riskframe.plans.tables import as_new_rows, quarantine
-from riskframe.schemas import DAILY_PRICES, REJECTED_DELIVERIES, REJECTED_LINES, TICKERS
+from riskframe.schemas import (
+    DAILY_PRICES,
+    PRICE_COLUMNS,
+    REJECTED_DELIVERIES,
+    REJECTED_LINES,
+    TICKERS,
+)
 from riskframe.session import materialize
 from riskframe.sources.raw_folder import read_raw_files, write_raw_files
 from riskframe.sources.store import Store
 
-# A merge leaves each bar's outcome in the files, so that reporting it needs no second merge.
-# Readers of the price table ask for the declared columns and do not see it.
-_PRICES_WITH_OUTCOME = replace(DAILY_PRICES, columns={**DAILY_PRICES.columns, "outcome": "string"})
-
 
 def fetch_prices(
     feed: DataFrame, symbols: DataFrame, start: dt.date, end: dt.date, raw_dir: str
@@ -55,8 +57,7 @@ def load_raw_prices(store: Store, raw_dir: str) -> DataFrame:
         files = read_raw_files(store.spark, raw_dir)
         parsed = quarantine_lines(draft, raw_files.parse_files(files))
         register_tickers(draft, raw_files.loaded_symbols(parsed))
-        bars = upsert.collapse_bars(raw_files.accepted_lines(parsed), ["line_no"])
-        _merge_bars(draft, bars)
+        merge_lines(draft, raw_files.accepted_lines(parsed))
     return raw_files.load_report(parsed)
 
 
@@ -85,19 +86,37 @@ def merge_feed(store: Store, feed: DataFrame) -> DataFrame:
     with store.transaction() as draft:
         bars = materialize(upsert.collapse_bars(clean_feed(draft, feed), deliveries.DELIVERY_ORDER))
         register_tickers(draft, bars)
-        return by_symbol(_merge_bars(draft, bars), draft.read(TICKERS)).drop("id")
+        before = draft.read(DAILY_PRICES).withColumn("outcome", F.lit("untouched"))
+        merged = merge_bars(draft, bars).select(*before.columns)
+        untouched = before.join(merged, list(DAILY_PRICES.key), "left_anti")
+        return by_symbol(merged.unionByName(untouched), draft.read(TICKERS)).drop("id")
 
 
 def restate_from_feed(store: Store, feed: DataFrame) -> DataFrame:
     """Overwrite stored bars wholly with their latest deliveries. Returns those that changed."""
     with store.transaction() as draft:
-        tickers = draft.read(TICKERS)
-        latest = deliveries.latest_deliveries(deliveries.accepted_deliveries(feed))
-        incoming = materialize(resolve_ticker_ids(latest, tickers))
-        days = dates_of(incoming)
-        restated = upsert.restate_prices(draft.read(DAILY_PRICES).where(on_dates(days)), incoming)
-        draft.replace_dates(DAILY_PRICES, restated, days)
-    return by_symbol(restated.where("changed_measures > 0"), tickers).drop("id")
+        incoming = _latest_bars(draft, feed)
+        restated = upsert.restate_prices(draft.read(DAILY_PRICES, near=incoming), incoming)
+        changed = materialize(restated.where("changed_measures > 0"))
+        draft.upsert(DAILY_PRICES, changed)
+        return by_symbol(changed, draft.read(TICKERS)).drop("id", "is_delivered")
+
+
+def back_adjust_prices(store: Store, feed: DataFrame) -> DataFrame:
+    """Restate the delivered bars, and rescale the earlier ones that were not delivered to match.
+
+    After a split or dividend a vendor often delivers only recent bars again, which would leave a
+    jump in the history. Returns the rescaled bars with their factor, before rounding.
+    """
+    with store.transaction() as draft:
+        incoming = _latest_bars(draft, feed)
+        histories = draft.read_keys(DAILY_PRICES, incoming.select(*TICKER).distinct())
+        restated = materialize(upsert.restate_prices(histories, incoming))
+        rescaled = materialize(upsert.carry_back(restated))
+        rounded = rescaled.withColumns({name: to_price(F.col(name)) for name in PRICE_COLUMNS})
+        changed = restated.where("changed_measures > 0"), rounded.where("factor != 1")
+        draft.upsert(DAILY_PRICES, DataFrame.union(*map(DAILY_PRICES.conform, changed)))
+        return by_symbol(rescaled, draft.read(TICKERS)).drop("id", "volume")
 
 
 def stored_bars(store: Store) -> DataFrame:
@@ -106,20 +125,36 @@ def stored_bars(store: Store) -> DataFrame:
         return by_symbol(snapshot.read(DAILY_PRICES), snapshot.read(TICKERS)).drop("id")
 
 
-def as_price_rows(draft: Store, bars: DataFrame, days: Sequence[str]) -> DataFrame:
-    """Give one row per registered symbol and date the ticker id, and the id it gets if new.
+def merge_lines(draft: Store, lines: DataFrame) -> DataFrame:
+    """:func:`merge_bars` for the accepted lines of raw files, taken in line order."""
+    return merge_bars(draft, upsert.collapse_bars(lines, ["line_no"]))
+
+
+def merge_bars(draft: Store, bars: DataFrame, overwrite: Column | bool = False) -> DataFrame:
+    """Upsert one row per registered symbol and date, and return them as ``upsert_prices`` does.
+
+    Only the partitions that the bars fall into are read, and only those in which one changes
+    anything are written. So loading the same bars again writes nothing.
+    """
+    incoming = materialize(_as_price_rows(draft, bars))
+    stored = draft.read(DAILY_PRICES, near=incoming)
+    merged = materialize(upsert.upsert_prices(stored, incoming, overwrite))
+    draft.upsert(DAILY_PRICES, merged.where("is_changed"))
+    return merged
+
+
+def _as_price_rows(draft: Store, bars: DataFrame) -> DataFrame:
+    """Give each bar its ticker id, and the id that it gets if it is new.
 
-    Each ticker is dealt a run of unused ids, one for each of the ``days`` that the bars fall on.
-    So only the tickers are shuffled to be numbered, and not their bars.
+    Each ticker is dealt a run of unused ids, one for each of the dates that the bars fall on. So
+    only the tickers are shuffled to be numbered, and not their bars.
     """
-    runs = with_fresh_ids(ticker_symbols(draft.read(TICKERS)), 0, TICKERS.key)
-    run_start = draft.last_id(DAILY_PRICES) + (F.col("id") - 1) * len(days)
-    return bars.join(runs, "symbol").withColumn("id", run_start + place_among(days))
+    days, runs = dates_of(bars), with_fresh_ids(ticker_symbols(draft.read(TICKERS)), 0, TICKERS.key)
+    run_start = draft.last_id(DAILY_PRICES) + 1 + (F.col("id") - 1) * len(days)
+    dated = join_by_date(bars.join(runs, "symbol"), numbered_dates(draft.spark, days))
+    return dated.withColumn("id", run_start + F.col("day_no")).drop("day_no")
 
 
-def _merge_bars(draft: Store, bars: DataFrame) -> DataFrame:
-    """Upsert ``bars``, shuffling and writing only their dates. Returns all bars with outcomes."""
-    stored, days = draft.read(DAILY_PRICES), dates_of(bars)
-    merged = upsert.upsert_prices(stored.where(on_dates(days)), as_price_rows(draft, bars, days))
-    untouched = stored.where(~on_dates(days)).withColumn("outcome", F.lit("untouched"))
-    return draft.replace_dates(_PRICES_WITH_OUTCOME, merged, days).unionByName(untouched)
+def _latest_bars(draft: Store, feed: DataFrame) -> DataFrame:
+    latest = deliveries.latest_deliveries(deliveries.accepted_deliveries(feed))
+    return materialize(resolve_ticker_ids(latest, draft.read(TICKERS)))

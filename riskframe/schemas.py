@@ -27,7 +27,8 @@ class Table:
 
     ``key`` is the natural key that upserts match on. A column named ``id`` is a surrogate key,
     and one named ``ticker_id`` points into ``tickers``. Each file is sorted by ``file_order``, so
-    that a filter on those columns skips most of it.
+    that a filter on those columns skips most of it. A store partitions the table by a hash of the
+    column ``grouped_by`` and by the period of the date ``dated_by``, if it has either.
     """
 
     name: str
@@ -35,6 +36,12 @@ class Table:
     key: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     file_order: tuple[str, ...] = ()
+    grouped_by: str | None = None
+    dated_by: str | None = None
+
+    @property
+    def is_partitioned(self) -> bool:
+        return bool(self.grouped_by or self.dated_by)
 
     @property
     def ddl(self) -> str:
@@ -82,6 +89,9 @@ DAILY_PRICES = Table(
     {"id": "bigint", "ticker_id": "bigint", "price_date": "date", **STORED_MEASURES},
     key=("ticker_id", "price_date"),
     required=("id", "ticker_id", "price_date"),
+    file_order=("ticker_id", "price_date"),
+    grouped_by="ticker_id",
+    dated_by="price_date",
 )
 
 PORTFOLIO_HOLDINGS = Table(
@@ -125,6 +135,7 @@ VOLATILITY_MODELS = Table(
     {"symbol": "string", "weights": "array<float>", "saved_at": "timestamp"},
     key=("symbol",),
     file_order=("symbol",),
+    grouped_by="symbol",
 )
 
 TRAINING_SET = Table(

@@ -1,4 +1,4 @@
-"""Small control files, through the same file systems and credentials that Spark uses."""
+"""Small control files and moves, through the same file systems and credentials that Spark uses."""
 
 import uuid
 from urllib.parse import quote
@@ -10,8 +10,8 @@ from pyspark.sql import SparkSession
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
-def open_in_task(url: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path behind a :attr:`Folder.url`, for code that runs in a task."""
+def open_with_arrow(url: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path behind a :attr:`Folder.url`, which tasks can open as well."""
     scheme, place = url.split(":", 1)
     return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(place, '/:@')}")
 
@@ -20,10 +20,10 @@ class Folder:
     """A folder on any Hadoop-compatible file system."""
 
     def __init__(self, spark: SparkSession, path: str):
-        jvm = spark.sparkContext._jvm
-        self._path_class = getattr(jvm, "org.apache.hadoop.fs.Path")
+        self._context = spark.sparkContext
+        self._path_class = getattr(self._context._jvm, "org.apache.hadoop.fs.Path")
         root = self._path_class(str(path))
-        self._files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._files = root.getFileSystem(self._context._jsc.hadoopConfiguration())
         self.url = self._files.makeQualified(root).toString().rstrip("/")
 
     def create(self) -> None:
@@ -32,10 +32,15 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._files.exists(self._path(name))
 
-    def contents(self, name: str) -> list[str]:
-        """The URLs of everything directly inside the subfolder ``name``, if there is one."""
-        entries = self._files.listStatus(self._path(name)) if self.holds(name) else []
-        return [f"{self.url}/{name}/{entry.getPath().getName()}" for entry in entries]
+    def names(self, subfolder: str = "") -> list[str]:
+        """What lies directly inside the folder or one of its subfolders, and is not hidden."""
+        entries = self._files.listStatus(self._path(subfolder)) if self.holds(subfolder) else []
+        names = (entry.getPath().getName() for entry in entries)
+        return [name for name in names if not name.startswith((".", "_"))]
+
+    def contents(self, subfolder: str) -> list[str]:
+        """The URLs of the :meth:`names` in a subfolder."""
+        return [f"{self.url}/{subfolder}/{name}" for name in self.names(subfolder)]
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path(name))
@@ -44,16 +49,41 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Make a new file appear whole; raise ``FileExistsError`` if the name is taken."""
-        draft = self._path(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+    def write_text(self, name: str, text: str) -> None:
+        stream = self._files.create(self._path(name), True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.holds(name) or not self._files.rename(draft, self._path(name)):
+
+    def create_text(self, name: str, text: str) -> None:
+        """Make a new file appear whole; raise ``FileExistsError`` if the name is taken."""
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        self.write_text(draft, text)
+        if self.holds(name) or not self._files.rename(self._path(draft), self._path(name)):
             raise FileExistsError(f"{self.url}/{name}")
 
+    def copy(self, source: str, name: str) -> None:
+        places = self._files, self._path(source), self._files, self._path(name)
+        self._tools.copy(*places, False, self._files.getConf())
+
+    def move(self, source: str, name: str) -> None:
+        """Rename a file, in place of any that has the name."""
+        overwrite = self._context._gateway.new_array(self._rename_options, 1)
+        overwrite[0] = self._rename_options.OVERWRITE
+        self._tools.rename(self._files, self._path(source), self._path(name), overwrite)
+
+    def discard(self, subfolder: str) -> None:
+        """Delete a working subfolder that the caller has itself made."""
+        self._files.delete(self._path(subfolder), True)
+
+    @property
+    def _tools(self):
+        return getattr(self._context._jvm, "org.apache.hadoop.fs.FileUtil")
+
+    @property
+    def _rename_options(self):
+        return getattr(self._context._jvm, "org.apache.hadoop.fs.Options$Rename")
+
     def _path(self, name: str):
         return self._path_class(f"{self.url}/{name}")

@@ -2,14 +2,19 @@
 
 A symbol may hold characters that a file name cannot or that Spark reads as wildcards, and Spark
 takes names that start with a dot or an underscore for unfinished files. On disk such characters are
-percent-escaped, so the symbol ``.DJI`` lives in ``%2EDJI.csv``. Ordinary names stay as they are.
+percent-escaped, so the symbol ``.DJI`` lives in ``%2EDJI.csv``. Ordinary names stay as they are, and
+so does any name from another tool that this escaping could not have produced.
+
+``listing`` always means one row per file, with the ``stored_name`` that it has on disk.
 """
 
 import hashlib
+import json
 import re
 import uuid
 from collections.abc import Iterator
 from functools import partial
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -17,35 +22,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.session import materialize, task_count
-from riskframe.sources.files import Folder, open_in_task
+from riskframe.sources.files import Folder, open_with_arrow
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_STREAM_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _UNSAFE_IN_NAME = re.compile(r"\A[._]|_(?=COPYING_\Z)|[\x00-\x1f%/:\\*?\[\]{}]")
+_BATCH_BYTES = 16 << 20
+
+# A name that no file can have is replaced by its hash, and becomes the first line of the file.
 _LONGEST_NAME_BYTES = 240
+_STAND_IN = re.compile("%LONG-[0-9a-f]{64}")
 
 
 def read_raw_files(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Every file in the folder."""
-    scanned = spark.read.format("binaryFile").schema(_FILE_SCHEMA).load(Folder(spark, raw_dir).url)
-    return _as_files(scanned).union(overlooked_files(spark, raw_dir))
+    """Every file in the folder. It is listed once, and the files are read by all tasks."""
+    return read_listed(list_raw_files(spark, raw_dir), raw_dir)
 
 
-def overlooked_files(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The few files that Spark's scans pass over, looked up anew whenever the frame is computed.
+def list_raw_files(spark: SparkSession, raw_dir: str, only_unstreamed: bool = False) -> DataFrame:
+    """A listing of the folder, or only of the files that :func:`stream_listing` skips.
 
-    These are the empty ones, and CSV files to which another tool gave an unescaped hidden name.
+    Those are the empty ones, and CSV files to which another tool gave a hidden name. Other hidden
+    files are unfinished, and never listed.
     """
-    find = partial(_find_overlooked, Folder(spark, raw_dir).url)
-    found = spark.range(1, numPartitions=1).mapInArrow(find, "path string, content binary")
-    return _as_files(found)
+    files, folder = open_with_arrow(Folder(spark, raw_dir).url)
+
+    def is_listed(entry: fs.FileInfo) -> bool:
+        if entry.base_name.startswith((".", "_")):
+            return entry.base_name.endswith(".csv")
+        return entry.size == 0 or not only_unstreamed
+
+    entries = files.get_file_info(fs.FileSelector(folder))
+    names = [entry.base_name for entry in entries if entry.is_file and is_listed(entry)]
+    return spark.createDataFrame(pa.table({"stored_name": pa.array(names, pa.string())}))
 
 
-def stream_raw_files(spark: SparkSession, raw_dir: str, files_per_batch: int) -> DataFrame:
-    """Each file of the folder once, as it appears, except for the :func:`overlooked_files`."""
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+def stream_listing(spark: SparkSession, raw_dir: str, files_per_batch: int) -> DataFrame:
+    """A stream that lists each file of the folder once, as it appears, unless it is hidden or empty."""
+    reader = spark.readStream.format("binaryFile").schema(_STREAM_SCHEMA)
     # Spark would otherwise pass over a file whose time stamp is a week behind the newest one.
     reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return _as_files(reader.load(Folder(spark, raw_dir).url))
+    arrivals = reader.load(Folder(spark, raw_dir).url)
+    return arrivals.select(F.substring_index("path", "/", -1).alias("stored_name"))
+
+
+def read_listed(listing: DataFrame, raw_dir: str) -> DataFrame:
+    """The listed files, except one from another tool whose symbol a fetch has saved since."""
+    spark = listing.sparkSession
+    spread = listing.select("stored_name").repartition(task_count(spark), "stored_name")
+    read = partial(_read, Folder(spark, raw_dir).url)
+    return spread.mapInArrow(read, "file_name string, file_text string")
 
 
 def write_raw_files(files: DataFrame, raw_dir: str) -> DataFrame:
@@ -59,43 +84,49 @@ def write_raw_files(files: DataFrame, raw_dir: str) -> DataFrame:
     return materialize(files.mapInArrow(partial(_save, folder.url), files.drop("file_text").schema))
 
 
-def _as_files(contents: DataFrame) -> DataFrame:
-    stored_name = F.substring_index("path", "/", -1)
-    # The URL decoder must see stray percent signs and plus signs as plain characters.
-    shielded = F.regexp_replace(stored_name, "%(?![0-7][0-9A-F])", "%25")
-    # Spark gives a task only a few dozen small files, so far fewer tasks than it plans will do.
-    return contents.coalesce(task_count(contents.sparkSession)).select(
-        F.url_decode(F.replace(shielded, F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),
-    )
+def _escaped(name: str) -> str:
+    return _UNSAFE_IN_NAME.sub(lambda match: f"%{ord(match.group()):02X}", name)
 
 
-def _stored_name(name: str) -> str:
-    escaped = _UNSAFE_IN_NAME.sub(lambda match: f"%{ord(match.group()):02X}", name)
-    if 0 < len(escaped.encode()) <= _LONGEST_NAME_BYTES:
-        return escaped
-    # No symbol is this long or this short. The stand-in keeps the ending and is rejected alike.
-    return hashlib.sha256(name.encode()).hexdigest() + escaped[-8:]
+def _stored_form(name: str, text: str) -> tuple[str, str]:
+    if 0 < len(_escaped(name).encode()) <= _LONGEST_NAME_BYTES:
+        return _escaped(name), text
+    return f"%LONG-{hashlib.sha256(name.encode()).hexdigest()}", f"{json.dumps(name)}\n{text}"
 
 
-def _find_overlooked(url: str, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, folder = open_in_task(url)
-    for entry in files.get_file_info(fs.FileSelector(folder)):
-        overlooked = entry.size == 0
-        if entry.base_name.startswith((".", "_")):
-            superseded = files.get_file_info(f"{folder}/{_stored_name(entry.base_name)}").is_file
-            overlooked = entry.is_file and entry.extension == "csv" and not superseded
-        if overlooked:
-            with files.open_input_file(entry.path) as stream:
-                yield pa.record_batch({"path": [entry.path], "content": [stream.read()]})
+def _given_form(stored_name: str, text: str) -> tuple[str, str]:
+    """The reverse of :func:`_stored_form`. What that could not have made is taken as it is."""
+    if _STAND_IN.fullmatch(stored_name):
+        name, _, text = text.partition("\n")
+        return json.loads(name), text
+    name = unquote(stored_name)
+    return name if _escaped(name) == stored_name else stored_name, text
+
+
+def _read(url: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files, folder = open_with_arrow(url)
+    rows, n_bytes = [], 0
+    for stored_name in (name for batch in batches for name in batch.column(0).to_pylist()):
+        with files.open_input_file(f"{folder}/{stored_name}") as stream:
+            name, text = _given_form(stored_name, stream.read().decode(errors="replace"))
+        own_name, _ = _stored_form(name, "")
+        if own_name == stored_name or not files.get_file_info(f"{folder}/{own_name}").is_file:
+            rows.append({"file_name": name, "file_text": text})
+            n_bytes += len(text)
+        if n_bytes >= _BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(rows)
+            rows, n_bytes = [], 0
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows)
 
 
 def _save(url: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, folder = open_in_task(url)
+    files, folder = open_with_arrow(url)
     for batch in batches:
         for name, text in zip(batch["file_name"].to_pylist(), batch["file_text"]):
+            stored_name, content = _stored_form(name, text.as_py())
             draft = f"{folder}/.{uuid.uuid4().hex}.draft"
             with files.open_output_stream(draft) as stream:
-                stream.write(text.as_py().encode())
-            files.move(draft, f"{folder}/{_stored_name(name)}")
+                stream.write(content.encode())
+            files.move(draft, f"{folder}/{stored_name}")
         yield batch.drop_columns("file_text")

@@ -1,33 +1,35 @@
 """A folder of Parquet tables that change together or not at all.
 
-Spark writes every change to a new subfolder. A small numbered JSON file then lists the subfolders
-that make up each table, and readers follow the highest number. So a failed job leaves no trace in
-what readers see, a table can be rewritten from its own contents, and a job can record its progress
-in the same step as its output. Nothing is ever deleted. A store has one writer at a time.
+Spark writes every change to a new subfolder, large tables with ``partitionBy``. A small numbered
+JSON file then lists the subfolders of each partition, and readers follow the highest number. So a
+read is a plain scan, a change rewrites only the partitions that it falls into, a failed job leaves
+no trace in what readers see, and a job can record its progress in the same step as its output.
+Nothing is ever deleted. A store has one writer at a time.
 """
 
 import copy
-import dataclasses
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.functions.dates import dates_of, on_dates
 from riskframe.schemas import Table
+from riskframe.session import task_count
+from riskframe.sources import partitions
 from riskframe.sources.buckets import read_bucketed, write_bucketed
 from riskframe.sources.files import Folder
 
-# An append adds a *part* to a table and an upsert a *patch*, each with only its own rows. When this
-# many of a kind have piled up, they are merged into one.
-MAX_SMALL_FOLDERS = 16
-
 Progress = int | list[str]
 
+# The folders of some partitions, by the partition's name.
+Listed = dict[str, list[str]]
+
+# The name under which the manifest lists folders that may hold any of a table's rows.
+_UNPARTITIONED = ""
+
 
 class MissingTableError(LookupError):
     """The store has no table of that name."""
@@ -74,27 +76,33 @@ class Store:
 
     def folders(self, table: Table) -> list[str]:
         """Every folder that currently holds rows of ``table``."""
-        entry = self._entry(table)
-        return [self._resolve(folder) for folder in entry["parts"] + entry["patches"]]
+        return self._urls(self._entry(table)["partitions"])
 
     def unused_folders(self) -> list[str]:
         """The folders of superseded and of unpublished writes, including any still under way."""
         unused = []
         for name, entry in self._current()["tables"].items():
-            in_use = set(map(self._resolve, entry["parts"] + entry["patches"]))
-            unused += [folder for folder in self._folder.contents(name) if folder not in in_use]
+            in_use = set(self._urls(entry["partitions"]))
+            partly_used = {folder.rpartition("/")[0] for folder in in_use}
+            for write in self._folder.contents(name):
+                inside = self._folder.contents(self._relative(write)) if write in partly_used else []
+                unused += [folder for folder in inside or [write] if folder not in in_use]
         return sorted(unused)
 
-    def read(self, table: Table) -> DataFrame:
-        """The table as it is now; later changes do not affect the returned frame."""
+    def read(self, table: Table, near: DataFrame | None = None) -> DataFrame:
+        """The table as it is now; later changes do not affect the returned frame.
+
+        With ``near``, only the partitions that rows with its keys or dates would lie in are read.
+        """
         entry = self._entry(table)
-        rows = self._scan_parts(table, entry)
-        if not entry["patches"]:
-            return rows
-        patches = self._scan_current(_patch_table(table), entry, entry["patches"])
-        newest = _newest(table, patches) if len(entry["patches"]) > 1 else patches
-        unpatched = rows.join(patches, list(table.key), "left_anti")
-        return table.conform(unpatched).union(table.conform(newest.where("NOT withdrawn")))
+        if entry["spark_buckets"] and entry["partitions"]:
+            return read_bucketed(self.spark, *self.folders(table), table, entry["spark_buckets"])
+        listed = entry["partitions"] if near is None else self._reached(table, entry, near)
+        return self._scan(table, listed)
+
+    def read_keys(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The rows that agree with a row of ``keys`` in all its columns."""
+        return _matching(self.read(table, near=keys), keys, "left_semi")
 
     def create(self, table: Table) -> None:
         """Add an empty table, unless the store has it already."""
@@ -105,85 +113,70 @@ class Store:
         return f"{self.root}/{table.name}/{uuid.uuid4().hex}"
 
     def attach(self, table: Table, folder: str) -> None:
-        """Make the files of ``folder`` the table's whole content, without copying them."""
-        with self._editing(table) as entry:
-            entry.update(_content([self._relative(Folder(self.spark, folder).url)]), buckets=0)
+        """Make the files of ``folder`` the table's whole content, without copying them.
+
+        They are not partitioned, so the first upsert has to rewrite them all.
+        """
+        with self._editing(table) as (_, entry):
+            whole = {_UNPARTITIONED: [self._relative(Folder(self.spark, folder).url)]}
+            entry.update(partitions=whole, spark_buckets=0)
 
     def adopt(self, table: Table, source: "Store") -> None:
         """Start the table as it is now in another store, whose files it goes on reading."""
-        theirs = copy.deepcopy(source._entry(table))
-        folders = {kind: list(map(source._resolve, theirs[kind])) for kind in ("parts", "patches")}
-        kept_dates = {source._resolve(name): days for name, days in theirs["kept_dates"].items()}
-        with self._editing(table) as entry:
-            entry.update(theirs, **folders, kept_dates=kept_dates)
+        theirs = source._entry(table)
+        listed = {name: source._urls({name: some}) for name, some in theirs["partitions"].items()}
+        with self._editing(table) as (_, entry):
+            entry.update(theirs, partitions=listed)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content. Returns them as read back."""
-        with self._editing(table) as entry:
-            if entry["buckets"]:
-                folder = self.new_folder(table)
-                write_bucketed(rows, folder, table, entry["buckets"])
-                entry.update(_content([self._relative(folder)]))
-            else:
-                entry.update(_content([self._write(table, rows)]))
-            return self._scan_parts(table, entry)
-
-    def replace_dates(self, table: Table, rows: DataFrame, days: Sequence[str]) -> DataFrame:
-        """Make ``rows`` the table's whole content on the given price dates, and return them.
-
-        Rows of other dates stay in their files, which are from now on read for those dates only.
-        A bucketed table has to remain one folder, so it is rewritten.
-        """
-        with self.transaction() as draft:
-            entry = draft._entry(table)
-            if entry["buckets"]:
-                others = draft.read(table).where(~on_dates(days))
-                return draft.replace(table, others.union(table.conform(rows))).where(on_dates(days))
-            kept_dates = {}
-            for folder in entry["parts"] + entry["patches"]:
-                held = entry["kept_dates"].get(folder) or dates_of(self._scan(table, [folder]))
-                if kept := sorted(set(held).difference(days)):
-                    kept_dates[folder] = kept
-            for kind in ("parts", "patches"):
-                entry[kind] = [folder for folder in entry[kind] if folder in kept_dates]
-            entry["kept_dates"] = kept_dates
-            return draft.append(table, rows)
+        with self._editing(table) as (draft, entry):
+            draft._swap(table, entry, set(entry["partitions"]), rows)
+            return draft.read(table)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows whose keys the table has never held. Returns them as read back."""
-        with self._editing(table) as entry:
-            return self._add_folder(entry, "parts", table, rows)
+        """Add rows whose keys the table does not hold. Returns them as read back."""
+        with self._editing(table) as (draft, entry):
+            written = self._write(table, entry, rows)
+            added = self._scan(table, written)
+            if entry["spark_buckets"]:
+                draft.replace(table, draft.read(table).union(added))
+            else:
+                _extend(entry["partitions"], written)
+            return added
 
-    def upsert(self, table: Table, rows: DataFrame, scope: DataFrame | None = None) -> DataFrame:
-        """Insert or overwrite ``rows`` by the table's key, at a cost that follows their number.
+    def upsert(self, table: Table, rows: DataFrame) -> None:
+        """Insert or overwrite ``rows`` by the table's key. They are read several times."""
+        self.replace_keys(table, rows.select(*table.key), rows)
 
-        ``scope`` holds distinct keys that were recomputed; those without a row are withdrawn.
-        Returns the rows as read back.
+    def replace_keys(self, table: Table, keys: DataFrame, rows: DataFrame) -> None:
+        """Make ``rows`` all that the table holds under ``keys``, rewriting those partitions only.
+
+        ``keys`` has some of the table's columns, covers all of ``rows``, and is read several times.
+        A key without a row is withdrawn.
         """
-        changes = table.conform(rows).withColumn("withdrawn", F.lit(False))
-        if scope is not None:
-            changes = changes.join(scope.select(*table.key), list(table.key), "full")
-            changes = changes.fillna({"withdrawn": True})
-        with self._editing(table) as entry:
-            entry["revision"] += 1
-            changes = changes.withColumn("revision", F.lit(entry["revision"]))
-            written = self._add_folder(entry, "patches", _patch_table(table), changes)
-            return table.conform(written.where("NOT withdrawn"))
+        with self._editing(table) as (draft, entry):
+            reached = self._reached(table, entry, keys)
+            if reached or not keys.isEmpty():
+                others = _matching(self._scan(table, reached), keys, "left_anti")
+                draft._swap(table, entry, reached, others.union(table.conform(rows)))
 
     def compact(self, table: Table) -> None:
-        """Rewrite a table that has taken many small changes into one folder."""
-        with self.transaction() as draft:
-            draft.replace(table, draft.read(table).hint("rebalance"))
+        """Rewrite each partition that appends have spread over several folders."""
+        with self._editing(table) as (draft, entry):
+            spread = {name: some for name, some in entry["partitions"].items() if len(some) > 1}
+            if spread:
+                draft._swap(table, entry, spread, self._scan(table, spread).hint("rebalance"))
 
     def bucket(self, table: Table, buckets: int) -> None:
-        """From now on keep the table in ``buckets`` by the first column of its key; 0 ends that.
+        """From now on keep the table in Spark's ``buckets`` by its first key column; 0 ends that.
 
-        Work by that column then needs no shuffle in sessions with as many shuffle partitions,
-        except between an append or upsert and the next :meth:`compact`.
+        Work by that column then needs no shuffle in sessions with as many shuffle partitions. In
+        return the table is one folder, which every change rewrites.
         """
-        with self.transaction() as draft:
+        with self._editing(table) as (draft, entry):
             rows = draft.read(table)
-            draft._entry(table)["buckets"] = buckets
+            entry["spark_buckets"] = buckets
             draft.replace(table, rows)
 
     def last_id(self, table: Table) -> int:
@@ -191,10 +184,9 @@ class Store:
 
         The previous answer is kept as a filter, which lets Parquet skip the older files.
         """
-        with self._editing(table) as entry:
-            rows = self._scan(table, entry["parts"] + entry["patches"])
-            newest = rows.where(F.col("id") > entry["last_id"]).agg(F.max("id")).first()[0]
-            entry["last_id"] = newest or entry["last_id"]
+        with self._editing(table) as (draft, entry):
+            newer = draft.read(table).where(F.col("id") > entry["last_id"])
+            entry["last_id"] = newer.agg(F.max("id")).first()[0] or entry["last_id"]
             return entry["last_id"]
 
     def progress(self, job: str) -> Progress | None:
@@ -227,72 +219,61 @@ class Store:
         return entry
 
     @contextmanager
-    def _editing(self, table: Table) -> Iterator[dict]:
+    def _editing(self, table: Table) -> Iterator[tuple["Store", dict]]:
         with self.transaction() as draft:
-            empty = {**_content([]), "buckets": 0, "revision": 0, "last_id": 0}
-            yield draft._state["tables"].setdefault(table.name, empty)
-
-    def _add_folder(self, entry: dict, kind: str, table: Table, rows: DataFrame) -> DataFrame:
-        """Write one more part or patch. Merged folders are *settled*, and not merged again."""
-        folders, settled = entry[kind], entry["settled"][kind]
-        if len(folders) - settled >= MAX_SMALL_FOLDERS:
-            merged = self._scan_current(table, entry, folders[settled:])
-            folders[settled:] = [self._write(table, merged)]
-            entry["settled"][kind] += 1
-        folders.append(self._write(table, rows))
-        return self._scan(table, folders[-1:])
-
-    def _write(self, table: Table, rows: DataFrame) -> str:
-        folder, rows = self.new_folder(table), table.conform(rows)
-        if table.file_order:
-            rows = rows.sortWithinPartitions(*table.file_order)
-        rows.write.parquet(folder)
-        return self._relative(folder)
-
-    def _scan_parts(self, table: Table, entry: dict) -> DataFrame:
-        if entry["buckets"] and len(entry["parts"]) == 1:
-            folder = self._resolve(entry["parts"][0])
-            return read_bucketed(self.spark, folder, table, entry["buckets"])
-        return self._scan_current(table, entry, entry["parts"])
-
-    def _scan_current(self, table: Table, entry: dict, folders: list[str]) -> DataFrame:
-        """The rows of ``folders``, less those of the dates that have been replaced since."""
-        kept_dates = entry["kept_dates"]
-        whole = self._scan(table, [folder for folder in folders if folder not in kept_dates])
-        remainders = [
-            self._scan(table, [folder]).where(on_dates(kept_dates[folder]))
-            for folder in folders
-            if folder in kept_dates
-        ]
-        return reduce(DataFrame.union, remainders, whole)
-
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        if not folders:
+            key_groups = min(task_count(self.spark), partitions.MAX_KEY_GROUPS)
+            empty = {"partitions": {}, "key_groups": key_groups, "spark_buckets": 0, "last_id": 0}
+            yield draft, draft._state["tables"].setdefault(table.name, empty)
+
+    def _reached(self, table: Table, entry: dict, rows: DataFrame) -> Listed:
+        """The existing partitions that can hold rows with the keys and dates of ``rows``."""
+        listed = entry["partitions"]
+        if _UNPARTITIONED in listed:
+            return {} if rows.isEmpty() else dict(listed)
+        names = partitions.reached(table, entry["key_groups"], rows, set(listed))
+        return {name: listed[name] for name in names}
+
+    def _swap(self, table: Table, entry: dict, old: Collection[str], rows: DataFrame) -> None:
+        """List the folders of ``rows`` in place of those of the ``old`` partitions."""
+        if entry["spark_buckets"]:
+            folder = self.new_folder(table)
+            write_bucketed(rows, folder, table, entry["spark_buckets"])
+            written = {_UNPARTITIONED: [self._relative(folder)]}
+        else:
+            written = self._write(table, entry, rows)
+        entry["partitions"] = {n: some for n, some in entry["partitions"].items() if n not in old}
+        _extend(entry["partitions"], written)
+
+    def _write(self, table: Table, entry: dict, rows: DataFrame) -> Listed:
+        url = self.new_folder(table)
+        partitions.write(table, entry["key_groups"], table.conform(rows), url)
+        if not table.is_partitioned:
+            return {_UNPARTITIONED: [self._relative(url)]}
+        folders = map(self._relative, self._folder.contents(self._relative(url)))
+        return {partitions.name_of(folder): [folder] for folder in folders}
+
+    def _scan(self, table: Table, listed: Listed) -> DataFrame:
+        if not listed:
             return table.empty(self.spark)
-        return self.spark.read.schema(table.ddl).parquet(*map(self._resolve, folders))
+        return self.spark.read.schema(table.ddl).parquet(*self._urls(listed))
 
     def _relative(self, folder: str) -> str:
         return folder.removeprefix(f"{self.root}/")
 
-    def _resolve(self, folder: str) -> str:
-        return folder if ":/" in folder else f"{self.root}/{folder}"
+    def _urls(self, listed: Listed) -> list[str]:
+        folders = [folder for name in sorted(listed) for folder in listed[name]]
+        return [folder if ":/" in folder else f"{self.root}/{folder}" for folder in folders]
 
 
-def _content(parts: list[str]) -> dict:
-    """A table's first part is taken to be large, so it counts as settled and is never merged."""
-    return {"parts": parts, "patches": [], "settled": {"parts": 1, "patches": 0}, "kept_dates": {}}
+def _matching(stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    same = " AND ".join(f"stored.{name} <=> wanted.{name}" for name in keys.columns)
+    return stored.alias("stored").join(keys.alias("wanted"), F.expr(same), how)
 
 
-def _version_file(version: int) -> str:
-    return f"_versions/{version:012d}.json"
-
+def _extend(listed: Listed, written: Listed) -> None:
+    for name, folders in written.items():
+        listed.setdefault(name, []).extend(folders)
 
-def _patch_table(table: Table) -> Table:
-    columns = {**table.columns, "withdrawn": "boolean", "revision": "bigint"}
-    return dataclasses.replace(table, columns=columns)
 
-
-def _newest(table: Table, patches: DataFrame) -> DataFrame:
-    values = F.struct(*[name for name in patches.columns if name not in table.key])
-    newest = patches.groupBy(*table.key).agg(F.max_by(values, "revision").alias("newest"))
-    return newest.select(*table.key, "newest.*")
+def _version_file(version: int) -> str:
+    return f"_versions/{version:012d}.json"

@@ -11,9 +11,7 @@ from riskframe.operators.feed import accepted_deliveries, latest_deliveries
 from riskframe.operators.forecasts import forecast_breaches, next_day_forecasts
 from riskframe.operators.returns import log_returns
 from riskframe.operators.series import TICKER
-from riskframe.plans.tables import rows_absent_from
 from riskframe.schemas import METRIC, PRICE, VOLATILITY_FORECASTS, VOLATILITY_MODELS, Table
-from riskframe.session import materialize
 from riskframe.sources.store import Store
 from riskframe.streaming.risk import CLOSE_COLUMNS
 from riskframe.streaming.runner import Touched, start_job
@@ -29,6 +27,7 @@ FORECAST_BOARD = Table(
         "predicted_volatility": "double",
     },
     key=_SYMBOL,
+    grouped_by="symbol",
 )
 
 # Each batch's latest delivery of every bar that it brought.
@@ -43,9 +42,9 @@ FORECAST_BOARD_BARS = Table(
         "volume": "bigint",
     },
     file_order=_SYMBOL,
+    grouped_by="symbol",
 )
 
-# The ticker adds nothing to the key, but lets a filter on it reach the files.
 BREACH_ALERTS = Table(
     "breach_alerts",
     {
@@ -56,13 +55,16 @@ BREACH_ALERTS = Table(
         "predicted_volatility": METRIC,
         "realised": "double",
     },
-    key=("forecast_id", *TICKER),
-    file_order=TICKER,
+    key=("forecast_id",),
+    grouped_by="ticker_id",
 )
 
 # Both inputs as they arrived: a row is either a forecast or a close.
 BREACH_EVENTS = Table(
-    "breach_events", {**VOLATILITY_FORECASTS.columns, **CLOSE_COLUMNS}, file_order=TICKER
+    "breach_events",
+    {**VOLATILITY_FORECASTS.columns, **CLOSE_COLUMNS},
+    file_order=TICKER,
+    grouped_by="ticker_id",
 )
 
 
@@ -74,8 +76,8 @@ def start_forecast_board(
     Each batch uses the models then in the model store. A correction that spoils a symbol's window
     withdraws its forecast.
     """
-    renew = partial(_renew_forecasts, model_store.root)
-    return start_job(store, FORECAST_BOARD, accepted_deliveries(feed), renew, every)
+    renew, logs = partial(_renew_forecasts, model_store.root), [FORECAST_BOARD_BARS]
+    return start_job(store, FORECAST_BOARD, accepted_deliveries(feed), renew, every, logs)
 
 
 def start_breach_alerts(
@@ -88,24 +90,22 @@ def start_breach_alerts(
     """
     closes = bars.where("close_price > 0").select(*CLOSE_COLUMNS)
     events = next_day_forecasts(forecasts).unionByName(closes, allowMissingColumns=True)
-    return start_job(store, BREACH_ALERTS, events, _renew_alerts, every)
+    return start_job(store, BREACH_ALERTS, events, _renew_alerts, every, [BREACH_EVENTS])
 
 
 def _renew_forecasts(model_root: str, draft: Store, batch: DataFrame) -> None:
     newest = latest_deliveries(FORECAST_BOARD_BARS.conform(batch))
     touched = Touched(draft.append(FORECAST_BOARD_BARS, newest), "symbol")
-    models = touched.rows_of(draft.at(model_root).read(VOLATILITY_MODELS))
-    history = touched.rows_of(draft.read(FORECAST_BOARD_BARS))
+    models = touched.read(draft.at(model_root), VOLATILITY_MODELS)
+    history = touched.read(draft, FORECAST_BOARD_BARS)
     bars = latest_deliveries(history).join(models, "symbol", "left_semi")
     windows = features.latest_window(features.volatility_features(bars, _SYMBOL), _SYMBOL)
-    draft.upsert(FORECAST_BOARD, predict_windows(windows, models), scope=touched.keys)
+    draft.replace_keys(FORECAST_BOARD, touched.keys, predict_windows(windows, models))
 
 
 def _renew_alerts(draft: Store, batch: DataFrame) -> None:
     touched = Touched(draft.append(BREACH_EVENTS, batch), "ticker_id")
-    events = touched.rows_of(draft.read(BREACH_EVENTS))
+    events = touched.read(draft, BREACH_EVENTS)
     returns = log_returns(events.select(*CLOSE_COLUMNS))
-    alerts = materialize(forecast_breaches(events.select(*VOLATILITY_FORECASTS.columns), returns))
-    standing = touched.rows_of(draft.read(BREACH_ALERTS))
-    raised, outdated = rows_absent_from(alerts, standing), rows_absent_from(standing, alerts)
-    draft.upsert(BREACH_ALERTS, raised, scope=outdated)
+    alerts = forecast_breaches(events.select(*VOLATILITY_FORECASTS.columns), returns)
+    draft.replace_keys(BREACH_ALERTS, touched.keys, alerts)

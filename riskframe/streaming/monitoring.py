@@ -33,6 +33,8 @@ FEED_ARRIVALS = Table(
         "price_date": "date",
         "lacks_close": "boolean",
     },
+    file_order=("fetch_date",),
+    dated_by="fetch_date",
 )
 
 
@@ -50,16 +52,17 @@ def start_feed_freshness(store: Store, feed: DataFrame, every: str | None = None
             "lacks_close": F.col("close_price").isNull() | F.isnan("close_price"),
         }
     )
-    return start_job(store, FEED_HOURS, FEED_ARRIVALS.conform(arrivals), _recount_hours, every)
+    logged = FEED_ARRIVALS.conform(arrivals)
+    return start_job(store, FEED_HOURS, logged, _recount_hours, every, [FEED_ARRIVALS])
 
 
 def _recount_hours(draft: Store, batch: DataFrame) -> None:
-    arrived = draft.append(FEED_ARRIVALS, batch.distinct().sortWithinPartitions("fetch_date"))
+    arrived = draft.append(FEED_ARRIVALS, batch.distinct())
     fetch_dates = dates_of(arrived, "fetch_date")
-    same_days = draft.read(FEED_ARRIVALS).where(on_dates(fetch_dates, "fetch_date"))
+    same_days = draft.read(FEED_ARRIVALS, near=arrived).where(on_dates(fetch_dates, "fetch_date"))
     # The calendar bounds the hours, and shuffling by them would put a busy one into one task.
-    touched = F.broadcast(arrived.select("window_start").distinct())
-    deliveries = same_days.join(touched, "window_start", "left_semi").distinct()
+    touched = arrived.select("window_start").distinct()
+    deliveries = same_days.join(F.broadcast(touched), "window_start", "left_semi").distinct()
     hours = deliveries.groupBy("window_start").agg(
         F.count("*").alias("deliveries"),
         F.count_distinct("symbol").alias("symbols"),
@@ -67,4 +70,4 @@ def _recount_hours(draft: Store, batch: DataFrame) -> None:
         F.count_if("lacks_close").alias("missing_closes"),
         F.max("price_date").alias("newest_date"),
     )
-    draft.upsert(FEED_HOURS, hours)
+    draft.replace_keys(FEED_HOURS, touched, hours)

@@ -1,19 +1,26 @@
-"""Keeping the price table current. A batch writes only the bars that it touches."""
+"""Keeping the price table current. A batch rewrites only the partitions that it changes."""
 
-from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from riskframe.functions.dates import dates_of, on_dates
 from riskframe.operators import raw_files, upsert
 from riskframe.operators.feed import BAR, DELIVERY_ORDER
 from riskframe.operators.tickers import by_symbol
 from riskframe.plans import ingest
-from riskframe.schemas import DAILY_PRICES, PRICE_FEED, STORED_MEASURES, TICKERS, Table
+from riskframe.schemas import (
+    DAILY_PRICES,
+    PRICE_FEED,
+    REJECTED_DELIVERIES,
+    REJECTED_LINES,
+    STORED_MEASURES,
+    TICKERS,
+    Table,
+)
 from riskframe.session import materialize
-from riskframe.sources.raw_folder import overlooked_files, stream_raw_files
+from riskframe.sources.raw_folder import list_raw_files, read_listed, stream_listing
 from riskframe.sources.store import Store
 from riskframe.streaming.runner import start_job
 
@@ -34,7 +41,8 @@ DELIVERED_BARS = Table(
         "from_feed": "boolean",
     },
     key=BAR,
-    file_order=("price_date",),
+    grouped_by="symbol",
+    dated_by="price_date",
 )
 
 LOADED_FILES = Table(
@@ -46,10 +54,14 @@ LOADED_FILES = Table(
     },
 )
 
+# The files that the job has taken from the folder itself, because Spark's stream skips them.
+_PICKED_FILES = Table("picked_files", {"stored_name": "string"})
+
 
 def start_price_upsert(store: Store, feed: DataFrame, every: str | None = None) -> StreamingQuery:
     """Merge a stream of deliveries into the price table as if they had come in fetch order."""
-    return start_job(store, DELIVERED_BARS, feed, _merge_deliveries, every)
+    logs = [TICKERS, REJECTED_DELIVERIES]
+    return start_job(store, DELIVERED_BARS, feed, _merge_deliveries, every, logs)
 
 
 def start_file_ingest(
@@ -57,17 +69,15 @@ def start_file_ingest(
 ) -> StreamingQuery:
     """Load each file that appears in a raw folder once, and keep its counts in ``loaded_files``.
 
-    A file that the stream cannot see, being empty or hidden, is quarantined with the next batch.
+    Spark's stream does not see files that are empty or have a hidden name, such as ``.DJI.csv``. The
+    job picks those up when it starts and with every batch.
     """
-    lines = raw_files.parse_files(stream_raw_files(store.spark, raw_dir, files_per_batch))
-    unseen = raw_files.classify_files(overlooked_files(store.spark, raw_dir)).selectExpr(
-        "file_name", "IF(status = 'loaded', 'hidden_name', status) AS reason"
-    )
-
-    def load(draft: Store, batch: DataFrame) -> None:
-        _load_files(draft, batch.unionByName(unseen, allowMissingColumns=True))
-
-    return start_job(store, LOADED_FILES, lines, load, every)
+    with store.transaction() as draft:
+        if not _unpicked(draft, raw_dir).isEmpty():
+            _load_files(raw_dir, draft, _PICKED_FILES.empty(store.spark))
+    arrivals = stream_listing(store.spark, raw_dir, files_per_batch)
+    logs = [TICKERS, REJECTED_LINES, LOADED_FILES, _PICKED_FILES]
+    return start_job(store, LOADED_FILES, arrivals, partial(_load_files, raw_dir), every, logs)
 
 
 def ingest_report(store: Store) -> DataFrame:
@@ -86,34 +96,31 @@ def _merge_deliveries(draft: Store, batch: DataFrame) -> None:
     arrived = materialize(upsert.outermost_ends(accepted))
     ingest.register_tickers(draft, arrived)
 
-    days = dates_of(arrived)
-    earlier = draft.read(DELIVERED_BARS).where(on_dates(days)).join(arrived, list(BAR), "left_semi")
+    earlier = draft.read_keys(DELIVERED_BARS, arrived.select(*BAR))
     ends = upsert.outermost_ends(
         arrived.withColumn("from_feed", F.lit(False)).unionByName(earlier),
         F.max("from_feed").alias("from_feed"),
     )
-    bars = materialize(ingest.as_price_rows(draft, upsert.with_measures(ends), days))
-    stored = _stored_versions(draft, bars, days)
-
     # A bar that came from the feed follows its first delivery, which may only now have arrived.
-    merged = upsert.upsert_prices(stored, bars, overwrite=F.col("from_feed"))
-    written = draft.upsert(DAILY_PRICES, merged).selectExpr(*DAILY_PRICES.key, "id AS stored_id")
-    # A bar was inserted exactly if it is stored under the id that it was offered.
-    from_feed = F.col("from_feed") | (F.col("stored_id") == F.col("id"))
-    origins = bars.join(written, list(DAILY_PRICES.key)).withColumn("from_feed", from_feed)
-    draft.upsert(DELIVERED_BARS, origins)
+    merged = ingest.merge_bars(draft, upsert.with_measures(ends), overwrite=F.col("from_feed"))
+    from_feed = F.expr("from_feed OR outcome = 'inserted'")
+    draft.upsert(DELIVERED_BARS, merged.withColumn("from_feed", from_feed))
+
+
+def _unpicked(draft: Store, raw_dir: str) -> DataFrame:
+    skipped = list_raw_files(draft.spark, raw_dir, only_unstreamed=True)
+    if not draft.has(_PICKED_FILES):
+        return skipped
+    return skipped.join(draft.read(_PICKED_FILES), "stored_name", "left_anti")
 
 
-def _load_files(draft: Store, batch: DataFrame) -> None:
-    parsed = ingest.quarantine_lines(draft, batch)
+def _load_files(raw_dir: str, draft: Store, arrivals: DataFrame) -> None:
+    listing = arrivals.union(draft.append(_PICKED_FILES, _unpicked(draft, raw_dir)))
+    parsed = ingest.quarantine_lines(draft, raw_files.parse_files(read_listed(listing, raw_dir)))
     new_tickers = ingest.register_tickers(draft, raw_files.loaded_symbols(parsed))
-    lines = raw_files.accepted_lines(parsed)
-    collapsed, days = upsert.collapse_bars(lines, ["line_no"]), dates_of(lines)
-    bars = materialize(ingest.as_price_rows(draft, collapsed, days))
-    stored = _stored_versions(draft, bars, days)
-    written = draft.upsert(DAILY_PRICES, upsert.upsert_prices(stored, bars))
+    merged = ingest.merge_lines(draft, raw_files.accepted_lines(parsed))
 
-    inserted = bars.join(written, "id", "left_semi").groupBy("symbol").count()
+    inserted = merged.where("outcome = 'inserted'").groupBy("symbol").count()
     loaded = raw_files.load_report(parsed).where("status = 'loaded'")
     loaded = loaded.join(inserted, "symbol", "left").join(new_tickers, "symbol", "left")
     counts = loaded.selectExpr(
@@ -124,9 +131,3 @@ def _load_files(draft: Store, batch: DataFrame) -> None:
         "coalesce(count, 0) AS inserted_bars",
     )
     draft.append(LOADED_FILES, counts)
-
-
-def _stored_versions(draft: Store, bars: DataFrame, days: Sequence[str]) -> DataFrame:
-    """Only the stored bars that ``bars`` would change, so that the merge shuffles no others."""
-    same_days = draft.read(DAILY_PRICES).where(on_dates(days))
-    return same_days.join(bars, list(DAILY_PRICES.key), "left_semi")

@@ -1,25 +1,23 @@
 """Live risk boards over a stream of stored bars.
 
-A late bar changes returns in the middle of a history, and exact quantiles have no running form, so
-a batch recomputes the series that it touches with the batch operators, and only those.
+A late bar changes returns in the middle of a history, and exact quantiles have no running form. So
+closes are logged in a table that is partitioned by ticker, and a batch reads back only the tickers
+that it brings bars of. No history is held in streaming state.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskframe.functions import statistics as stats
-from riskframe.operators import skew
 from riskframe.operators.features import rolling_volatility
 from riskframe.operators.holdings import net_positions
-from riskframe.operators.portfolios import portfolio_returns
-from riskframe.operators.returns import log_returns
+from riskframe.operators.portfolios import STEP, Book, common_steps
+from riskframe.operators.returns import log_returns, steps
 from riskframe.operators.risk import latest_risk
 from riskframe.operators.series import PORTFOLIO, TICKER
-from riskframe.schemas import PORTFOLIO_HOLDINGS, PRICE, Table
-from riskframe.session import materialize
+from riskframe.schemas import DAILY_PRICES, PORTFOLIO_HOLDINGS, PRICE, WEIGHT_TOTAL, Table
+from riskframe.session import materialize, task_count
 from riskframe.sources.store import Store
 from riskframe.streaming.runner import Touched, start_job
 
@@ -34,6 +32,10 @@ TICKER_BOARD = Table(
         **dict.fromkeys(("rolling_vol", "parametric_var_95", "sharpe_ratio"), "double"),
     },
     key=TICKER,
+    grouped_by="ticker_id",
+)
+TICKER_BOARD_CLOSES = Table(
+    "ticker_risk_closes", CLOSE_COLUMNS, file_order=TICKER, grouped_by="ticker_id"
 )
 
 PORTFOLIO_BOARD = Table(
@@ -45,42 +47,95 @@ PORTFOLIO_BOARD = Table(
         **dict.fromkeys(("last_return", "var_95", "var_99"), "double"),
     },
     key=PORTFOLIO,
+    grouped_by="portfolio_id",
+)
+PORTFOLIO_BOARD_CLOSES = Table(
+    "portfolio_risk_closes", CLOSE_COLUMNS, file_order=TICKER, grouped_by="ticker_id"
 )
-PORTFOLIO_BOARD_CLOSES = Table("portfolio_risk_closes", CLOSE_COLUMNS, file_order=TICKER)
 
+# For each step from one date to another: how many of a portfolio's members take it, and the sum of
+# their weighted returns. Both only ever have a bar's own effect added to them.
+PORTFOLIO_STEPS = Table(
+    "portfolio_risk_steps",
+    {
+        "portfolio_id": "bigint",
+        **dict.fromkeys(STEP, "date"),
+        "portfolio_return": "double",
+        "takers": "bigint",
+    },
+    key=(*PORTFOLIO, *STEP),
+    file_order=PORTFOLIO,
+    grouped_by="portfolio_id",
+    dated_by="price_date",
+)
 
-def start_ticker_risk(store: Store, bars: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Maintain each ticker's volatility, parametric VaR and Sharpe ratio.
+# The positions that those sums were made with, laid out for finding the holders of a ticker.
+_BOARD_POSITIONS = Table(
+    "portfolio_risk_positions",
+    {"portfolio_id": "bigint", "ticker_id": "bigint", "weight": WEIGHT_TOTAL},
+    file_order=TICKER,
+    grouped_by="ticker_id",
+)
 
-    Spark's state store keeps a ticker's closes and hands over only the tickers that changed.
-    """
-    closes = F.collect_set(F.struct("price_date", "close_price")).alias("closes")
-    histories = bars.where("close_price > 0").groupBy("ticker_id").agg(closes)
-    return start_job(store, TICKER_BOARD, histories, _update_tickers, every)
 
+def start_ticker_risk(store: Store, bars: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Maintain each ticker's volatility, parametric VaR and Sharpe ratio."""
+    closes = bars.where("close_price > 0")
+    return start_job(store, TICKER_BOARD, closes, _update_tickers, every, [TICKER_BOARD_CLOSES])
 
-def start_portfolio_risk(store: Store, bars: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Maintain the latest return and historical VaR of the store's present portfolios."""
-    positions = materialize(net_positions(store.read(PORTFOLIO_HOLDINGS)))
-    return start_job(store, PORTFOLIO_BOARD, bars, partial(_update_portfolios, positions), every)
 
+def start_portfolio_risk(store: Store, bars: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Maintain the latest return and historical VaR of the portfolios as of the job's first start.
 
-def _update_tickers(draft: Store, histories: DataFrame) -> None:
-    returns = rolling_volatility(log_returns(histories.select("ticker_id", F.inline("closes"))))
-    figures = returns.groupBy("ticker_id").agg(
+    A bar changes its holders' stored sums on the dates next to it, and the other members' prices are
+    not read, not even when a ticker's first bar makes it a member.
+    """
+    with store.transaction() as draft:
+        if not draft.has(_BOARD_POSITIONS):
+            draft.create(PORTFOLIO_STEPS)
+            draft.replace(_BOARD_POSITIONS, net_positions(draft.read(PORTFOLIO_HOLDINGS)))
+    logs = [PORTFOLIO_BOARD_CLOSES]
+    return start_job(store, PORTFOLIO_BOARD, bars, _update_portfolios, every, logs)
+
+
+def _update_tickers(draft: Store, batch: DataFrame) -> None:
+    touched = Touched(draft.append(TICKER_BOARD_CLOSES, batch), "ticker_id")
+    logged = touched.read(draft, TICKER_BOARD_CLOSES)
+    closes = logged.repartition(task_count(draft.spark), *TICKER).distinct()
+    figures = rolling_volatility(log_returns(closes)).groupBy("ticker_id").agg(
         F.count("*").alias("n_returns"),
         F.max("price_date").alias("last_date"),
         F.max_by("rolling_vol", "price_date").alias("rolling_vol"),
         stats.parametric_var(F.col("log_return")).alias("parametric_var_95"),
         stats.sharpe_ratio(F.col("log_return")).alias("sharpe_ratio"),
     )
-    draft.upsert(TICKER_BOARD, figures)
-
-
-def _update_portfolios(positions: DataFrame, draft: Store, batch: DataFrame) -> None:
-    moved = draft.append(PORTFOLIO_BOARD_CLOSES, batch).select(*TICKER).distinct()
-    holders = skew.lookup(positions, moved, TICKER, "portfolio_id", "left_semi")
-    affected = materialize(holders.select(*PORTFOLIO).distinct())
-    held = materialize(skew.lookup(positions, affected, PORTFOLIO, "ticker_id", "left_semi"))
-    closes = Touched(held, "ticker_id").rows_of(draft.read(PORTFOLIO_BOARD_CLOSES))
-    draft.upsert(PORTFOLIO_BOARD, latest_risk(portfolio_returns(closes, held)), scope=affected)
+    draft.replace_keys(TICKER_BOARD, touched.keys, figures)
+
+
+def _update_portfolios(draft: Store, batch: DataFrame) -> None:
+    arrived = materialize(PORTFOLIO_BOARD_CLOSES.conform(batch).distinct())
+    moved = Touched(arrived, "ticker_id")
+    before = moved.read(draft, PORTFOLIO_BOARD_CLOSES)
+    unseen = arrived.join(before, list(DAILY_PRICES.key), "left_anti")
+    after = before.union(draft.append(PORTFOLIO_BOARD_CLOSES, unseen))
+
+    book = Book(moved.read(draft, _BOARD_POSITIONS))
+    days = book.member_days(_changed_steps(before, after), "previous_date", "log_return", "sign")
+    terms = {"portfolio_return": "sign * weight * log_return", "takers": "sign"}
+    changes = materialize(book.sum_members(days, STEP, terms))
+    stored = draft.read_keys(PORTFOLIO_STEPS, changes.select(*PORTFOLIO_STEPS.key))
+    sums = stored.unionByName(changes).groupBy(*PORTFOLIO_STEPS.key)
+    sums = sums.agg(*(F.sum(name).alias(name) for name in terms)).where("takers > 0")
+    draft.replace_keys(PORTFOLIO_STEPS, changes.select(*PORTFOLIO_STEPS.key), sums)
+
+    affected = Touched(changes, "portfolio_id")
+    returns = common_steps(affected.read(draft, PORTFOLIO_STEPS))
+    draft.replace_keys(PORTFOLIO_BOARD, affected.keys, latest_risk(returns))
+
+
+def _changed_steps(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The steps that new bars create, with ``sign`` 1, and those that they split, with -1."""
+    old, new = (steps(bars, with_entries=True) for bars in (before, after))
+    both = new.withColumn("sign", F.lit(1)).union(old.withColumn("sign", F.lit(-1)))
+    net = both.groupBy(*TICKER, *STEP, "log_return").agg(F.sum("sign").alias("sign"))
+    return net.where("sign != 0")

@@ -5,7 +5,7 @@ late, and every result is the same whatever the order and batching of arrival.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +18,11 @@ from riskframe.sources.store import Store
 REPLAY_BATCHES = 3
 MAX_LITERALS = 2_000
 
-# Left alone, Spark looks up each file of a batch in a task of its own, and commits 200 state
-# partitions per batch even on one machine.
+# A batch adds a folder to each partition of a log that it touches; they are merged this often.
+COMPACTION_BATCHES = 16
+
+# Left alone, Spark looks up each file of a batch in a task of its own, and shuffles a batch into
+# 200 partitions even on one machine.
 _WIDTH_SETTINGS = (
     "spark.sql.sources.parallelPartitionDiscovery.parallelism",
     "spark.sql.shuffle.partitions",
@@ -51,28 +54,32 @@ def start_job(
     stream: DataFrame,
     apply_batch: Callable[[Store, DataFrame], None],
     every: str | None = None,
+    logs: Sequence[Table] = (),
 ) -> StreamingQuery:
     """Apply each batch of ``stream`` to the store exactly once, to maintain the table ``target``.
 
     With an interval such as ``"1 minute"`` the job keeps running; without, it stops when it has
     caught up. Either way, starting it again carries on from the checkpoint inside the store.
     A batch's tables are published together with its number, so a batch that Spark hands out again
-    after a crash is recognised.
+    after a crash is recognised. ``logs`` are the tables that batches append to.
     """
     job = f"stream/{target.name}"
-    store.create(target)
+    with store.transaction() as setup:
+        for table in (target, *logs):
+            setup.create(table)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         with store.transaction() as draft:
             published = draft.progress(job)
             if published is not None and batch_id <= published:
-                # Spark saves a stateful query's state only if the batch is consumed.
-                batch.write.format("noop").mode("append").save()
                 return
             apply_batch(draft, batch)
             draft.record_progress(job, batch_id)
+            if (batch_id + 1) % COMPACTION_BATCHES == 0:
+                for table in logs:
+                    draft.compact(table)
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
+    writer = stream.writeStream.foreachBatch(on_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with _session_width(stream.sparkSession):
         return writer.start(checkpointLocation=f"{store.root}/_streams/{target.name}")
@@ -81,15 +88,16 @@ def start_job(
 class Touched:
     """The keys that a batch touches, for picking their rows out of stored tables.
 
-    A few keys become a literal filter, with which scans skip the row groups that hold none.
-    More are matched by a join, and then the batch is large enough to be worth a whole scan.
+    Only the partitions of those keys are read. Within them, a few keys become a literal filter with
+    which scans skip the row groups that hold none, and more are matched by a join.
     """
 
     def __init__(self, batch: DataFrame, key: str):
         self.key, self.keys = key, batch.select(key).distinct()
         self._literals = [_sql_literal(value) for (value,) in self.keys.take(MAX_LITERALS + 1)]
 
-    def rows_of(self, stored: DataFrame) -> DataFrame:
+    def read(self, store: Store, table: Table) -> DataFrame:
+        stored = store.read(table, near=self.keys)
         if 0 < len(self._literals) <= MAX_LITERALS:
             return stored.where(f"{self.key} IN ({', '.join(self._literals)})")
         return stored.join(self.keys, self.key, "left_semi")

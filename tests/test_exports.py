@@ -1,16 +1,20 @@
-"""The written CSV files, read without Spark."""
+"""The written data sets, read without Spark."""
 
 import csv
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from riskframe.operators import matrices
-from riskframe.plans import exports
+from riskframe.plans import exports, volatility
 from riskframe.plans.ingest import stored_bars
-from riskframe.schemas import CORE_TABLES, DAILY_PRICES
+from riskframe.schemas import CORE_TABLES, DAILY_PRICES, RISK_METRICS, TICKERS
+from riskframe.sources.files import Folder
+from riskframe.sources.fixed_folder import IncompleteSetError
 from riskframe.sources.tables import scratch_store
-from tests.support import keyed
+from tests.support import bars, frame, keyed, weekdays
 
 
 @pytest.fixture
@@ -18,16 +22,15 @@ def market(spark, folders):
     return scratch_store(spark, folders["odd"], *CORE_TABLES)
 
 
-def files_of(spark, export_dir: Path, table, pattern: str = "*.csv") -> list[list[list[str]]]:
-    folder = Path(exports.export_location(spark, str(export_dir), table).removeprefix("file:"))
-    paths = sorted(folder.glob(pattern))
-    return [list(csv.reader(path.read_text().splitlines())) for path in paths]
+def files_of(folder: Path) -> list[list[list[str]]]:
+    texts = (path.read_text(newline="") for path in sorted(folder.glob("*.csv")))
+    return [list(csv.reader(text.split("\n")[:-1])) for text in texts]
 
 
-def test_files_have_headers_date_order_and_utc_times(spark, market, tmp_path):
+def test_files_have_headers_date_order_and_utc_times(market, tmp_path):
     exports.write_exports(market, str(tmp_path))
     for export in exports.DASHBOARD:
-        files = files_of(spark, tmp_path, export.table)
+        files = files_of(tmp_path / export.name)
         assert {tuple(header) for header, *_ in files} == {export.columns}
         rows = [dict(zip(header, row)) for header, *lines in files for row in lines]
         assert len(rows) == market.read(export.source).count()
@@ -38,39 +41,130 @@ def test_files_have_headers_date_order_and_utc_times(spark, market, tmp_path):
             assert {row["created_at"] for row in rows} == {"", "2026-03-29 01:30:00"}
 
 
-def test_a_new_export_replaces_the_earlier_one_wholly(spark, market, tmp_path):
+def test_a_new_export_replaces_the_earlier_one_wholly_and_nothing_else(spark, market, tmp_path):
     exports.write_exports(market, str(tmp_path), [exports.PRICES])
+    own_files = [tmp_path / "notes.txt", tmp_path / "prices" / "notes.txt"]
+    for path in own_files:
+        path.write_text("mine")
+    assert len(files_of(tmp_path / "prices")) > 1
+
     market.replace(DAILY_PRICES, market.read(DAILY_PRICES).where("ticker_id = 12"))
     exports.write_exports(market, str(tmp_path), [exports.PRICES])
-    files = files_of(spark, tmp_path, exports.PRICES.table)
-    assert [row[0] for _, *rows in files for row in rows] == ["ONEBAR"]
+
+    assert [row[0] for _, *rows in files_of(tmp_path / "prices") for row in rows] == ["ONEBAR"]
+    assert exports.read_export(spark, str(tmp_path), exports.PRICES).count() == 1
+    assert not any(b"FLAT" in path.read_bytes() for path in tmp_path.rglob("*") if path.is_file())
+    assert [path.read_text() for path in own_files] == ["mine", "mine"]
+
+
+def test_if_one_export_fails_none_is_replaced(market, tmp_path):
+    both = [exports.PRICES, exports.RISK_HISTORY]
+    exports.write_exports(market, str(tmp_path), both)
+    paths, before = set(tmp_path.rglob("*")), files_of(tmp_path / "prices")
+    market.replace(DAILY_PRICES, market.read(DAILY_PRICES).where("ticker_id = 12"))
+    market.attach(RISK_METRICS, str(tmp_path / "lost"))
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        exports.write_exports(market, str(tmp_path), both)
+    assert files_of(tmp_path / "prices") == before
+    assert set(tmp_path.rglob("*")) == paths
+
+
+def test_the_training_folder_holds_one_set(spark, market, tmp_path):
+    def samples_on_disk() -> int:
+        return sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet"))
+
+    volatility.prepare_training_set(market, str(tmp_path))
+    everything = samples_on_disk()
+    market.replace(DAILY_PRICES, market.read(DAILY_PRICES).where("ticker_id = 1"))
+    counts = volatility.prepare_training_set(market, str(tmp_path))
+    assert 0 < samples_on_disk() == counts.agg(F.sum("n_samples")).first()[0] < everything
+
+
+def test_a_half_replaced_training_set_is_refused(spark, market, tmp_path, monkeypatch):
+    volatility.prepare_training_set(market, str(tmp_path))
+    monkeypatch.setattr(Folder, "move", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        volatility.prepare_training_set(market, str(tmp_path))
+    with pytest.raises(IncompleteSetError):
+        volatility.read_training_set(spark, str(tmp_path))
 
 
-@pytest.mark.parametrize(("sheet_symbols", "n_sheets"), [(100, 1), (6, 3)])
-def test_wide_tables_hold_every_stored_value(spark, market, tmp_path, sheet_symbols, n_sheets):
-    exports.write_matrices(market, str(tmp_path), sheet_symbols)
+def test_wide_tables_hold_every_stored_value(market, tmp_path):
+    exports.write_matrices(market, str(tmp_path))
     stored = keyed(stored_bars(market), "symbol", "price_date")
-    read_back = keyed(exports.read_matrix_cells(spark, str(tmp_path)), "symbol", "price_date")
-    for measure, column in {"closes": "close_price", "volumes": "volume"}.items():
-        expected, folded = (
-            {(s, str(d)): float(r[column]) for (s, d), r in rows.items() if r[column] is not None}
-            for rows in (stored, read_back)
-        )
-        sheets = files_of(spark, tmp_path, exports.MATRICES, f"measure={measure}/*/*.csv")
+    for name, column in matrices.MATRICES.items():
+        values = {(symbol, str(date)): bar[column] for (symbol, date), bar in stored.items()}
         cells = {
             (symbol, date): float(cell)
-            for (_, *symbols), *rows in sheets
+            for (_, *symbols), *rows in files_of(tmp_path / name)
             for date, *row in rows
             for symbol, cell in zip(symbols, row, strict=True)
             if cell
         }
-        assert len(sheets) == n_sheets
-        assert cells == folded == expected
+        assert cells == {key: float(value) for key, value in values.items() if value is not None}
+
+
+@pytest.mark.parametrize("n_symbols", [8_192, 8_193, 20_000])
+def test_wide_tables_have_one_layout_at_every_size(spark, store, tmp_path, n_symbols):
+    symbols = [f"S{number:05}" for number in range(n_symbols)]
+    closes = {**dict.fromkeys(range(n_symbols), [1]), 0: [1, 2], n_symbols - 1: [1, ..., 3]}
+    store.replace(TICKERS, frame(spark, TICKERS, list(enumerate(symbols))))
+    store.replace(DAILY_PRICES, frame(spark, DAILY_PRICES, bars(closes)))
+    exports.write_matrices(store, str(tmp_path / "wide"))
+    assert sorted(path.name for path in (tmp_path / "wide").iterdir()) == ["closes", "volumes"]
+    files, holes = files_of(tmp_path / "wide" / "closes"), [""] * (n_symbols - 1)
+    assert all(header == ["price_date", *symbols] for header, *_ in files)
+    cells = [["1.0000"] * n_symbols, ["2.0000", *holes], [*holes, "3.0000"]]
+    expected = [[str(date), *row] for date, row in zip(weekdays(3), cells)]
+    assert [row for _, *rows in files for row in rows] == expected
+
+
+def test_distinct_symbols_get_distinct_headers(spark, store, tmp_path):
+    symbols = ["A\tB", "A B", "A\nB", "A%0AB", "A%250AB", "%\n", "A\rB", 'A"B', "A,B"]
+    closes = {number: [number] for number in range(len(symbols))}
+    store.replace(TICKERS, frame(spark, TICKERS, list(enumerate(symbols))))
+    store.replace(DAILY_PRICES, frame(spark, DAILY_PRICES, bars(closes)))
+    exports.write_matrices(store, str(tmp_path))
+    ((header, _),) = files_of(tmp_path / "closes")
+    assert len(set(header[1:])) == len(symbols)
+    cells = exports.read_matrix_cells(spark, str(tmp_path)).select("close_price", "symbol")
+    assert sorted(cells.collect()) == list(enumerate(symbols))
 
 
 def test_pivots_of_chosen_symbols(market):
-    bars, symbols = stored_bars(market), ["ONEBAR", "FLAT", "NOBARS"]
-    closes = matrices.price_matrix(bars, symbols).orderBy("price_date")
+    stored, symbols = stored_bars(market), ["ONEBAR", "FLAT", "NOBARS"]
+    closes = matrices.price_matrix(stored, symbols).orderBy("price_date")
     assert closes.columns == ["price_date", *symbols]
     assert [row[1:] for row in closes.take(2)] == [(None, 12.5, None), (3.0, 12.5, None)]
-    assert {row.SAMEVOL for row in matrices.volume_matrix(bars, ["SAMEVOL"]).collect()} == {800.0}
+    assert {row.SAMEVOL for row in matrices.volume_matrix(stored, ["SAMEVOL"]).collect()} == {800.0}
+
+
+def test_named_symbols_become_columns_of_exactly_their_names(spark, store):
+    store.replace(TICKERS, frame(spark, TICKERS, list(enumerate(["BRK.B", "0700", "brk.b", "X"]))))
+    prices = bars({0: [1], 1: [0, -2], 2: [None, 4], 3: [..., ..., 9]})
+    store.replace(DAILY_PRICES, frame(spark, DAILY_PRICES, prices))
+    matrix = exports.named_symbol_matrix(store, ["brk.b", "BRK.B", "0700", "700", "BRK.B"])
+    assert matrix.columns == ["measure", "price_date", "0700", "700", "BRK.B", "brk.b"]
+    assert [row[2:] for row in sorted(matrix.collect())] == [
+        *[(0, None, 1, None), (-2, None, None, 4), (None,) * 4],
+        *[(500, None, 500, 500), (507, None, None, 507), (None,) * 4],
+    ]
+    store.append(DAILY_PRICES, frame(spark, DAILY_PRICES, prices[:1]))
+    assert exports.named_symbol_matrix(store, ["0700"]).count() == 6
+    with pytest.raises(Exception, match="BRK.B has several bars on 2024-01-01"):
+        exports.named_symbol_matrix(store, ["BRK.B"]).collect()
+
+
+def test_a_portfolio_of_thousands_of_tickers_is_transposed_in_small_blocks(spark):
+    width = 5_000
+    tickers = spark.range(width).selectExpr("id", f"STRING({2 * width - 1} - id) AS symbol")
+    positions = tickers.selectExpr("1L AS portfolio_id", "id AS ticker_id", "symbol")
+    closes = {ticker: [ticker + 1] for ticker in range(width)} | {3_000: [3_001, 7]}
+    prices = frame(spark, DAILY_PRICES, bars(closes))
+
+    first, second = sorted(matrices.portfolio_matrices(prices, tickers, positions).collect())
+
+    assert (first.closes, first.is_complete) == (list(range(width, 0, -1)), True)
+    assert (second.closes, second.is_complete) == ([None] * 1_999 + [7] + [None] * 3_000, False)
+    slices = matrices.row_slices(prices, positions, "portfolio_id", "double")
+    assert 31 * slices.agg(F.max(F.size("closes"))).first()[0] < width

@@ -22,10 +22,10 @@ from riskframe.schemas import (
     TICKERS,
     WATCHLIST,
 )
-from riskframe.sources.raw_folder import read_raw_files
+from riskframe.sources.raw_folder import read_raw_files, write_raw_files
 from riskframe.sources.tables import read_table, scratch_store
 from tests import odd_market
-from tests.support import assert_same_rows, bars, frame, keyed, sql_result, write_tables
+from tests.support import assert_same_rows, bars, frame, keyed, sql_result, weekdays, write_tables
 
 
 def delivery(number: int, symbol: str, date: str, *measures: float | None) -> tuple:
@@ -65,21 +65,62 @@ def test_a_known_bar_takes_only_open_and_close(spark, store):
     assert ids[:4] == [1, 2, 3, 4]
 
 
-def test_a_merge_writes_only_the_dates_that_it_touches(spark, store):
+def test_a_merge_reports_every_bar_and_keeps_ids_distinct(spark, store):
     store.replace(TICKERS, frame(spark, TICKERS, [(1, "AAA"), (2, "BBB")]))
     store.replace(DAILY_PRICES, frame(spark, DAILY_PRICES, bars({1: [10] * 30, 2: [20] * 30})))
     feed = [delivery(1, "AAA", "2024-01-02", *[5] * 5), delivery(2, "AAA", "2024-06-03", *[6] * 5)]
-    (history,) = store.folders(DAILY_PRICES)
 
     outcomes = ingest.merge_feed(store, frame(spark, PRICE_FEED, feed)).groupBy("outcome").count()
 
-    kept, written = store.folders(DAILY_PRICES)
-    assert kept == history
-    assert spark.read.parquet(written).count() == 3
     assert dict(outcomes.collect()) == {"untouched": 59, "matched": 1, "inserted": 1}
     assert len(keyed(store.read(DAILY_PRICES), "id")) == 61
 
 
+def test_a_load_writes_only_the_partitions_in_which_a_bar_changes(spark, store, tmp_path):
+    def load(symbols: range, last_close: int) -> set[str]:
+        lines = f"2023-05-02,1,1,1,1,1,X\n2024-05-02,{last_close},1,1,1,1,X\n"
+        for number in symbols:
+            (raw_dir / f"S{number}.csv").write_text(odd_market.HEADER + lines)
+        ingest.load_raw_prices(store, str(raw_dir))
+        return set(store.folders(DAILY_PRICES))
+
+    create_store(store)
+    (raw_dir := tmp_path / "raw").mkdir()
+    first = load(range(40), last_close=1)
+    assert load(range(40), last_close=1) == first
+    assert not any(DAILY_PRICES.name in folder for folder in store.unused_folders())
+    (written,) = load(range(1), last_close=2) - first
+    assert spark.read.parquet(written).count() < 20
+    assert dict(store.read(DAILY_PRICES).groupBy("close_price").count().collect()) == {1: 79, 2: 1}
+
+
+def test_a_split_is_carried_back_by_the_median_of_the_overlap(spark, store):
+    dates = weekdays(10)
+    closes = {1: [40_000_000, None, -8, *[10] * 7], 2: [5] * 10}
+    store.replace(TICKERS, frame(spark, TICKERS, [(1, "AAA"), (2, "BBB")]))
+    store.replace(DAILY_PRICES, frame(spark, DAILY_PRICES, bars(closes)))
+    # One delivered close is a correction and one is zero; the sixth and the last bar do not come.
+    delivered = {3: 90, 4: 30, 6: 0, 7: 30, 8: 20}
+    feed = [delivery(day, "AAA", dates[day], *[close] * 5) for day, close in delivered.items()]
+
+    rescaled = ingest.back_adjust_prices(store, frame(spark, PRICE_FEED, feed))
+
+    assert rescaled.orderBy("price_date").select("symbol", "factor", "close_price").collect() == [
+        ("AAA", 3, 120_000_000),
+        ("AAA", 3, None),
+        ("AAA", 3, -24),
+        ("AAA", 2.5, 25),
+    ]
+    stored = store.read(DAILY_PRICES).orderBy(*DAILY_PRICES.key).collect()
+    expected = [None, None, -24, 90, 30, 25, 0, 30, 20, 10, *closes[2]]
+    assert [bar.close_price for bar in stored] == expected
+    assert stored[0].volume == 500
+    folders = store.folders(DAILY_PRICES)
+    again = ingest.back_adjust_prices(store, frame(spark, PRICE_FEED, feed))
+    assert [bar.factor for bar in again.collect()] == [1] * 4
+    assert store.folders(DAILY_PRICES) == folders
+
+
 def test_new_bars_get_distinct_ids_above_all_earlier_ones(spark, store):
     create_store(store)
     earlier = {0}
@@ -194,6 +235,13 @@ def test_hidden_names_from_other_tools_are_read_unless_a_fetch_superseded_them(s
     assert found == [(".OWN.csv", "a"), ("_OLD.csv", "c")]
 
 
+def test_every_file_name_survives_the_folder(spark, tmp_path):
+    names = ["A%41.csv", "%2E.csv", "a+b c.csv", "*:?.csv", ".csv", "", "Ü" * 200 + "\n.csv"]
+    files = spark.createDataFrame([(name, "a\nb") for name in names], ["file_name", "file_text"])
+    write_raw_files(files, str(tmp_path))
+    assert_same_rows(read_raw_files(spark, str(tmp_path)), files)
+
+
 def test_a_load_that_fails_late_registers_no_ticker(spark, store, tmp_path):
     store.create(TICKERS)
     store.attach(DAILY_PRICES, str(tmp_path / "lost"))
