@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.functions.statistics import RISK_FREE_RATE
 from riskframe.models.training import DEFAULT_SEED
+from riskframe.operators import scenarios
 from riskframe.operators.returns import ALIGNMENTS, PER_SYMBOL, STRICT
 from riskframe.plans import database, exports, ingest, portfolios, refresh, tables, volatility
 from riskframe.queries.catalog import all_queries
@@ -29,6 +30,7 @@ from riskframe.schemas import (
 )
 from riskframe.session import build_session, task_count
 from riskframe.sources.database import Database
+from riskframe.sources.fixed_folder import IncompleteSetError
 from riskframe.sources.raw_folder import read_raw_files
 from riskframe.sources.store import MissingTableError, Store
 from riskframe.sources.tables import read_as_written
@@ -63,7 +65,10 @@ OPTIONS = {
     "align": {"choices": ALIGNMENTS, "help": "what a missing close does to other tickers"},
     "risk-free-rate": {"type": float, "default": RISK_FREE_RATE, "help": "a year, as a fraction"},
     "gap": {"type": int, "default": 1, "help": "rows between inputs and the row before the target"},
-    "seed": {"type": int, "default": DEFAULT_SEED, "help": "seed of the networks"},
+    "seed": {"type": int, "default": DEFAULT_SEED, "help": "seed of the random numbers"},
+    "horizon": {"type": int, "default": scenarios.HORIZON_DAYS, "help": "trading days to hold"},
+    "outcomes": {"type": int, "default": scenarios.N_OUTCOMES, "help": "outcomes per portfolio"},
+    "symbols": {"nargs": "+", "metavar": "SYMBOL", "help": "the symbols to give a column each"},
     "portfolio": {"type": int, "default": DEFAULT_PORTFOLIO, "help": "id of the portfolio"},
     "url": {"help": "JDBC URL of the database"},
     "properties": {"type": Path, "help": "JSON file of connection properties, such as the user"},
@@ -72,25 +77,9 @@ OPTIONS = {
     "name": {"choices": sorted(all_queries()), "metavar": "QUERY", "help": "one of %(choices)s"},
 }
 
-_GROWING_TABLES = (
-    *CORE_TABLES,
-    VOLATILITY_MODELS,
-    REJECTED_DELIVERIES,
-    REJECTED_LINES,
-    volatility.MODEL_SCORES,
-    refresh.RUN_FIGURES,
-    prices.DELIVERED_BARS,
-    prices.LOADED_FILES,
-    risk.TICKER_BOARD,
-    risk.PORTFOLIO_BOARD,
-    risk.PORTFOLIO_BOARD_CLOSES,
-    forecasts.FORECAST_BOARD,
-    forecasts.FORECAST_BOARD_BARS,
-    forecasts.BREACH_ALERTS,
-    forecasts.BREACH_EVENTS,
-    monitoring.FEED_HOURS,
-    monitoring.FEED_ARRIVALS,
-)
+_GROWING_TABLES = (*CORE_TABLES, REJECTED_DELIVERIES, REJECTED_LINES, refresh.RUN_FIGURES)
+
+_REFUSALS = (MissingTableError, IncompleteSetError, tables.ConstraintError, tables.SchemaError)
 
 _COMMANDS: list[tuple[Command, Sequence[str], Sequence[str]]] = []
 
@@ -128,10 +117,10 @@ def check(spark: SparkSession, args: Namespace) -> DataFrame:
 
 @command("store")
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite each table that takes appends or upserts into one folder."""
+    """Merge the small folders that batch jobs have appended; streams merge their own."""
     with _store(spark, args).transaction() as draft:
         for table in _GROWING_TABLES:
-            if draft.has(table) and len(draft.folders(table)) > 1:
+            if draft.has(table):
                 draft.compact(table)
 
 
@@ -179,6 +168,12 @@ def restate(spark: SparkSession, args: Namespace) -> DataFrame:
     return ingest.restate_from_feed(_store(spark, args), _feed(spark, args))
 
 
+@command("store", "feed")
+def back_adjust(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Restate the delivered bars, and carry their splits and dividends back through earlier ones."""
+    return ingest.back_adjust_prices(_store(spark, args), _feed(spark, args))
+
+
 @command("store", optional=["portfolio"])
 def equal_weights(spark: SparkSession, args: Namespace) -> DataFrame:
     """Make one portfolio hold all tickers equally."""
@@ -198,6 +193,12 @@ def snapshot(spark: SparkSession, args: Namespace) -> DataFrame:
     return portfolios.take_risk_snapshot(store, _run_date(args), align, args.risk_free_rate)
 
 
+@command("store", optional=["horizon", "outcomes", "seed"])
+def simulate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Estimate every portfolio's Value-at-Risk over several days from simulated outcomes."""
+    return portfolios.simulate_risk(_store(spark, args), args.horizon, args.outcomes, args.seed)
+
+
 @command("store")
 def backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rebuild the month-end risk history."""
@@ -215,7 +216,7 @@ def prepare(spark: SparkSession, args: Namespace) -> DataFrame:
 def train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train and save a network for every symbol of the training set."""
     run = volatility.train_models(args.training_dir, _model_store(spark, args), args.seed)
-    _show("Skipped samples and symbols", run.skipped, args)
+    _show_skipped(volatility.SKIPPED_SAMPLES, run.skipped, args)
     return run.results
 
 
@@ -243,16 +244,14 @@ def forecast(spark: SparkSession, args: Namespace) -> DataFrame:
     """Append every ready ticker's next-day volatility to the forecast history."""
     stores = _store(spark, args), _model_store(spark, args)
     run = volatility.append_forecasts(*stores, args.align or PER_SYMBOL)
-    _show("Skipped tickers", run.skipped, args)
+    _show_skipped(volatility.SKIPPED_FORECASTS, run.skipped, args)
     return run.forecasts
 
 
 @command("store", "export-dir")
 def export(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Write the four CSV data sets of the dashboard."""
+    """Replace the four CSV data sets of the dashboard, each at EXPORT_DIR/NAME/*.csv."""
     exports.write_exports(_store(spark, args), args.export_dir)
-    for data_set in exports.DASHBOARD:
-        print(data_set.name, exports.export_location(spark, args.export_dir, data_set.table))
     return exports.audit_exports(spark, args.export_dir)
 
 
@@ -260,7 +259,12 @@ def export(spark: SparkSession, args: Namespace) -> DataFrame:
 def export_matrices(spark: SparkSession, args: Namespace) -> None:
     """Write closes and volumes as wide CSV tables with a column per symbol."""
     exports.write_matrices(_store(spark, args), args.export_dir)
-    print(exports.export_location(spark, args.export_dir, exports.MATRICES))
+
+
+@command("store", "symbols")
+def matrix(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the closes and volumes of some symbols by date, with a column for each."""
+    return exports.named_symbol_matrix(_store(spark, args), args.symbols)
 
 
 _RUN_NEEDS = ("store", "feed", "watchlist", "start", "end", "raw-dir", "training-dir")
@@ -386,7 +390,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     except refresh.StepFailed as error:
         log.error("%s", error, exc_info=error.__cause__)
         return 1
-    except (MissingTableError, tables.ConstraintError, tables.SchemaError) as error:
+    except _REFUSALS as error:
         log.error("%s", error)
         return 1
     if report is not None:
@@ -402,6 +406,10 @@ def _show(title: str, rows: DataFrame, args: Namespace) -> None:
     rows.show(args.show, truncate=40)
 
 
+def _show_skipped(table: Table, rows: DataFrame, args: Namespace) -> None:
+    _show(f"All {rows.count()} rows of this list are stored in the table {table.name}", rows, args)
+
+
 def _store(spark: SparkSession, args: Namespace) -> Store:
     return Store(spark, args.store)
 

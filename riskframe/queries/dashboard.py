@@ -1,11 +1,14 @@
 """Queries that feed dashboards: panel aggregates, matrices and CSV exports."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators import matrices, panels
 from riskframe.operators.holdings import net_positions
 from riskframe.operators.tickers import by_symbol, with_symbol
 from riskframe.plans import exports
+from riskframe.queries.inputs import MATRIX_SYMBOLS
 from riskframe.schemas import (
     CORE_TABLES,
     DAILY_PRICES,
@@ -54,6 +57,13 @@ def portfolio_price_volume_matrix(spark: SparkSession, data_dir: str) -> DataFra
     return matrices.portfolio_matrices(prices, tickers, net_positions(holdings))
 
 
+def named_symbol_matrix(
+    spark: SparkSession, data_dir: str, symbols: Sequence[str] = MATRIX_SYMBOLS
+) -> DataFrame:
+    """The closes and volumes of every date, with a real column for each of the named symbols."""
+    return exports.named_symbol_matrix(scratch_store(spark, data_dir, DAILY_PRICES, TICKERS), symbols)
+
+
 def wide_symbol_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all closes and volumes as wide tables, a column per symbol, and read each cell back."""
     export_dir = scratch_folder(spark, "exports")

@@ -1,6 +1,7 @@
 """DuckDB definitions of the queries in ``dashboard``."""
 
 from riskframe.queries.common_sql import PORTFOLIO_RETURNS, POSITIONS, STORED_BARS, with_symbols
+from riskframe.queries.inputs import MATRIX_SYMBOLS
 
 PANEL_ALLOCATION = with_symbols(f"""
 WITH {POSITIONS}
@@ -38,6 +39,22 @@ SELECT portfolio_id, price_date, list(close_price::DOUBLE ORDER BY symbol) AS cl
        list(volume::DOUBLE ORDER BY symbol) AS volumes, count(usable) = count(*) AS is_complete
 FROM grid JOIN tickers ON id = ticker_id GROUP BY portfolio_id, price_date"""
 
+_NAMED_CELLS = ", ".join(f"max(cell) FILTER (symbol = '{s}') AS {s}" for s in sorted(MATRIX_SYMBOLS))
+
+NAMED_SYMBOL_MATRIX = f"""
+WITH {STORED_BARS}
+SELECT measure, price_date, {_NAMED_CELLS}
+FROM (SELECT *, if(measure = 'close', close_price::DOUBLE, volume::DOUBLE) AS cell
+      FROM stored, (VALUES ('close'), ('volume')) measures(measure))
+GROUP BY measure, price_date"""
+
+WIDE_SYMBOL_MATRICES = f"""
+WITH {STORED_BARS}
+SELECT symbol, price_date, dense_rank() OVER (ORDER BY symbol)::INT AS column_no,
+       close_price::DOUBLE AS close_price, volume::DOUBLE AS volume
+FROM (SELECT DISTINCT symbol FROM stored) CROSS JOIN (SELECT DISTINCT price_date FROM stored)
+LEFT JOIN stored USING (symbol, price_date)"""
+
 EXPORT_PRICE_HISTORY = f"""
 WITH {STORED_BARS}
 SELECT row_number() OVER (ORDER BY price_date, symbol) AS row_no, * FROM stored"""

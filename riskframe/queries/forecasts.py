@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.operators import forecasts
+from riskframe.operators import forecasts, scenarios
 from riskframe.operators.holdings import net_positions
 from riskframe.operators.returns import log_returns
 from riskframe.operators.tickers import by_symbol
@@ -32,3 +32,10 @@ def portfolio_forecast_exposure(spark: SparkSession, data_dir: str) -> DataFrame
     """Current forecasts rolled up to portfolios, with the holding that contributes most."""
     holdings, history = read_tables(spark, data_dir, PORTFOLIO_HOLDINGS, VOLATILITY_FORECASTS)
     return forecasts.forecast_exposure(net_positions(holdings), history)
+
+
+def forecast_scaled_var(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each portfolio's next-day Value-at-Risk with its members' histories scaled to their forecasts."""
+    sources = DAILY_PRICES, PORTFOLIO_HOLDINGS, VOLATILITY_FORECASTS
+    prices, holdings, history = read_tables(spark, data_dir, *sources)
+    return scenarios.forecast_scaled_var(prices, net_positions(holdings), history)

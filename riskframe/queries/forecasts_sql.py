@@ -1,6 +1,6 @@
 """DuckDB definitions of the queries in ``forecasts``."""
 
-from riskframe.queries.common_sql import POSITIONS, TICKER_RETURNS, with_symbols
+from riskframe.queries.common_sql import PORTFOLIO_RETURNS, POSITIONS, TICKER_RETURNS, with_symbols
 
 _KEPT = """
 kept AS (
@@ -46,3 +46,20 @@ SELECT portfolio_id, sum(abs(weight))::DECIMAL(18,4) AS gross_weight,
 FROM (SELECT *, abs(weight)::DECIMAL(28,4) * predicted_volatility AS product
       FROM positions LEFT JOIN newest USING (ticker_id))
 GROUP BY portfolio_id"""
+
+FORECAST_SCALED_VAR = f"""
+WITH {_KEPT}, {PORTFOLIO_RETURNS},
+scaled AS (
+    SELECT portfolio_id, price_date, weight, r, predicted_volatility::DOUBLE AS forecast,
+           avg(abs(r)) OVER (PARTITION BY portfolio_id, ticker_id) AS usual
+    FROM grid JOIN portfolio_returns USING (portfolio_id, price_date)
+    LEFT JOIN newest USING (ticker_id)
+),
+scenarios AS (
+    SELECT portfolio_id, count(*) FILTER (forecast > 0 AND usual > 0) AS scaled_members,
+           sum(weight::DOUBLE * if(forecast > 0 AND usual > 0, forecast / usual, 1) * r) AS outcome
+    FROM scaled GROUP BY portfolio_id, price_date
+)
+SELECT portfolio_id, count(*) AS n_returns, scaled_members,
+       quantile_cont(outcome, 0.05) AS scaled_var_95, quantile_cont(outcome, 0.01) AS scaled_var_99
+FROM scenarios GROUP BY ALL"""

@@ -82,6 +82,12 @@ def restate_prices_all_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.restate_from_feed(store, read_table(spark, data_dir, PRICE_FEED))
 
 
+def back_adjust_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored bars that the feed did not deliver again, rescaled to the basis of those it did."""
+    store = scratch_store(spark, data_dir, TICKERS, DAILY_PRICES)
+    return ingest.back_adjust_prices(store, read_table(spark, data_dir, PRICE_FEED))
+
+
 def bar_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each close that the vendor revised, with the time it was valid."""
     accepted = feed.accepted_deliveries(read_table(spark, data_dir, PRICE_FEED))

@@ -109,6 +109,18 @@ SELECT latest.* EXCLUDE (delivery_id, fetched_at), stored.close_price AS old_clo
        + (latest.volume IS DISTINCT FROM stored.volume)::INT AS changed_measures
 FROM latest JOIN stored USING (symbol, price_date) WHERE changed_measures > 0"""
 
+BACK_ADJUST_PRICE_HISTORY = f"""
+WITH {CLEAN_DELIVERIES}, {STORED_BARS}, latest AS (SELECT * FROM clean {LATEST_OF_BAR}),
+overlap AS (
+    SELECT symbol, price_date AS later, latest.close_price::DOUBLE / stored.close_price AS ratio
+    FROM latest JOIN stored USING (symbol, price_date)
+    WHERE latest.close_price > 0 AND stored.close_price > 0
+)
+SELECT symbol, price_date, factor, COLUMNS('_price')::DOUBLE * factor
+FROM (SELECT left_out.*, list_median(list(ratio ORDER BY later)[:5]) AS factor
+      FROM (FROM stored ANTI JOIN latest USING (symbol, price_date)) left_out
+      JOIN overlap USING (symbol) WHERE later > price_date GROUP BY ALL)"""
+
 BAR_REVISION_HISTORY = f"""
 WITH {CLEAN_DELIVERIES},
 flagged AS (

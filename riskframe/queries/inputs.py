@@ -23,6 +23,9 @@ FETCH_END = dt.date(2026, 8, 18)
 RUN_DATE = dt.date(2026, 8, 22)
 MODELS_FRESH_FROM = dt.date(2026, 6, 1)
 
+# The symbols that a matrix shows unless the caller names others.
+MATRIX_SYMBOLS = ("QZVORA", "IIWTSQ", "FLSYOJ", "VUWOTX")
+
 
 def prices_and_positions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     prices, holdings = read_tables(spark, data_dir, DAILY_PRICES, PORTFOLIO_HOLDINGS)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from riskframe.operators import attribution, market, portfolios, risk
 from riskframe.operators.returns import ALIGNMENTS, PER_SYMBOL, STRICT
-from riskframe.plans.portfolios import backfill_risk_history, take_risk_snapshot
+from riskframe.plans.portfolios import backfill_risk_history, simulate_risk, take_risk_snapshot
 from riskframe.queries.inputs import RUN_DATE, prices_and_positions
 from riskframe.schemas import DAILY_PRICES, PORTFOLIO_HOLDINGS, RISK_METRICS, TICKERS
 from riskframe.sources.tables import read_table, read_tables, scratch_store
@@ -98,6 +98,11 @@ def incremental_var(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.incremental_var(*prices_and_positions(spark, data_dir))
 
 
+def monte_carlo_var(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each portfolio's ten-day Value-at-Risk, from simulated joint moves of its members."""
+    return simulate_risk(scratch_store(spark, data_dir, DAILY_PRICES, PORTFOLIO_HOLDINGS))
+
+
 def approx_portfolio_loss_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each date, how the worst 1%, the worst 5% and the median portfolio fared."""
     return market.loss_bands(portfolio_daily_returns(spark, data_dir))

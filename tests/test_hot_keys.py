@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from riskframe.operators import raw_files, skew
+from riskframe.operators import matrices, raw_files, skew
 from riskframe.streaming import runner
 from tests.definitions import sql_definitions
 from tests.support import assert_same_rows, sql_result
@@ -14,6 +14,7 @@ QUERIES_THAT_SPLIT = [
     "equal_versus_stored_weights",
     "export_forecasts",
     "feed_constraint_violations",
+    "forecast_scaled_var",
     "held_pair_correlations",
     "holding_var_contributions",
     "holdings_validation",
@@ -31,6 +32,7 @@ QUERIES_THAT_SPLIT = [
     "risk_summary_unaligned",
     "stream_forecast_breaches",
     "stream_portfolio_risk",
+    "wide_symbol_matrices",
 ]
 
 
@@ -42,6 +44,7 @@ def every_key_is_hot_and_nothing_is_small(spark):
         patch.setattr(skew, "WIDE_SHARD_ROWS", 2)
         patch.setattr(runner, "MAX_LITERALS", 2)
         patch.setattr(raw_files, "BLOCK_LINES", 2)
+        patch.setattr(matrices, "BLOCK_MEMBERS", 2)
         yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
