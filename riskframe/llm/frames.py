@@ -1,12 +1,12 @@
-"""Column expressions, joins and orderings that the corpus operators share."""
+"""Column expressions and joins that the corpus operators share."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.operators import skew
-from riskframe.session import materialize, task_count
+from riskframe.session import materialize
 
 # Document keys take 24 bytes, so a table of this many stays under about 64 MB as a hash relation.
 MAX_BROADCAST_KEYS = 500_000
@@ -56,24 +56,3 @@ def lookup(
 def with_row_ids(rows: DataFrame) -> DataFrame:
     """Store the rows with a unique ``row_id``, which therefore survives the loss of an executor."""
     return materialize(rows.withColumn("row_id", F.monotonically_increasing_id()))
-
-
-def in_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Store the rows in ``order``, cut into even ranges that ``slice`` numbers.
-
-    Within a slice, ``place`` counts up by one. The cuts follow the data, so a hot leading key is
-    spread over as many slices as it needs, provided that the later keys tell its rows apart.
-    """
-    ranges = rows.repartitionByRange(task_count(rows.sparkSession), *order)
-    numbers = {"slice": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
-    return materialize(ranges.sortWithinPartitions(*order).withColumns(numbers))
-
-
-def with_positions(rows: DataFrame, group: str, order: Sequence[str], name: str) -> DataFrame:
-    """Number the rows of each non-null ``group`` from 0 in ``order``, without gathering a group."""
-    sliced = in_slices(rows, [group, *order])
-    runs = sliced.groupBy(group, "slice").agg(F.count("*").alias("n"), F.min("place").alias("low"))
-    before = F.sum("n").over(Window.partitionBy(group).orderBy("slice")) - F.col("n")
-    shifts = runs.select(group, "slice", (before - F.col("low")).alias("shift"))
-    numbered = sliced.join(materialize(shifts), [group, "slice"])
-    return numbered.select(*rows.columns, (F.col("place") + F.col("shift")).alias(name))

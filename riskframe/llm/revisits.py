@@ -11,9 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.llm.frames import in_slices, with_row_ids
+from riskframe.llm.frames import with_row_ids
 from riskframe.llm.warc import with_canonical_url
 from riskframe.operators import skew
+from riskframe.operators.ids import in_slices
 from riskframe.session import materialize
 
 # The headers that a 304 may renew (RFC 9110, section 15.4.5). Those that describe the stored bytes,
@@ -84,17 +85,17 @@ def _with_latest_original(captures: DataFrame) -> DataFrame:
     sliced = sliced.withColumn("original", F.when(F.col("is_original"), original))
 
     # Each slice inherits the last response before it. The window sees one row per slice.
-    place = F.when(F.col("is_original"), F.col("place"))
-    last = F.max_by(F.struct("canonical_url", "original"), place).alias("last")
+    serial = F.when(F.col("is_original"), F.col("serial"))
+    last = F.max_by(F.struct("canonical_url", "original"), serial).alias("last")
     earlier_slices = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     inherited = (
         sliced.groupBy("slice")
         .agg(last)
         .select("slice", F.last("last", ignorenulls=True).over(earlier_slices).alias("last"))
-        .select("slice", "last.*", F.lit(-1).alias("place"), F.lit(True).alias("is_original"))
+        .select("slice", "last.*", F.lit(-1).alias("serial"), F.lit(True).alias("is_original"))
     )
 
-    so_far = Window.partitionBy("slice", "canonical_url").orderBy("place")
+    so_far = Window.partitionBy("slice", "canonical_url").orderBy("serial")
     latest = F.last("original", ignorenulls=True).over(so_far)
     rows = sliced.unionByName(inherited, allowMissingColumns=True)
     return rows.withColumn("original", latest).where("NOT is_original")

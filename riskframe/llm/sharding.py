@@ -14,11 +14,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.frames import lookup, text_digest, with_positions, with_row_ids
+from riskframe.llm.frames import lookup, text_digest, with_row_ids
 from riskframe.operators.arrays import first_value
+from riskframe.operators.ids import with_positions
 from riskframe.session import materialize, task_count
 
+# The dimensions, and their weights in the dot product: where they conflict, even bytes count most.
 DEMANDS = ("size", "n_tokens", "n_rows")
+WEIGHTS = (4, 1, 1)
 
 # A lane holds this many groups per shard: enough for small groups to even out large ones.
 LANE_GROUPS_PER_SHARD = 256
@@ -26,6 +29,7 @@ LANE_GROUPS_PER_SHARD = 256
 # The most groups that are placed ahead of the lanes. All others are placed in a lane.
 MAX_HEAVY_GROUPS = 50_000
 
+_MAX_SWEEPS = 8
 _GROUP = ["digest", "copy"]
 _PLACEMENT = "digest binary, copy long, bin int"
 
@@ -84,11 +88,21 @@ def write_shards(docs: DataFrame, path: str, n_shards: int, n_tokens: Column | N
 
 
 def pack(demands: np.ndarray, residual: np.ndarray) -> np.ndarray:
-    """The bin of each demand vector, taken largest first. ``residual`` is used up in place."""
-    bins = np.empty(len(demands), np.int32)
-    for item in np.argsort(-demands.sum(axis=1), kind="stable"):
-        bins[item] = np.argmax(residual @ demands[item])
-        residual[bins[item]] -= demands[item]
+    """The bin of each demand vector, taken largest first. ``residual`` is used up in place.
+
+    The first items are placed blind to the shapes of the rest, so each is then taken out and placed
+    again by the same rule. Every such move lowers the sum of the squared residuals.
+    """
+    bins, order = np.full(len(demands), -1), np.argsort(-demands.sum(axis=1), kind="stable")
+    for sweep in range(_MAX_SWEEPS):
+        before = bins.copy()
+        for item, demand, weighted in zip(order, demands[order], demands[order] * WEIGHTS):
+            if sweep:
+                residual[bins[item]] += demand
+            bins[item] = (residual @ weighted).argmax()
+            residual[bins[item]] -= demand
+        if np.array_equal(bins, before):
+            break
     return bins
 
 

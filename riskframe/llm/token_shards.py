@@ -23,7 +23,7 @@ from riskframe.llm.batches import binary_array, list_array, offsets_of, runs, te
 from riskframe.llm.frames import lookup, text_digest, whole_text
 from riskframe.operators.arrays import flat_values, row_lengths
 from riskframe.session import task_count
-from riskframe.sources.files import Folder, open_in_task
+from riskframe.sources.files import Folder, open_with_arrow
 
 # A file is closed by the document that brings it to this many tokens.
 SHARD_TOKENS = 1 << 24
@@ -130,7 +130,7 @@ class _LibraryEncoder:
 def _write_range(
     url: str, tokenizer: Broadcast, end_id: int, limit: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    files, folder = open_in_task(url)
+    files, folder = open_with_arrow(url)
     part, written = TaskContext.get().partitionId(), 0
     for number, shard in enumerate(_filled(_encoded(tokenizer, end_id, batches), limit)):
         doc_ids, tokens = zip(*shard)
@@ -172,7 +172,7 @@ def _filled(documents: Iterable[tuple], limit: int) -> Iterator[list[tuple]]:
 @contextmanager
 def open_shard(url: str) -> Iterator[wavelet.Shard]:
     """Open one shard file by its URL, in a task or in a program that does not use Spark."""
-    files, path = open_in_task(url)
+    files, path = open_with_arrow(url)
     with files.open_input_file(path) as file:
         yield wavelet.Shard(file)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.frames import whole_text
 from riskframe.session import task_count
-from riskframe.sources.files import open_in_task
+from riskframe.sources.files import open_with_arrow
 
 # Query parameters that say where a visitor came from, and do not change the page.
 TRACKING_PARAMETER = "(?i)^(utm_[a-z]+|gclid|fbclid|msclkid)(=|$)"
@@ -96,7 +96,7 @@ def _header_map(head: Column) -> Column:
 
 def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for url in (url for batch in batches for url in batch["path"].to_pylist()):
-        files, path = open_in_task(url)
+        files, path = open_with_arrow(url)
         with io.BufferedReader(files.open_input_stream(path)) as stream:
             while records := _next_records(stream, url):
                 yield pa.record_batch({"record": records})
