@@ -111,6 +111,7 @@ def _cuts(data: np.ndarray, text_starts: np.ndarray, protected: bytes) -> np.nda
     is_letter = np.isin(np.arange(256), list(string.ascii_letters.encode()))
     is_cut[:-2] = among(data[:-1], b" \n")
     is_cut[:-2] &= among(data[1:], set(range(256)) - set(_SPACE_LEADS))
+    is_cut[text_starts - 1] = False
     stops = np.flatnonzero(among(data[1:], b".,;:!?")) + 1
     is_cut[stops[is_letter[data[stops - 1]]]] = True
     is_cut[text_starts] = True
