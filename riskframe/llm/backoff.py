@@ -73,7 +73,7 @@ def count_ngrams(docs: DataFrame, order: int = ORDER) -> NgramCounts:
 
 
 def score_documents(docs: DataFrame, counts: NgramCounts, alpha: float = ALPHA) -> DataFrame:
-    """Score every row of ``docs`` under the counts of a reference corpus.
+    """Score every row of ``docs`` under the counts of another corpus.
 
     Returns ``doc_id``, ``n_words``, the ``log10_score`` summed over the words, the ``perplexity``
     that follows from it, and ``matches``: how many words were found in no n-gram, as a single word,
@@ -120,7 +120,7 @@ def _exploded(blocks: DataFrame, order: int, n_partitions: int) -> DataFrame:
 
 
 def _summed(blocks: DataFrame, ngrams: DataFrame, score_block: partial) -> DataFrame:
-    """Rows of ``ngrams`` with ``counts`` make up the count table, and those with a ``block`` ask it."""
+    """The ``ngrams`` with ``counts`` make up the count table; those with a ``block`` ask it."""
     answers = ngrams.groupBy("n", "part").applyInArrow(_join_partition, _ANSWERS)
     together = blocks.groupBy("block").cogroup(answers.groupBy("block"))
     scores = together.applyInArrow(lambda block, found: score_block(block, found), _SCORES)
@@ -262,7 +262,7 @@ def _score_block(
 
 
 def _counts(keys: np.ndarray, found: np.ndarray, text: np.ndarray, leave_out: bool) -> np.ndarray:
-    """Spread the counts ``found`` for the distinct keys over their occurrences, less the text's own."""
+    """Each occurrence's count, from those ``found`` for the distinct keys, less its text's own."""
     entries = np.unique(keys, return_inverse=True)[1]
     counts = found[entries]
     if leave_out:

@@ -43,8 +43,8 @@ def encode_documents(docs: DataFrame, tokenizer_path: str | None = None) -> Data
 def decode_documents(rows: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Add ``decoded``, the text of the ``ids``, in place of any column of that name.
 
-    Special tokens are spelled out, null and unknown ids are skipped, bytes that are not UTF-8 become
-    U+FFFD, and a null list gives the empty text.
+    Special tokens are spelled out, null and unknown ids are skipped, bytes that are not UTF-8
+    become U+FFFD, and a null list gives the empty text.
     """
     spellings = _shared_spellings(rows.sparkSession, pieces.read_tokenizer(tokenizer_path))
 
@@ -221,7 +221,8 @@ def _decode(ids: pa.ListArray, spellings: pa.BinaryArray) -> pa.StringArray:
     unknown, lengths, texts = len(spellings) - 1, row_lengths(ids), []
     for start, stop in runs(lengths, pieces.OUTPUT_BYTES):
         flat = ids[start:stop].flatten().fill_null(-1).to_numpy()
-        data, offsets = byte_view(spellings.take(np.where(flat < 0, unknown, flat.clip(0, unknown))))
+        known = np.where((flat >= 0) & (flat < unknown), flat, unknown)
+        data, offsets = byte_view(spellings.take(known))
         parts = np.split(data, offsets[offsets_of(lengths[start:stop])[1:-1]])
         texts += [part.tobytes().decode(errors="replace") for part in parts]
     return pa.array(texts, pa.string())

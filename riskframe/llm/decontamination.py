@@ -1,8 +1,8 @@
 """Benchmark decontamination: find short test items inside long documents, with built-in functions.
 
 An item is contained in a document to the share of its shingles that the document has. The Jaccard
-similarity of such a pair is tiny, so MinHash has to be tuned to the sizes of the sets, which is done
-by partitioning them by size (Zhu et al., "LSH Ensemble", 2016).
+similarity of such a pair is tiny, so MinHash has to be tuned to the sizes of the sets, which is
+done by partitioning them by size (Zhu et al., "LSH Ensemble", 2016).
 
 Items fall into partitions by powers of two of their size. A partition's largest size fixes the
 length of its sketches, the smallest hashes of each item: long enough that a document which contains
@@ -12,7 +12,7 @@ is long enough to contain. Pairs whose sketches meet often enough are verified o
 themselves. Unlike a banded search, this cannot miss a pair.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.frames import document_key, key_table, keyed_rows, whole_text
@@ -41,9 +41,9 @@ def find_contamination(
     distinct ``item_shingles``, the ``shared_shingles`` and their ratio, the ``containment``.
 
     Words are runs of letters, marks and digits in lower case, so layout and punctuation do not hide
-    an item. Null texts, and texts with fewer words than a shingle, neither contain nor are contained.
-    Rows that repeat both id and text count once, while equal items under several ids are each
-    reported. Null ids are carried like any other, and other columns are ignored.
+    an item. Null texts, and texts with fewer words than a shingle, neither contain nor are
+    contained. Rows that repeat both id and text count once, while equal items under several ids are
+    each reported. Null ids are carried like any other, and other columns are ignored.
     """
     found = _contained_items(docs, items, threshold, shingle_words)
     containment = (F.col("shared_shingles") / F.col("item_shingles")).alias("containment")
@@ -65,7 +65,7 @@ def drop_contaminated(
 
 def _contained_items(docs: DataFrame, items: DataFrame, threshold: float, width: int) -> DataFrame:
     if not 0 < threshold <= 1 or width < 1:
-        raise ValueError("the threshold lies above 0 and up to 1, and a shingle has a word at least")
+        raise ValueError("the threshold must lie in (0, 1], and a shingle needs a word")
     docs = docs.select(document_key(), "text")
     item = F.struct("item_id", F.sha2("text", 256).alias("digest")).alias("item")
     shingles = _shingles(items.select(item, "text"), width)
@@ -79,7 +79,7 @@ def _contained_items(docs: DataFrame, items: DataFrame, threshold: float, width:
 
 
 def _shingles(texts: DataFrame, width: int) -> DataFrame:
-    """One row per shingle of each text: the text's ``n_shingles``, the ``shingle`` and its ``hash``.
+    """Each ``shingle`` of each text with its ``hash``, and the text's ``n_shingles``.
 
     The hash is taken from the words, so the shingle is only spelled out for plans that ask for it.
     """
@@ -95,7 +95,7 @@ def _shingles(texts: DataFrame, width: int) -> DataFrame:
 
 
 def _candidates(docs: DataFrame, items: DataFrame, threshold: float, width: int) -> DataFrame:
-    """``document`` and ``item`` of the pairs whose sketches share as much as containment implies."""
+    """Each ``document`` and ``item`` whose sketches share as much as containment implies."""
     largest_size = F.pow(2, "partition")
     length = (F.ceil(largest_size * (1 - threshold)) + SPARE_HASHES).cast("int")
     sketches = (
@@ -118,8 +118,9 @@ def _candidates(docs: DataFrame, items: DataFrame, threshold: float, width: int)
     index = sketches.select("item", "least_hits", F.explode("sketch").alias("hash"))
     index = _if_small(index, sum(partition.n_hashes for partition in partitions))
     hits = _shingles(docs, width).where(in_sketch).join(index, "hash")
-    pairs = hits.groupBy("document", "item", "least_hits").agg(F.countDistinct("hash").alias("hits"))
-    return pairs.where("hits >= least_hits").select("document", "item")
+    pairs = hits.groupBy("document", "item", "least_hits")
+    counted = pairs.agg(F.count_distinct("hash").alias("hits"))
+    return counted.where("hits >= least_hits").select("document", "item")
 
 
 def _verified(docs: DataFrame, items: DataFrame, candidates: DataFrame, width: int) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Quality rules: remove the lines that a host repeats across documents, and reject what is depleted.
+"""Quality rules: remove the lines that a host repeats, and reject the documents this depletes.
 
 Texts are read once, into a few measures and one hash per line. All counting works on those, and
 gives the numbers of the lines to remove, so no text is shuffled to judge it.
@@ -36,8 +36,8 @@ class QualityRules:
     """The limits on a document by itself, on a line within a host, and on what a document loses.
 
     A line may occur in ``line_share`` of its host's documents. That limit is kept between
-    ``lowest_line_limit`` and ``highest_line_limit`` documents, so that chance repeats in a small host
-    stay and the templates of a huge one go.
+    ``lowest_line_limit`` and ``highest_line_limit`` documents, so that chance repeats in a small
+    host stay and the templates of a huge one go.
     """
 
     min_words: int = 50
@@ -59,8 +59,8 @@ def judge_documents(
 
     Lines are compared in lower case, with every digit as 0 and white space collapsed; lines without
     a word are never removed. Equal texts count as one document of a host, so copies do not deplete
-    each other, and they lose the same lines on all their hosts, so copies remain copies. A null text
-    is empty, and the rows with a null host form a host. Other columns are ignored.
+    each other, and they lose the same lines on all their hosts, so copies remain copies. A null
+    text is empty, and the rows with a null host form a host. Other columns are ignored.
     """
     verdicts = _verdicts(docs, host, rules)
     return verdicts.select("document.doc_id", *verdicts.drop("document").columns)

@@ -1,8 +1,9 @@
 """A quality classifier that lets a document's nearest labelled neighbours vote.
 
-Texts become TF-IDF vectors over hashed terms, and latent semantic analysis (Deerwester et al., 1990)
-reduces those to a few dimensions. The latent vectors of a bounded sample of labelled texts are
-broadcast. Every document is compared with all of them, exactly, one block of documents at a time.
+Texts become TF-IDF vectors over hashed terms, and latent semantic analysis (Deerwester et al.,
+1990) reduces those to a few dimensions. The latent vectors of a bounded sample of labelled texts
+are broadcast. Every document is compared with all of them, exactly, one block of documents at a
+time.
 
 Each word gives three terms, since quality shows in form as much as in vocabulary: the word itself,
 its shape, and how far back it last occurred.
@@ -59,7 +60,7 @@ def fit_neighbours(
     document, are passed over. An id with several labels gets their mean, and one with several texts
     is represented by the first in sort order. Without any example the model is empty.
     """
-    known = labels.where(F.col(label).isNotNull()).groupBy("doc_id").agg(F.avg(label).alias("label"))
+    known = labels.dropna(subset=label).groupBy("doc_id").agg(F.avg(label).alias("label"))
     known = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     chosen = materialize(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
@@ -81,10 +82,10 @@ def score_documents(
 ) -> DataFrame:
     """Add ``score``, from 0 to 1, and ``predicted``, replacing columns of those names.
 
-    The score is the mean label of the ``neighbours`` most similar examples, and of any tied with the
-    last of them, weighted by cosine. It depends on the whole text and nothing else, so repeated rows
-    score alike. A text that is similar to no example, as a null or empty one is, gets the mean label
-    of all examples, or 0.5 from an empty model. Nothing is shuffled.
+    The score is the mean label of the ``neighbours`` most similar examples, and of any tied with
+    the last of them, weighted by cosine. It depends on the whole text and nothing else, so repeated
+    rows score alike. A text that is similar to no example, as a null or empty one is, gets the mean
+    label of all examples, or 0.5 from an empty model. Nothing is shuffled.
     """
     if neighbours < 1:
         raise ValueError("at least one neighbour must vote")

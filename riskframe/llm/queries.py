@@ -72,10 +72,11 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(docs: DataFrame) -> DataFrame:
     """Each document's number of BPE tokens, and the SHA-256 of its ids and of their decoding."""
     coded = docs.select("doc_id", bpe.round_trip(docs.sparkSession).alias("coded"))
+    decimal_ids = F.array_join(F.col("coded.ids").cast("array<string>"), ",")
     return coded.select(
         "doc_id",
         F.size("coded.ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(decimal_ids, 256).alias("ids_sha256"),
         F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 

@@ -104,7 +104,8 @@ WITH docs AS MATERIALIZED (
     SELECT row_id, place, count(*) OVER () - count(*) OVER (PARTITION BY row_id) AS c0,
         count(one) OVER (PARTITION BY one) - count(one) OVER (PARTITION BY one, row_id) AS c1,
         count(two) OVER (PARTITION BY two) - count(two) OVER (PARTITION BY two, row_id) AS c2,
-        count(three) OVER (PARTITION BY three) - count(three) OVER (PARTITION BY three, row_id) AS c3
+        count(three) OVER (PARTITION BY three)
+            - count(three) OVER (PARTITION BY three, row_id) AS c3
     FROM ngrams
 ), scored AS (
     SELECT row_id, sign(c1) + sign(c2) + sign(c3) AS longest,

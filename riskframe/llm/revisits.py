@@ -37,15 +37,16 @@ def resolve_revisits(
 ) -> DataFrame:
     """One row for each not-modified revisit among the rows of ``warc.parse_records``.
 
-    A revisit's original is the latest strictly earlier response to its canonical URL that has status
-    200 and is not truncated; of simultaneous ones, that with the greatest record id. The ``outcome``
-    is ``resolved`` if their validators agree, and otherwise says why not: ``no_url_or_date``,
-    ``no_earlier_response``, ``etag_differs``, ``last_modified_differs`` or ``no_common_validator``.
-
-    Returns the revisit's ``record_id``, ``url``, ``canonical_url`` and ``captured_at``, the outcome,
-    the ``original_id`` and ``original_captured_at`` if there is one, and for resolved revisits the
-    merged ``headers`` and the original's ``payload``. A repeated revisit gives a row each time, a
-    repeated response counts once, null ids do no harm, and other columns are ignored.
+    A revisit's original is the latest strictly earlier response to its canonical URL that has
+    status 200 and is not truncated; of simultaneous ones, that with the greatest record id. The
+    ``outcome`` is ``resolved`` if their validators agree, and otherwise says why not:
+    ``no_url_or_date``, ``no_earlier_response``, ``etag_differs``, ``last_modified_differs`` or
+    ``no_common_validator``.
+
+    Returns the revisit's ``record_id``, ``url``, ``canonical_url`` and ``captured_at``, the
+    outcome, the ``original_id`` and ``original_captured_at`` if there is one, and for resolved
+    revisits the merged ``headers`` and the original's ``payload``. A repeated revisit gives a row
+    each time, a repeated response counts once, null ids do no harm, and other columns are ignored.
     """
     is_original = F.expr("record_type = 'response' AND status = 200 AND truncated IS NULL")
     is_revisit = (F.col("record_type") == "revisit") & F.coalesce(

@@ -45,7 +45,8 @@ def fingerprint(text: Column | str = "text", shingle_words: int = SHINGLE_WORDS)
 
     @F.arrow_udf("long")
     def simhash(texts: pa.Array) -> pa.Array:
-        return pa.array([_simhash(text.as_py() or b"", shingle_words) for text in texts], pa.int64())
+        values = [_simhash(text.as_py() or b"", shingle_words) for text in texts]
+        return pa.array(values, pa.int64())
 
     return simhash((F.col(text) if isinstance(text, str) else text).cast("binary"))
 

@@ -18,8 +18,9 @@ from riskframe.llm.frames import lookup, whole_text, with_row_ids
 VERDICTS = ("allow", "block")
 RULE_SCHEMA = "host string, path string, verdict string"
 
-# A trie of this many nodes takes about 150 MB in each Python worker.
+# A trie of this many nodes takes about 150 MB in each Python worker. Long text counts as nodes too.
 MAX_TRIE_NODES = 500_000
+_NODE_CHARACTERS = 100
 
 # The fields of a match, in order of precedence: of two matches, the greater one wins.
 _MATCH = "length int, host_length int, verdict string, rule string"
@@ -64,6 +65,7 @@ def judge_urls(
         raise ValueError(f"the default verdict must be one of {VERDICTS}")
     entries = _entries(rules)
     depth = F.regexp_count(F.concat("rule_host", "folder"), F.lit("[./]")) + 2
+    depth += F.floor(F.col("match.length") / _NODE_CHARACTERS)
     is_unknown = ~F.col("match.verdict").isin(*VERDICTS)
     n_nodes, n_unknown = entries.agg(F.zeroifnull(F.sum(depth)), F.count_if(is_unknown)).first()
     if n_unknown:
@@ -150,8 +152,8 @@ def _match_in_trie(urls: DataFrame, entries: DataFrame) -> DataFrame:
 def _match_by_join(urls: DataFrame, entries: DataFrame) -> DataFrame:
     """Spell out the nodes that each URL would visit, and look them up in the table of rules."""
     urls = with_row_ids(urls)
-    labels = F.sequence(F.lit(1), F.regexp_count("host", F.lit("[.]")) + 1)
-    domains = F.transform(labels, lambda n: F.call_function("substring_index", "host", F.lit("."), -n))
+    depths = "sequence(1, regexp_count(host, '[.]') + 1)"
+    domains = F.expr(f"transform({depths}, depth -> substring_index(host, '.', -depth))")
     visits = urls.select("row_id", "path", F.explode(domains).alias("rule_host"))
 
     rules = entries.groupBy("rule_host", F.concat("folder", "tail").alias("prefix"))

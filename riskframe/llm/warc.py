@@ -35,17 +35,21 @@ def parse_records(records: DataFrame) -> DataFrame:
     """Split each ``record`` into its WARC fields and, if it holds an HTTP response, that response.
 
     Returns ``record_id``, ``record_type``, ``url``, ``captured_at``, ``profile``, ``truncated``,
-    ``status``, ``headers`` and ``payload``. Header names are in lower case, and repeated headers are
-    joined by commas. What is absent or unreadable is null, so a null record gives a row of nulls.
+    ``status``, ``headers`` and ``payload``. Header names are in lower case, and repeated headers
+    are joined by commas. What is absent or unreadable is null, so a null record gives a row of
+    nulls.
     """
+
     # Only functions that count bytes are used, since a payload need not be text.
-    record = F.col("record").cast("binary")
-    warc_head, both_heads = (F.substring_index(record.cast("string"), _BLANK_LINE, n) for n in (1, 2))
-    http_head = F.substr(both_heads.cast("binary"), F.octet_length(warc_head) + len(_BLANK_LINE) + 1)
+    def after(head: Column, whole: Column) -> Column:
+        return F.substr(whole.cast("binary"), F.octet_length(head) + len(_BLANK_LINE) + 1)
+
+    record = F.col("record").cast("string")
+    warc_head, both_heads = (F.substring_index(record, _BLANK_LINE, n) for n in (1, 2))
     parts = records.select(
         F.make_valid_utf8(warc_head).alias("warc"),
-        F.make_valid_utf8(http_head.cast("string")).alias("http"),
-        F.substr(record, F.octet_length(both_heads) + len(_BLANK_LINE) + 1).alias("payload"),
+        F.make_valid_utf8(after(warc_head, both_heads).cast("string")).alias("http"),
+        after(both_heads, record).alias("payload"),
     )
 
     def field(name: str) -> Column:
@@ -68,12 +72,13 @@ def parse_records(records: DataFrame) -> DataFrame:
 def with_canonical_url(rows: DataFrame, url: str = "url") -> DataFrame:
     """Add ``canonical_url``, which is equal for the spellings under which one page is captured.
 
-    As in the indexes of web archives, it has no HTTP scheme, user, ``www.``, default port or fragment.
-    The host is in lower case, an empty path is ``/``, and the query is sorted and rid of tracking
-    parameters. It is null where there is no host.
+    As in the indexes of web archives, it has no HTTP scheme, user, ``www.``, default port or
+    fragment. The host is in lower case, an empty path is ``/``, and the query is sorted and rid of
+    tracking parameters. It is null where there is no host.
     """
     pattern = r"^\s*([A-Za-z][A-Za-z0-9+.-]*://)(?:[^/?#]*@)?([^/?#]*)([^?#]*)\??([^#]*)"
-    scheme, host, path, query = (F.regexp_extract(whole_text(url), pattern, n) for n in (1, 2, 3, 4))
+    text = whole_text(url)
+    scheme, host, path, query = (F.regexp_extract(text, pattern, n) for n in range(1, 5))
     usual = r"^(?:http://(?:www\.)?(.*?)\.?(?::80)?|https://(?:www\.)?(.*?)\.?(?::443)?)$"
     site = F.regexp_replace(F.lower(F.concat(scheme, host)), usual, "$1$2")
     parameters = F.filter(F.split(query, "&"), lambda p: (p != "") & ~p.rlike(TRACKING_PARAMETER))

@@ -1,13 +1,14 @@
 """The file format of a token shard: a wavelet matrix in compressed pages.
 
-A wavelet matrix (Claude, Navarro and Ordóñez, 2015) keeps a sequence as one plane per bit of an id.
+A wavelet matrix ("The Wavelet Matrix", SPIRE 2012) keeps a sequence as one plane per bit of an id.
 The first plane holds every token's highest bit. The tokens are then reordered, those with a zero
 first, and the next plane holds their next bit. Counting bits (rank) follows a token down through
 the planes and finding bits (select) follows it up, so the file is its own index.
 
 A file holds ``MAGIC``, the pages of all planes as one Zstandard frame each, a directory in Arrow's
 stream format, and the directory's length in eight bytes. The directory says where each page and
-document starts and how many ones precede each page, so a lookup reads only the pages that it passes.
+document starts and how many ones precede each page, so a lookup reads only the pages that it
+passes.
 """
 
 from collections.abc import Iterator, Sequence
@@ -96,7 +97,7 @@ class Shard:
             yield positions
 
     def tokens(self) -> np.ndarray:
-        """The whole sequence, by undoing the reordering of each plane from the last to the first."""
+        """The whole sequence, by undoing the reorderings from the last plane to the first."""
         tokens = np.zeros(self.n_tokens, np.min_scalar_type((1 << self._n_planes) - 1))
         for bit, plane in enumerate(reversed(range(self._n_planes))):
             zeros, ones = np.split(tokens, [self._n_zeros(plane)])

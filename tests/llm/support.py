@@ -49,7 +49,7 @@ ODD_DOCUMENTS = [
 
 
 def documents(spark: SparkSession, rows: Sequence[tuple], clashing: bool = False) -> DataFrame:
-    """A frame from ``(doc_id, text)`` or ``(doc_id, text, source)``, optionally with extra columns."""
+    """A frame from ``(doc_id, text)`` or ``(doc_id, text, source)``, perhaps with more columns."""
     schema = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()})
     table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
     docs = spark.createDataFrame(table)

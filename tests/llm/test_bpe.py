@@ -14,7 +14,9 @@ from tests.support import data_dir
 
 def merged_one_by_one(word: str, merges: list[tuple[str, str]]) -> list[str]:
     tokens, ranks = list(word), {pair: rank for rank, pair in enumerate(merges)}
-    while found := [(ranks[p], at) for at, p in enumerate(itertools.pairwise(tokens)) if p in ranks]:
+    while found := [
+        (ranks[p], at) for at, p in enumerate(itertools.pairwise(tokens)) if p in ranks
+    ]:
         _, at = min(found)
         tokens[at : at + 2] = [tokens[at] + tokens[at + 1]]
     return tokens
@@ -30,7 +32,8 @@ def test_random_merge_lists_with_unreachable_tokens(seed):
             tokens.append("".join(pair))
     spellings = [*pieces.byte_alphabet(), *tokens[2:]]
     model = {"vocab": {token: id_ for id_, token in enumerate(spellings)}, "merges": merges}
-    words, trie = {"".join(choose.choices("ab", k=choose.randint(1, 14))) for _ in range(600)}, bpe.WordTrie()
+    words = {"".join(choose.choices("ab", k=choose.randint(1, 14))) for _ in range(600)}
+    trie = bpe.WordTrie()
     for word in words:
         trie.insert(word)
     encoded = bpe.MergeRules.from_model(model).encode_trie(trie)
@@ -50,23 +53,31 @@ def test_the_sample_corpus(spark, tokenizer):
 
 def test_odd_and_random_texts_encode_as_in_the_library_and_decode_to_themselves(spark, tokenizer):
     choose = random.Random(4)
-    parts = [*" \n\t\r\x0b\x1c\x85\xa0\u2028\u3000.,!?':;<|>aZé語1٣🙂", "  ", "'s", "<|endoftext|>", " the"]
+    parts = [
+        *" \n\t\r\x0b\x1c\x85\xa0\u2028\u3000.,!?':;<|>aZé語1٣🙂", "  ", "'s", "<|endoftext|>", " the"
+    ]
     mixed = ["".join(choose.choices(parts, k=choose.randint(0, 25))) for _ in range(4_000)]
     anything = "".join(chr(code) + " a" * (code % 2) for code in range(0xE000, 0x32000, 7))
     rows = ODD_DOCUMENTS + list(enumerate([*mixed, anything], 100))
     docs = documents(spark, rows, clashing=True)
 
-    coded = bpe.decode_documents(bpe.encode_documents(docs)).select("doc_id", "ids", "decoded", "row")
+    coded = bpe.decode_documents(bpe.encode_documents(docs)).select(
+        "doc_id", "ids", "decoded", "row"
+    )
 
     texts = [(doc_id, text or "") for doc_id, text in rows]
-    expected = [(n, tokenizer.encode(t, add_special_tokens=False).ids, t, "extra") for n, t in texts]
+    expected = [
+        (n, tokenizer.encode(t, add_special_tokens=False).ids, t, "extra") for n, t in texts
+    ]
     assert in_any_order(coded) == in_any_order(expected)
 
 
 def test_any_ids_decode_as_in_the_library(spark, tokenizer):
     choose = random.Random(5)
     lists = [choose.choices([*range(90, 256), 50_256, 60_000, 8_582], k=6) for _ in range(500)]
-    rows = spark.createDataFrame(enumerate([*lists, [], None, [None, -1, 64]]), "n int, ids array<int>")
+    rows = spark.createDataFrame(
+        enumerate([*lists, [], None, [None, -1, 64]]), "n int, ids array<int>"
+    )
     decoded = [row.decoded for row in bpe.decode_documents(rows).orderBy("n").collect()]
     assert decoded == [*tokenizer.decode_batch(lists, skip_special_tokens=False), "", "", "a"]
 

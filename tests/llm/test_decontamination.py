@@ -28,7 +28,9 @@ def plain_pairs(docs: list[tuple], items: list[tuple], threshold: str) -> list[t
     ]
 
 
-@pytest.mark.parametrize(("threshold", "broadcast_limit"), [("0.8", 10**6), ("0.5", 0), ("1", 10**6)])
+@pytest.mark.parametrize(
+    ("threshold", "broadcast_limit"), [("0.8", 10**6), ("0.5", 0), ("1", 10**6)]
+)
 def test_no_pair_is_missed_around_the_threshold(spark, monkeypatch, threshold, broadcast_limit):
     monkeypatch.setattr(decontamination, "MAX_BROADCAST_HASHES", broadcast_limit)
     choose, sizes = random.Random(8), [3, 5, 6, 9, 12, 13, 14, 19, 20, 21, 36, 37, 69, 300]
@@ -40,7 +42,9 @@ def test_no_pair_is_missed_around_the_threshold(spark, monkeypatch, threshold, b
         words = words[: round(len(words) * choose.uniform(0.6, 1.1))]
         if choose.random() < 0.4:
             words[choose.randrange(len(words))] = "changed"
-        docs.append((doc_id, f"{prose(1_000 + doc_id, choose.choice([0, 200]))} {', '.join(words)}"))
+        docs.append(
+            (doc_id, f"{prose(1_000 + doc_id, choose.choice([0, 200]))} {', '.join(words)}")
+        )
     docs += [docs[-1], (None, items[8][1])]
 
     found = decontamination.find_contamination(
@@ -61,5 +65,7 @@ def test_only_the_contaminated_rows_of_an_id_are_dropped(spark):
 
 def test_empty_tables(spark):
     rows = [(1, prose(1, 30))]
-    assert decontamination.drop_contaminated(documents(spark, rows), items_of(spark, [])).count() == 1
+    assert decontamination.drop_contaminated(
+        documents(spark, rows), items_of(spark, [])
+    ).count() == 1
     assert decontamination.find_contamination(documents(spark, []), items_of(spark, rows)).isEmpty()

@@ -40,7 +40,9 @@ def test_frequent_lines_go_host_by_host_and_depleted_documents_with_them(spark,
 
     cleaned = line_frequency.clean_documents(documents(spark, rows, clashing=True))
 
-    stripped = [(n, text.split("\n", 1)[1], host) for n, text, host in [*crowded, half, copied_elsewhere]]
+    stripped = [
+        (n, text.split("\n", 1)[1], host) for n, text, host in [*crowded, half, copied_elsewhere]
+    ]
     expected = documents(spark, stripped + at_the_limit + copies, clashing=True)
     assert cleaned.columns == expected.columns
     assert in_any_order(cleaned) == in_any_order(expected)

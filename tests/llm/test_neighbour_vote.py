@@ -23,7 +23,9 @@ def test_held_out_accuracy_on_both_classes(spark):
     assert all(row["held_out"] == is_held_out(doc_id) for doc_id, row in scores.items())
     held_out = [row for row in sample_table("labels", "sf0.1") if is_held_out(row["doc_id"])]
     for label in (0, 1):
-        predicted = [scores[row["doc_id"]]["predicted"] for row in held_out if row["quality"] == label]
+        predicted = [
+            scores[row["doc_id"]]["predicted"] for row in held_out if row["quality"] == label
+        ]
         assert predicted.count(label) / len(predicted) > 0.98
 
 
@@ -67,7 +69,9 @@ def test_the_sample_is_bounded_and_odd_labels_are_passed_over(spark):
 
 def test_tied_neighbours_all_vote(spark):
     docs = documents(spark, [(doc_id, prose(1, 50)) for doc_id in range(4)])
-    model = neighbour_vote.fit_neighbours(docs, spark.createDataFrame(enumerate([1, 0, 0, 0]), LABELS))
+    model = neighbour_vote.fit_neighbours(
+        docs, spark.createDataFrame(enumerate([1, 0, 0, 0]), LABELS)
+    )
     scored = neighbour_vote.score_documents(docs, model, neighbours=1)
     assert {row.score for row in scored.collect()} == {0.25}
 

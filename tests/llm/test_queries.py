@@ -16,7 +16,9 @@ def corpora(spark, tmp_path_factory) -> dict[str, str]:
     with_footer = [(100 + n, f"{prose(n, 10 * n)}\n{prose(99, 40)}", "src") for n in range(20, 27)]
     tables = {
         "documents": documents(spark, ODD_DOCUMENTS + with_footer),
-        "benchmark": documents(spark, ODD_DOCUMENTS[:8] + ODD_DOCUMENTS[10:15]).toDF("item_id", "text", "x"),
+        "benchmark": documents(
+            spark, ODD_DOCUMENTS[:8] + ODD_DOCUMENTS[10:15]
+        ).toDF("item_id", "text", "x"),
         "pages": documents(spark, list(enumerate(ODD_URLS))).toDF("page_id", "url", "html"),
     }
     folders = {name: tmp_path_factory.mktemp(name) for name in ("odd", "empty")}

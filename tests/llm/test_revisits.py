@@ -25,7 +25,9 @@ def record(name, url, second, status=200, headers=(), payload=b"", **fields) ->
         "Date": moment and f"{moment.isoformat()}Z",
     } | fields
     lines = [f"WARC-{field}: {value}" for field, value in fields.items() if value is not None]
-    return "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}", "", ""]).encode() + block
+    return "\r\n".join(
+        ["WARC/1.1", *lines, f"Content-Length: {len(block)}", "", ""]
+    ).encode() + block
 
 
 def resolved(spark, records: list):
@@ -34,7 +36,9 @@ def resolved(spark, records: list):
 
 
 def test_files_round_trip_with_binary_payloads(spark, tmp_path):
-    payloads = [b"", bytes(range(256)) * 4_000, b"\xff\r\n\r\nWARC/1.1\r\nContent-Length: 9\r\n\r\n"]
+    payloads = [
+        b"", bytes(range(256)) * 4_000, b"\xff\r\n\r\nWARC/1.1\r\nContent-Length: 9\r\n\r\n"
+    ]
     headers = ["Vary: a", "VARY:b", "X-Long: one", "\ttwo"]
     records = [record(n, "<http://a.test/>", n, 200, headers, p) for n, p in enumerate(payloads)]
     (tmp_path / "plain file.warc").write_bytes(b"".join(r + b"\r\n\r\n" for r in records))
@@ -90,14 +94,22 @@ def test_validators_decide_the_outcome(spark):
         for n, (stored, answered, _) in enumerate(cases)
         for status, headers in ((200, stored), (304, answered))
     ]
-    expected = [(str(n), o, b"page" if o == "resolved" else None) for n, (*_, o) in enumerate(cases)]
-    assert sorted(resolved(spark, records).select("record_id", "outcome", "payload").collect()) == expected
+    expected = [
+        (str(n), o, b"page" if o == "resolved" else None) for n, (*_, o) in enumerate(cases)
+    ]
+    assert sorted(
+        resolved(spark, records).select("record_id", "outcome", "payload").collect()
+    ) == expected
 
 
 def test_only_permitted_headers_are_renewed(spark):
     stored = ["Content-Type: text/html", "Content-Length: 4", "Expires: old", "Vary: kept"]
-    answered = ["Content-Type: text/plain", "Content-Length: 0", "Expires: new", "Date: now", "X: y"]
-    records = [record("a", "http://a.test", 0, 200, stored), record("b", "http://a.test", 1, 304, answered)]
+    answered = [
+        "Content-Type: text/plain", "Content-Length: 0", "Expires: new", "Date: now", "X: y"
+    ]
+    records = [
+        record("a", "http://a.test", 0, 200, stored), record("b", "http://a.test", 1, 304, answered)
+    ]
     assert resolved(spark, records).first().headers == {
         "content-type": "text/html",
         "content-length": "4",

@@ -34,14 +34,16 @@ def test_each_group_goes_where_its_dot_product_is_highest():
 
 def test_the_sample_corpus(spark):
     rows = queries.balanced_shards(spark, data_dir("sf0.01")).toPandas()
-    expected = [(key, len(text.encode()) + 1, zlib.crc32(text.encode())) for key, text in sample_texts()]
+    expected = [
+        (key, len(text.encode()) + 1, zlib.crc32(text.encode())) for key, text in sample_texts()
+    ]
     assert sorted(zip(rows.doc_id, rows["size"], rows.text_crc32)) == sorted(expected)
     assert rows.groupby(["size", "text_crc32"]).shard.nunique().max() == 1
     assert worst_imbalance(rows, 8) < 0.02
     assert_gapless(rows)
 
 
-def test_unrelated_dimensions_are_balanced_across_lanes_whatever_the_partitioning(spark, monkeypatch):
+def test_unrelated_dimensions_are_balanced_whatever_the_partitioning(spark, monkeypatch):
     monkeypatch.setattr(sharding, "LANE_GROUPS_PER_SHARD", 100)
     monkeypatch.setattr(sharding, "MAX_HEAVY_GROUPS", 2)
     texts = [f"{n} " + ("x" * (n % 900), "y " * (n % 70), "")[n % 3] for n in range(3_000)]

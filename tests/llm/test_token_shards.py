@@ -2,6 +2,7 @@
 
 import itertools
 import zlib
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -66,11 +67,13 @@ def test_odd_rows_in_many_files_can_be_read_and_searched(spark, tokenizer, tmp_p
     (tmp_path / "part-00000-00000-lost.wave").write_bytes(wavelet.MAGIC)
 
     rows = shards.documents().orderBy("start").collect()
-    encode = lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
-    expected = [(doc_id, [*encode(text), end_id]) for doc_id, text in ODD_DOCUMENTS]
+    encode = partial(tokenizer.encode, add_special_tokens=False)
+    expected = [(doc_id, [*encode(text or "").ids, end_id]) for doc_id, text in ODD_DOCUMENTS]
     assert in_any_order([(row.doc_id, row.ids) for row in rows]) == in_any_order(expected)
     assert [row.doc_id for row in rows] == [-5, *range(1, 11), 11, 11, 11, 12, None, None, None]
-    assert [row.start for row in rows[1:]] == np.cumsum([len(row.ids) for row in rows[:-1]]).tolist()
+    assert [row.start for row in rows[1:]] == np.cumsum(
+        [len(row.ids) for row in rows[:-1]]
+    ).tolist()
     assert shards.files().count() > 8
 
     stream = [(id_, row.doc_id, offset) for row in rows for offset, id_ in enumerate(row.ids)]
