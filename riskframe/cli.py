@@ -170,7 +170,7 @@ def restate(spark: SparkSession, args: Namespace) -> DataFrame:
 
 @command("store", "feed")
 def back_adjust(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Restate the delivered bars, and carry their splits and dividends back through earlier ones."""
+    """Restate the delivered bars, and carry their splits and dividends back in time."""
     return ingest.back_adjust_prices(_store(spark, args), _feed(spark, args))
 
 

@@ -42,9 +42,9 @@ def with_descending_rank(rows: DataFrame, metric: str, spread_by: str, name: str
 def in_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Store the rows in ``order``, cut into even ranges that ``slice`` numbers.
 
-    Within a slice, ``serial`` counts up by one. The cuts follow a sample of the rows, which are thus
-    read twice. A hot leading key is spread over as many slices as it needs, provided that the later
-    keys tell its rows apart.
+    Within a slice, ``serial`` counts up by one. The cuts follow a sample of the rows, which are
+    thus read twice. A hot leading key is spread over as many slices as it needs, provided that the
+    later keys tell its rows apart.
     """
     ranges = rows.repartitionByRange(task_count(rows.sparkSession), *order)
     numbers = {"slice": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
@@ -61,6 +61,7 @@ def with_positions(
     sliced, whole = in_slices(rows, [group, *order]), Window.partitionBy(group)
     runs = sliced.groupBy(group, "slice").agg(F.count("*").alias("n"), F.min("serial").alias("low"))
     shift = F.sum("n").over(whole.orderBy("slice")) - F.col("n") - F.col("low")
-    shifts = runs.select(group, "slice", shift.alias("shift"), F.sum("n").over(whole).alias("total"))
+    total = F.sum("n").over(whole).alias("total")
+    shifts = runs.select(group, "slice", shift.alias("shift"), total)
     added = [F.expr(f"serial + shift AS {name}"), *([F.col("total").alias(size)] if size else [])]
     return sliced.join(materialize(shifts), [group, "slice"]).select(*rows.columns, *added)

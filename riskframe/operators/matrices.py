@@ -159,7 +159,7 @@ def _pivot(bars: DataFrame, symbols: Sequence[str], value: Column) -> DataFrame:
     twice = F.raise_error(F.concat("symbol", F.lit(" has several bars on "), "price_date"))
     cell = F.when(F.count("*") > 1, twice).otherwise(F.max(value.cast("double"))).alias("cell")
     cells = bars.where(F.col("symbol").isin(symbols)).groupBy("price_date", "symbol").agg(cell)
-    # Cells are picked out of a map, since a pivot would take symbols for column references.
+    # Cells are picked out of a map, since a pivot would parse symbols as column names.
     by_symbol = F.map_from_entries(F.collect_list(F.struct("symbol", "cell"))).alias("cells")
     rows = cells.groupBy("price_date").agg(by_symbol)
     return rows.select("price_date", *(F.col("cells")[F.lit(s)].alias(s) for s in symbols))

@@ -50,7 +50,7 @@ class Book:
     def aligned_returns(
         self, prices: DataFrame, weights: Mapping[str, str] = STORED_WEIGHTS
     ) -> DataFrame:
-        """The strictly aligned returns with ``n_members``, from one pass over prices and positions."""
+        """The strictly aligned returns with ``n_members``, from one pass over each input."""
         days = self.member_days(steps(prices, with_entries=True), "previous_date", "log_return")
         return common_steps(self.sum_members(days, STEP, {**_terms(weights), "takers": "1"}))
 

@@ -29,6 +29,8 @@ _OUTCOMES_AT_ONCE = 4_096
 # Beyond this log return the gain of a position would overflow a double.
 _LARGEST_MOVE = 600
 
+_OUTCOME_SCHEMA = "portfolio_id long, n_returns long, outcomes array<double>"
+
 
 def forecast_scaled_var(prices: DataFrame, positions: DataFrame, history: DataFrame) -> DataFrame:
     """Historical VaR after each member's returns are rescaled to its current volatility forecast.
@@ -85,15 +87,16 @@ def monte_carlo_var(
             "pmod(xxhash64(ticker_id), n_blocks) AS block",
         )
         blocks = members.repartition(task_count(prices.sparkSession), *PORTFOLIO, "block")
-        return blocks.groupBy(*PORTFOLIO, "block").applyInArrow(
-            lambda block: simulate(block), "portfolio_id long, n_returns long, outcomes array<double>"
-        )
+        grouped = blocks.groupBy(*PORTFOLIO, "block")
+        return grouped.applyInArrow(lambda block: simulate(block), _OUTCOME_SCHEMA)
 
     outcomes, wide = simulated(dates.where("n_blocks = 1")), dates.where("n_blocks > 1")
     if not wide.isEmpty():
         terms = simulated(wide).select("*", F.posexplode("outcomes").alias("draw", "term"))
         sums = terms.groupBy(*PORTFOLIO, "n_returns", "draw").agg(F.sum("term").alias("total"))
-        outcomes = outcomes.union(sums.groupBy(*PORTFOLIO, "n_returns").agg(F.collect_list("total")))
+        outcomes = outcomes.union(
+            sums.groupBy(*PORTFOLIO, "n_returns").agg(F.collect_list("total"))
+        )
     ordered = outcomes.withColumn("outcomes", F.sort_array("outcomes"))
     return ordered.select(*PORTFOLIO, "n_returns", *var_columns(F.col("outcomes")))
 
@@ -106,7 +109,8 @@ def _simulate_block(horizon_days: int, n_outcomes: int, seed: int, block: pa.Tab
     if arrays.first_value(block, "n_blocks") == 1:
         # With no other block to agree with, one draw per member gives the same covariance.
         loadings = np.linalg.qr(loadings, mode="r")
-    random = np.random.default_rng([seed % 2**64, arrays.first_value(block, "portfolio_id") % 2**64])
+    portfolio_id = arrays.first_value(block, "portfolio_id")
+    random = np.random.default_rng([seed % 2**64, portfolio_id % 2**64])
     outcomes = np.zeros(n_outcomes)
     for some in np.split(outcomes, range(_OUTCOMES_AT_ONCE, n_outcomes, _OUTCOMES_AT_ONCE)):
         moves = horizon_days * means + random.standard_normal((len(some), len(loadings))) @ loadings

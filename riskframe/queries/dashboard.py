@@ -61,7 +61,8 @@ def named_symbol_matrix(
     spark: SparkSession, data_dir: str, symbols: Sequence[str] = MATRIX_SYMBOLS
 ) -> DataFrame:
     """The closes and volumes of every date, with a real column for each of the named symbols."""
-    return exports.named_symbol_matrix(scratch_store(spark, data_dir, DAILY_PRICES, TICKERS), symbols)
+    store = scratch_store(spark, data_dir, DAILY_PRICES, TICKERS)
+    return exports.named_symbol_matrix(store, symbols)
 
 
 def wide_symbol_matrices(spark: SparkSession, data_dir: str) -> DataFrame:

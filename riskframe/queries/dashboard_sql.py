@@ -39,7 +39,9 @@ SELECT portfolio_id, price_date, list(close_price::DOUBLE ORDER BY symbol) AS cl
        list(volume::DOUBLE ORDER BY symbol) AS volumes, count(usable) = count(*) AS is_complete
 FROM grid JOIN tickers ON id = ticker_id GROUP BY portfolio_id, price_date"""
 
-_NAMED_CELLS = ", ".join(f"max(cell) FILTER (symbol = '{s}') AS {s}" for s in sorted(MATRIX_SYMBOLS))
+_NAMED_CELLS = ", ".join(
+    f"max(cell) FILTER (symbol = '{s}') AS {s}" for s in sorted(MATRIX_SYMBOLS)
+)
 
 NAMED_SYMBOL_MATRIX = f"""
 WITH {STORED_BARS}

@@ -35,7 +35,7 @@ def portfolio_forecast_exposure(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def forecast_scaled_var(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each portfolio's next-day Value-at-Risk with its members' histories scaled to their forecasts."""
+    """Each portfolio's next-day Value-at-Risk with its members scaled to their forecasts."""
     sources = DAILY_PRICES, PORTFOLIO_HOLDINGS, VOLATILITY_FORECASTS
     prices, holdings, history = read_tables(spark, data_dir, *sources)
     return scenarios.forecast_scaled_var(prices, net_positions(holdings), history)

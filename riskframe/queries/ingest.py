@@ -83,7 +83,7 @@ def restate_prices_all_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def back_adjust_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored bars that the feed did not deliver again, rescaled to the basis of those it did."""
+    """The stored bars that the feed did not deliver again, rescaled to match those it did."""
     store = scratch_store(spark, data_dir, TICKERS, DAILY_PRICES)
     return ingest.back_adjust_prices(store, read_table(spark, data_dir, PRICE_FEED))
 

@@ -2,8 +2,8 @@
 
 A symbol may hold characters that a file name cannot or that Spark reads as wildcards, and Spark
 takes names that start with a dot or an underscore for unfinished files. On disk such characters are
-percent-escaped, so the symbol ``.DJI`` lives in ``%2EDJI.csv``. Ordinary names stay as they are, and
-so does any name from another tool that this escaping could not have produced.
+percent-escaped, so the symbol ``.DJI`` lives in ``%2EDJI.csv``. Ordinary names stay as they are,
+and so does any name from another tool that this escaping could not have produced.
 
 ``listing`` always means one row per file, with the ``stored_name`` that it has on disk.
 """
@@ -57,7 +57,7 @@ def list_raw_files(spark: SparkSession, raw_dir: str, only_unstreamed: bool = Fa
 
 
 def stream_listing(spark: SparkSession, raw_dir: str, files_per_batch: int) -> DataFrame:
-    """A stream that lists each file of the folder once, as it appears, unless it is hidden or empty."""
+    """A listing of each file of the folder once, as it appears, unless it is hidden or empty."""
     reader = spark.readStream.format("binaryFile").schema(_STREAM_SCHEMA)
     # Spark would otherwise pass over a file whose time stamp is a week behind the newest one.
     reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")

@@ -85,8 +85,10 @@ class Store:
             in_use = set(self._urls(entry["partitions"]))
             partly_used = {folder.rpartition("/")[0] for folder in in_use}
             for write in self._folder.contents(name):
-                inside = self._folder.contents(self._relative(write)) if write in partly_used else []
-                unused += [folder for folder in inside or [write] if folder not in in_use]
+                if write in partly_used:
+                    unused += set(self._folder.contents(self._relative(write))) - in_use
+                elif write not in in_use:
+                    unused.append(write)
         return sorted(unused)
 
     def read(self, table: Table, near: DataFrame | None = None) -> DataFrame:

@@ -69,8 +69,8 @@ def start_file_ingest(
 ) -> StreamingQuery:
     """Load each file that appears in a raw folder once, and keep its counts in ``loaded_files``.
 
-    Spark's stream does not see files that are empty or have a hidden name, such as ``.DJI.csv``. The
-    job picks those up when it starts and with every batch.
+    Spark's stream does not see files that are empty or have a hidden name, such as ``.DJI.csv``.
+    The job picks those up when it starts and with every batch.
     """
     with store.transaction() as draft:
         if not _unpicked(draft, raw_dir).isEmpty():

@@ -87,8 +87,8 @@ def start_ticker_risk(store: Store, bars: DataFrame, every: str | None = None) -
 def start_portfolio_risk(store: Store, bars: DataFrame, every: str | None = None) -> StreamingQuery:
     """Maintain the latest return and historical VaR of the portfolios as of the job's first start.
 
-    A bar changes its holders' stored sums on the dates next to it, and the other members' prices are
-    not read, not even when a ticker's first bar makes it a member.
+    A bar changes its holders' stored sums on the dates next to it, and the other members' prices
+    are not read, not even when a ticker's first bar makes it a member.
     """
     with store.transaction() as draft:
         if not draft.has(_BOARD_POSITIONS):

@@ -1,4 +1,4 @@
-"""Small cases worked out by hand, each with the ties, nulls and boundaries that its query defines."""
+"""Small cases worked out by hand, with the ties, nulls and boundaries that each query defines."""
 
 import datetime as dt
 import math
@@ -77,7 +77,9 @@ def test_the_volatility_panel_adds_reruns_and_all_horizons(expect):
 
 
 def test_the_last_run_of_a_date_counts_even_if_it_is_null(expect):
-    runs = numbered((1, MON, -1, -2, 3), (1, WED, -3, -4, 5), (1, FRI, -9, -9, 9), (1, FRI, None, 1))
+    runs = numbered(
+        (1, MON, -1, -2, 3), (1, WED, -3, -4, 5), (1, FRI, -9, -9, 9), (1, FRI, None, 1)
+    )
     expected = [
         (1, MON, 1, -1, -2, 3, None, None),
         (1, WED, 1, -3, -4, 5, MON, -2),
@@ -211,7 +213,9 @@ def test_tied_stress_days_rank_by_date(expect):
 
 
 def test_a_saturday_forecast_meets_mondays_return(expect):
-    runs = numbered((1, SAT, 9, 1), (1, SAT, -1, 1), (1, SAT, None, 1), (1, FRI, 9, 5), (2, MON, 1, 1))
+    runs = numbered(
+        (1, SAT, 9, 1), (1, SAT, -1, 1), (1, SAT, None, 1), (1, FRI, 9, 5), (2, MON, 1, 1)
+    )
     expected = [("A", 1, 0, -1 - LN2, 1 + LN2, (1 + LN2) ** 2), ("B", 0, 1, None, None, None)]
     prices = bars({1: [2, 2, 2, 2, 2, 1]})
     expect("forecast_accuracy", expected, volatility_forecasts=runs, daily_prices=prices)
@@ -220,11 +224,15 @@ def test_a_saturday_forecast_meets_mondays_return(expect):
 def test_a_collapse_needs_more_than_half_and_more_than_one(expect):
     values = {MON: [2, 2, 1, 1], TUE: [3, 3, 1], WED: [5]}
     runs = numbered(*((t, day, v, 1) for day in values for t, v in enumerate(values[day], 1)))
-    expected = [(MON, 4, 2, 1, 2, 1, False), (TUE, 3, 2, 3, 2, 2, True), (WED, 1, 1, 5, 1, 0, False)]
+    expected = [
+        (MON, 4, 2, 1, 2, 1, False), (TUE, 3, 2, 3, 2, 2, True), (WED, 1, 1, 5, 1, 0, False)
+    ]
     expect("forecast_collapse_check", expected, volatility_forecasts=runs)
 
 
-FORECASTS = numbered((1, WED, 2, 1), (1, MON, 5, 1), (1, THU, None, 1), (2, MON, 2, 1), (3, MON, -1, 1))
+FORECASTS = numbered(
+    (1, WED, 2, 1), (1, MON, 5, 1), (1, THU, None, 1), (2, MON, 2, 1), (3, MON, -1, 1)
+)
 
 
 def test_tied_forecasts_share_a_rank(expect):
@@ -249,7 +257,9 @@ def test_only_a_positive_forecast_of_a_moving_member_scales_it(expect):
 
 
 def test_a_portfolios_matrix_keeps_holes_and_leaves_out_unpriced_tickers(expect):
-    held, prices = numbered((1, 2, 0), (1, 1, 1), (1, 3, 1)), bars({1: [1, ..., 0], 2: [2, None, 3]})
+    held, prices = numbered((1, 2, 0), (1, 1, 1), (1, 3, 1)), bars(
+        {1: [1, ..., 0], 2: [2, None, 3]}
+    )
     expected = [
         (1, MON, [1, 2], [500, 500], True),
         (1, TUE, [None, None], [None, 507], False),
@@ -272,15 +282,21 @@ def test_breaches_at_the_promised_rate_are_rejected_if_they_cluster(spark):
 
 def test_short_histories_lists_every_ticker_below_twenty_feature_rows(spark, store):
     store.replace(TICKERS, frame(spark, TICKERS, SYMBOLS))
-    store.replace(DAILY_PRICES, frame(spark, DAILY_PRICES, bars({1: [1] * 25, 2: [1] * 24, 3: [1]})))
+    store.replace(
+        DAILY_PRICES, frame(spark, DAILY_PRICES, bars({1: [1] * 25, 2: [1] * 24, 3: [1]}))
+    )
     assert [row.symbol for row in volatility.assemble_latest_windows(store).collect()] == ["A"]
-    assert sorted(store.read(volatility.SHORT_HISTORIES).collect()) == [("B", 19), ("C", 0), ("D", 0)]
+    assert sorted(
+        store.read(volatility.SHORT_HISTORIES).collect()
+    ) == [("B", 19), ("C", 0), ("D", 0)]
 
 
 def test_skipped_tickers_are_stored_whole(spark, store, tmp_path):
     symbols = [f"S{number:02}" for number in range(30)]
     store.replace(TICKERS, frame(spark, TICKERS, list(enumerate(symbols))))
-    store.replace(DAILY_PRICES, frame(spark, DAILY_PRICES, bars(dict.fromkeys(range(30), [1] * 28))))
+    store.replace(
+        DAILY_PRICES, frame(spark, DAILY_PRICES, bars(dict.fromkeys(range(30), [1] * 28)))
+    )
     store.create(VOLATILITY_MODELS)
     volatility.prepare_training_set(store, str(tmp_path / "training"))
     volatility.train_models(str(tmp_path / "training"), store)
