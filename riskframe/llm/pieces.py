@@ -86,7 +86,7 @@ def encode_by_pieces(
     batches: Iterable[pa.Array], encode: PieceEncoder, added: Iterable[str]
 ) -> Iterator[pa.ListArray]:
     """The ids of each of the non-null texts, in order. No cut falls in or before an added token."""
-    protected = "".join(added).encode()
+    protected = [token.encode() for token in added]
     for texts in text_blocks(batches, BLOCK_BYTES):
         data, text_starts = byte_view(texts)
         cuts = _cuts(data, text_starts, protected)
@@ -100,20 +100,20 @@ def encode_by_pieces(
             yield list_array(packed.view(np.int32), starts[firsts - firsts[0]] // _ID_BYTES)
 
 
-def _cuts(data: np.ndarray, text_starts: np.ndarray, protected: bytes) -> np.ndarray:
+def _cuts(data: np.ndarray, text_starts: np.ndarray, protected: list[bytes]) -> np.ndarray:
     """Cut between texts, before the last character of a space, and between a letter and a stop."""
 
-    def among(values: np.ndarray, members: Iterable[int]) -> np.ndarray:
-        table = np.isin(np.arange(256), list(set(members) - set(protected))).tobytes()
+    def among(values: np.ndarray, members: set[int]) -> np.ndarray:
+        table = bytes(byte in members for byte in range(256))
         return np.frombuffer(values.tobytes().translate(table), bool)
 
+    inside, leading = set(b"".join(protected)), {token[0] for token in protected}
     is_cut = np.zeros(len(data) + 1, bool)
-    is_letter = np.isin(np.arange(256), list(string.ascii_letters.encode()))
-    is_cut[:-2] = among(data[:-1], b" \n")
-    is_cut[:-2] &= among(data[1:], set(range(256)) - set(_SPACE_LEADS))
+    is_cut[:-2] = among(data[:-1], set(b" \n") - inside)
+    is_cut[:-2] &= among(data[1:], set(range(256)) - set(_SPACE_LEADS) - leading)
     is_cut[text_starts - 1] = False
-    stops = np.flatnonzero(among(data[1:], b".,;:!?")) + 1
-    is_cut[stops[is_letter[data[stops - 1]]]] = True
+    stops = np.flatnonzero(among(data[1:], set(b".,;:!?") - inside)) + 1
+    is_cut[stops[among(data[stops - 1], set(string.ascii_letters.encode()))]] = True
     is_cut[text_starts] = True
     return np.flatnonzero(is_cut)
 
