@@ -4,8 +4,8 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
-# The few functions that run in Python workers travel with their tasks, so executors need NumPy
-# and PyArrow but no copy of this package.
+# The few functions that run in Python workers travel with their tasks, so executors need the
+# libraries that they use but no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
