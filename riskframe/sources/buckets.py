@@ -30,7 +30,8 @@ def read_bucketed(spark: SparkSession, folder: str, table: Table, buckets: int)
 def stored_in_buckets(rows: DataFrame, column: str) -> DataFrame:
     """Compute a few large rows per task into the shared folder, bucketed but never shuffled."""
     spark = rows.sparkSession
-    folder, buckets = scratch_folder(spark, "buckets"), task_count(spark)
+    folder = scratch_folder(spark, "buckets")
+    buckets = min(task_count(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
     with _catalog_name(spark) as name:
         writer = rows.write.bucketBy(buckets, column)
         writer.saveAsTable(name, format="parquet", path=folder, compression="zstd")
