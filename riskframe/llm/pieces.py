@@ -100,6 +100,16 @@ def encode_by_pieces(
             yield list_array(packed.view(np.int32), starts[firsts - firsts[0]] // _ID_BYTES)
 
 
+def rejoined(pieces: pa.StringArray, added: Iterable[str], run_pieces: int) -> list[str]:
+    """The pieces as far fewer strings that encode to the same ids: joined wherever a cut is safe."""
+    data, starts = byte_view(pieces)
+    is_safe = np.isin(starts, _cuts(data, starts[[0, -1]], [token.encode() for token in added]))
+    # Only a cut before a space is sure to stay one whatever the piece before it ends with.
+    is_safe[:-1] &= (data[starts[:-1]] == ord(" ")) & (np.diff(starts) > 1)
+    is_safe[::run_pieces] = is_safe[-1] = False
+    return binary_array(data, starts[~is_safe]).cast(pa.string()).to_pylist()
+
+
 def _cuts(data: np.ndarray, text_starts: np.ndarray, protected: list[bytes]) -> np.ndarray:
     """Cut between texts, before the last character of a space, and between a letter and a stop."""
 

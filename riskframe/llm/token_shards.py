@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ SHARD_TOKENS = 1 << 24
 
 _MANIFEST = "manifest"
 _MANIFEST_SCHEMA = "file string, part int, start_in_part long, n_tokens long, n_documents long"
-_PIECES_PER_CALL = 2_000
+_RUN_PIECES = 256
 _TOKENS_PER_BATCH = 1 << 20
 _LOOKUP_SPAN = 1 << 20
 
@@ -120,10 +121,10 @@ class _LibraryEncoder:
         self.added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
 
     def __call__(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-        encode = partial(self._tokenizer.encode, is_pretokenized=True, add_special_tokens=False)
-        words = texts.to_numpy(zero_copy_only=False).tolist()
-        calls = range(0, len(words), _PIECES_PER_CALL)
-        ids = np.concatenate([encode(words[at : at + _PIECES_PER_CALL]).ids for at in calls])
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        # One string per call keeps the library from starting threads beside Spark's own tasks.
+        encoded = (encode([run])[0].ids for run in pieces.rejoined(texts, self.added, _RUN_PIECES))
+        ids = np.fromiter(chain.from_iterable(encoded), np.int32)
         return ids, np.searchsorted(offsets_of(self._token_sizes[ids]), offsets_of(text_sizes(texts)))
 
 
