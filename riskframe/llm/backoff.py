@@ -22,7 +22,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from riskframe.llm import varints
@@ -68,7 +68,7 @@ def count_ngrams(docs: DataFrame, order: int = ORDER) -> NgramCounts:
     blocks, n_words = _stored_blocks(docs)
     n_partitions = _partitions_for(docs, n_words)
     ngrams = _exploded(blocks, order, n_partitions)
-    table = ngrams.groupBy("n", "part").applyInArrow(_count_partition, _NGRAMS)
+    table = _by_partition(ngrams).applyInArrow(_count_partition, _NGRAMS)
     return NgramCounts(table, order, n_partitions, n_words)
 
 
@@ -119,9 +119,15 @@ def _exploded(blocks: DataFrame, order: int, n_partitions: int) -> DataFrame:
     return blocks.mapInArrow(partial(_explode, order, n_partitions), _NGRAMS)
 
 
+def _by_partition(ngrams: DataFrame) -> GroupedData:
+    """Partitions are equally large, so dealing them out in turn is more even than hashing them."""
+    dealt = ngrams.repartitionById(task_count(ngrams.sparkSession), "part")
+    return dealt.groupBy("part", "n")
+
+
 def _summed(blocks: DataFrame, ngrams: DataFrame, score_block: partial) -> DataFrame:
     """The ``ngrams`` with ``counts`` make up the count table; those with a ``block`` ask it."""
-    answers = ngrams.groupBy("n", "part").applyInArrow(_join_partition, _ANSWERS)
+    answers = _by_partition(ngrams).applyInArrow(_join_partition, _ANSWERS)
     together = blocks.groupBy("block").cogroup(answers.groupBy("block"))
     scores = together.applyInArrow(lambda block, found: score_block(block, found), _SCORES)
     return scores.withColumn("perplexity", F.pow(10, -F.try_divide("log10_score", "n_words")))
