@@ -15,7 +15,7 @@ themselves. Unlike a banded search, this cannot miss a pair.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.frames import document_key, key_table, keyed_rows, whole_text
+from riskframe.llm.frames import document_key, key_table, keyed_rows, lookup, whole_text
 from riskframe.session import materialize
 
 SHINGLE_WORDS = 5
@@ -68,10 +68,13 @@ def _contained_items(docs: DataFrame, items: DataFrame, threshold: float, width:
         raise ValueError("the threshold must lie in (0, 1], and a shingle needs a word")
     docs = docs.select(document_key(), "text")
     item = F.struct("item_id", F.sha2("text", 256).alias("digest")).alias("item")
-    shingles = _shingles(items.select(item, "text"), width)
-    items = shingles.groupBy("item").agg(F.collect_set(F.struct("hash", "shingle")).alias("set"))
+    shingles = materialize(_shingles(items.select(item, "text"), width).distinct())
+    shingles = lookup(shingles, shingles.groupBy("hash").count(), ["hash"], "item")
+    # The wording of a template comes last, or each text with it would meet every item that has it.
+    in_sketch_order = F.sort_array(F.collect_list(F.struct("count", "hash", "shingle")))
     items = materialize(
-        items.withColumn("item_shingles", F.size("set").cast("long"))
+        shingles.groupBy("item")
+        .agg(in_sketch_order.alias("set"), F.count("*").alias("item_shingles"))
         # Rounding keeps a product such as 0.8 * 15 from landing just above the whole number.
         .withColumn("needed", F.ceil(F.round(F.col("item_shingles") * threshold, 9)))
     )
@@ -100,7 +103,7 @@ def _candidates(docs: DataFrame, items: DataFrame, threshold: float, width: int)
     length = (F.ceil(largest_size * (1 - threshold)) + SPARE_HASHES).cast("int")
     sketches = (
         items.withColumn("partition", F.ceil(F.log2("item_shingles")))
-        .withColumn("sketch", F.slice(F.sort_array("set.hash"), 1, length))
+        .withColumn("sketch", F.slice("set.hash", 1, length))
         .withColumn("least_hits", F.size("sketch") - (F.col("item_shingles") - F.col("needed")))
     )
     # There is one partition per bit of a size, so a few dozen rows at most.

@@ -35,6 +35,7 @@ def test_no_pair_is_missed_around_the_threshold(spark, monkeypatch, threshold, b
     monkeypatch.setattr(decontamination, "MAX_BROADCAST_HASHES", broadcast_limit)
     choose, sizes = random.Random(8), [3, 5, 6, 9, 12, 13, 14, 19, 20, 21, 36, 37, 69, 300]
     items = [(size, prose(100 + size, size)) for size in sizes]
+    items += [(400 + n, f"{prose(98, 30)} {prose(200 + n, 2 * n)}") for n in range(8)]
     items += [(None, items[5][1]), items[6], (14, prose(99, 10)), (0, None), (1, "")]
     docs = ODD_DOCUMENTS + [(50, items[1][1]), (51, f"{prose(51, 40_000)} {items[3][1].upper()}!")]
     for doc_id in range(100, 500):
@@ -52,7 +53,7 @@ def test_no_pair_is_missed_around_the_threshold(spark, monkeypatch, threshold, b
     )
 
     expected = plain_pairs(docs, items, threshold)
-    assert 50 < len(expected) < 400
+    assert 50 < len({doc_id for doc_id, *_ in expected}) < 400
     assert in_any_order(found) == in_any_order(expected)
 
 
