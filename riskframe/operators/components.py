@@ -2,7 +2,7 @@
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Long
 chains shrink geometrically, the number of edges never grows, and a node's neighbours are only ever
-aggregated, never gathered. Before each pass, tasks contract the edges that they happen to hold,
+aggregated, never gathered. In each pass, tasks also contract the edges that they happen to hold,
 which settles small graphs at once and shrinks large ones.
 """
 
@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ from riskframe.operators import skew
 from riskframe.session import materialize
 
 EDGE_SCHEMA = "node long, neighbour long"
+_ARROW_EDGES = pa.schema({"node": pa.int64(), "neighbour": pa.int64()})
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:
@@ -24,10 +26,10 @@ def connected_components(pairs: DataFrame) -> DataFrame:
 
     A component's root is its smallest node.
     """
-    edges = _contracted(pairs.toDF("node", "neighbour"))
-    while not _is_star_forest(edges):
-        edges = _contracted(_small_star(materialize(_large_star(edges))))
-    return edges.withColumnRenamed("neighbour", "root").distinct()
+    edges = _small_star(pairs.toDF("node", "neighbour").mapInArrow(_contract, EDGE_SCHEMA))
+    while not (nodes := _neighbourhoods(edges)).where("smallest < other_root").isEmpty():
+        edges = _small_star(_large_star(edges, nodes))
+    return nodes.where("smallest < node").selectExpr("node", "smallest AS root")
 
 
 def as_stars(edges: pa.Table | pa.RecordBatch) -> pa.Table:
@@ -42,36 +44,45 @@ def as_stars(edges: pa.Table | pa.RecordBatch) -> pa.Table:
     return pa.table({"node": nodes[leaves], "neighbour": nodes[root][leaves]})
 
 
-def _contracted(edges: DataFrame) -> DataFrame:
-    """An equivalent graph in which every edge leads from a larger node to a smaller one."""
-    return materialize(edges.distinct().mapInArrow(_contract, EDGE_SCHEMA))
-
-
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield from as_stars(batch).to_batches()
 
 
-def _with_smallest(edges: DataFrame) -> DataFrame:
-    smallest = F.least(F.min("neighbour"), "node").alias("smallest")
-    return skew.with_group_totals(edges, ["node"], "neighbour", smallest)
+def _neighbourhoods(edges: DataFrame) -> DataFrame:
+    """Each node's ``degree``, and the ``smallest`` and greatest of the roots that edges give it.
+
+    A node that others point at counts as its own root, so the two are equal throughout exactly if
+    the edges form stars.
+    """
+    claims = edges.union(edges.select("neighbour", "neighbour")).groupBy("node")
+    roots = F.min("neighbour").alias("smallest"), F.max("neighbour").alias("other_root")
+    return materialize(claims.agg(*roots, F.count("*").alias("degree")))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node around it."""
-    both_ways = edges.union(edges.select("neighbour", "node"))
-    larger = _with_smallest(both_ways).where("neighbour > node")
-    return larger.selectExpr("neighbour AS node", "smallest AS neighbour").distinct()
+    centres = nodes.selectExpr("node AS neighbour", "smallest", "degree")
+    hubs = skew.Shards(centres, ["neighbour"], skew.THIN_SHARD_ROWS, counted="degree")
+    return hubs.join(edges, centres, "node").selectExpr("node", "smallest AS neighbour")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    """Link each node and its smaller neighbours to the smallest of them."""
-    moved = "IF(neighbour = smallest, node, neighbour) AS node"
-    return _with_smallest(edges).selectExpr(moved, "smallest AS neighbour")
+    """Link each node and its smaller neighbours to the smallest of them.
 
+    Edges lead from the larger node to the smaller, and a contraction has left each node with at
+    most one of them per batch, so no node is hot here.
+    """
+    together = edges.repartition("node").sortWithinPartitions("node")
+    return materialize(together.mapInArrow(_contract_by_node, EDGE_SCHEMA))
 
-def _is_star_forest(edges: DataFrame) -> bool:
-    """Whether no node has two roots, counting a node that others point at as its own."""
-    claims = edges.union(edges.select("neighbour", "neighbour")).groupBy("node")
-    roots = claims.agg(F.min("neighbour").alias("least"), F.max("neighbour").alias("greatest"))
-    return roots.where("least < greatest").isEmpty()
+
+def _contract_by_node(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Contract sorted batches, handing on the edge of a node that may continue in the next one."""
+    held = []
+    for batch in batches:
+        stars = as_stars(pa.Table.from_batches([*held, batch.cast(_ARROW_EDGES)]))
+        continues = pc.equal(stars["node"], batch["node"][-1])
+        held = stars.filter(continues).to_batches()
+        yield from stars.filter(pc.invert(continues)).to_batches()
+    yield from held

@@ -28,17 +28,20 @@ WIDE_SHARD_ROWS = 512
 class Shards:
     """The hot keys of a frame, each with the number of shards to spread it over.
 
-    If the keys have been counted already, ``weight`` names the column that holds the counts.
+    If ``rows`` has one row per key that counts it already, ``counted`` names that column.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], shard_rows: int, weight: str = "1"):
-        self._spread(rows.sparkSession, keys, _heaviest(rows, keys, shard_rows, weight), shard_rows)
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], shard_rows: int, counted: str | None = None
+    ):
+        counts = rows.select(*keys, counted) if counted else rows.groupBy(*keys).count()
+        self._spread(rows.sparkSession, keys, _heaviest(counts, shard_rows), shard_rows)
 
     @classmethod
     def of_each(cls, rows: DataFrame, columns: Sequence[str], shard_rows: int) -> list["Shards"]:
         """The hot values of several columns of one type, found in a single pass."""
         values = rows.select(F.posexplode(F.array(*columns)).alias("place", "value"))
-        heaviest, found = _heaviest(values, ["place", "value"], shard_rows, "1"), []
+        heaviest, found = _heaviest(values.groupBy("place", "value").count(), shard_rows), []
         for place, column in enumerate(columns):
             found.append(cls.__new__(cls))
             own = heaviest.filter(pc.field("place") == place).drop_columns("place")
@@ -116,7 +119,7 @@ def with_tiles(rows: DataFrame, keys: Sequence[str], spread_by: str, block_rows:
     return blocks.selectExpr(*rows.columns, "block", *tile)
 
 
-def _heaviest(rows: DataFrame, keys: Sequence[str], shard_rows: int, weight: str) -> pa.Table:
-    counts = rows.groupBy(*keys).agg(F.expr(f"sum({weight}) AS count"))
-    hot = counts.where(f"count > {shard_rows}")
-    return hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).toArrow()
+def _heaviest(counts: DataFrame, shard_rows: int) -> pa.Table:
+    """The rows whose last column is greatest, if it exceeds ``shard_rows``."""
+    count = F.col(counts.columns[-1])
+    return counts.where(count > shard_rows).orderBy(count.desc()).limit(MAX_HOT_KEYS).toArrow()
