@@ -44,13 +44,21 @@ def key_table(documents: DataFrame) -> DataFrame:
 
 
 def lookup(
-    many: DataFrame, one: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+    many: DataFrame,
+    one: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    counted: str | None = None,
 ) -> DataFrame:
     """Join ``many`` to a frame with one row per key, salting the hottest keys by ``spread_by``.
 
+    They are found by counting ``many``, unless the column ``counted`` of ``one`` has those counts.
     ``one`` is stored first, which leaves adaptive execution free to split milder skew as well.
     """
-    return skew.lookup(many, materialize(one), keys, spread_by, how)
+    one = materialize(one)
+    hot_keys = skew.Shards(one if counted else many, keys, skew.THIN_SHARD_ROWS, counted)
+    return hot_keys.join(many, one, spread_by, how)
 
 
 def with_row_ids(rows: DataFrame) -> DataFrame:

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from riskframe.llm import golay
 from riskframe.llm.batches import offsets_of, runs
 from riskframe.llm.frames import document_key, key_table, keyed_rows, lookup, with_row_ids
-from riskframe.operators import skew
 from riskframe.operators.arrays import flat_values, row_lengths
 from riskframe.operators.components import EDGE_SCHEMA, as_stars, connected_components
 from riskframe.session import materialize
@@ -91,10 +90,9 @@ def near_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> Dat
     if not 0 <= max_distance <= golay.MAX_DISTANCE:
         raise ValueError(f"the keys guarantee distances from 0 to {golay.MAX_DISTANCE} only")
     keyed = fingerprints.mapInArrow(_fuzzy_keys, "key long, fingerprint long")
-    buckets = materialize(keyed.groupBy("key").count().where("count > 1"))
-    hot_buckets = skew.Shards(buckets, ["key"], skew.THIN_SHARD_ROWS, weight="count")
+    buckets = keyed.groupBy("key").count().where("count > 1")
     blocks = (
-        hot_buckets.join(keyed, buckets, "fingerprint")
+        lookup(keyed, buckets, ["key"], "fingerprint", counted="count")
         .withColumn("n_blocks", F.ceil(F.col("count") / BLOCK_FINGERPRINTS))
         .groupBy("key", "n_blocks", F.expr("pmod(hash(fingerprint), n_blocks) AS block"))
         .agg(F.collect_list("fingerprint").alias("members"))
@@ -114,14 +112,17 @@ def _classes(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     signed = fingerprint("text", shingle_words).alias("fingerprint")
     rows = with_row_ids(docs.select(document_key(), signed))
     claim = F.struct(F.isnull("document.doc_id").alias("has_no_id"), "document")
-    distinct = materialize(rows.groupBy("fingerprint").agg(F.min(claim).alias("claim")))
+    totals = F.min(claim).alias("claim"), F.count("*").alias("n_rows")
+    distinct = materialize(rows.groupBy("fingerprint").agg(*totals))
 
     roots = connected_components(near_links(distinct.select("fingerprint"), max_distance))
     rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
-    keepers = rooted.groupBy("root").agg(F.min("claim")["document"].alias("keeper"))
-    keeper_of = lookup(rooted, keepers, ["root"], "fingerprint").select("fingerprint", "keeper")
-    return lookup(rows, keeper_of, ["fingerprint"], "row_id")
+    keeper = F.min("claim")["document"].alias("keeper")
+    keepers = rooted.groupBy("root").agg(keeper, F.count("*").alias("n_members"))
+    keeper_of = lookup(rooted, keepers, ["root"], "fingerprint", counted="n_members")
+    keeper_of = keeper_of.select("fingerprint", "keeper", "n_rows")
+    return lookup(rows, keeper_of, ["fingerprint"], "row_id", counted="n_rows")
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:
