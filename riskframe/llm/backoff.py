@@ -26,7 +26,14 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from riskframe.llm import varints
-from riskframe.llm.batches import hash_words, offsets_of, runs, split_words, text_sizes
+from riskframe.llm.batches import (
+    hash_words,
+    offsets_of,
+    release_memory,
+    runs,
+    split_words,
+    text_sizes,
+)
 from riskframe.llm.frames import whole_text
 from riskframe.operators.arrays import first_value
 from riskframe.session import task_count
@@ -136,19 +143,23 @@ def _summed(blocks: DataFrame, ngrams: DataFrame, score_block: partial) -> DataF
 def _blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs in _gathered(batches, block_bytes):
         for start, stop in runs(text_sizes(docs["text"]) + 1, block_bytes):
-            lowered = pc.ascii_lower(docs["text"][start:stop])
-            vocabulary, words, lengths = split_words(lowered, trim=string.punctuation)
-            # Frequent words get small numbers, which take one byte.
-            by_frequency = np.argsort(-np.bincount(words), kind="stable")
-            numbers = np.argsort(by_frequency).astype(np.int32)[words]
-            block = {
-                "doc_ids": pa.ListArray.from_arrays([0, stop - start], docs["doc_id"][start:stop]),
-                "lengths": [lengths],
-                "n_words": [len(words)],
-                "vocabulary": [hash_words(vocabulary)[by_frequency].tobytes()],
-                "words": varints.pack(numbers, np.array([0, len(words)])),
-            }
-            yield pa.record_batch(block)
+            yield _block(docs[start:stop])
+            release_memory()
+
+
+def _block(docs: pa.RecordBatch) -> pa.RecordBatch:
+    vocabulary, words, lengths = split_words(pc.ascii_lower(docs["text"]), trim=string.punctuation)
+    # Frequent words get small numbers, which take one byte.
+    by_frequency = np.argsort(-np.bincount(words), kind="stable")
+    numbers = np.argsort(by_frequency).astype(np.int32)[words]
+    block = {
+        "doc_ids": pa.ListArray.from_arrays([0, len(docs)], docs["doc_id"]),
+        "lengths": [lengths],
+        "n_words": [len(words)],
+        "vocabulary": [hash_words(vocabulary)[by_frequency].tobytes()],
+        "words": varints.pack(numbers, np.array([0, len(words)])),
+    }
+    return pa.record_batch(block)
 
 
 def _gathered(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -246,16 +257,17 @@ def _score_block(
     scores, longest = np.zeros(len(text)), np.zeros(len(text), np.uint8)
     for n, ends_one, keys in _ngrams(block, order):
         found = answers.filter(pc.field("n") == n).sort_by("part")["counts"].combine_chunks()
-        counts = np.zeros(len(text))
-        counts[ends_one] = _counts(keys, varints.unpack(found)[0], text[ends_one], leave_out)
+        counts = _counts(_ranks(keys), found, text, ends_one, leave_out)
         if n == 1:
             contexts = np.maximum(total - leave_out * lengths, 1.0)[text]
             scores -= np.log10(contexts)
         # What was not seen backs off to the score so far, and what was seen replaces it.
-        scores[ends_one] += math.log10(alpha)
         seen = counts > 0
-        scores[seen] = np.log10(counts[seen] / np.maximum(contexts[seen], counts[seen]))
-        longest[seen], contexts = n, np.roll(counts, 1)
+        np.add(scores, math.log10(alpha), out=scores, where=ends_one)
+        np.divide(counts, contexts, out=contexts, where=seen & (contexts > 0))
+        np.log10(contexts, out=scores, where=seen & (contexts > 0))
+        longest[seen], contexts[1:] = n, counts[:-1]
+        del keys, counts
 
     matches = [np.bincount(text[longest == n], minlength=len(lengths)) for n in range(order + 1)]
     columns = {
@@ -267,14 +279,22 @@ def _score_block(
     return pa.table(columns)
 
 
-def _counts(keys: np.ndarray, found: np.ndarray, text: np.ndarray, leave_out: bool) -> np.ndarray:
-    """Each occurrence's count, from those ``found`` for the distinct keys, less its text's own."""
-    entries = np.unique(keys, return_inverse=True)[1]
-    counts = found[entries]
+def _ranks(keys: np.ndarray) -> np.ndarray:
+    """The place of each key among the distinct ones. The keys are left sorted, to spare a copy."""
+    order, ranks = np.argsort(keys), np.zeros(len(keys), np.int32)
+    keys.sort()
+    ranks[order[1:]] = np.cumsum(keys[1:] != keys[:-1], dtype=np.int32)
+    return ranks
+
+
+def _counts(
+    entries: np.ndarray, found: pa.Array, text: np.ndarray, ends_one: np.ndarray, leave_out: bool
+) -> np.ndarray:
+    """For each word, the count ``found`` for the n-gram that it ends, less its text's own."""
+    totals = varints.unpack(found)[0][entries].view(np.int64)
     if leave_out:
-        is_repeated = (np.bincount(entries) > 1)[entries]
-        in_text = entries[is_repeated] << 32 | text[is_repeated]
-        _, pairs, own = np.unique(in_text, return_inverse=True, return_counts=True)
-        counts[is_repeated] -= (own - 1).astype(np.uint64)[pairs]
-        counts -= 1
+        in_text = _ranks(entries.astype(np.int64) << 32 | text[ends_one])
+        totals -= np.bincount(in_text).astype(np.int32)[in_text]
+    counts = np.zeros(len(text))
+    counts[ends_one] = totals
     return counts

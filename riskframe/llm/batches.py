@@ -71,3 +71,8 @@ def split_words(texts: pa.Array, trim: str = "") -> tuple[pa.Array, np.ndarray,
 def hash_words(words: pa.Array) -> np.ndarray:
     as_bytes = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     return np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes), np.uint64, len(words))
+
+
+def release_memory() -> None:
+    """Give back what Arrow keeps for reuse, since NumPy cannot take it over."""
+    pa.default_memory_pool().release_unused()
