@@ -17,9 +17,9 @@ def whole_text(text: Column | str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
-def text_digest() -> Column:
+def text_digest(text: Column | str = "text") -> Column:
     """128 bits that are equal for equal texts. Null texts share a digest of their own."""
-    digest = F.unhex(F.substring(F.sha2("text", 256), 1, 32))
+    digest = F.unhex(F.substring(F.sha2(text, 256), 1, 32))
     return F.coalesce(digest, F.lit(b"")).alias("digest")
 
 

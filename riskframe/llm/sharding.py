@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.frames import lookup, text_digest, with_row_ids
+from riskframe.llm.frames import lookup, text_digest, whole_text, with_row_ids
 from riskframe.operators.arrays import first_value
 from riskframe.operators.ids import with_positions
 from riskframe.session import materialize, task_count
@@ -29,6 +29,9 @@ LANE_GROUPS_PER_SHARD = 256
 # The most groups that are placed ahead of the lanes. All others are placed in a lane.
 MAX_HEAVY_GROUPS = 50_000
 
+# Splitting a group can even out the shards only if its rows take no more of a shard than this.
+SMALL_ROW_SHARE = 0.05
+
 _MAX_SWEEPS = 8
 _GROUP = ["digest", "copy"]
 _PLACEMENT = "digest binary, copy long, bin int"
@@ -37,13 +40,13 @@ _PLACEMENT = "digest binary, copy long, bin int"
 def measures(n_tokens: Column | None = None) -> list[Column]:
     """What :func:`assign_shards` needs to know of a document: ``digest``, ``size``, ``n_tokens``.
 
-    Equal texts form a group, and so do null texts. The size is the UTF-8 length plus one for a
-    separator. Tokens are words unless another count is given. A null text has no bytes or tokens.
+    Equal texts form a group, and a null text counts as empty. The size is the UTF-8 length plus one
+    for a separator. Tokens are words unless another count is given.
     """
     if n_tokens is None:
         n_tokens = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
     return [
-        text_digest(),
+        text_digest(whole_text()),
         (F.zeroifnull(F.octet_length("text")).cast("long") + 1).alias("size"),
         F.zeroifnull(n_tokens).cast("long").alias("n_tokens"),
     ]
@@ -52,10 +55,11 @@ def measures(n_tokens: Column | None = None) -> list[Column]:
 def assign_shards(measured: DataFrame, n_shards: int) -> DataFrame:
     """Add ``shard`` and ``slot`` to rows that have a ``doc_id`` and the :func:`measures`.
 
-    A group stays in one shard, unless it alone would overfill one; then its rows are placed one by
-    one. Slots count a shard's rows from 0 by ``doc_id``, nulls first, and repeated rows get a slot
-    each. The result does not depend on how the input is partitioned. Other columns are carried
-    along, except that a ``shard`` or ``slot`` is replaced. No rows give no rows.
+    A group stays in one shard, unless it overfills one by the sheer number of its rows; then those
+    are placed one by one. Slots count a shard's rows from 0 by ``doc_id``, nulls first, and
+    repeated rows get a slot each. The result does not depend on how the input is partitioned. Other
+    columns are carried along, except that a ``shard`` or ``slot`` is replaced. No rows give no
+    rows.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
@@ -67,7 +71,8 @@ def assign_shards(measured: DataFrame, n_shards: int) -> DataFrame:
     capacity = np.array([total or 1 for total in totals]) / n_shards
 
     # In each dimension, fewer than n_shards groups can exceed the capacity of a shard.
-    oversized = groups.where((_share(capacity) > 1) & (F.col("n_rows") > 1))
+    share = _share(capacity)
+    oversized = groups.where((share > 1) & (share / F.col("n_rows") <= SMALL_ROW_SHARE))
     if digests := [group.digest for group in oversized.collect()]:
         rows = _with_copies_apart(rows, F.col("digest").isin(digests))
         groups = _groups(rows)

@@ -64,11 +64,12 @@ def test_only_a_group_that_overfills_a_shard_is_split(spark):
 
 def test_odd_rows_are_all_written_with_their_columns(spark, tmp_path):
     docs = documents(spark, ODD_DOCUMENTS, clashing=True)
-    sharding.write_shards(docs, str(tmp_path / "shards"), 3)
+    sharding.write_shards(docs, str(tmp_path / "shards"), 8)
     written = spark.read.parquet(str(tmp_path / "shards"))
     assert in_any_order(written.drop("shard", "slot")) == in_any_order(docs.drop("shard", "slot"))
     assert_gapless(written.select("shard", "slot").toPandas())
-    assert written.where("text IS NULL").select("shard").distinct().count() == 1
+    groups = written.fillna({"text": ""}).select("text", "shard").distinct().toPandas()
+    assert groups.text.is_unique
 
 
 def test_a_null_text_has_size_one_and_no_rows_give_no_rows(spark):
