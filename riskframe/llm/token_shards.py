@@ -58,7 +58,8 @@ def write_token_shards(
         raise FileExistsError(f"{folder.url} already holds token shards")
     folder.create()
     spec = pieces.read_tokenizer(tokenizer_path)
-    tokenizer = spark.sparkContext.broadcast((json.dumps(spec), text_sizes(pieces.token_bytes(spec))))
+    token_sizes = text_sizes(pieces.token_bytes(spec))
+    tokenizer = spark.sparkContext.broadcast((Tokenizer.from_str(json.dumps(spec)), token_sizes))
     order = [F.asc_nulls_last("doc_id"), "digest"]
     texts = docs.select(F.col("doc_id").cast("long"), text_digest(), whole_text().alias("text"))
     ordered = texts.repartitionByRange(task_count(spark), *order).sortWithinPartitions(*order)
@@ -69,19 +70,21 @@ def write_token_shards(
 
 
 class TokenShards:
-    """A folder of :func:`write_token_shards`. Positions count the tokens of the whole corpus from 0."""
+    """A folder of :func:`write_token_shards`. Positions count all its tokens from 0."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark, self._url = spark, Folder(spark, path).url
 
     def files(self) -> DataFrame:
-        """Each ``file`` with the position of its ``start``, its ``n_tokens`` and ``n_documents``."""
+        """Each ``file`` with its ``start`` position, ``n_tokens`` and ``n_documents``."""
         files = self._spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{self._url}/{_MANIFEST}")
         # The window sees one row for each task that wrote files.
         parts = files.groupBy("part").agg(F.sum("n_tokens").alias("total"))
         before = F.sum("total").over(Window.orderBy("part")) - F.col("total")
         files = files.join(parts.select("part", before.alias("before")), "part")
-        return files.selectExpr("file", "before + start_in_part AS start", "n_tokens", "n_documents")
+        return files.selectExpr(
+            "file", "before + start_in_part AS start", "n_tokens", "n_documents"
+        )
 
     def documents(self, packed: bool = False) -> DataFrame:
         """``doc_id``, ``start`` and ``ids``; if ``packed``, as little-endian 32-bit integers."""
@@ -104,7 +107,7 @@ class TokenShards:
         return counts.groupBy("token_id").agg(F.sum("n").alias("occurrences"))
 
     def find_tokens(self, token_ids: Sequence[int]) -> DataFrame:
-        """Each occurrence of the given ids: its ``position``, ``doc_id`` and ``offset`` in there."""
+        """Each occurrence of the given ids: its ``position``, ``doc_id`` and ``offset``."""
         schema = "token_id int, position long, doc_id long, offset long"
         return self._visit(self.files(), partial(_occurrences, sorted(set(token_ids))), schema)
 
@@ -116,16 +119,19 @@ class TokenShards:
 class _LibraryEncoder:
     """Encodes many pieces in one call, and tells their ids apart by the bytes that they cover."""
 
-    def __init__(self, spec: str, token_sizes: np.ndarray):
-        self._tokenizer, self._token_sizes = Tokenizer.from_str(spec), token_sizes
-        self.added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+    def __init__(self, tokenizer: Tokenizer, token_sizes: np.ndarray):
+        self._tokenizer, self._token_sizes = tokenizer, token_sizes
+        self.added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self.largest_id = len(token_sizes) - 1
 
     def __call__(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
         # One string per call keeps the library from starting threads beside Spark's own tasks.
         encoded = (encode([run])[0].ids for run in pieces.rejoined(texts, self.added, _RUN_PIECES))
         ids = np.fromiter(chain.from_iterable(encoded), np.int32)
-        return ids, np.searchsorted(offsets_of(self._token_sizes[ids]), offsets_of(text_sizes(texts)))
+        return ids, np.searchsorted(
+            offsets_of(self._token_sizes[ids]), offsets_of(text_sizes(texts))
+        )
 
 
 def _write_range(
@@ -135,7 +141,8 @@ def _write_range(
     part, written = TaskContext.get().partitionId(), 0
     for number, shard in enumerate(_filled(_encoded(tokenizer, end_id, batches), limit)):
         doc_ids, tokens = zip(*shard)
-        name, lengths = f"part-{part:05}-{number:05}-{uuid.uuid4().hex}.wave", list(map(len, tokens))
+        lengths = list(map(len, tokens))
+        name = f"part-{part:05}-{number:05}-{uuid.uuid4().hex}.wave"
         with files.open_output_stream(f"{folder}/{name}", buffer_size=1 << 20) as sink:
             wavelet.write_shard(sink, np.concatenate(tokens), doc_ids, lengths)
         entry = {"file": [name], "part": np.int32([part]), "start_in_part": [written]}
@@ -147,10 +154,9 @@ def _encoded(
     tokenizer: Broadcast, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple[int | None, np.ndarray]]:
     """The id and the tokens of each document."""
-    spec, token_sizes = tokenizer.value
-    kind, encode = np.min_scalar_type(max(len(token_sizes) - 1, end_id)), None
+    encode = _LibraryEncoder(*tokenizer.value)
+    kind = np.min_scalar_type(max(encode.largest_id, end_id))
     for batch in batches:
-        encode = encode or _LibraryEncoder(spec, token_sizes)
         doc_ids = iter(batch["doc_id"].to_pylist())
         for ids in pieces.encode_by_pieces([batch["text"]], encode, encode.added):
             lengths = row_lengths(ids)
@@ -193,10 +199,11 @@ def _documents(packed: bool, shard: wavelet.Shard, entry: dict) -> Iterator[dict
     for first, stop in runs(np.diff(shard.doc_starts), _TOKENS_PER_BATCH):
         starts = shard.doc_starts[first : stop + 1]
         ids, offsets = tokens[starts[0] : starts[-1]].astype("<i4"), starts - starts[0]
+        lists = binary_array(ids, offsets * ids.itemsize) if packed else list_array(ids, offsets)
         yield {
             "doc_id": shard.doc_ids[first:stop],
             "start": entry["start"] + starts[:-1],
-            "ids": binary_array(ids, offsets * ids.itemsize) if packed else list_array(ids, offsets),
+            "ids": lists,
         }
 
 
