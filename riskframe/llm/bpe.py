@@ -219,7 +219,7 @@ def _shared_spellings(spark: SparkSession, spec: dict):
 
 def _decode(ids: pa.ListArray, spellings: pa.BinaryArray) -> pa.StringArray:
     unknown, lengths, texts = len(spellings) - 1, row_lengths(ids), []
-    for start, stop in runs(lengths, pieces.OUTPUT_BYTES):
+    for start, stop in runs(lengths, pieces.SLICE_BYTES):
         flat = ids[start:stop].flatten().fill_null(-1).to_numpy()
         known = np.where((flat >= 0) & (flat < unknown), flat, unknown)
         data, offsets = byte_view(spellings.take(known))

@@ -15,16 +15,23 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from riskframe.llm.batches import binary_array, byte_view, list_array, runs, text_blocks
+from riskframe.llm.batches import (
+    binary_array,
+    byte_view,
+    list_array,
+    release_memory,
+    runs,
+    text_blocks,
+)
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # Tokenizer files are broadcast, and so are refused beyond this size.
 MAX_TOKENIZER_BYTES = 64 << 20
 
-# The text whose distinct pieces are found together, and the text whose ids are returned together.
+# The text whose distinct pieces are found together, and the text that is worked on at once.
 BLOCK_BYTES = 32 << 20
-OUTPUT_BYTES = 1 << 20
+SLICE_BYTES = 1 << 20
 PIECES_PER_CALL = 20_000
 
 # Takes pieces in sorted order; returns their ids end to end, and where each piece's ids start.
@@ -77,7 +84,9 @@ def added_tokens(spec: dict) -> dict[str, int]:
 def token_bytes(spec: dict) -> pa.BinaryArray:
     """The bytes of every token, by id."""
     alphabet = byte_alphabet()
-    spelled = {id_: bytes(map(alphabet.get, token)) for token, id_ in spec["model"]["vocab"].items()}
+    spelled = {
+        id_: bytes(map(alphabet.get, token)) for token, id_ in spec["model"]["vocab"].items()
+    }
     spelled |= {id_: content.encode() for content, id_ in added_tokens(spec).items()}
     return pa.array([spelled.get(id_, b"") for id_ in range(max(spelled) + 1)], pa.binary())
 
@@ -89,19 +98,17 @@ def encode_by_pieces(
     protected = [token.encode() for token in added]
     for texts in text_blocks(batches, BLOCK_BYTES):
         data, text_starts = byte_view(texts)
-        cuts = _cuts(data, text_starts, protected)
-        first_piece = np.searchsorted(cuts, text_starts)
-        pieces = binary_array(data, cuts).dictionary_encode()
-        del cuts
+        pieces, first_piece = _pieces(data, text_starts, protected)
+        release_memory()
         ids_of_piece = _encode_distinct(pieces.dictionary.cast(pa.string()), encode)
-        for start, stop in runs(np.diff(text_starts), OUTPUT_BYTES):
+        for start, stop in runs(np.diff(text_starts), SLICE_BYTES):
             firsts = first_piece[start : stop + 1]
             packed, starts = byte_view(ids_of_piece.take(pieces.indices[firsts[0] : firsts[-1]]))
             yield list_array(packed.view(np.int32), starts[firsts - firsts[0]] // _ID_BYTES)
 
 
 def rejoined(pieces: pa.StringArray, added: Iterable[str], run_pieces: int) -> list[str]:
-    """The pieces as far fewer strings that encode to the same ids: joined wherever a cut is safe."""
+    """The pieces joined wherever a cut is safe: far fewer strings that give the same ids."""
     data, starts = byte_view(pieces)
     is_safe = np.isin(starts, _cuts(data, starts[[0, -1]], [token.encode() for token in added]))
     # Only a cut before a space is sure to stay one whatever the piece before it ends with.
@@ -110,6 +117,20 @@ def rejoined(pieces: pa.StringArray, added: Iterable[str], run_pieces: int) -> l
     return binary_array(data, starts[~is_safe]).cast(pa.string()).to_pylist()
 
 
+def _pieces(
+    data: np.ndarray, text_starts: np.ndarray, protected: list[bytes]
+) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The pieces of some texts, and the number of each text's first one."""
+    cuts = []
+    for start, stop in runs(np.diff(text_starts), SLICE_BYTES):
+        low, starts = text_starts[start], text_starts[start : stop + 1]
+        cuts.append(np.int32(low + _cuts(data[low : starts[-1]], starts - low, protected)[:-1]))
+    cuts = np.concatenate([*cuts, [len(data)]], dtype=np.int32)
+    return binary_array(data, cuts).dictionary_encode(), np.searchsorted(
+        cuts, np.int32(text_starts)
+    )
+
+
 def _cuts(data: np.ndarray, text_starts: np.ndarray, protected: list[bytes]) -> np.ndarray:
     """Cut between texts, before the last character of a space, and between a letter and a stop."""
 
