@@ -20,7 +20,7 @@ from riskframe.llm.batches import offsets_of, runs
 from riskframe.llm.frames import document_key, key_table, keyed_rows, lookup, with_row_ids
 from riskframe.operators.arrays import flat_values, row_lengths
 from riskframe.operators.components import EDGE_SCHEMA, as_stars, connected_components
-from riskframe.session import materialize
+from riskframe.session import materialize, task_count
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -89,7 +89,9 @@ def near_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> Dat
     """Edges that connect a column of distinct fingerprints as all their near pairs would."""
     if not 0 <= max_distance <= golay.MAX_DISTANCE:
         raise ValueError(f"the keys guarantee distances from 0 to {golay.MAX_DISTANCE} only")
-    keyed = fingerprints.mapInArrow(_fuzzy_keys, "key long, fingerprint long")
+    # Few bytes become many keys here, so the tasks must not be merged for being small.
+    spread = fingerprints.repartition(task_count(fingerprints.sparkSession), fingerprints[0])
+    keyed = spread.mapInArrow(_fuzzy_keys, "key long, fingerprint long")
     buckets = keyed.groupBy("key").count().where("count > 1")
     blocks = (
         lookup(keyed, buckets, ["key"], "fingerprint", counted="count")
