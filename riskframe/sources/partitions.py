@@ -3,12 +3,12 @@
 A day's bars then fall into one period, and one symbol's history into one group.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.schemas import Table
+from riskframe.session import task_count
 
-# A new table gets a group for each task of the session, up to this many.
 MAX_KEY_GROUPS = 1_024
 
 _GROUP, _PERIOD = 0, 1
@@ -16,13 +16,18 @@ _COLUMN = "part"
 _SEPARATOR = "_"
 
 
-def write(table: Table, key_groups: int, rows: DataFrame, folder: str) -> None:
+def key_groups(spark: SparkSession) -> int:
+    """The groups of a table that is written from scratch: one for each task of the session."""
+    return min(task_count(spark), MAX_KEY_GROUPS)
+
+
+def write(table: Table, n_groups: int, rows: DataFrame, folder: str) -> None:
     """Write a new folder; for a partitioned table, with a subfolder for each partition."""
     if not table.is_partitioned:
         ordered = rows.sortWithinPartitions(*table.file_order) if table.file_order else rows
         ordered.write.parquet(folder)
         return
-    name = F.concat_ws(_SEPARATOR, *_coordinates(table, key_groups))
+    name = F.concat_ws(_SEPARATOR, *_coordinates(table, n_groups))
     gathered = rows.withColumn(_COLUMN, name).hint("rebalance", _COLUMN)
     ordered = gathered.sortWithinPartitions(_COLUMN, *table.file_order)
     ordered.write.partitionBy(_COLUMN).parquet(folder)
@@ -32,20 +37,20 @@ def name_of(subfolder: str) -> str:
     return subfolder.rpartition(f"/{_COLUMN}=")[2]
 
 
-def reached(table: Table, key_groups: int, rows: DataFrame, names: set[str]) -> set[str]:
+def reached(table: Table, n_groups: int, rows: DataFrame, names: set[str]) -> set[str]:
     """Those of the partitions ``names`` that ``rows`` fall into, as far as their columns tell."""
     if not names:
         return names
     sources = {_GROUP: table.grouped_by, _PERIOD: table.dated_by}
     known = [axis for axis, column in sources.items() if column is None or column in rows.columns]
-    coordinates = _coordinates(table, key_groups)
+    coordinates = _coordinates(table, n_groups)
     # Groups and the calendar bound the number of places, however many rows there are.
     places = set(map(tuple, rows.select(*(coordinates[a] for a in known)).distinct().collect()))
     return {name for name in names if tuple(name.split(_SEPARATOR)[a] for a in known) in places}
 
 
-def _coordinates(table: Table, key_groups: int) -> list[Column]:
+def _coordinates(table: Table, n_groups: int) -> list[Column]:
     key, date = table.grouped_by, table.dated_by
-    group = f"pmod(xxhash64(CAST({key} AS {table.columns[key]})), {key_groups})" if key else "'all'"
+    group = f"pmod(xxhash64(CAST({key} AS {table.columns[key]})), {n_groups})" if key else "'all'"
     period = f"coalesce(year({date}) || 'Q' || quarter({date}), 'undated')" if date else "'all'"
     return [F.expr(f"STRING({group})").alias("key_group"), F.expr(period).alias("period")]

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.schemas import Table
-from riskframe.session import task_count
 from riskframe.sources import partitions
 from riskframe.sources.buckets import read_bucketed, write_bucketed
 from riskframe.sources.files import Folder
@@ -131,8 +130,9 @@ class Store:
             entry.update(theirs, partitions=listed)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the table's whole content. Returns them as read back."""
+        """Make ``rows`` the table's whole content, partitioned anew. Returns them as read back."""
         with self._editing(table) as (draft, entry):
+            entry["key_groups"] = partitions.key_groups(self.spark)
             draft._swap(table, entry, set(entry["partitions"]), rows)
             return draft.read(table)
 
@@ -223,7 +223,7 @@ class Store:
     @contextmanager
     def _editing(self, table: Table) -> Iterator[tuple["Store", dict]]:
         with self.transaction() as draft:
-            key_groups = min(task_count(self.spark), partitions.MAX_KEY_GROUPS)
+            key_groups = partitions.key_groups(self.spark)
             empty = {"partitions": {}, "key_groups": key_groups, "spark_buckets": 0, "last_id": 0}
             yield draft, draft._state["tables"].setdefault(table.name, empty)
 
