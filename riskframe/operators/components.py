@@ -26,7 +26,9 @@ def connected_components(pairs: DataFrame) -> DataFrame:
 
     A component's root is its smallest node.
     """
-    edges = _small_star(pairs.toDF("node", "neighbour").mapInArrow(_contract, EDGE_SCHEMA))
+    # A retried task must contract the same batches, or a shuffle could mix two sets of stars.
+    ordered = pairs.toDF("node", "neighbour").sortWithinPartitions("neighbour", "node")
+    edges = _small_star(ordered.mapInArrow(_contract, EDGE_SCHEMA))
     while not (nodes := _neighbourhoods(edges)).where("smallest < other_root").isEmpty():
         edges = _small_star(_large_star(edges, nodes))
     return nodes.where("smallest < node").selectExpr("node", "smallest AS root")

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.session import task_count
@@ -28,32 +28,37 @@ WIDE_SHARD_ROWS = 512
 class Shards:
     """The hot keys of a frame, each with the number of shards to spread it over.
 
-    If ``rows`` has one row per key that counts it already, ``counted`` names that column.
+    They are found by counting ``rows``, unless its column ``counted`` holds each key's count
+    already, or ``hot`` lists them with their counts.
     """
 
     def __init__(
-        self, rows: DataFrame, keys: Sequence[str], shard_rows: int, counted: str | None = None
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        shard_rows: int,
+        counted: str | None = None,
+        hot: pa.Table | None = None,
     ):
-        counts = rows.select(*keys, counted) if counted else rows.groupBy(*keys).count()
-        self._spread(rows.sparkSession, keys, _heaviest(counts, shard_rows), shard_rows)
+        if hot is None:
+            counts = rows.select(*keys, counted) if counted else rows.groupBy(*keys).count()
+            hot = _heaviest(counts, shard_rows)
+        self.keys = list(keys)
+        self._n_shards = f"least(ceil(coalesce(hot_rows, 1) / {shard_rows}), {MAX_SHARDS})"
+        self._hot = None
+        if hot.num_rows:
+            named = hot.rename_columns([*keys, "hot_rows"])
+            self._hot = F.broadcast(rows.sparkSession.createDataFrame(named))
 
     @classmethod
     def of_each(cls, rows: DataFrame, columns: Sequence[str], shard_rows: int) -> list["Shards"]:
         """The hot values of several columns of one type, found in a single pass."""
         values = rows.select(F.posexplode(F.array(*columns)).alias("place", "value"))
-        heaviest, found = _heaviest(values.groupBy("place", "value").count(), shard_rows), []
-        for place, column in enumerate(columns):
-            found.append(cls.__new__(cls))
-            own = heaviest.filter(pc.field("place") == place).drop_columns("place")
-            found[-1]._spread(rows.sparkSession, [column], own, shard_rows)
-        return found
-
-    def _spread(self, spark: SparkSession, keys: Sequence[str], hot: pa.Table, shard_rows: int):
-        self.keys = list(keys)
-        self._n_shards = f"least(ceil(coalesce(hot_rows, 1) / {shard_rows}), {MAX_SHARDS})"
-        self._hot = None
-        if hot.num_rows:
-            self._hot = F.broadcast(spark.createDataFrame(hot.rename_columns([*keys, "hot_rows"])))
+        hot = _heaviest(values.groupBy("place", "value").count(), shard_rows)
+        return [
+            cls(rows, [column], shard_rows, hot=hot.filter(pc.field("place") == n).drop("place"))
+            for n, column in enumerate(columns)
+        ]
 
     @property
     def columns(self) -> list[str]:
