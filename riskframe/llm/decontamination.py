@@ -5,11 +5,12 @@ similarity of such a pair is tiny, so MinHash has to be tuned to the sizes of th
 done by partitioning them by size (Zhu et al., "LSH Ensemble", 2016).
 
 Items fall into partitions by powers of two of their size. A partition's largest size fixes the
-length of its sketches, the smallest hashes of each item: long enough that a document which contains
-the item must have several of them. The largest hash in those sketches is the partition's ceiling. A
-document's sketch is its own smallest hashes, up to the highest ceiling among the partitions that it
-is long enough to contain. Pairs whose sketches meet often enough are verified on the shingles
-themselves. Unlike a banded search, this cannot miss a pair.
+length of its sketches, which hold the smallest hashes of each item, unshared ones first: long
+enough that a document which contains the item must have several of them. The largest hash in those
+sketches is the partition's ceiling. A document's sketch is its own smallest hashes, up to the
+highest ceiling among the partitions that it is long enough to contain. Pairs whose sketches meet
+often enough are verified on the shingles themselves. Unlike a banded search, this cannot miss a
+pair.
 """
 
 from pyspark.sql import DataFrame

@@ -126,9 +126,8 @@ def _pieces(
         low, starts = text_starts[start], text_starts[start : stop + 1]
         cuts.append(np.int32(low + _cuts(data[low : starts[-1]], starts - low, protected)[:-1]))
     cuts = np.concatenate([*cuts, [len(data)]], dtype=np.int32)
-    return binary_array(data, cuts).dictionary_encode(), np.searchsorted(
-        cuts, np.int32(text_starts)
-    )
+    first_piece = np.searchsorted(cuts, np.int32(text_starts))
+    return binary_array(data, cuts).dictionary_encode(), first_piece
 
 
 def _cuts(data: np.ndarray, text_starts: np.ndarray, protected: list[bytes]) -> np.ndarray:

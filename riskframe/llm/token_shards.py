@@ -129,9 +129,8 @@ class _LibraryEncoder:
         # One string per call keeps the library from starting threads beside Spark's own tasks.
         encoded = (encode([run])[0].ids for run in pieces.rejoined(texts, self.added, _RUN_PIECES))
         ids = np.fromiter(chain.from_iterable(encoded), np.int32)
-        return ids, np.searchsorted(
-            offsets_of(self._token_sizes[ids]), offsets_of(text_sizes(texts))
-        )
+        token_starts = offsets_of(self._token_sizes[ids])
+        return ids, np.searchsorted(token_starts, offsets_of(text_sizes(texts)))
 
 
 def _write_range(
