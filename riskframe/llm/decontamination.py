@@ -16,7 +16,9 @@ pair.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.llm import bloom
 from riskframe.llm.frames import document_key, key_table, keyed_rows, lookup, whole_text
+from riskframe.operators import skew
 from riskframe.session import materialize
 
 SHINGLE_WORDS = 5
@@ -26,7 +28,8 @@ THRESHOLD = 0.8
 # item happens to use then makes no candidate.
 SPARE_HASHES = 3
 
-# Indexes of up to this many hashes are broadcast; larger ones are joined by a shuffle.
+# Indexes of up to this many hashes are broadcast. For a larger one a Bloom filter is, and only the
+# shingles that pass it are shuffled.
 MAX_BROADCAST_HASHES = 1_000_000
 
 
@@ -120,8 +123,8 @@ def _candidates(docs: DataFrame, items: DataFrame, threshold: float, width: int)
         in_sketch |= is_long_enough & (F.col("hash") <= partition.ceiling)
 
     index = sketches.select("item", "least_hits", F.explode("sketch").alias("hash"))
-    index = _if_small(index, sum(partition.n_hashes for partition in partitions))
-    hits = _shingles(docs, width).where(in_sketch).join(index, "hash")
+    probes = _shingles(docs, width).where(in_sketch).select("document", "hash")
+    hits = _probed(probes, index, sum(partition.n_hashes for partition in partitions), "inner")
     pairs = hits.groupBy("document", "item", "least_hits")
     counted = pairs.agg(F.count_distinct("hash").alias("hits"))
     return counted.where("hits >= least_hits").select("document", "item")
@@ -130,16 +133,23 @@ def _candidates(docs: DataFrame, items: DataFrame, threshold: float, width: int)
 def _verified(docs: DataFrame, items: DataFrame, candidates: DataFrame, width: int) -> DataFrame:
     """Count, for each candidate pair, the item's shingles that the document has word for word."""
     n_hashes = items.agg(F.zeroifnull(F.sum("item_shingles"))).first()[0]
-    item_hashes = _if_small(items.select(F.explode("set.hash").alias("hash")), n_hashes)
+    item_hashes = items.select(F.explode("set.hash").alias("hash")).distinct()
     suspects = docs.join(key_table(candidates), "document", "left_semi")
-    present = _shingles(suspects, width).join(item_hashes, "hash", "left_semi")
-    present = present.select("document", "shingle").distinct()
+    probes = _shingles(suspects, width).drop("n_shingles")
+    present = _probed(probes, item_hashes, n_hashes, "left_semi").drop("hash").distinct()
 
-    wanted = candidates.join(items, "item").withColumn("shingle", F.explode("set.shingle"))
+    # An item can have leaked into a large share of the corpus.
+    hot_items = skew.Shards(candidates, ["item"], skew.WIDE_SHARD_ROWS)
+    wanted = hot_items.join(candidates, items, "document")
+    wanted = wanted.withColumn("shingle", F.explode("set.shingle"))
     shared = wanted.join(present, ["document", "shingle"], "left_semi")
     counts = shared.groupBy("document", "item", "item_shingles", "needed")
     return counts.agg(F.count("*").alias("shared_shingles")).where("shared_shingles >= needed")
 
 
-def _if_small(index: DataFrame, n_hashes: int) -> DataFrame:
-    return F.broadcast(index) if n_hashes <= MAX_BROADCAST_HASHES else index
+def _probed(probes: DataFrame, index: DataFrame, n_hashes: int, how: str) -> DataFrame:
+    """Join documents' shingles by ``hash`` to an index of at most ``n_hashes`` rows."""
+    if n_hashes <= MAX_BROADCAST_HASHES:
+        return probes.join(F.broadcast(index), "hash", how)
+    likely = materialize(bloom.might_match(probes, index, "hash", n_hashes).distinct())
+    return lookup(likely, index, ["hash"], "document", how)

@@ -7,6 +7,7 @@ from fractions import Fraction
 import pytest
 
 from riskframe.llm import decontamination
+from riskframe.operators import skew
 from tests.llm.support import ODD_DOCUMENTS, documents, in_any_order, prose, with_clashing_columns
 
 
@@ -57,6 +58,23 @@ def test_no_pair_is_missed_around_the_threshold(spark, monkeypatch, threshold, b
     assert in_any_order(found) == in_any_order(expected)
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 10**6])
+def test_an_item_in_a_third_of_the_corpus_is_found_everywhere(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_HASHES", broadcast_limit)
+    monkeypatch.setattr(skew, "THIN_SHARD_ROWS", 10)
+    monkeypatch.setattr(skew, "WIDE_SHARD_ROWS", 10)
+    items = [(n, prose(500 + n, 25)) for n in range(4)]
+    leaks = [items[0][1], items[1][1][:60], ""]
+    docs = [(n, f"{prose(n, 40)} {leaks[n % 3]} {leaks[n % 3]}") for n in range(180)]
+    docs += [(None, items[0][1]), (999, items[2][1])]
+
+    found = decontamination.find_contamination(documents(spark, docs), items_of(spark, items))
+
+    expected = plain_pairs(docs, items, "0.8")
+    assert len(expected) == 62
+    assert in_any_order(found) == in_any_order(expected)
+
+
 def test_only_the_contaminated_rows_of_an_id_are_dropped(spark):
     leak = prose(1, 30)
     docs = documents(spark, [*ODD_DOCUMENTS, (11, leak), (None, f"see {leak}")], clashing=True)
