@@ -15,6 +15,10 @@ from riskframe.sources.files import open_with_arrow
 # Query parameters that say where a visitor came from, and do not change the page.
 TRACKING_PARAMETER = "(?i)^(utm_[a-z]+|gclid|fbclid|msclkid)(=|$)"
 
+# The escapes of letters, digits and "-._~", which mean the same as those characters.
+_NEEDLESS_ESCAPE = "(?i)^%(2[DE]|3[0-9]|[46][1-9A-F]|[57][0-9A]|5F|7E)"
+_ESCAPE = "%[0-9A-Fa-f]{2}"
+
 _BLANK_LINE = "\r\n\r\n"
 _BATCH_BYTES = 8 << 20
 
@@ -36,36 +40,41 @@ def parse_records(records: DataFrame) -> DataFrame:
 
     Returns ``record_id``, ``record_type``, ``url``, ``captured_at``, ``profile``, ``truncated``,
     ``status``, ``headers`` and ``payload``. Header names are in lower case, and repeated headers
-    are joined by commas. What is absent or unreadable is null, so a null record gives a row of
-    nulls.
+    are joined by commas. HTTP lines may end in a bare line feed, as some servers send them. The
+    payload ends where the record's length says, and a record that falls short of that length is
+    ``truncated``. What is absent or unreadable is null, so a null record gives a row of nulls.
     """
-
     # Only functions that count bytes are used, since a payload need not be text.
-    def after(head: Column, whole: Column) -> Column:
-        return F.substr(whole.cast("binary"), F.octet_length(head) + len(_BLANK_LINE) + 1)
-
-    record = F.col("record").cast("string")
-    warc_head, both_heads = (F.substring_index(record, _BLANK_LINE, n) for n in (1, 2))
-    parts = records.select(
-        F.make_valid_utf8(warc_head).alias("warc"),
-        F.make_valid_utf8(after(warc_head, both_heads).cast("string")).alias("http"),
-        after(both_heads, record).alias("payload"),
-    )
+    record = F.col("record").cast("binary")
+    warc_head = F.substring_index(record.cast("string"), _BLANK_LINE, 1)
+    block = F.substr(record, F.octet_length(warc_head) + len(_BLANK_LINE) + 1)
+    parts = records.select(F.make_valid_utf8(warc_head).alias("warc"), block.alias("block"))
+
+    http_head = F.col("block")
+    for blank_line in ("\n\r\n", "\n\n"):
+        before = F.substring_index(http_head.cast("string"), blank_line, 1)
+        http_head = F.substr(http_head, F.lit(1), F.octet_length(before) + len(blank_line))
+    http = F.make_valid_utf8(http_head.cast("string"))
+    parts = parts.withColumns({"http": http, "head_bytes": F.octet_length(http_head)})
 
     def field(name: str) -> Column:
         return F.nullif(F.trim(F.regexp_extract("warc", f"(?i)\n{name}:([^\r\n]*)", 1)), F.lit(""))
 
-    is_http = F.col("http").startswith("HTTP/")
+    is_http, held = F.col("http").startswith("HTTP/"), F.octet_length("block")
+    declared = F.regexp_extract("warc", r"(?i)\nContent-Length:[ \t]*(\d+)", 1).try_cast("long")
+    payload_bytes = (F.least(declared, held) - F.col("head_bytes")).cast("int")
+    payload = F.substr("block", F.col("head_bytes") + 1, payload_bytes)
+    cut_short = F.when(held < declared, "unspecified")
     return parts.select(
         field("WARC-Record-ID").alias("record_id"),
         F.lower(field("WARC-Type")).alias("record_type"),
         F.btrim(field("WARC-Target-URI"), F.lit("<>")).alias("url"),
         field("WARC-Date").try_cast("timestamp").alias("captured_at"),
         F.btrim(field("WARC-Profile"), F.lit("<>")).alias("profile"),
-        field("WARC-Truncated").alias("truncated"),
+        F.coalesce(field("WARC-Truncated"), cut_short).alias("truncated"),
         F.regexp_extract("http", r"^HTTP/\S+ +(\d{3})", 1).try_cast("int").alias("status"),
         F.when(is_http, _header_map(F.col("http"))).alias("headers"),
-        F.when(is_http, F.col("payload")).alias("payload"),
+        F.when(is_http, payload).alias("payload"),
     )
 
 
@@ -74,19 +83,49 @@ def with_canonical_url(rows: DataFrame, url: str = "url") -> DataFrame:
 
     As in the indexes of web archives, it has no HTTP scheme, user, ``www.``, default port or
     fragment. The host is in lower case, an empty path is ``/``, and the query is sorted and rid of
-    tracking parameters. It is null where there is no host.
+    tracking parameters. Escapes and the segments ``.`` and ``..`` are normalised as in RFC 3986,
+    section 6.2.2. It is null where there is no host.
     """
     pattern = r"^\s*([A-Za-z][A-Za-z0-9+.-]*://)(?:[^/?#]*@)?([^/?#]*)([^?#]*)\??([^#]*)"
-    text = whole_text(url)
-    scheme, host, path, query = (F.regexp_extract(text, pattern, n) for n in range(1, 5))
+    rows = rows.withColumn("canonical_url", _with_plain_escapes(whole_text(url)))
+    scheme, host, path, query = (F.regexp_extract("canonical_url", pattern, n) for n in range(1, 5))
     usual = r"^(?:http://(?:www\.)?(.*?)\.?(?::80)?|https://(?:www\.)?(.*?)\.?(?::443)?)$"
     site = F.regexp_replace(F.lower(F.concat(scheme, host)), usual, "$1$2")
     parameters = F.filter(F.split(query, "&"), lambda p: (p != "") & ~p.rlike(TRACKING_PARAMETER))
     query = F.nullif(F.array_join(F.sort_array(parameters), "&"), F.lit(""))
-    canonical = F.concat_ws("?", F.concat(site, F.when(path == "", "/").otherwise(path)), query)
+    canonical = F.concat_ws("?", F.concat(site, _resolved_path(path)), query)
     return rows.withColumn("canonical_url", F.when(host != "", canonical))
 
 
+def _with_plain_escapes(url: Column) -> Column:
+    """Needless escapes decoded, and the others in upper case."""
+
+    def normalised(part: Column) -> Column:
+        escape, rest = F.left(part, F.lit(3)), F.substr(part, F.lit(4))
+        character = F.unhex(F.right(escape, F.lit(2))).cast("string")
+        return (
+            F.when(part.rlike(_NEEDLESS_ESCAPE), F.concat(character, rest))
+            .when(escape.rlike(_ESCAPE), F.concat(F.upper(escape), rest))
+            .otherwise(part)
+        )
+
+    parts = F.transform(F.split(url, f"(?={_ESCAPE})"), normalised)
+    return F.when(url.contains("%"), F.array_join(parts, "")).otherwise(url)
+
+
+def _resolved_path(path: Column) -> Column:
+    """The path with its dot segments followed, and ``/`` for an empty one."""
+
+    def followed(kept: Column, segment: Column) -> Column:
+        above = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1)))
+        below = F.array_append(kept, segment)
+        return F.when(segment == "..", above).when(segment == ".", kept).otherwise(below)
+
+    segments = F.split(F.regexp_replace(path, r"(/\.\.?)\z", "$1/"), "/")
+    resolved = F.array_join(F.aggregate(segments, F.array().cast("array<string>"), followed), "/")
+    return F.when(path.contains("/."), resolved).otherwise(F.regexp_replace(path, r"^\z", "/"))
+
+
 def _header_map(head: Column) -> Column:
     def with_line(headers: Column, line: Column) -> Column:
         name = F.substring_index(line, ":", 1)

@@ -3,6 +3,7 @@
 import datetime as dt
 import gzip
 import random
+from urllib.parse import quote
 
 import pytest
 
@@ -67,6 +68,11 @@ def test_canonical_urls(spark):
         "http://a.test:80/Path/?gclid=1": "a.test/Path/",
         "http://a.test:443/": "a.test:443/",
         "ftp://a.test/x": "ftp://a.test/x",
+        "http://%41.test/%7ejo%2fe%c3%a9?%61=%3d": "a.test/~jo%2Fe%C3%A9?a=%3D",
+        "http://a.test/100%/%zz%2541%4": "a.test/100%/%zz%2541%4",
+        "http://a.test/a/./b/../../c//.d/..e": "a.test/c//.d/..e",
+        "http://a.test/../a/b/%2e%2E?to=/../x": "a.test/a/?to=/../x",
+        "http://a.test/..": "a.test/",
         "a.test/x": None,
         None: None,
     }
@@ -74,6 +80,33 @@ def test_canonical_urls(spark):
     assert dict(warc.with_canonical_url(urls).collect()) == expected
 
 
+def test_exactly_the_needless_escapes_are_decoded(spark):
+    expected = {f"http://a/x%{n:02x}": f"a/x{quote(bytes([n]), safe='')}" for n in range(256)}
+    urls = spark.createDataFrame(zip(expected), "url string")
+    assert dict(warc.with_canonical_url(urls).collect()) == expected
+
+
+@pytest.mark.parametrize("blank_line", [b"\r\n\r\n", b"\n\n", b"\n\r\n", b"\r\n\n"])
+def test_payloads_are_exact_whatever_ends_the_http_lines(spark, blank_line):
+    payloads = [b"", b"\r\nETag: body\r\n\r\n\xff", b"\n\nETag: body"]
+    blocks = [b"HTTP/1.0 200 OK\nETag: head" + blank_line + payload for payload in payloads]
+    records = [b"WARC/1.1\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n" % (len(b), b) for b in blocks]
+    parsed = warc.parse_records(spark.createDataFrame(zip(records), "record binary"))
+    assert parsed.select("status", "headers", "truncated", "payload").collect() == [
+        (200, {"etag": "head"}, None, payload) for payload in payloads
+    ]
+
+
+def test_a_record_shorter_than_its_length_is_no_original(spark):
+    records = [
+        record("whole", "http://a.test/%7Ex", 1, payload=b"first"),
+        record("cut", "http://a.test/~x", 2, payload=b"second")[:-1],
+        record("revisit", "http://a.test/y/../~x", 3, 304),
+    ]
+    found = resolved(spark, records).select("original_id", "payload")
+    assert found.collect() == [("whole", b"first")]
+
+
 def test_validators_decide_the_outcome(spark):
     strong, weak, other, date, later = 'ETag: "1"', 'ETag: W/"1"', 'ETag: "2"', *(
         f"Last-Modified: Mon, 0{day} Dec 2025 00:00:00 GMT" for day in (1, 8)
