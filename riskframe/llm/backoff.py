@@ -22,7 +22,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm import varints
@@ -54,6 +54,7 @@ KEY_BITS = 60
 _BLOCK = "doc_ids array<long>, lengths array<long>, n_words long, vocabulary binary, words binary"
 _NGRAMS = "n int, part int, block long, keys binary, counts binary"
 _ANSWERS = "n int, part int, block long, counts binary"
+_SETTINGS = "order int, n_partitions int, n_words long"
 _SCORES = "doc_id long, n_words long, log10_score double, matches array<long>"
 
 
@@ -67,7 +68,7 @@ class NgramCounts(NamedTuple):
 
 
 def count_ngrams(docs: DataFrame, order: int = ORDER) -> NgramCounts:
-    """Count all n-grams of all texts, up to ``order`` words long. Store ``table`` to reuse them.
+    """Count all n-grams of all texts, up to ``order`` words long. Save the counts to reuse them.
 
     Words are split at ASCII white space, lose the ASCII punctuation at their ends, and have A to Z
     lower-cased. No n-gram spans two rows, and repeated rows count again.
@@ -79,6 +80,28 @@ def count_ngrams(docs: DataFrame, order: int = ORDER) -> NgramCounts:
     return NgramCounts(table, order, n_partitions, n_words)
 
 
+def save_counts(counts: NgramCounts, path: str) -> NgramCounts:
+    """Write a model to a new folder, and return it as read back.
+
+    The settings go last, so a folder whose writing was interrupted cannot be loaded.
+    """
+    spark, settings = counts.table.sparkSession, (counts.order, counts.n_partitions, counts.n_words)
+    counts.table.write.parquet(f"{path}/table")
+    spark.createDataFrame([settings], _SETTINGS).coalesce(1).write.parquet(f"{path}/settings")
+    return load_counts(spark, path)
+
+
+def load_counts(spark: SparkSession, path: str) -> NgramCounts:
+    """The model in a folder of :func:`save_counts`."""
+    settings = spark.read.parquet(f"{path}/settings").first()
+    return NgramCounts(spark.read.schema(_NGRAMS).parquet(f"{path}/table"), *settings)
+
+
+def ngram_rows(counts: NgramCounts) -> DataFrame:
+    """The count table for SQL: ``n``, ``part``, ``key`` and ``count`` of each distinct n-gram."""
+    return counts.table.mapInArrow(_unpacked, "n int, part int, key long, count long")
+
+
 def score_documents(docs: DataFrame, counts: NgramCounts, alpha: float = ALPHA) -> DataFrame:
     """Score every row of ``docs`` under the counts of another corpus.
 
@@ -192,7 +215,7 @@ def _ngrams(block: pa.RecordBatch, order: int) -> Iterator[tuple[int, np.ndarray
 def _explode(
     order: int, n_partitions: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+    for block in _single_rows(batches):
         for n, _, keys in _ngrams(block, order):
             keys, counts = np.unique(keys, return_counts=True)
             parts = _partition_of(keys, n_partitions)
@@ -200,11 +223,27 @@ def _explode(
 
 
 def _recut(n_partitions: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-        keys, counts = varints.unpack_ascending(part["keys"])[0], varints.unpack(part["counts"])[0]
+    for part in _single_rows(batches):
+        keys, counts = _entries(part)
         yield _rows(first_value(part, "n"), None, _partition_of(keys, n_partitions), keys, counts)
 
 
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in _single_rows(batches):
+        keys, counts = (values.astype(np.int64) for values in _entries(part))
+        place = {name: pa.repeat(part[name][0], len(keys)) for name in ("n", "part")}
+        yield pa.record_batch({**place, "key": keys, "count": counts})
+
+
+def _single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+
+
+def _entries(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The keys and the counts that are packed in one row of a count table."""
+    return varints.unpack_ascending(part["keys"])[0], varints.unpack(part["counts"])[0]
+
+
 def _partition_of(keys: np.ndarray, n_partitions: int) -> np.ndarray:
     return (keys // ((1 << KEY_BITS) // n_partitions + 1)).astype(np.int32)
 

@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm.batches import byte_view, hash_words, split_words, text_blocks
@@ -77,6 +77,21 @@ def fit_neighbours(
     return NeighbourModel(projection, _unit_rows(terms @ projection), sample["label"].to_numpy())
 
 
+def save_model(spark: SparkSession, model: NeighbourModel, path: str) -> None:
+    """Write a model to a new Parquet folder, so that later corpora are judged by the same one."""
+    row = {name: [values.astype(float).ravel()] for name, values in model._asdict().items()}
+    spark.createDataFrame(pa.table(row)).write.parquet(path)
+
+
+def load_model(spark: SparkSession, path: str) -> NeighbourModel:
+    """The model in a folder of :func:`save_model`."""
+    row = spark.read.parquet(path).toArrow()
+    projection, examples, labels = (flat_values(row[name]) for name in NeighbourModel._fields)
+    dimensions = len(projection) // _N_TERMS
+    examples = examples.reshape(len(labels), dimensions)
+    return NeighbourModel(projection.reshape(_N_TERMS, dimensions), examples, labels)
+
+
 def score_documents(
     docs: DataFrame, model: NeighbourModel, neighbours: int = NEIGHBOURS
 ) -> DataFrame:

@@ -77,14 +77,22 @@ def test_each_text_under_all_the_others_across_many_blocks(spark, monkeypatch, o
 def test_new_texts_under_a_stored_count_table(spark, monkeypatch, tmp_path, n_counted):
     monkeypatch.setattr(backoff, "PARTITION_WORDS", 5_000)
     corpus, rows = chatter(2, n_counted), ODD_DOCUMENTS + chatter(3, 100)
-    model = backoff.count_ngrams(documents(spark, corpus))
-    model.table.write.parquet(str(tmp_path / "counts"))
-    model = model._replace(table=spark.read.parquet(str(tmp_path / "counts")))
+    backoff.save_counts(backoff.count_ngrams(documents(spark, corpus)), str(tmp_path))
+    model = backoff.load_counts(spark, str(tmp_path))
     counts = counted([text for _, text in corpus], 3)
     expected = [plain_row(n, text, counts, Counter(), 3, 0.4) for n, text in rows]
     assert_same_rows(comparable(backoff.score_documents(documents(spark, rows), model)), expected)
 
 
+def test_the_count_table_has_one_row_per_distinct_ngram(spark):
+    rows = ODD_DOCUMENTS + chatter(4, 100)
+    table = backoff.ngram_rows(backoff.count_ngrams(documents(spark, rows))).toArrow().to_pydict()
+    counts = counted([text for _, text in rows], 3)
+    expected = Counter((len(ngram), count) for ngram, count in counts.items() if ngram)
+    assert Counter(zip(table["n"], table["count"])) == expected
+    assert len(set(zip(table["n"], table["key"]))) == expected.total()
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ... ")]])
 def test_tables_without_words(spark, rows):
     scores = backoff.score_corpus(documents(spark, rows))

@@ -67,6 +67,14 @@ def test_the_sample_is_bounded_and_odd_labels_are_passed_over(spark):
     assert len(neighbour_vote.fit_neighbours(docs, labels, max_examples=2).labels) == 2
 
 
+@pytest.mark.parametrize("labels", [[], [(1, 1)], [(8, 0), (11, 1), (-5, 1)]])
+def test_a_saved_model_is_read_back_exactly(spark, tmp_path, labels):
+    docs, path = documents(spark, ODD_DOCUMENTS), str(tmp_path / "model")
+    model = neighbour_vote.fit_neighbours(docs, spark.createDataFrame(labels, LABELS))
+    neighbour_vote.save_model(spark, model, path)
+    assert all(map(np.array_equal, neighbour_vote.load_model(spark, path), model))
+
+
 def test_tied_neighbours_all_vote(spark):
     docs = documents(spark, [(doc_id, prose(1, 50)) for doc_id in range(4)])
     model = neighbour_vote.fit_neighbours(
