@@ -7,6 +7,7 @@ but the last return the columns that they were given. To write the tokens to a n
 """
 
 import argparse
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,10 @@ from riskframe.llm import bpe, decontamination, line_frequency, neighbour_vote,
 from riskframe.llm.frames import whole_text
 from riskframe.llm.queries import quality_model, read_table
 from riskframe.session import build_session, scratch_folder
+from riskframe.sources.files import Folder
+
+# The file in a work folder that says which tables its stages come from.
+_TABLES_FILE = "_TABLES"
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,12 +68,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and reread."""
-    docs, folder = read_table(spark, sf_dir, "documents"), scratch_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written to ``work_dir`` and reread.
+
+    By default that is a new place in the shared folder. Given the ``work_dir`` of a run that
+    stopped, this carries on after its last finished stage, so the tables must not have changed.
+    Raises ``ValueError`` if that run was on another folder of tables.
+    """
+    work = Folder(spark, work_dir or scratch_folder(spark, "corpus"))
+    tables = Folder(spark, sf_dir).url
+    if not work.holds(_TABLES_FILE):
+        work.create_text(_TABLES_FILE, tables)
+    if (earlier := work.read_text(_TABLES_FILE)) != tables:
+        raise ValueError(f"{work.url} holds the stages of {earlier}")
+
+    docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        finished = f"_finished/{name}"
+        if not work.holds(finished):
+            attempt = f"{name}-{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(f"{work.url}/{attempt}")
+            work.create_text(finished, attempt)
+        docs = spark.read.parquet(f"{work.url}/{work.read_text(finished)}")
     return docs
 
 
@@ -76,8 +97,9 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="folder of documents, labels and benchmark as Parquet")
     parser.add_argument("output", help="new folder for the token ids")
+    parser.add_argument("--work-dir", help="shared folder for the stages; name it again to resume")
     arguments = parser.parse_args()
-    run(build_session(), arguments.tables).write.parquet(arguments.output)
+    run(build_session(), arguments.tables, arguments.work_dir).write.parquet(arguments.output)
 
 
 if __name__ == "__main__":
