@@ -55,6 +55,29 @@ def test_each_stage_removes_its_own_cases_and_keeps_clean_documents(spark, table
     assert sorted(row.ids for row in docs.where("round_trips").collect()) == sorted(ids)
 
 
+def test_a_stopped_run_carries_on_after_its_last_finished_stage(spark, tables, monkeypatch):
+    calls, work_dir = [], str(tables / "work")
+
+    def keep_long(spark, docs, sf_dir):
+        calls.append("keep_long")
+        return docs.where("n_chars > 500")
+
+    def stop_once(spark, docs, sf_dir):
+        calls.append("stop_once")
+        return docs.selectExpr(f"IF({len(calls) == 2}, raise_error('made-up stop'), doc_id) AS id")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", keep_long), ("second", stop_once)])
+    with pytest.raises(Exception, match="made-up stop"):
+        corpus_pipeline.run(spark, str(tables), work_dir)
+    resumed = corpus_pipeline.run(spark, str(tables), work_dir)
+
+    assert calls == ["keep_long", "stop_once", "stop_once"]
+    expected = [row["doc_id"] for row in sample_table("documents") if row["n_chars"] > 500]
+    assert sorted(row.id for row in resumed.collect()) == sorted(expected)
+    with pytest.raises(ValueError, match="holds the stages of"):
+        corpus_pipeline.run(spark, data_dir("sf0.001"), work_dir)
+
+
 def test_a_corpus_without_documents(spark, tables):
     schema = pq.read_schema(tables / "documents.parquet")
     pq.write_table(pa.Table.from_pylist([], schema), tables / "documents.parquet")
