@@ -54,13 +54,19 @@ def parse_records(records: DataFrame) -> DataFrame:
     for blank_line in ("\n\r\n", "\n\n"):
         before = F.substring_index(http_head.cast("string"), blank_line, 1)
         http_head = F.substr(http_head, F.lit(1), F.octet_length(before) + len(blank_line))
-    http = F.make_valid_utf8(http_head.cast("string"))
-    parts = parts.withColumns({"http": http, "head_bytes": F.octet_length(http_head)})
+    heads = F.struct(
+        "warc",
+        F.make_valid_utf8(http_head.cast("string")).alias("http"),
+        F.octet_length(http_head).alias("head_bytes"),
+        F.octet_length("block").alias("block_bytes"),
+    )
+    # No filter is pushed below a generator, where it would split the record again for each field.
+    parts = parts.select("block", F.inline(F.array(heads)))
 
     def field(name: str) -> Column:
         return F.nullif(F.trim(F.regexp_extract("warc", f"(?i)\n{name}:([^\r\n]*)", 1)), F.lit(""))
 
-    is_http, held = F.col("http").startswith("HTTP/"), F.octet_length("block")
+    is_http, held = F.col("http").startswith("HTTP/"), F.col("block_bytes")
     declared = F.regexp_extract("warc", r"(?i)\nContent-Length:[ \t]*(\d+)", 1).try_cast("long")
     payload_bytes = (F.least(declared, held) - F.col("head_bytes")).cast("int")
     payload = F.substr("block", F.col("head_bytes") + 1, payload_bytes)
