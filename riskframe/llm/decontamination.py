@@ -32,6 +32,9 @@ SPARE_HASHES = 3
 # shingles that pass it are shuffled.
 MAX_BROADCAST_HASHES = 1_000_000
 
+# The items themselves are broadcast only if their shingles also take no more text than this.
+MAX_BROADCAST_BYTES = 32 << 20
+
 
 def find_contamination(
     docs: DataFrame,
@@ -132,15 +135,19 @@ def _candidates(docs: DataFrame, items: DataFrame, threshold: float, width: int)
 
 def _verified(docs: DataFrame, items: DataFrame, candidates: DataFrame, width: int) -> DataFrame:
     """Count, for each candidate pair, the item's shingles that the document has word for word."""
-    n_hashes = items.agg(F.zeroifnull(F.sum("item_shingles"))).first()[0]
-    item_hashes = items.select(F.explode("set.hash").alias("hash")).distinct()
+    sizes = "item_shingles", F.octet_length(F.array_join("set.shingle", ""))
+    n_hashes, n_bytes = items.agg(*(F.zeroifnull(F.sum(size)) for size in sizes)).first()
+    item_hashes = items.select(F.explode("set.hash").alias("hash"))
     suspects = docs.join(key_table(candidates), "document", "left_semi")
     probes = _shingles(suspects, width).drop("n_shingles")
     present = _probed(probes, item_hashes, n_hashes, "left_semi").drop("hash").distinct()
 
-    # An item can have leaked into a large share of the corpus.
-    hot_items = skew.Shards(candidates, ["item"], skew.WIDE_SHARD_ROWS)
-    wanted = hot_items.join(candidates, items, "document")
+    if n_hashes <= MAX_BROADCAST_HASHES and n_bytes <= MAX_BROADCAST_BYTES:
+        wanted = candidates.join(F.broadcast(items), "item")
+    else:
+        # An item can have leaked into a large share of the corpus.
+        hot_items = skew.Shards(candidates, ["item"], skew.WIDE_SHARD_ROWS)
+        wanted = hot_items.join(candidates, items, "document")
     wanted = wanted.withColumn("shingle", F.explode("set.shingle"))
     shared = wanted.join(present, ["document", "shingle"], "left_semi")
     counts = shared.groupBy("document", "item", "item_shingles", "needed")
@@ -152,4 +159,4 @@ def _probed(probes: DataFrame, index: DataFrame, n_hashes: int, how: str) -> Dat
     if n_hashes <= MAX_BROADCAST_HASHES:
         return probes.join(F.broadcast(index), "hash", how)
     likely = materialize(bloom.might_match(probes, index, "hash", n_hashes).distinct())
-    return lookup(likely, index, ["hash"], "document", how)
+    return lookup(likely, index.distinct(), ["hash"], "document", how)
