@@ -1,29 +1,43 @@
 """Ready-made queries: each applies one operator to a whole table of a data folder.
 
 The folder holds ``documents`` (``doc_id``, ``text``, ``source``), ``labels`` (``doc_id``,
-``quality``), ``benchmark`` (``item_id``, ``text``) and ``pages`` (``page_id``, ``url``), each as
-``<table>.parquet``. Queries report digests in place of long outputs such as token ids.
+``quality``), ``benchmark`` (``item_id``, ``text``), ``pages`` (``page_id``, ``url``) and
+``embeddings`` (``vec_id``, ``embedding``), each as ``<table>.parquet``. Queries report digests in
+place of long outputs such as token ids.
 """
 
+import hashlib
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm import (
     backoff,
     bpe,
+    conversations,
     decontamination,
     line_frequency,
     neighbour_vote,
+    relational_bpe,
     sharding,
     simhash,
     token_shards,
     url_filter,
+    whitening,
 )
-from riskframe.session import scratch_folder
+from riskframe.session import materialize, scratch_folder
 
 N_SHARDS = 8
 END_OF_DOCUMENT_ID = 2
 
+# Embeddings are rounded down to this many steps a unit, and reduced to this many components.
+EMBEDDING_STEPS = 256
+N_COMPONENTS = 4
+
 # The default allow and block list, as host, path and verdict.
 URL_RULES = (
     ("net", "/", "block"),
@@ -71,14 +85,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(docs: DataFrame) -> DataFrame:
     """Each document's number of BPE tokens, and the SHA-256 of its ids and of their decoding."""
-    coded = docs.select("doc_id", bpe.round_trip(docs.sparkSession).alias("coded"))
-    decimal_ids = F.array_join(F.col("coded.ids").cast("array<string>"), ",")
-    return coded.select(
-        "doc_id",
-        F.size("coded.ids").cast("long").alias("n_tokens"),
-        F.sha2(decimal_ids, 256).alias("ids_sha256"),
-        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
-    )
+    return _round_trip_digests(docs, bpe.round_trip(docs.sparkSession))
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,3 +137,104 @@ def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     kinds = ("n_unknown", "n_unigram_hits", "n_bigram_hits", "n_trigram_hits")
     matches = (F.col("matches")[n].alias(kind) for n, kind in enumerate(kinds))
     return scores.select("doc_id", "n_words", "log10_score", "perplexity", *matches)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable embedding's ``whitened`` value on every leading ``component``, from 1.
+
+    Entries are rounded down to whole steps, and the model is fitted on the ``n`` distinct rounded
+    vectors, so that copies do not pull the components their way. ``deviation`` is the exact squared
+    distance from their mean, times ``n`` squared, or null if no long can hold it.
+    ``identity_error`` is measured on the fitted vectors after whitening them.
+    """
+    steps = F.transform("embedding", lambda entry: F.floor(entry.cast("double") * EMBEDDING_STEPS))
+    usable = read_table(spark, data_dir, "embeddings").where(whitening.is_usable())
+    rows = usable.select("vec_id", steps.alias("embedding"))
+    distinct = materialize(rows.select("embedding").distinct())
+    model = whitening.fit_whitening(distinct, N_COMPONENTS)
+    error = whitening.identity_error(whitening.whiten(distinct, model))
+
+    whitened = whitening.whiten(rows, model).select(
+        "vec_id", "whitened", _deviation(distinct, model.n_vectors).alias("deviation")
+    )
+    explained = F.lit(model.explained.tolist()).cast("array<double>")
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.n_vectors).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        explained[F.col("pos")].alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def relational_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of multilingual tokens, and the SHA-256 of its ids and their bytes."""
+    docs = read_table(spark, data_dir, "documents")
+    return _round_trip_digests(docs, relational_bpe.round_trip(spark))
+
+
+def repair_digests(turns: DataFrame, part_turns: int = conversations.PART_TURNS) -> DataFrame:
+    """Each conversation's counts and audit, and the SHA-256 of its repaired ``role:text`` lines.
+
+    A hash cannot be taken in parts, so those of a long conversation stream through it in order.
+    """
+    lines = F.expr("transform(turns, t -> t.role || ':' || t.text) AS lines")
+    figures = ["conv_id", *conversations.COUNTS, "audit"]
+    repaired = conversations.repair_conversations(turns, part_turns).select("*", lines)
+    digest = F.sha2(F.array_join("lines", "\n"), 256).alias("repaired_sha256")
+    whole = repaired.where("is_whole").select(*figures, digest)
+    parts = repaired.where("NOT is_whole").select(*figures, "part", "lines")
+    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return whole.union(in_order.mapInArrow(_joined_parts, whole.schema.toNullable()))
+
+
+def _round_trip_digests(docs: DataFrame, round_trip: Column) -> DataFrame:
+    decimal_ids = F.array_join(F.col("coded.ids").cast("array<string>"), ",")
+    return docs.select("doc_id", round_trip.alias("coded")).select(
+        "doc_id",
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(decimal_ids, 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def _deviation(fitted: DataFrame, n_vectors: int) -> Column:
+    """The sum of ``(n * x - S) ** 2`` over an ``embedding``, where S sums the fitted ones.
+
+    With S as ``n * quotient + remainder``, no step overflows unless the result does.
+    """
+    entries = fitted.select(F.posexplode("embedding"))
+    sums = sorted(entries.groupBy("pos").agg(F.sum(F.col("col").cast("decimal(20)"))).collect())
+    shares = [divmod(int(total), n_vectors) for _, total in sums]
+    means = F.from_json(F.lit(str(list(map(list, shares)))), "array<array<bigint>>")
+
+    def scaled(entry: Column, mean: Column) -> Column:
+        above = F.try_subtract(F.zeroifnull(entry), mean[0])
+        return F.try_subtract(F.try_multiply(above, F.lit(n_vectors)), mean[1])
+
+    def add_square(total: Column, term: Column) -> Column:
+        return F.try_add(total, F.try_multiply(term, term))
+
+    return F.aggregate(F.zip_with("embedding", means, scaled), F.lit(0).cast("long"), add_square)
+
+
+def _joined_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts = (batch.slice(at, 1) for batch in batches for at in range(batch.num_rows))
+    for conv_id, own_parts in groupby(parts, itemgetter("conv_id")):
+        counts, audits = dict.fromkeys(conversations.COUNTS, 0), []
+        digest, separator = hashlib.sha256(), ""
+        for (part,) in map(pa.RecordBatch.to_pylist, own_parts):
+            counts = {name: _long_sum(total, part[name]) for name, total in counts.items()}
+            audits.append(part["audit"])
+            for line in part["lines"]:
+                digest.update(f"{separator}{line}".encode())
+                separator = "\n"
+        totals = {name: pa.array([total], pa.int64()) for name, total in counts.items()}
+        texts = {"audit": ["".join(audits)], "repaired_sha256": [digest.hexdigest()]}
+        yield pa.record_batch({"conv_id": conv_id, **totals, **texts})
+
+
+def _long_sum(one: int | None, other: int | None) -> int | None:
+    return None if one is None or other is None or one + other >= 1 << 63 else one + other
