@@ -19,9 +19,12 @@ from riskframe.operators.arrays import first_value
 from riskframe.operators.ids import with_positions
 from riskframe.session import materialize, task_count
 
-# The dimensions, and their weights in the dot product: where they conflict, even bytes count most.
 DEMANDS = ("size", "n_tokens", "n_rows")
-WEIGHTS = (4, 1, 1)
+
+# The weight of bytes in the dot product, against one each for tokens and rows. It rises for as long
+# as a shard is further than the tolerance from its share of the bytes, so those always come first.
+BYTE_WEIGHTS = (4, 64, 1 << 10, 1 << 20, 1 << 40)
+BYTE_TOLERANCE = 0.01
 
 # A lane holds this many groups per shard: enough for small groups to even out large ones.
 LANE_GROUPS_PER_SHARD = 256
@@ -29,12 +32,9 @@ LANE_GROUPS_PER_SHARD = 256
 # The most groups that are placed ahead of the lanes. All others are placed in a lane.
 MAX_HEAVY_GROUPS = 50_000
 
-# Splitting a group can even out the shards only if its rows take no more of a shard than this.
-SMALL_ROW_SHARE = 0.05
-
 _MAX_SWEEPS = 8
-_GROUP = ["digest", "copy"]
-_PLACEMENT = "digest binary, copy long, bin int"
+_GROUP = ["digest", "piece"]
+_PLACEMENT = "digest binary, piece long, bin int"
 
 
 def measures(n_tokens: Column | None = None) -> list[Column]:
@@ -55,26 +55,25 @@ def measures(n_tokens: Column | None = None) -> list[Column]:
 def assign_shards(measured: DataFrame, n_shards: int) -> DataFrame:
     """Add ``shard`` and ``slot`` to rows that have a ``doc_id`` and the :func:`measures`.
 
-    A group stays in one shard, unless it overfills one by the sheer number of its rows; then those
-    are placed one by one. Slots count a shard's rows from 0 by ``doc_id``, nulls first, and
-    repeated rows get a slot each. The result does not depend on how the input is partitioned. Other
-    columns are carried along, except that a ``shard`` or ``slot`` is replaced. No rows give no
-    rows.
+    A group stays in one shard unless its bytes exceed a shard's share; then it is cut into the
+    fewest pieces that fit. A text is never cut, so one that is longer than a share overfills its
+    shard. Slots count a shard's rows from 0 by ``doc_id``, nulls first, and repeated rows get a
+    slot each. The result does not depend on how the input is partitioned. Other columns are carried
+    along, except that a ``shard`` or ``slot`` is replaced. No rows give no rows.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
     rows = with_row_ids(
         measured.select(F.struct("*").alias("row"), "doc_id", "digest", "size", "n_tokens")
-    ).withColumn("copy", F.lit(0).cast("long"))
+    ).withColumn("piece", F.lit(0).cast("long"))
     groups = _groups(rows)
     totals = groups.agg(*(F.sum(name) for name in DEMANDS)).first()
     capacity = np.array([total or 1 for total in totals]) / n_shards
 
-    # In each dimension, fewer than n_shards groups can exceed the capacity of a shard.
-    share = _share(capacity)
-    oversized = groups.where((share > 1) & (share / F.col("n_rows") <= SMALL_ROW_SHARE))
+    # Fewer than n_shards groups can have more bytes than a shard.
+    oversized = groups.where((F.col("size") > capacity[0]) & (F.col("n_rows") > 1))
     if digests := [group.digest for group in oversized.collect()]:
-        rows = _with_copies_apart(rows, F.col("digest").isin(digests))
+        rows = _in_pieces(rows, F.col("digest").isin(digests), capacity[0])
         groups = _groups(rows)
 
     placed = lookup(rows, _place_groups(groups, capacity, n_shards), _GROUP, "row_id")
@@ -99,14 +98,20 @@ def pack(demands: np.ndarray, residual: np.ndarray) -> np.ndarray:
     again by the same rule. Every such move lowers the sum of the squared residuals.
     """
     bins, order = np.full(len(demands), -1), np.argsort(-demands.sum(axis=1), kind="stable")
-    for sweep in range(_MAX_SWEEPS):
-        before = bins.copy()
-        for item, demand, weighted in zip(order, demands[order], demands[order] * WEIGHTS):
-            if sweep:
-                residual[bins[item]] += demand
-            bins[item] = (residual @ weighted).argmax()
-            residual[bins[item]] -= demand
-        if np.array_equal(bins, before):
+    byte_room, allowed = residual[:, 0], BYTE_TOLERANCE * residual[:, 0].mean()
+    for byte_weight in BYTE_WEIGHTS:
+        items = list(zip(order, demands[order], demands[order] * (byte_weight, 1, 1)))
+        for _ in range(_MAX_SWEEPS):
+            before = bins.copy()
+            for item, demand, weighted in items:
+                if bins[item] >= 0:
+                    residual[bins[item]] += demand
+                bins[item] = (residual @ weighted).argmax()
+                residual[bins[item]] -= demand
+            if np.array_equal(bins, before):
+                break
+        # A bin is uneven if it overflows, or has more room than all later items could fill.
+        if max(-byte_room.min(), byte_room.max() - byte_room.sum()) <= allowed:
             break
     return bins
 
@@ -121,10 +126,12 @@ def _share(capacity: np.ndarray) -> Column:
     return F.greatest(*(F.col(name) / float(room) for name, room in zip(DEMANDS, capacity)))
 
 
-def _with_copies_apart(rows: DataFrame, is_oversized: Column) -> DataFrame:
-    copies = rows.where(is_oversized).drop("copy")
-    numbered = with_positions(copies, "digest", ["doc_id", "row_id"], "copy")
-    return rows.where(~is_oversized).unionByName(numbered)
+def _in_pieces(rows: DataFrame, is_oversized: Column, shard_bytes: float) -> DataFrame:
+    order = ["doc_id", "row_id"]
+    copies = with_positions(rows.where(is_oversized), "digest", order, "copy", size="n_copies")
+    fitting = F.greatest(F.floor(F.lit(shard_bytes) / F.col("size")), F.lit(1))
+    dealt = copies.withColumn("piece", F.col("copy") % F.ceil(F.col("n_copies") / fitting))
+    return rows.where(~is_oversized).union(dealt.select(*rows.columns))
 
 
 def _place_groups(groups: DataFrame, capacity: np.ndarray, n_shards: int) -> DataFrame:

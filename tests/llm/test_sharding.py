@@ -1,6 +1,9 @@
 """Shards are whole, gapless, balanced in all three dimensions, and keep copies together."""
 
 import zlib
+from collections import Counter
+from functools import partial
+from operator import truediv
 
 import numpy as np
 import pandas as pd
@@ -54,14 +57,48 @@ def test_unrelated_dimensions_are_balanced_whatever_the_partitioning(spark, monk
     assert worst_imbalance(first, 5) < 0.02
 
 
-def test_only_a_group_that_overfills_a_shard_is_split(spark):
+@pytest.mark.parametrize(
+    ("text", "n_copies", "n_pieces"),
+    [(prose(0, 1_500), 20, 2), ("ok", 130, 1), ("ok", 120, 1), (prose(0, 130), 333, 3)],
+    ids=["few long", "more rows than a shard", "almost a shard of rows", "a third"],
+)
+def test_a_group_is_split_only_as_far_as_its_bytes_require(spark, text, n_copies, n_pieces):
+    others = [prose(n, 20 + n * 7 % 220) for n in range(n_copies, 1_000)]
+    placed = assigned(documents(spark, list(enumerate([text] * n_copies + others))), 8)
+    assert sorted(placed.groupby("digest").shard.nunique())[-2:] == [1, n_pieces]
+    n_bytes = placed.groupby("shard")["size"].sum()
+    assert n_bytes.tolist() == pytest.approx([n_bytes.sum() / 8] * 8, rel=0.02)
+    assert_gapless(placed)
+
+
+def test_a_third_of_all_rows_under_one_id_take_three_shards(spark):
     rows = [(0, prose(0, 30))] * 400 + [(n, prose(1 + n // 2, 30)) for n in range(800)]
     placed = assigned(documents(spark, rows), 8)
-    assert sorted(placed.groupby("digest").shard.nunique())[-2:] == [1, 8]
-    assert worst_imbalance(placed, 8) < 0.02
+    assert sorted(placed.groupby("digest").shard.nunique())[-2:] == [1, 3]
+    n_bytes = placed.groupby("shard")["size"].sum()
+    assert n_bytes.tolist() == pytest.approx([n_bytes.sum() / 8] * 8, rel=0.02)
     assert_gapless(placed)
 
 
+def test_a_plain_sequential_packer_gives_the_same_shards(spark):
+    texts = [prose(n % 250, 40 + n % 250) for n in range(300)]
+    groups = {t: [n * (len(t) + 1), n * len(t.split()), n] for t, n in Counter(texts).items()}
+    shares = [sum(dimension) / 3 for dimension in zip(*groups.values())]
+    shards = [set(), set(), set()]
+
+    def dot_product(text: str, shard: set) -> float:
+        room = [1 - sum(groups[other][d] for other in shard) / shares[d] for d in range(3)]
+        return sum(w * room[d] * groups[text][d] / shares[d] for d, w in enumerate((4, 1, 1)))
+
+    for _ in range(8):
+        for text in sorted(groups, key=lambda t: -sum(map(truediv, groups[t], shares))):
+            shards = [shard - {text} for shard in shards]
+            max(shards, key=partial(dot_product, text)).add(text)
+
+    placed = assigned(documents(spark, list(enumerate(texts))), 3).groupby("shard").doc_id
+    assert {frozenset(texts[n] for n in ids) for _, ids in placed} == set(map(frozenset, shards))
+
+
 def test_odd_rows_are_all_written_with_their_columns(spark, tmp_path):
     docs = documents(spark, ODD_DOCUMENTS, clashing=True)
     sharding.write_shards(docs, str(tmp_path / "shards"), 8)
