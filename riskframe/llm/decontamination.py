@@ -13,7 +13,9 @@ often enough are verified on the shingles themselves. Unlike a banded search, th
 pair.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm import bloom
@@ -24,6 +26,15 @@ from riskframe.session import materialize
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 
+# The scripts that put no space between words: Thai and Lao, Myanmar, Khmer, kana and ideographs.
+UNSPACED_SCRIPTS = (
+    r"\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3005}-\x{30FF}\x{3400}-\x{9FFF}"
+    r"\x{F900}-\x{FAFF}\x{FF66}-\x{FF9F}\x{20000}-\x{323AF}"
+)
+
+# Naming a to z first spares most letters the slower look-ups.
+_WORD = rf"[a-z[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED_SCRIPTS}]]]+|[\p{{L}}\p{{M}}\p{{N}}]"
+
 # How many more hashes a sketch has than a containing document can lack. A stock phrase that an
 # item happens to use then makes no candidate.
 SPARE_HASHES = 3
@@ -48,9 +59,12 @@ def find_contamination(
     distinct ``item_shingles``, the ``shared_shingles`` and their ratio, the ``containment``.
 
     Words are runs of letters, marks and digits in lower case, so layout and punctuation do not hide
-    an item. Null texts, and texts with fewer words than a shingle, neither contain nor are
-    contained. Rows that repeat both id and text count once, while equal items under several ids are
-    each reported. Null ids are carried like any other, and other columns are ignored.
+    an item. In the ``UNSPACED_SCRIPTS`` each character is a word. An item with fewer words than a
+    shingle is one shingle of its own width, and so is found wherever it stands word for word. Null
+    texts and texts without a word neither contain nor are contained, and very long ones are
+    searched whole. Rows that repeat both id and text count once, while equal items under several
+    ids are each reported. Null ids are carried like any other, other columns are ignored, and an
+    empty table on either side gives no rows.
     """
     found = _contained_items(docs, items, threshold, shingle_words)
     containment = (F.col("shared_shingles") / F.col("item_shingles")).alias("containment")
@@ -75,7 +89,9 @@ def _contained_items(docs: DataFrame, items: DataFrame, threshold: float, width:
         raise ValueError("the threshold must lie in (0, 1], and a shingle needs a word")
     docs = docs.select(document_key(), "text")
     item = F.struct("item_id", F.sha2("text", 256).alias("digest")).alias("item")
-    shingles = materialize(_shingles(items.select(item, "text"), width).distinct())
+    own_width = F.least(F.size("words"), F.lit(width))
+    shingles = materialize(_shingles(items.select(item, "text"), own_width, width).distinct())
+    widths = sorted(row.width for row in shingles.select("width").distinct().collect()) or [width]
     shingles = lookup(shingles, shingles.groupBy("hash").count(), ["hash"], "item")
     # The wording of a template comes last, or each text with it would meet every item that has it.
     in_sketch_order = F.sort_array(F.collect_list(F.struct("count", "hash", "shingle")))
@@ -85,26 +101,36 @@ def _contained_items(docs: DataFrame, items: DataFrame, threshold: float, width:
         # Rounding keeps a product such as 0.8 * 15 from landing just above the whole number.
         .withColumn("needed", F.ceil(F.round(F.col("item_shingles") * threshold, 9)))
     )
-    return _verified(docs, items, materialize(_candidates(docs, items, threshold, width)), width)
+    return _verified(docs, items, materialize(_candidates(docs, items, threshold, widths)), widths)
+
 
+def _document_shingles(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """The :func:`_shingles` of each of the widths that the items have."""
+    each = F.explode(F.lit(list(widths))) if len(widths) > 1 else F.lit(widths[0])
+    return _shingles(docs, each, max(widths))
 
-def _shingles(texts: DataFrame, width: int) -> DataFrame:
-    """Each ``shingle`` of each text with its ``hash``, and the text's ``n_shingles``.
+
+def _shingles(texts: DataFrame, width: Column, widest: int) -> DataFrame:
+    """Each ``shingle`` of each text with its ``hash``, ``width`` and the text's ``n_shingles``.
 
     The hash is taken from the words, so the shingle is only spelled out for plans that ask for it.
     """
     keys = texts.drop("text").columns
-    split = F.regexp_extract_all(F.lower(whole_text()), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    split = F.regexp_extract_all(F.lower(whole_text()), F.lit(_WORD), 0)
     # A generator has its value computed once, where the optimiser might inline a plain column.
     worded = texts.select(*keys, F.explode(F.array(split)).alias("words"))
-    sized = worded.withColumn("n_shingles", F.size("words") - (width - 1)).where("n_shingles > 0")
-    placed = sized.withColumn("at", F.explode(F.sequence(F.lit(0), F.col("n_shingles") - 1)))
-    words = [F.col("words")[F.col("at") + step] for step in range(width)]
+    sized = worded.withColumn("width", width).withColumn("last", F.size("words") - F.col("width"))
+    sized = sized.where("width > 0 AND last >= 0").withColumn("n_shingles", F.col("last") + 1)
+    placed = sized.withColumn("at", F.explode(F.sequence(F.lit(0), "last")))
+    # Both hashing and spelling skip the nulls beyond a shingle's width.
+    words = [F.when(F.col("width") > n, F.col("words")[F.col("at") + n]) for n in range(widest)]
     spelled = F.concat_ws(" ", *words).alias("shingle")
-    return placed.select(*keys, "n_shingles", F.xxhash64(*words).alias("hash"), spelled)
+    return placed.select(*keys, "width", "n_shingles", F.xxhash64(*words).alias("hash"), spelled)
 
 
-def _candidates(docs: DataFrame, items: DataFrame, threshold: float, width: int) -> DataFrame:
+def _candidates(
+    docs: DataFrame, items: DataFrame, threshold: float, widths: Sequence[int]
+) -> DataFrame:
     """Each ``document`` and ``item`` whose sketches share as much as containment implies."""
     largest_size = F.pow(2, "partition")
     length = (F.ceil(largest_size * (1 - threshold)) + SPARE_HASHES).cast("int")
@@ -126,20 +152,22 @@ def _candidates(docs: DataFrame, items: DataFrame, threshold: float, width: int)
         in_sketch |= is_long_enough & (F.col("hash") <= partition.ceiling)
 
     index = sketches.select("item", "least_hits", F.explode("sketch").alias("hash"))
-    probes = _shingles(docs, width).where(in_sketch).select("document", "hash")
+    probes = _document_shingles(docs, widths).where(in_sketch).select("document", "hash")
     hits = _probed(probes, index, sum(partition.n_hashes for partition in partitions), "inner")
     pairs = hits.groupBy("document", "item", "least_hits")
     counted = pairs.agg(F.count_distinct("hash").alias("hits"))
     return counted.where("hits >= least_hits").select("document", "item")
 
 
-def _verified(docs: DataFrame, items: DataFrame, candidates: DataFrame, width: int) -> DataFrame:
+def _verified(
+    docs: DataFrame, items: DataFrame, candidates: DataFrame, widths: Sequence[int]
+) -> DataFrame:
     """Count, for each candidate pair, the item's shingles that the document has word for word."""
     sizes = "item_shingles", F.octet_length(F.array_join("set.shingle", ""))
     n_hashes, n_bytes = items.agg(*(F.zeroifnull(F.sum(size)) for size in sizes)).first()
     item_hashes = items.select(F.explode("set.hash").alias("hash"))
     suspects = docs.join(key_table(candidates), "document", "left_semi")
-    probes = _shingles(suspects, width).drop("n_shingles")
+    probes = _document_shingles(suspects, widths).drop("width", "n_shingles")
     present = _probed(probes, item_hashes, n_hashes, "left_semi").drop("hash").distinct()
 
     if n_hashes <= MAX_BROADCAST_HASHES and n_bytes <= MAX_BROADCAST_BYTES:

@@ -4,16 +4,19 @@ Texts are read once, into a few measures and one hash per line. All counting wor
 gives the numbers of the lines to remove, so no text is shuffled to judge it.
 """
 
-from collections import Counter
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from riskframe.llm.frames import document_key, keyed_rows, lookup, whole_text, with_row_ids
+from riskframe.llm.batches import release_memory, split_words, text_blocks
+from riskframe.llm.frames import document_key, lookup, whole_text, with_row_ids
 from riskframe.session import materialize
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -21,7 +24,9 @@ REPEAT_WINDOW = 3
 
 _SPACES = b" \t\n\v\f\r"
 _SYMBOLS = b"#*$%&|<>"
-_DIGITS_AS_ZERO = bytes.maketrans(b"123456789", b"000000000")
+_PLAIN_DIGITS_AND_SPACES = bytes.maketrans(b"123456789\t\v\f\r", b"000000000    ")
+_SEVERAL_SPACES = re.compile(b"  +")
+_BLOCK_BYTES = 1 << 19
 _PROFILE = pa.struct(
     {
         **dict.fromkeys(MEASURES, pa.int64()),
@@ -59,10 +64,11 @@ def judge_documents(
 
     Lines are compared in lower case, with every digit as 0 and white space collapsed; lines without
     a word are never removed. Equal texts count as one document of a host, so copies do not deplete
-    each other, and they lose the same lines on all their hosts, so copies remain copies. A null
-    text is empty, and the rows with a null host form a host. Other columns are ignored.
+    each other, and no host's counts affect another's documents. A null text is empty, a very long
+    one is measured whole, and the rows with a null host form a host. Other columns are ignored, and
+    no rows give no rows.
     """
-    verdicts = _verdicts(docs, host, rules)
+    verdicts = _verdicts(docs, host, rules).drop("host")
     return verdicts.select("document.doc_id", *verdicts.drop("document").columns)
 
 
@@ -70,8 +76,9 @@ def clean_documents(
     docs: DataFrame, host: Column | str = "source", rules: QualityRules = QualityRules()
 ) -> DataFrame:
     """The rows that :func:`judge_documents` keeps, repeats included, without the removed lines."""
-    kept = _verdicts(docs, host, rules).where("kept").select("document", "removed_lines")
-    rows = keyed_rows(docs).join(materialize(kept.distinct()), "document")
+    kept = _verdicts(docs, host, rules).where("kept").select("document", "host", "removed_lines")
+    rows = docs.select(*_keys(host), F.struct("*").alias("row"))
+    rows = rows.join(materialize(kept.distinct()), ["document", "host"])
     lines = F.col("lines")
     staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed_lines")
     cleaned = F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
@@ -81,22 +88,27 @@ def clean_documents(
     return split.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
+def _keys(host: Column | str) -> list[Column]:
+    return [document_key(), F.xxhash64(host).alias("host")]
+
+
 def _verdicts(docs: DataFrame, host: Column | str, rules: QualityRules) -> DataFrame:
     profile = F.arrow_udf(_profiles, from_arrow_type(_PROFILE))(whole_text()).alias("profile")
-    profiles = docs.select(document_key(), F.xxhash64(host).alias("host"), profile)
+    profiles = docs.select(*_keys(host), profile)
     profiles = with_row_ids(profiles.select("document", "document.digest", "host", "profile.*"))
     texts = materialize(profiles.select("host", "digest", "line_hashes").distinct())
 
     lines = texts.select("host", "digest", F.posexplode("line_hashes").alias("number", "line"))
     lines = lines.where("line IS NOT NULL")
     removed = lookup(lines, _frequent_lines(texts, rules), ["host", "line"], "digest")
-    removed = removed.groupBy("digest").agg(F.sort_array(F.collect_set("number")).alias("removed"))
+    numbers = F.sort_array(F.collect_list("number")).alias("removed")
+    removed = removed.groupBy("host", "digest").agg(numbers)
 
     n_words, remaining = F.col("n_words"), F.col("remaining_words")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     lost = F.aggregate("removed_lines", F.lit(0), lambda sum_, at: sum_ + F.col("line_words")[at])
     return (
-        lookup(profiles.drop("host", "line_hashes"), removed, ["digest"], "row_id", "left")
+        lookup(profiles.drop("line_hashes"), removed, ["host", "digest"], "row_id", "left")
         .withColumn("base_failed", (n_words < rules.min_words) | repetitive)
         .withColumn("removed_lines", F.coalesce("removed", F.array()))
         .withColumn("remaining_words", n_words - lost)
@@ -116,24 +128,26 @@ def _frequent_lines(texts: DataFrame, rules: QualityRules) -> DataFrame:
     return limited.where("count > most").select("host", "line")
 
 
-def _profiles(texts: pa.Array) -> pa.Array:
-    return pa.array([_profile(text.as_py()) for text in texts], _PROFILE)
+def _profiles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for texts in text_blocks(batches, _BLOCK_BYTES):
+        repeated = _repeated_words(texts).tolist()
+        yield pa.array(list(map(_profile, texts.to_pylist(), repeated)), _PROFILE)
 
 
-def _profile(text: str) -> dict:
+def _profile(text: str, n_repeat_words: int) -> dict:
     data = text.encode()
-    words = data.split()
     worded_lines = [line for line in data.split(b"\n") if line.strip()]
-    normalised = text.lower().encode().translate(_DIGITS_AS_ZERO)
-    lines = [line.split() for line in normalised.split(b"\n")]
+    normalised = text.lower().encode().translate(_PLAIN_DIGITS_AND_SPACES)
+    lines = [line.strip() for line in _SEVERAL_SPACES.sub(b" ", normalised).split(b"\n")]
+    line_words = [line.count(b" ") + bool(line) for line in lines]
     return {
-        "n_words": len(words),
+        "n_words": sum(line_words),
         "word_chars": len(text) - (len(data) - len(data.translate(None, _SPACES))),
         "n_symbols": len(data) - len(data.translate(None, _SYMBOLS)),
         "n_dup_lines": len(worded_lines) - len(set(worded_lines)),
-        "n_repeat_words": _repeated_words(words),
-        "line_hashes": [_signed_hash(b" ".join(line)) if line else None for line in lines],
-        "line_words": [len(line) for line in lines],
+        "n_repeat_words": n_repeat_words,
+        "line_hashes": [_signed_hash(line) if line else None for line in lines],
+        "line_words": line_words,
     }
 
 
@@ -141,13 +155,27 @@ def _signed_hash(line: bytes) -> int:
     return xxhash.xxh3_64_intdigest(line) - (1 << 63)
 
 
-def _repeated_words(words: list[bytes]) -> int:
-    """How many words lie in a window that occurs more than once, first occurrences included."""
-    windows = list(zip(*(words[at:] for at in range(REPEAT_WINDOW))))
-    counts, covered, covered_until = Counter(windows), 0, 0
-    if len(counts) < len(windows):
-        for start, window in enumerate(windows):
-            if counts[window] > 1:
-                covered += start + REPEAT_WINDOW - max(start, covered_until)
-                covered_until = start + REPEAT_WINDOW
-    return covered
+def _repeated_words(texts: pa.Array) -> np.ndarray:
+    """For each text, how many words lie in a window that it repeats, first occurrences included."""
+    vocabulary, words, n_words = split_words(texts)
+    release_memory()
+    text = np.arange(len(texts), dtype=np.int32).repeat(n_words)
+    n_windows = max(len(words) - REPEAT_WINDOW + 1, 0)
+    # A window's key has its text and its words as digits, and is renumbered before it overflows.
+    keys = text[:n_windows].astype(np.int64)
+    for step in range(REPEAT_WINDOW):
+        if (int(keys.max(initial=0)) + 1) * len(vocabulary) >> 63:
+            keys = np.unique(keys, return_inverse=True)[1]
+        keys *= len(vocabulary)
+        keys += words[step : step + n_windows]
+    across_texts = np.flatnonzero(text[:n_windows] != text[REPEAT_WINDOW - 1 :])
+    keys[across_texts] = -1 - across_texts
+    order = keys.argsort()
+    keys = keys[order]
+    equal = np.flatnonzero(keys[1:] == keys[:-1])
+    repeats = np.zeros(n_windows, bool)
+    repeats[order[equal]] = repeats[order[equal + 1]] = True
+    covered = np.zeros(len(words), bool)
+    for step in range(REPEAT_WINDOW):
+        covered[step : step + n_windows] |= repeats
+    return np.bincount(text[covered], minlength=len(texts))

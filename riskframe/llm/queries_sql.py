@@ -18,8 +18,11 @@ QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY length(rule) DESC) = 1
 """
 
 LINE_FREQUENCY_VERDICTS = r"""
-WITH docs AS (SELECT doc_id, source, text, md5(coalesce('+' || text, '')) AS digest FROM documents),
-texts AS (
+WITH docs AS (
+    SELECT doc_id, coalesce('+' || source, '') AS host, text,
+           md5(coalesce('+' || text, '')) AS digest
+    FROM documents
+), texts AS (
     SELECT digest, body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
     FROM (SELECT DISTINCT digest, coalesce(text, '') AS body FROM docs)
 ), words AS (
@@ -40,28 +43,29 @@ texts AS (
     WHERE line_words > 0
 ), hosted AS (
     SELECT *, count(*) OVER (PARTITION BY host) AS host_documents
-    FROM (SELECT DISTINCT [source] AS host, digest FROM docs)
+    FROM (SELECT DISTINCT host, digest FROM docs)
 ), removed AS (
-    SELECT DISTINCT digest, number, line_words FROM lines JOIN hosted USING (digest)
+    SELECT DISTINCT host, digest, number, line_words FROM lines JOIN hosted USING (digest)
     QUALIFY count(DISTINCT digest) OVER (PARTITION BY host, normal)
             > least(greatest(0.002 * host_documents, 5), 1000)
 ), measured AS (
-    SELECT digest, len(words) AS n_words,
+    SELECT host, digest, len(words) AS n_words,
            length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
            len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
            (SELECT count(*) - count(DISTINCT line) FROM lines l WHERE l.digest = t.digest)
                AS n_dup_lines,
            coalesce(n_repeat_words, 0) AS n_repeat_words,
-           (SELECT count(*) FROM removed r WHERE r.digest = t.digest) AS n_removed_lines,
+           (SELECT count(*) FROM removed r WHERE r.digest = t.digest AND r.host = h.host)
+               AS n_removed_lines,
            len(words) - (SELECT coalesce(sum(line_words), 0)::BIGINT FROM removed r
-                         WHERE r.digest = t.digest) AS remaining_words
-    FROM texts t LEFT JOIN repeats USING (digest)
+                         WHERE r.digest = t.digest AND r.host = h.host) AS remaining_words
+    FROM texts t JOIN hosted h USING (digest) LEFT JOIN repeats USING (digest)
 )
-SELECT doc_id, measured.* EXCLUDE (digest),
+SELECT doc_id, measured.* EXCLUDE (host, digest),
        n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed,
        2 * remaining_words < n_words AS depleted,
        NOT base_failed AND NOT depleted AS kept
-FROM docs JOIN measured USING (digest)
+FROM docs JOIN measured USING (host, digest)
 """
 
 BENCHMARK_CONTAMINATION = r"""
@@ -70,13 +74,18 @@ WITH texts AS (
     UNION SELECT 'item', item_id, text FROM benchmark
 ), words AS (
     SELECT kind, id, digest, unnest(words) AS word, generate_subscripts(words, 1) AS place
-    FROM (SELECT *, md5(text) AS digest, regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS words
+    FROM (SELECT *, md5(text) AS digest, regexp_extract_all(regexp_replace(
+              lower(text), '[\p{Thai}\p{Lao}\p{Myanmar}\p{Khmer}\p{Hiragana}\p{Katakana}\p{Han}]',
+              ' \0 ', 'g'), '[\pL\pM\pN]+') AS words
           FROM texts)
-), shingles AS (
-    SELECT DISTINCT kind, id, digest, list(word) OVER (
+), runs AS (
+    SELECT kind, id, digest, place, list(word) OVER (
         PARTITION BY kind, id, digest ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING
-    ) AS shingle
-    FROM words QUALIFY len(shingle) = 5
+    ) AS run
+    FROM words
+), shingles AS (
+    SELECT DISTINCT kind, id, digest, run[:width] AS shingle FROM runs, range(1, 6) r(width)
+    WHERE kind = 'document' OR width = len(run) AND (width = 5 OR place = 1)
 ), items AS (
     SELECT *, count(*) OVER (PARTITION BY id, digest) AS item_shingles
     FROM shingles WHERE kind = 'item'

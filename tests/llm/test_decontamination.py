@@ -16,14 +16,17 @@ def items_of(spark, rows: list[tuple]):
 
 
 def plain_pairs(docs: list[tuple], items: list[tuple], threshold: str) -> list[tuple]:
-    def shingled(rows: list[tuple]) -> list[tuple]:
-        worded = [(key, re.findall(r"[^\W_]+", (text or "").lower())) for key, text in set(rows)]
-        return [(key, set(zip(*(words[at:] for at in range(5))))) for key, words in worded]
+    def worded(rows: list[tuple]) -> list[tuple]:
+        spaced = [(key, re.sub("[ぁ-鿿]", r" \g<0> ", text or "")) for key, text in set(rows)]
+        return [(key, re.findall(r"[^\W_]+", text.lower())) for key, text in spaced]
 
-    wanted = shingled(items)
+    def shingles(words: list[str], *widths: int) -> set[tuple]:
+        return {run for width in widths for run in zip(*(words[at:] for at in range(width)))}
+
+    wanted = [(key, shingles(words, min(len(words), 5))) for key, words in worded(items)]
     return [
         (doc_id, item_id, len(item), len(item & doc), len(item & doc) / len(item))
-        for doc_id, doc in shingled(docs)
+        for doc_id, doc in ((key, shingles(words, 1, 2, 3, 4, 5)) for key, words in worded(docs))
         for item_id, item in wanted
         if item and Fraction(len(item & doc), len(item)) >= Fraction(threshold)
     ]
@@ -75,6 +78,25 @@ def test_an_item_in_a_third_of_the_corpus_is_found_everywhere(spark, monkeypatch
     assert in_any_order(found) == in_any_order(expected)
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 10**6])
+def test_short_and_unspaced_items_are_found_natively(spark, monkeypatch, capsys, broadcast_limit):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_HASHES", broadcast_limit)
+    # Made-up quiz questions.
+    questions = ["Photosynthesis?", "Define entropy.", "What is 7?", "Who wrote Moby Dick?"]
+    questions += ["中国的首都是哪里？请用一句话回答。", "富士山", "?!"]
+    items = list(enumerate(questions))
+    docs = [(n, f"{prose(n, 300)} 他问{text}然后 {prose(50 + n, 300)}") for n, text in items]
+    docs += [(20, "define ENTROPY"), (21, "Who wrote Moby or Dick? Photo synthesis. 富士")]
+
+    found = decontamination.find_contamination(documents(spark, docs), items_of(spark, items))
+
+    expected = plain_pairs(docs, items, "0.8")
+    assert sorted(pair[:2] for pair in expected) == [*((n, n) for n in range(6)), (20, 1)]
+    assert in_any_order(found) == in_any_order(expected)
+    found.explain()
+    assert not re.search("Python|InArrow|InPandas", capsys.readouterr().out)
+
+
 def test_only_the_contaminated_rows_of_an_id_are_dropped(spark):
     leak = prose(1, 30)
     docs = documents(spark, [*ODD_DOCUMENTS, (11, leak), (None, f"see {leak}")], clashing=True)

@@ -1,11 +1,17 @@
 """Which lines a host loses, and which documents that depletes."""
 
+import random
+import re
+import tracemalloc
+from collections import Counter
+
+import pyarrow as pa
 import pytest
 
 from riskframe.llm import line_frequency
 from riskframe.llm.line_frequency import QualityRules
 from riskframe.operators import skew
-from tests.llm.support import documents, in_any_order, prose
+from tests.llm.support import ODD_DOCUMENTS, documents, in_any_order, prose
 from tests.support import keyed
 
 
@@ -35,15 +41,13 @@ def test_frequent_lines_go_host_by_host_and_depleted_documents_with_them(spark,
     half, depleted = (5, page(5, 42), None), (6, page(6, 41), None)
     at_the_limit = [(n, f"{page(n, 90)}\n{banner} page 0", "other") for n in range(10, 15)]
     copies = [(20, prose(20, 60), "other")] * 9
-    copied_elsewhere = (30, page(1), "third")
-    rows = [*crowded, half, depleted, *at_the_limit, *copies, copied_elsewhere, (None, None, None)]
+    elsewhere = [(30, page(1), "third"), (6, page(6, 41), "third")]
+    rows = [*crowded, half, depleted, *at_the_limit, *copies, *elsewhere, (None, None, None)]
 
     cleaned = line_frequency.clean_documents(documents(spark, rows, clashing=True))
 
-    stripped = [
-        (n, text.split("\n", 1)[1], host) for n, text, host in [*crowded, half, copied_elsewhere]
-    ]
-    expected = documents(spark, stripped + at_the_limit + copies, clashing=True)
+    stripped = [(n, text.split("\n", 1)[1], host) for n, text, host in [*crowded, half]]
+    expected = documents(spark, stripped + at_the_limit + copies + elsewhere, clashing=True)
     assert cleaned.columns == expected.columns
     assert in_any_order(cleaned) == in_any_order(expected)
 
@@ -59,3 +63,62 @@ def test_the_limit_follows_the_size_of_the_host_up_to_a_ceiling(spark, highest,
 
 def test_an_empty_table(spark):
     assert line_frequency.clean_documents(documents(spark, [])).isEmpty()
+
+
+def plain_verdicts(rows: list[tuple]) -> list[tuple]:
+    def words_of(text: str) -> list[str]:
+        return re.findall(r"[^\x20\x09-\x0D]+", text)
+
+    def lines_of(text: str | None) -> list[tuple]:
+        normalised = re.sub("[0-9]", "0", (text or "").lower())
+        return [tuple(words_of(line)) for line in normalised.split("\n")]
+
+    hosted = {(host, text) for _, text, host in rows}
+    counts = Counter((host, line) for host, text in hosted for line in set(lines_of(text)))
+    verdicts = []
+    for doc_id, text, host in rows:
+        words, lines = words_of(text or ""), lines_of(text)
+        windows = list(zip(words, words[1:], words[2:]))
+        seen = Counter(windows)
+        repeated = {at + n for at, w in enumerate(windows) if seen[w] > 1 for n in range(3)}
+        removed = [number for number, line in enumerate(lines) if line and counts[host, line] > 5]
+        depleted = 2 * sum(len(lines[number]) for number in removed) > len(words)
+        kept = len(words) >= 50 and 2 * len(repeated) <= len(words) and not depleted
+        verdicts.append((doc_id, len(words), len(repeated), removed, depleted, kept))
+    return verdicts
+
+
+def test_copies_on_several_hosts_are_judged_as_a_plain_version_judges_them(spark):
+    choose, templates = random.Random(6), [prose(900 + n, 30, line_words=30) for n in range(12)]
+    texts = ["\n".join([*choose.sample(templates, n % 4), prose(n, 20 + n)]) for n in range(80)]
+    hosts = ["large"] * 10 + ["medium"] * 2 + ["small", None]
+    rows = [(100 + n, choose.choice(texts), choose.choice(hosts)) for n in range(300)]
+    rows += [(*row, "odd") for row in ODD_DOCUMENTS]
+
+    verdicts = line_frequency.judge_documents(documents(spark, rows))
+
+    expected = plain_verdicts(rows)
+    columns = "doc_id", "n_words", "n_repeat_words", "removed_lines", "depleted", "kept"
+    assert in_any_order(verdicts.select(*columns)) == in_any_order(expected)
+    fates = {(text, verdict[-1]) for (_, text, _), verdict in zip(rows, expected)}
+    assert len(fates) > len({text for text, _ in fates})
+
+
+def test_a_very_long_text_takes_a_small_multiple_of_its_size():
+    texts = pa.array([" ".join([prose(1, 100_000, line_words=100_000)] * 10)])
+    tracemalloc.start()
+    (profiles,) = line_frequency._profiles([texts])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert profiles[0]["n_repeat_words"].as_py() == 1_000_000
+    assert peak < 12 * texts.nbytes
+
+
+def test_windows_among_millions_of_distinct_words_are_told_apart():
+    text = " ".join(map(str, [*range(2_200_000), 7, 8, 9]))
+    assert line_frequency._repeated_words(pa.array(["7 8", text])).tolist() == [0, 6]
+
+
+def test_no_window_reaches_into_the_next_text():
+    texts = pa.array(["a b c x a b", "c", "", "a a a a"])
+    assert line_frequency._repeated_words(texts).tolist() == [0, 0, 0, 4]
