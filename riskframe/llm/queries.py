@@ -23,10 +23,12 @@ from riskframe.llm import (
     line_frequency,
     neighbour_vote,
     relational_bpe,
+    revisits,
     sharding,
     simhash,
     token_shards,
     url_filter,
+    warc,
     whitening,
 )
 from riskframe.session import materialize, scratch_folder
@@ -83,6 +85,17 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_filter.judge_urls(pages, rules).drop("url")
 
 
+def revisit_digests(records: DataFrame) -> DataFrame:
+    """Each revisit among raw WARC records with its outcome, merged headers and payload digest."""
+    digests = {
+        "headers": F.to_json("headers"),
+        "payload_bytes": F.octet_length("payload").cast("long"),
+        "payload_sha256": F.sha2("payload", 256),
+    }
+    resolved = revisits.resolve_revisits(warc.parse_records(records))
+    return resolved.withColumns(digests).drop("payload")
+
+
 def token_digests(docs: DataFrame) -> DataFrame:
     """Each document's number of BPE tokens, and the SHA-256 of its ids and of their decoding."""
     return _round_trip_digests(docs, bpe.round_trip(docs.sparkSession))

@@ -3,7 +3,8 @@
 When a server answers 304, a crawler stores no page, so the text of that capture is in an earlier
 record. An as-of join by canonical URL finds it. The join sorts thin rows by URL and time, cuts them
 into even slices, and hands each slice the last response before it, so a URL that is captured
-without end is shared by many tasks. Payloads move once, and only after the validators have agreed.
+without end is shared by many tasks. Once the validators have agreed, a Bloom filter of the chosen
+responses picks their payloads out of a second scan, so only those are shuffled.
 """
 
 from collections.abc import Sequence
@@ -11,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskframe.llm import bloom
 from riskframe.llm.frames import with_row_ids
 from riskframe.llm.warc import with_canonical_url
 from riskframe.operators import skew
@@ -47,6 +49,7 @@ def resolve_revisits(
     outcome, the ``original_id`` and ``original_captured_at`` if there is one, and for resolved
     revisits the merged ``headers`` and the original's ``payload``. A repeated revisit gives a row
     each time, a repeated response counts once, null ids do no harm, and other columns are ignored.
+    A payload is returned whole however long it is, and no rows give no rows.
     """
     is_original = F.expr("record_type = 'response' AND status = 200 AND truncated IS NULL")
     is_revisit = (F.col("record_type") == "revisit") & F.coalesce(
@@ -67,9 +70,13 @@ def resolve_revisits(
     resolved = revisits.where("outcome = 'resolved'").select(
         *described, _merged_headers(permitted_headers).alias("headers"), "original.digest", "row_id"
     )
+    chosen = resolved.select(F.xxhash64("original_id", "original_captured_at").alias("capture"))
+    capture = F.xxhash64("record_id", "captured_at").alias("capture")
+    originals = records.where(is_original).select(capture, "payload")
+    needed = bloom.might_match(originals, chosen, "capture", chosen.count())
     # Each task drops its own copies of a payload before the shuffle, so no digest is hot.
     copy = F.row_number().over(Window.partitionBy("digest").orderBy("digest"))
-    payloads = records.where(is_original).select(digest, "payload").withColumn("copy", copy)
+    payloads = needed.select(digest, "payload").withColumn("copy", copy)
     payloads = payloads.where("copy = 1").drop("copy")
     filled = skew.lookup(resolved, payloads, ["digest"], "row_id", "left").drop("digest", "row_id")
     unresolved = revisits.where("outcome != 'resolved'").select(*described)

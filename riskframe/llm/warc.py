@@ -1,14 +1,14 @@
 """WARC files (ISO 28500) as DataFrames of records, and the canonical form of a captured URL."""
 
-import io
 from collections.abc import Iterator
-from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from riskframe.llm.frames import whole_text
+from riskframe.llm.warc_files import file_records
 from riskframe.session import task_count
 from riskframe.sources.files import open_with_arrow
 
@@ -21,18 +21,20 @@ _ESCAPE = "%[0-9A-Fa-f]{2}"
 
 _BLANK_LINE = "\r\n\r\n"
 _BATCH_BYTES = 8 << 20
+_RECORDS = pa.schema({"file": pa.string(), "record": pa.binary(), "damage": pa.string()})
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The bytes of every ``record`` in the ``.warc`` and ``.warc.gz`` files under ``path``.
 
-    Files are spread over tasks and streamed, so their size does not matter. A record that is cut
-    off by the end of its file is an error.
+    Files are spread over tasks and streamed, so their size does not matter. Each row names its
+    ``file``. Whatever is no sound record is returned as well, with the ``damage`` that
+    ``warc_files.file_records`` found, and reading goes on at the next record.
     """
     reader = spark.read.format("binaryFile")
     files = reader.load(path, pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
     spread = files.select("path").repartition(task_count(spark), "path")
-    return spread.mapInArrow(_read_files, "record binary")
+    return spread.mapInArrow(_read_files, from_arrow_schema(_RECORDS))
 
 
 def parse_records(records: DataFrame) -> DataFrame:
@@ -41,14 +43,17 @@ def parse_records(records: DataFrame) -> DataFrame:
     Returns ``record_id``, ``record_type``, ``url``, ``captured_at``, ``profile``, ``truncated``,
     ``status``, ``headers`` and ``payload``. Header names are in lower case, and repeated headers
     are joined by commas. HTTP lines may end in a bare line feed, as some servers send them. The
-    payload ends where the record's length says, and a record that falls short of that length is
-    ``truncated``. What is absent or unreadable is null, so a null record gives a row of nulls.
+    payload ends where the record's length says, and a record that falls short of that length, or
+    has a ``damage``, is ``truncated``. What is absent or unreadable is null, so a null record gives
+    a row of nulls.
     """
     # Only functions that count bytes are used, since a payload need not be text.
     record = F.col("record").cast("binary")
     warc_head = F.substring_index(record.cast("string"), _BLANK_LINE, 1)
     block = F.substr(record, F.octet_length(warc_head) + len(_BLANK_LINE) + 1)
-    parts = records.select(F.make_valid_utf8(warc_head).alias("warc"), block.alias("block"))
+    damage = (F.col("damage") if "damage" in records.columns else F.lit(None)).cast("string")
+    parts = records.select(F.make_valid_utf8(warc_head), block, damage)
+    parts = parts.toDF("warc", "block", "damage")
 
     http_head = F.col("block")
     for blank_line in ("\n\r\n", "\n\n"):
@@ -61,7 +66,7 @@ def parse_records(records: DataFrame) -> DataFrame:
         F.octet_length("block").alias("block_bytes"),
     )
     # No filter is pushed below a generator, where it would split the record again for each field.
-    parts = parts.select("block", F.inline(F.array(heads)))
+    parts = parts.select("block", "damage", F.inline(F.array(heads)))
 
     def field(name: str) -> Column:
         return F.nullif(F.trim(F.regexp_extract("warc", f"(?i)\n{name}:([^\r\n]*)", 1)), F.lit(""))
@@ -77,7 +82,7 @@ def parse_records(records: DataFrame) -> DataFrame:
         F.btrim(field("WARC-Target-URI"), F.lit("<>")).alias("url"),
         field("WARC-Date").try_cast("timestamp").alias("captured_at"),
         F.btrim(field("WARC-Profile"), F.lit("<>")).alias("profile"),
-        F.coalesce(field("WARC-Truncated"), cut_short).alias("truncated"),
+        F.coalesce(field("WARC-Truncated"), cut_short, "damage").alias("truncated"),
         F.regexp_extract("http", r"^HTTP/\S+ +(\d{3})", 1).try_cast("int").alias("status"),
         F.when(is_http, _header_map(F.col("http"))).alias("headers"),
         F.when(is_http, payload).alias("payload"),
@@ -145,23 +150,14 @@ def _header_map(head: Column) -> Column:
 
 
 def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows, n_bytes = [], 0
     for url in (url for batch in batches for url in batch["path"].to_pylist()):
         files, path = open_with_arrow(url)
-        with io.BufferedReader(files.open_input_stream(path)) as stream:
-            while records := _next_records(stream, url):
-                yield pa.record_batch({"record": records})
-
-
-def _next_records(stream: BinaryIO, url: str) -> list[bytes]:
-    records, head, length, n_bytes = [], [], 0, 0
-    while n_bytes < _BATCH_BYTES and (line := stream.readline()):
-        if head or line.startswith(b"WARC/"):
-            head.append(line)
-        if head and line.lower().startswith(b"content-length:"):
-            length = int(line.partition(b":")[2])
-        if head and not line.strip() and len(block := stream.read(length)) == length:
-            records.append(b"".join([*head, block]))
-            head, length, n_bytes = [], 0, n_bytes + len(records[-1])
-    if head:
-        raise ValueError(f"{url} ends inside a record")
-    return records
+        with files.open_input_stream(path, compression=None) as stream:
+            for record, damage in file_records(stream, url.endswith(".gz")):
+                rows.append({"file": url, "record": record, "damage": damage})
+                n_bytes += len(url) + len(record or b"")
+                if n_bytes >= _BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, _RECORDS)
+                    rows, n_bytes = [], 0
+    yield pa.RecordBatch.from_pylist(rows, _RECORDS)

@@ -2,12 +2,14 @@
 
 import datetime as dt
 import gzip
+import hashlib
+import io
 import random
 from urllib.parse import quote
 
 import pytest
 
-from riskframe.llm import revisits, warc
+from riskframe.llm import bloom, queries, revisits, warc, warc_files
 from riskframe.operators import skew
 from tests.llm.support import in_any_order, with_clashing_columns
 from tests.support import keyed
@@ -49,17 +51,68 @@ def test_files_round_trip_with_binary_payloads(spark, tmp_path):
     read = warc.read_records(spark, str(tmp_path))
 
     assert sorted(row.record for row in read.collect()) == sorted(records * 2)
-    parsed = keyed(warc.parse_records(read.distinct()), "record_id")
+    parsed = keyed(warc.parse_records(read.drop("file").distinct()), "record_id")
     assert [parsed[name]["payload"] for name in "012"] == payloads
     assert dict(parsed["1"]["headers"]) == {"vary": "a, b", "x-long": "one two"}
     assert parsed["1"]["captured_at"] == dt.datetime(2026, 1, 1, 0, 0, 1, tzinfo=dt.UTC)
     assert (parsed["1"]["url"], parsed["1"]["status"]) == ("http://a.test/", 200)
 
 
-def test_a_cut_off_file_is_an_error(spark, tmp_path):
-    (tmp_path / "cut.warc").write_bytes(record("a", "http://a.test/", 0, payload=b"body")[:-1])
-    with pytest.raises(Exception, match="ends inside a record"):
-        warc.read_records(spark, str(tmp_path)).collect()
+SOUND = [record(f"sound {n}", "http://a.test/", n, payload=b"whole " * 40) for n in range(7)]
+SPOILED = record("spoiled", "http://a.test/", 50, payload=b"some body")
+
+# Deliberately corrupted records, each with the damage that it has when another record follows it.
+DAMAGED = [
+    (SPOILED.replace(b"Length: 32", b"Length: abc"), "bad_length"),
+    (SPOILED.replace(b"Length: 32", b"Length: 99999999999999"), "bad_length"),
+    (SPOILED.replace(b"Length: 32", b"Length: 27"), "wrong_length"),
+    (SPOILED.replace(b"Length: 32", b"Length: 300"), "wrong_length"),
+    (SPOILED[:40], "cut_off"),
+    (b"\x00\xff stray bytes", "not_a_record"),
+]
+
+
+def damaged_file() -> bytes:
+    bad = [*(data for data, _ in DAMAGED), SPOILED[:-1]]
+    return b"".join(sound + b"\r\n\r\n" + spoiled for sound, spoiled in zip(SOUND, bad))
+
+
+@pytest.mark.parametrize("chunk_bytes", [1, 7, 1 << 16])
+def test_reading_goes_on_after_every_kind_of_damage(monkeypatch, chunk_bytes):
+    monkeypatch.setattr(warc_files, "_CHUNK_BYTES", chunk_bytes)
+    found = list(warc_files.file_records(io.BytesIO(damaged_file()), is_gzipped=False))
+    assert found[::2] == [(sound, None) for sound in SOUND]
+    assert found[1::2] == [*DAMAGED, (SPOILED[:-1], "cut_off")]
+
+    first, second, third, last = (gzip.compress(sound + b"\r\n\r\n") for sound in SOUND[:4])
+    packed = first + second[:10] + b"\xff" * 9 + second[19:] + third + last[:12]
+    lost = None, "bad_compression"
+    found = list(warc_files.file_records(io.BytesIO(packed), is_gzipped=True))
+    assert found == [(SOUND[0], None), lost, (SOUND[2], None), lost]
+
+
+def test_a_damaged_record_is_reported_and_is_no_original(spark, tmp_path):
+    (tmp_path / "damaged.warc").write_bytes(damaged_file())
+    (tmp_path / "empty.warc.gz").write_bytes(b"no gzip data")
+    (tmp_path / "later.warc").write_bytes(record("again", "http://a.test/", 99, 304))
+    records = warc.read_records(spark, str(tmp_path))
+    assert records.where("damage IS NOT NULL").count() == len(DAMAGED) + 2
+    (row,) = queries.revisit_digests(records).collect()
+    assert (row.outcome, row.original_id, row.payload_bytes) == ("resolved", "sound 6", 240)
+    assert row.payload_sha256 == hashlib.sha256(b"whole " * 40).hexdigest()
+
+
+def test_only_the_payloads_that_revisits_need_are_shuffled(spark, monkeypatch):
+    def counted(*arguments, might_match=bloom.might_match):
+        passed.append(might_match(*arguments))
+        return passed[-1]
+
+    passed = []
+    monkeypatch.setattr(bloom, "might_match", counted)
+    records = [record(n, f"http://a.test/{n}", 0, payload=b"page %d" % n) for n in range(2_000)]
+    found = resolved(spark, [*records, record("again", "http://a.test/77", 1, 304)])
+    assert [row.payload for row in found.collect()] == [b"page 77"]
+    assert [rows.count() for rows in passed] == [1]
 
 
 def test_canonical_urls(spark):
