@@ -58,21 +58,29 @@ def near_duplicate_classes(
     Fingerprints are linked if they differ in at most ``max_distance`` bits, and no link is missed.
     ``component_id`` is the smallest id that links lead to, the row's own included; it is null only
     if all those ids are. Texts without words are linked like any others. Rows are linked by their
-    texts alone, so one id with unlike texts lies in two components. Other columns are ignored.
+    whole texts alone, however long, so one id with unlike texts lies in two components. Other
+    columns are ignored, and no rows give no rows.
     """
     classes = _classes(docs, shingle_words, max_distance)
     return classes.selectExpr("document.doc_id", "fingerprint", "keeper.doc_id AS component_id")
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    max_distance: int = MAX_DISTANCE,
+    originals: DataFrame | None = None,
 ) -> DataFrame:
     """Exactly one unchanged row of each of the :func:`near_duplicate_classes`.
 
     It is the one with the smallest id, where null counts as largest; then the digest of the text
     decides, and between rows that repeat both, the other columns.
+
+    Copies that have lost different lines may no longer be near each other. Given the ``originals``,
+    a row also has the links of the text that it was cut from: the only one of its id, provided that
+    has all of the row's lines.
     """
-    classes = _classes(docs, shingle_words, max_distance)
+    classes = _classes(docs, shingle_words, max_distance, originals)
     copies = materialize(classes.groupBy("document", "keeper").count())
     rows = keyed_rows(docs)
     not_alone = key_table(copies.where("document != keeper OR count > 1"))
@@ -109,15 +117,23 @@ def near_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> Dat
     return tiles.mapInArrow(partial(_verify_tiles, max_distance), EDGE_SCHEMA)
 
 
-def _classes(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+def _classes(
+    docs: DataFrame, shingle_words: int, max_distance: int, originals: DataFrame | None = None
+) -> DataFrame:
     """Every row's ``document`` key and ``fingerprint``, and the key of its class's ``keeper``."""
     signed = fingerprint("text", shingle_words).alias("fingerprint")
-    rows = with_row_ids(docs.select(document_key(), signed))
+    lines = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line)).alias("lines")
+    rows = with_row_ids(docs.select(document_key(), signed, *([lines] if originals else [])))
     claim = F.struct(F.isnull("document.doc_id").alias("has_no_id"), "document")
     totals = F.min(claim).alias("claim"), F.count("*").alias("n_rows")
     distinct = materialize(rows.groupBy("fingerprint").agg(*totals))
 
-    roots = connected_components(near_links(distinct.select("fingerprint"), max_distance))
+    fingerprints = distinct.select("fingerprint")
+    if originals:
+        cuts = _cut_from(rows, originals.select("doc_id", F.struct(signed, lines).alias("version")))
+        fingerprints = fingerprints.union(cuts.select("original")).distinct()
+    links = near_links(fingerprints, max_distance)
+    roots = connected_components(links.union(cuts) if originals else links)
     rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
     keeper = F.min("claim")["document"].alias("keeper")
@@ -127,6 +143,17 @@ def _classes(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     return lookup(rows, keeper_of, ["fingerprint"], "row_id", counted="n_rows")
 
 
+def _cut_from(rows: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each ``fingerprint`` of a row with the other one, the ``original``, that it used to have."""
+    only = F.min("version").alias("first"), F.max("version").alias("last")
+    unambiguous = materialize(versions).groupBy("doc_id").agg(*only).where("first = last")
+    current = rows.select("document.doc_id", "fingerprint", "lines", "row_id")
+    paired = lookup(current, unambiguous.drop("last"), ["doc_id"], "row_id")
+    cut = paired.where("size(array_except(lines, first.lines)) = 0")
+    pairs = cut.select("fingerprint", F.col("first.fingerprint").alias("original"))
+    return materialize(pairs.where("fingerprint != original").distinct())
+
+
 def _simhash(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     if not words:
