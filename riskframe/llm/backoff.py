@@ -109,7 +109,8 @@ def score_documents(docs: DataFrame, counts: NgramCounts, alpha: float = ALPHA)
     that follows from it, and ``matches``: how many words were found in no n-gram, as a single word,
     in a pair and so on. The first words of a text use the context that they have, at no price. An
     unknown word is counted as seen ``alpha`` times. A null text or one without words scores 0 and
-    has no perplexity. Null and repeated ids are carried along, and other columns are ignored.
+    has no perplexity, and a very long one is scored whole. Null and repeated ids are carried along,
+    other columns are ignored, and no rows give no rows.
     """
     blocks, n_words = _stored_blocks(docs)
     # Scoring more text than was counted needs finer partitions, which are cut from the coarse ones.

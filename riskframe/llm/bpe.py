@@ -34,7 +34,8 @@ def encode_documents(docs: DataFrame, tokenizer_path: str | None = None) -> Data
 
     They equal those of the ``tokenizers`` library without special tokens added, truncation or
     padding; an added token that the text spells out becomes its id. A null or empty text has no
-    ids. Each row is encoded where it lies, so repeated rows stay and nothing is shuffled.
+    ids, and a text or word of any length is encoded whole. Each row is encoded where it lies, so
+    repeated rows stay, no rows give no rows, and nothing is shuffled.
     """
     encode = _encoder(docs.sparkSession, pieces.read_tokenizer(tokenizer_path))
     return docs.withColumn("ids", F.arrow_udf(encode, "array<int>")(whole_text()))

@@ -100,7 +100,8 @@ def score_documents(
     The score is the mean label of the ``neighbours`` most similar examples, and of any tied with
     the last of them, weighted by cosine. It depends on the whole text and nothing else, so repeated
     rows score alike. A text that is similar to no example, as a null or empty one is, gets the mean
-    label of all examples, or 0.5 from an empty model. Nothing is shuffled.
+    label of all examples, or 0.5 from an empty model. A very long text is read to its end, no rows
+    give no rows, and nothing is shuffled.
     """
     if neighbours < 1:
         raise ValueError("at least one neighbour must vote")

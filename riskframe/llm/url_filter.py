@@ -56,7 +56,8 @@ def judge_urls(
     equally long ones the one with the longer host, and then a block. A URL that no rule fits, a
     null one included, gets a null rule and the ``default``. A rule without a path fits all paths,
     one without a host or verdict fits nothing, and an unknown verdict is an error. Repeated rows
-    stay, and columns with one of the four names are replaced.
+    stay, and columns with one of the four names are replaced. A URL is judged whole however long it
+    is, no pages give no rows, and without rules every page gets the default.
 
     Lists too long for a trie of ``max_trie_nodes`` are joined node by node instead of broadcast,
     with the same result.

@@ -59,6 +59,20 @@ def test_scores_equal_a_vote_among_all_examples_one_text_at_a_time(spark):
     assert len({row.score for row in scored}) > 10
 
 
+@pytest.mark.parametrize(("n_texts", "tolerance"), [(16, 1e-4), (400, 1e-2)])
+def test_the_latent_space_is_that_of_an_exact_decomposition(spark, n_texts, tolerance):
+    rows = sorted(sample_texts())[:n_texts]
+    labels = spark.createDataFrame([(doc_id, 1) for doc_id, _ in rows], LABELS)
+    model = neighbour_vote.fit_neighbours(documents(spark, rows), labels, dimensions=8)
+
+    terms = neighbour_vote._term_weights(pa.array([text for _, text in rows])).astype(float)
+    weighted = terms * (1 + np.log((1 + n_texts) / (1 + (terms > 0).sum(axis=0))))
+    weighted /= np.linalg.norm(weighted, axis=1, keepdims=True)
+    exact = weighted @ np.linalg.svd(weighted, full_matrices=False).Vh[:8].T
+    exact /= np.linalg.norm(exact, axis=1, keepdims=True)
+    assert np.abs(model.examples @ model.examples.T - exact @ exact.T).mean() < tolerance
+
+
 def test_the_sample_is_bounded_and_odd_labels_are_passed_over(spark):
     docs = documents(spark, ODD_DOCUMENTS)
     odd = [(1, 1), (4, None), (None, 0), (999, 0), (11, 1), (11, 0), (12, 1)]
