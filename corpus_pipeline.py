@@ -23,7 +23,11 @@ _TABLES_FILE = "_TABLES"
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Strip the lines that a source repeats; drop null, short, repetitive and depleted texts."""
+    """Strip the lines that a source repeats; drop null, short, repetitive and depleted texts.
+
+    Texts of any length are judged whole, repeated rows alike, and a null source is a source. Other
+    columns pass through whatever their names, and no rows give no rows.
+    """
     cleaned = line_frequency.clean_documents(docs)
     if "n_chars" not in docs.columns:
         return cleaned
@@ -34,22 +38,38 @@ def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """Drop the texts that their labelled neighbours vote down; without labels, keep them all.
 
     The model learns from the raw documents, since the rules have removed many of its bad examples.
+    A null or empty text follows the majority of all labels, a very long one is read whole, and
+    repeated rows fare alike. Rows stay unchanged whatever their columns, and no rows give no rows.
     """
     return neighbour_vote.accepted_documents(docs, quality_model(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each class of copies and near copies."""
-    return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
+    """Keep one row, that with the smallest id, of each class of copies and near copies.
+
+    Rows whose raw texts were linked stay linked after losing different lines. Null and empty texts
+    form one class, very long ones are hashed whole, a null id counts as the largest, and of
+    repeated rows one stays. Rows stay unchanged whatever their columns, and no rows give no rows.
+    """
+    raw = read_table(spark, sf_dir, "documents")
+    return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3, originals=raw)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that contain an item of the benchmark."""
+    """Drop the texts that contain an item of the benchmark, anywhere in however long a text.
+
+    Null and empty texts contain nothing and stay, and repeated rows and null ids fare by their
+    text. Rows stay unchanged whatever their columns, and no rows give no rows.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ``ids``, and whether decoding them gives its text back (null as empty)."""
+    """Each row's token ``ids``, and whether decoding them gives its text back.
+
+    A null or empty text has no ids, a very long one is encoded whole, and repeated rows and null
+    ids stay. Other columns are left out, and no rows give no rows.
+    """
     coded = docs.select("doc_id", "text", bpe.round_trip(spark).alias("coded"))
     return coded.select(
         "doc_id",
