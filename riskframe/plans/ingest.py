@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.dates import dates_of, numbered_dates
+from riskframe.functions.dates import dates_of, numbered_dates, on_dates
 from riskframe.functions.measures import to_price
 from riskframe.operators import feed as deliveries
 from riskframe.operators import raw_files, upsert
@@ -84,14 +84,26 @@ def clean_feed(store: Store, feed: DataFrame) -> DataFrame:
 def merge_feed(store: Store, feed: DataFrame) -> DataFrame:
     """Upsert the feed's deliveries in their order. Returns every bar with its outcome."""
     with store.transaction() as draft:
-        bars = materialize(upsert.collapse_bars(clean_feed(draft, feed), deliveries.DELIVERY_ORDER))
-        register_tickers(draft, bars)
         before = draft.read(DAILY_PRICES).withColumn("outcome", F.lit("untouched"))
-        merged = merge_bars(draft, bars).select(*before.columns)
+        merged = _merge_deliveries(draft, feed).select(*before.columns)
         untouched = before.join(merged, list(DAILY_PRICES.key), "left_anti")
         return by_symbol(merged.unionByName(untouched), draft.read(TICKERS)).drop("id")
 
 
+def merge_feed_by_date(store: Store, feed: DataFrame) -> DataFrame:
+    """:func:`merge_feed` with a report that costs no more than the feed: what it did to each date.
+
+    That is the number of bars ``appended``, ``corrected``, and delivered again but ``unchanged``.
+    """
+    with store.transaction() as draft:
+        merged = _merge_deliveries(draft, feed)
+    return merged.groupBy("price_date").agg(
+        F.expr("count_if(outcome = 'inserted') AS appended"),
+        F.expr("count_if(outcome = 'matched' AND is_changed) AS corrected"),
+        F.expr("count_if(NOT is_changed) AS unchanged"),
+    )
+
+
 def restate_from_feed(store: Store, feed: DataFrame) -> DataFrame:
     """Overwrite stored bars wholly with their latest deliveries. Returns those that changed."""
     with store.transaction() as draft:
@@ -133,23 +145,33 @@ def merge_lines(draft: Store, lines: DataFrame) -> DataFrame:
 def merge_bars(draft: Store, bars: DataFrame, overwrite: Column | bool = False) -> DataFrame:
     """Upsert one row per registered symbol and date, and return them as ``upsert_prices`` does.
 
-    Only the partitions that the bars fall into are read, and only those in which one changes
-    anything are written. So loading the same bars again writes nothing.
+    Only the partitions that the bars fall into are read. New bars are appended, so a new day of N
+    bars writes N rows, and only a folder in which a known bar changes is rewritten. Loading the
+    same bars again writes nothing.
     """
-    incoming = materialize(_as_price_rows(draft, bars))
-    stored = draft.read(DAILY_PRICES, near=incoming)
+    days = dates_of(bars)
+    incoming = materialize(_as_price_rows(draft, bars, days))
+    stored = draft.read(DAILY_PRICES, near=incoming).where(on_dates(days))
     merged = materialize(upsert.upsert_prices(stored, incoming, overwrite))
-    draft.upsert(DAILY_PRICES, merged.where("is_changed"))
+    changed = merged.where("is_changed")
+    corrected = changed.where("outcome = 'matched'").select(*DAILY_PRICES.key)
+    draft.replace_keys(DAILY_PRICES, corrected, changed)
     return merged
 
 
-def _as_price_rows(draft: Store, bars: DataFrame) -> DataFrame:
+def _merge_deliveries(draft: Store, feed: DataFrame) -> DataFrame:
+    bars = materialize(upsert.collapse_bars(clean_feed(draft, feed), deliveries.DELIVERY_ORDER))
+    register_tickers(draft, bars)
+    return merge_bars(draft, bars)
+
+
+def _as_price_rows(draft: Store, bars: DataFrame, days: list[str]) -> DataFrame:
     """Give each bar its ticker id, and the id that it gets if it is new.
 
     Each ticker is dealt a run of unused ids, one for each of the dates that the bars fall on. So
     only the tickers are shuffled to be numbered, and not their bars.
     """
-    days, runs = dates_of(bars), with_fresh_ids(ticker_symbols(draft.read(TICKERS)), 0, TICKERS.key)
+    runs = with_fresh_ids(ticker_symbols(draft.read(TICKERS)), 0, TICKERS.key)
     run_start = draft.last_id(DAILY_PRICES) + 1 + (F.col("id") - 1) * len(days)
     dated = join_by_date(bars.join(runs, "symbol"), numbered_dates(draft.spark, days))
     return dated.withColumn("id", run_start + F.col("day_no")).drop("day_no")

@@ -76,6 +76,12 @@ def upsert_feed_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.merge_feed(store, read_table(spark, data_dir, PRICE_FEED))
 
 
+def feed_merge_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feed, and count the bars of each date that it appended, corrected or left alone."""
+    store = scratch_store(spark, data_dir, TICKERS, DAILY_PRICES)
+    return ingest.merge_feed_by_date(store, read_table(spark, data_dir, PRICE_FEED))
+
+
 def restate_prices_all_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored bars that change when all their measures follow their latest delivery."""
     store = scratch_store(spark, data_dir, TICKERS, DAILY_PRICES)

@@ -99,6 +99,18 @@ CLEAN_FEED_BARS = f"WITH {CLEAN_DELIVERIES} SELECT * FROM clean"
 UPSERT_FEED_PRICES = f"""
 WITH {CLEAN_DELIVERIES}, {merged("clean", "fetched_at, delivery_id")} SELECT * FROM merged"""
 
+FEED_MERGE_BY_DATE = f"""
+WITH {CLEAN_DELIVERIES}, {merged("clean", "fetched_at, delivery_id")},
+compared AS (
+    SELECT price_date, outcome, merged.open_price IS DISTINCT FROM stored.open_price
+                                OR merged.close_price IS DISTINCT FROM stored.close_price AS differs
+    FROM merged LEFT JOIN stored USING (symbol, price_date) WHERE outcome <> 'untouched'
+)
+SELECT price_date, count(*) FILTER (outcome = 'inserted') AS appended,
+       count(*) FILTER (outcome = 'matched' AND differs) AS corrected,
+       count(*) FILTER (outcome = 'matched' AND NOT differs) AS unchanged
+FROM compared GROUP BY price_date"""
+
 RESTATE_PRICES_ALL_COLUMNS = f"""
 WITH {CLEAN_DELIVERIES}, {STORED_BARS}, latest AS (SELECT * FROM clean {LATEST_OF_BAR})
 SELECT latest.* EXCLUDE (delivery_id, fetched_at), stored.close_price AS old_close_price,

@@ -1,8 +1,11 @@
 """How a stored table is partitioned: by a hash group of its key, and by the period of a date.
 
-A day's bars then fall into one period, and one symbol's history into one group.
+A day's bars then fall into one period, and one symbol's history into one group. A partition is one
+or more folders: new rows add one, and a change rewrites only those that hold the changed rows.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +14,18 @@ from riskframe.session import task_count
 
 MAX_KEY_GROUPS = 1_024
 
+# The folders that a partition may have before they are merged: more than a period has days while
+# rows are still being added to it, and a few for late rows once a later period has begun.
+OPEN_PERIOD_FOLDERS = 96
+CLOSED_PERIOD_FOLDERS = 8
+
+# The folders of some partitions, by the partition's name.
+Listed = dict[str, list[str]]
+
 _GROUP, _PERIOD = 0, 1
 _COLUMN = "part"
 _SEPARATOR = "_"
+_WRITTEN_PARTITION = f"([0-9a-f]{{32}}/{_COLUMN}=[^/]*)"
 
 
 def key_groups(spark: SparkSession) -> int:
@@ -21,6 +33,16 @@ def key_groups(spark: SparkSession) -> int:
     return min(task_count(spark), MAX_KEY_GROUPS)
 
 
+def key_group(table: Table, n_groups: int) -> Column:
+    key = table.grouped_by
+    return F.expr(f"pmod(xxhash64(CAST({key} AS {table.columns[key]})), {n_groups})")
+
+
+def period_start(date: str) -> Column:
+    """The first day of a date's period."""
+    return F.trunc(date, "quarter")
+
+
 def write(table: Table, n_groups: int, rows: DataFrame, folder: str) -> None:
     """Write a new folder; for a partitioned table, with a subfolder for each partition."""
     if not table.is_partitioned:
@@ -49,8 +71,34 @@ def reached(table: Table, n_groups: int, rows: DataFrame, names: set[str]) -> se
     return {name for name in names if tuple(name.split(_SEPARATOR)[a] for a in known) in places}
 
 
+def folder_of_row() -> Column:
+    """In a scan, what tells a row's folder from all others. It is empty for unpartitioned ones."""
+    return F.regexp_extract("_metadata.file_path", f"{_WRITTEN_PARTITION}/[^/]*$", 1)
+
+
+def only_folders(listed: Listed, found: set[str]) -> Listed:
+    """Of each partition, the folders that are among the values of :func:`folder_of_row`."""
+    label = re.compile(f"(?:{_WRITTEN_PARTITION})?$").search
+    return {name: [f for f in some if label(f)[0] in found] for name, some in listed.items()}
+
+
+def spread(listed: Listed) -> Listed:
+    return {name: folders for name, folders in listed.items() if len(folders) > 1}
+
+
+def crowded(listed: Listed) -> Listed:
+    """The partitions that are due for merging. With daily additions, each is so once."""
+    periods = {name: name.rpartition(_SEPARATOR)[2] for name in spread(listed)}
+    limits = {max(periods.values(), default=None): OPEN_PERIOD_FOLDERS}
+    return {
+        name: listed[name]
+        for name, period in periods.items()
+        if len(listed[name]) > limits.get(period, CLOSED_PERIOD_FOLDERS)
+    }
+
+
 def _coordinates(table: Table, n_groups: int) -> list[Column]:
-    key, date = table.grouped_by, table.dated_by
-    group = f"pmod(xxhash64(CAST({key} AS {table.columns[key]})), {n_groups})" if key else "'all'"
+    date = table.dated_by
+    group = key_group(table, n_groups).cast("string") if table.grouped_by else F.lit("all")
     period = f"coalesce(year({date}) || 'Q' || quarter({date}), 'undated')" if date else "'all'"
-    return [F.expr(f"STRING({group})").alias("key_group"), F.expr(period).alias("period")]
+    return [group.alias("key_group"), F.expr(period).alias("period")]

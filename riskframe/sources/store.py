@@ -2,7 +2,7 @@
 
 Spark writes every change to a new subfolder, large tables with ``partitionBy``. A small numbered
 JSON file then lists the subfolders of each partition, and readers follow the highest number. So a
-read is a plain scan, a change rewrites only the partitions that it falls into, a failed job leaves
+read is a plain scan, new rows are appended without rewriting any others, a failed job leaves
 no trace in what readers see, and a job can record its progress in the same step as its output.
 Nothing is ever deleted. A store has one writer at a time.
 """
@@ -10,22 +10,20 @@ Nothing is ever deleted. A store has one writer at a time.
 import copy
 import json
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.schemas import Table
 from riskframe.sources import partitions
 from riskframe.sources.buckets import read_bucketed, write_bucketed
 from riskframe.sources.files import Folder
+from riskframe.sources.partitions import Listed
 
 Progress = int | list[str]
 
-# The folders of some partitions, by the partition's name.
-Listed = dict[str, list[str]]
-
 # The name under which the manifest lists folders that may hold any of a table's rows.
 _UNPARTITIONED = ""
 
@@ -105,6 +103,10 @@ class Store:
         """The rows that agree with a row of ``keys`` in all its columns."""
         return _matching(self.read(table, near=keys), keys, "left_semi")
 
+    def key_group(self, table: Table) -> Column:
+        """The number of the key group of ``table`` that a row belongs in."""
+        return partitions.key_group(table, self._entry(table)["key_groups"])
+
     def create(self, table: Table) -> None:
         """Add an empty table, unless the store has it already."""
         with self._editing(table):
@@ -116,7 +118,7 @@ class Store:
     def attach(self, table: Table, folder: str) -> None:
         """Make the files of ``folder`` the table's whole content, without copying them.
 
-        They are not partitioned, so the first upsert has to rewrite them all.
+        They are not partitioned, so the first update has to rewrite them all.
         """
         with self._editing(table) as (_, entry):
             whole = {_UNPARTITIONED: [self._relative(Folder(self.spark, folder).url)]}
@@ -133,7 +135,7 @@ class Store:
         """Make ``rows`` the table's whole content, partitioned anew. Returns them as read back."""
         with self._editing(table) as (draft, entry):
             entry["key_groups"] = partitions.key_groups(self.spark)
-            draft._swap(table, entry, set(entry["partitions"]), rows)
+            draft._swap(table, entry, entry["partitions"], rows)
             return draft.read(table)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -145,6 +147,7 @@ class Store:
                 draft.replace(table, draft.read(table).union(added))
             else:
                 _extend(entry["partitions"], written)
+                draft._merge(table, entry, partitions.crowded(entry["partitions"]))
             return added
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
@@ -152,23 +155,29 @@ class Store:
         self.replace_keys(table, rows.select(*table.key), rows)
 
     def replace_keys(self, table: Table, keys: DataFrame, rows: DataFrame) -> None:
-        """Make ``rows`` all that the table holds under ``keys``, rewriting those partitions only.
+        """Withdraw all that the table holds under ``keys``, and add ``rows`` of those or new keys.
 
-        ``keys`` has some of the table's columns, covers all of ``rows``, and is read several times.
-        A key without a row is withdrawn.
+        ``keys`` has some of the table's columns, and is read several times. Only folders that can
+        hold one of them are rewritten, so rows with new keys cost no more than an append.
         """
         with self._editing(table) as (draft, entry):
-            reached = self._reached(table, entry, keys)
-            if reached or not keys.isEmpty():
-                others = _matching(self._scan(table, reached), keys, "left_anti")
-                draft._swap(table, entry, reached, others.union(table.conform(rows)))
+            stale = self._holding(table, entry, keys)
+            if stale or not keys.isEmpty() or not rows.isEmpty():
+                stale = entry["partitions"] if entry["spark_buckets"] else stale
+                others = _matching(self._scan(table, stale), keys, "left_anti")
+                draft._swap(table, entry, stale, others.union(table.conform(rows)))
+                draft._merge(table, entry, partitions.crowded(entry["partitions"]))
+
+    def rewrite(self, table: Table, near: DataFrame, change: Callable) -> None:
+        """Replace the rows that :meth:`read` gives ``near`` some others by their ``change``."""
+        with self._editing(table) as (draft, entry):
+            reached = self._reached(table, entry, near)
+            draft._swap(table, entry, reached, change(self._scan(table, reached)))
 
     def compact(self, table: Table) -> None:
         """Rewrite each partition that appends have spread over several folders."""
         with self._editing(table) as (draft, entry):
-            spread = {name: some for name, some in entry["partitions"].items() if len(some) > 1}
-            if spread:
-                draft._swap(table, entry, spread, self._scan(table, spread).hint("rebalance"))
+            draft._merge(table, entry, partitions.spread(entry["partitions"]))
 
     def bucket(self, table: Table, buckets: int) -> None:
         """From now on keep the table in Spark's ``buckets`` by its first key column; 0 ends that.
@@ -195,9 +204,11 @@ class Store:
         """What ``job`` last recorded: the number of a batch, or the names of finished steps."""
         return self._current()["progress"].get(job)
 
-    def record_progress(self, job: str, position: Progress) -> None:
+    def record_progress(self, job: str, position: Progress | None) -> None:
+        """Note how far a job has come, or with ``None`` forget it."""
         with self.transaction() as draft:
-            draft._state["progress"][job] = position
+            positions = {**draft._state["progress"], job: position}
+            draft._state["progress"] = {name: p for name, p in positions.items() if p is not None}
 
     def _current(self) -> dict:
         if self._in_transaction:
@@ -230,20 +241,38 @@ class Store:
     def _reached(self, table: Table, entry: dict, rows: DataFrame) -> Listed:
         """The existing partitions that can hold rows with the keys and dates of ``rows``."""
         listed = entry["partitions"]
-        if _UNPARTITIONED in listed:
+        if listed.keys() == {_UNPARTITIONED}:
             return {} if rows.isEmpty() else dict(listed)
-        names = partitions.reached(table, entry["key_groups"], rows, set(listed))
+        names = partitions.reached(table, entry["key_groups"], rows, set(filter(None, listed)))
+        if _UNPARTITIONED in listed and (names or not rows.isEmpty()):
+            names.add(_UNPARTITIONED)
         return {name: listed[name] for name in names}
 
-    def _swap(self, table: Table, entry: dict, old: Collection[str], rows: DataFrame) -> None:
-        """List the folders of ``rows`` in place of those of the ``old`` partitions."""
+    def _holding(self, table: Table, entry: dict, keys: DataFrame) -> Listed:
+        """The reached folders. Where a row could lie in several, they are searched for the keys."""
+        reached = self._reached(table, entry, keys)
+        is_mixed = _UNPARTITIONED in reached and len(reached) > 1
+        if doubtful := reached if is_mixed else partitions.spread(reached):
+            placed = self._scan(table, doubtful).withColumn("folder", partitions.folder_of_row())
+            found = _matching(placed, keys, "left_semi").select("folder").distinct().collect()
+            reached |= partitions.only_folders(doubtful, {folder for (folder,) in found})
+        return {name: folders for name, folders in reached.items() if folders}
+
+    def _merge(self, table: Table, entry: dict, listed: Listed) -> None:
+        if listed:
+            self._swap(table, entry, listed, self._scan(table, listed).hint("rebalance"))
+
+    def _swap(self, table: Table, entry: dict, old: Listed, rows: DataFrame) -> None:
+        """List the folders of ``rows`` in place of the ``old`` ones."""
         if entry["spark_buckets"]:
             folder = self.new_folder(table)
             write_bucketed(rows, folder, table, entry["spark_buckets"])
             written = {_UNPARTITIONED: [self._relative(folder)]}
         else:
             written = self._write(table, entry, rows)
-        entry["partitions"] = {n: some for n, some in entry["partitions"].items() if n not in old}
+        gone = {folder for folders in old.values() for folder in folders}
+        kept = {n: [f for f in some if f not in gone] for n, some in entry["partitions"].items()}
+        entry["partitions"] = {name: folders for name, folders in kept.items() if folders}
         _extend(entry["partitions"], written)
 
     def _write(self, table: Table, entry: dict, rows: DataFrame) -> Listed:

@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from riskframe.schemas import Table
+from riskframe.sources.store import Store
 
 Rows = DataFrame | pa.Table | list[dict]
 
@@ -76,6 +77,12 @@ def write_tables(folder: Path, tables: Mapping[Table, Sequence[tuple | dict]]) -
     return str(folder)
 
 
+def rows_on_disk(store: Store, table: Table) -> int:
+    """How many rows have ever been written for a table, superseded ones included."""
+    files = Path(store.root.removeprefix("file:"), table.name).rglob("*.parquet")
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
 def weekdays(count: int, start: str = "2024-01-01") -> list[dt.date]:
     return np.busday_offset(start, np.arange(count), roll="forward").tolist()
 

@@ -25,7 +25,16 @@ from riskframe.schemas import (
 from riskframe.sources.raw_folder import read_raw_files, write_raw_files
 from riskframe.sources.tables import read_table, scratch_store
 from tests import odd_market
-from tests.support import assert_same_rows, bars, frame, keyed, sql_result, weekdays, write_tables
+from tests.support import (
+    assert_same_rows,
+    bars,
+    frame,
+    keyed,
+    rows_on_disk,
+    sql_result,
+    weekdays,
+    write_tables,
+)
 
 
 def delivery(number: int, symbol: str, date: str, *measures: float | None) -> tuple:
@@ -94,6 +103,30 @@ def test_a_load_writes_only_the_partitions_in_which_a_bar_changes(spark, store,
     assert dict(store.read(DAILY_PRICES).groupBy("close_price").count().collect()) == {1: 79, 2: 1}
 
 
+@pytest.mark.parametrize("is_attached", [False, True])
+def test_new_bars_write_only_themselves_and_a_correction_its_own_day(spark, tmp_path, is_attached):
+    def written_by(*deliveries: tuple) -> int:
+        before = rows_on_disk(store, DAILY_PRICES)
+        ingest.merge_feed_by_date(store, frame(spark, PRICE_FEED, deliveries))
+        return rows_on_disk(store, DAILY_PRICES) - before
+
+    def whole_day(date: dt.date) -> list[tuple]:
+        return [delivery(number, symbol, date, *[10] * 5) for number, symbol in tickers]
+
+    tickers, (*_, yesterday, today) = [(n, f"S{n}") for n in range(48)], weekdays(62)
+    given = {TICKERS: tickers, DAILY_PRICES: bars(dict.fromkeys(range(48), [10] * 60))}
+    store = scratch_store(spark, write_tables(tmp_path, given), *given)
+    if not is_attached:
+        store.replace(DAILY_PRICES, store.read(DAILY_PRICES))
+
+    assert written_by(*whole_day(yesterday)) == 48
+    assert written_by(*whole_day(yesterday), delivery(99, "S1", "2024-01-06", *[9] * 5)) == 1
+    assert 48 < written_by(*whole_day(today), delivery(99, "S1", yesterday, *[11] * 5)) < 48 + 16
+    closes = store.read(DAILY_PRICES).groupBy("close_price").count()
+    assert dict(closes.collect()) == {9: 1, 10: 48 * 62 - 1, 11: 1}
+    assert len(keyed(store.read(DAILY_PRICES), "id")) == 48 * 62 + 1
+
+
 def test_a_split_is_carried_back_by_the_median_of_the_overlap(spark, store):
     dates = weekdays(10)
     closes = {1: [40_000_000, None, -8, *[10] * 7], 2: [5] * 10}
