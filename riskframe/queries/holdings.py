@@ -32,6 +32,15 @@ def rebalance_portfolios_equally(spark: SparkSession, data_dir: str) -> DataFram
     return portfolios.rebalance_portfolios(scratch_store(spark, data_dir, PORTFOLIO_HOLDINGS))
 
 
+def net_repeated_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holdings table after each portfolio's repeats of a ticker have become one row."""
+    store = scratch_store(spark, data_dir, PORTFOLIO_HOLDINGS)
+    last_id = store.last_id(PORTFOLIO_HOLDINGS)
+    portfolios.net_repeated_holdings(store)
+    kept_id = f"IF(id <= {last_id}, id, NULL) AS kept_id"
+    return store.read(PORTFOLIO_HOLDINGS).selectExpr("portfolio_id", "ticker_id", "weight", kept_id)
+
+
 def equal_versus_stored_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """What an equal-weight reset would trade, and each portfolio's risk before and after."""
     return risk.equal_weight_preview(*prices_and_positions(spark, data_dir))

@@ -26,6 +26,15 @@ FROM (SELECT portfolio_id, ticker_id, sum(weight)::DECIMAL(18,4) AS old_weight,
              count(*) OVER (PARTITION BY portfolio_id) AS n
       FROM portfolio_holdings GROUP BY portfolio_id, ticker_id)"""
 
+NET_REPEATED_HOLDINGS = """
+WITH netted AS (
+    SELECT portfolio_id, ticker_id, TRY_CAST(sum(weight) AS DECIMAL(5,4)) AS weight
+    FROM portfolio_holdings GROUP BY ALL HAVING count(*) > 1 AND abs(sum(weight)) < 10
+)
+SELECT portfolio_id, ticker_id, weight, id AS kept_id
+FROM portfolio_holdings ANTI JOIN netted USING (portfolio_id, ticker_id)
+UNION ALL SELECT *, NULL FROM netted"""
+
 EQUAL_VERSUS_STORED_WEIGHTS = f"""
 WITH {PORTFOLIO_RETURNS}, reset AS ({REBALANCE_PORTFOLIOS_EQUALLY}),
 both_returns AS (

@@ -77,6 +77,11 @@ RAW_PRICE_FILES = Table(
     "raw_price_files", {"file_name": "string", "file_text": "string", "saved_at": "timestamp"}
 )
 
+# Weights as a user hands them in.
+TARGET_WEIGHTS = Table(
+    "target_weights", {"portfolio_id": "bigint", "symbol": "string", "weight": "double"}
+)
+
 TICKERS = Table(
     "tickers",
     {"id": "bigint", "symbol": "string", "ticker_name": "string", "created_at": "timestamp"},
@@ -98,6 +103,8 @@ PORTFOLIO_HOLDINGS = Table(
     "portfolio_holdings",
     {"id": "bigint", "portfolio_id": "bigint", "ticker_id": "bigint", "weight": WEIGHT},
     required=("id", "portfolio_id", "ticker_id", "weight"),
+    file_order=("portfolio_id",),
+    grouped_by="portfolio_id",
 )
 
 RISK_METRICS = Table(
