@@ -152,6 +152,29 @@ def latest_window(
     )
 
 
+def past_windows(
+    features: DataFrame, keys: Sequence[str] = TICKER, length: int = SEQUENCE_LENGTH
+) -> DataFrame:
+    """Each complete ``x`` that :func:`latest_window` once gave, with its ``forecast_date``.
+
+    All volumes of a window are standardised over the feature rows up to its last one, so the same
+    row has another value in every window, and later bars never matter.
+    """
+    so_far = by_date(keys).rowsBetween(Window.unboundedPreceding, 0)
+    recent = by_date(keys).rowsBetween(1 - length, 0)
+    windows = features.select(
+        *keys,
+        forecast_date(F.col("price_date")).alias("forecast_date"),
+        F.collect_list(F.array(*FEATURES[:-1], "log_volume")).over(recent).alias("rows"),
+        F.count("log_volume").over(recent).alias("n_volumes"),
+        F.avg("log_volume").over(so_far).alias("mean"),
+        F.stddev_samp("log_volume").over(so_far).alias("spread"),
+    )
+    x = "transform(rows, row -> array(row[0], row[1], (row[2] - mean) / spread)) AS x"
+    whole = windows.where(f"n_volumes = {length} AND spread > 0")
+    return whole.selectExpr(*keys, "forecast_date", x)
+
+
 def aligned_windows(
     prices: DataFrame, positions: DataFrame, length: int = SEQUENCE_LENGTH
 ) -> DataFrame:
