@@ -1,6 +1,7 @@
-"""Small control files and moves, through the same file systems and credentials that Spark uses."""
+"""Small control files and listings, through the file systems and credentials that Spark uses."""
 
 import uuid
+from collections.abc import Iterator
 from urllib.parse import quote
 
 from pyarrow import fs
@@ -26,8 +27,8 @@ class Folder:
         self._files = root.getFileSystem(self._context._jsc.hadoopConfiguration())
         self.url = self._files.makeQualified(root).toString().rstrip("/")
 
-    def create(self) -> None:
-        self._files.mkdirs(self._path_class(self.url))
+    def create(self, subfolder: str = "") -> None:
+        self._files.mkdirs(self._path(subfolder))
 
     def holds(self, name: str) -> bool:
         return self._files.exists(self._path(name))
@@ -42,6 +43,13 @@ class Folder:
         """The URLs of the :meth:`names` in a subfolder."""
         return [f"{self.url}/{subfolder}/{name}" for name in self.names(subfolder)]
 
+    def files(self) -> Iterator[tuple[str, int]]:
+        """The name and size of each file directly inside, which are fetched a page at a time."""
+        entries = self._files.listStatusIterator(self._path(""))
+        while entries.hasNext():
+            if (entry := entries.next()).isFile():
+                yield entry.getPath().getName(), entry.getLen()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path(name))
         try:
@@ -63,15 +71,13 @@ class Folder:
         if self.holds(name) or not self._files.rename(self._path(draft), self._path(name)):
             raise FileExistsError(f"{self.url}/{name}")
 
-    def copy(self, source: str, name: str) -> None:
-        places = self._files, self._path(source), self._files, self._path(name)
-        self._tools.copy(*places, False, self._files.getConf())
-
-    def move(self, source: str, name: str) -> None:
-        """Rename a file, in place of any that has the name."""
+    def replace_text(self, name: str, text: str) -> None:
+        """Make a file appear whole, in place of any that has the name."""
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        self.write_text(draft, text)
         overwrite = self._context._gateway.new_array(self._rename_options, 1)
         overwrite[0] = self._rename_options.OVERWRITE
-        self._tools.rename(self._files, self._path(source), self._path(name), overwrite)
+        self._tools.rename(self._files, self._path(draft), self._path(name), overwrite)
 
     def discard(self, subfolder: str) -> None:
         """Delete a working subfolder that the caller has itself made."""

@@ -1,16 +1,20 @@
 """The written data sets, read without Spark."""
 
 import csv
+from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.java_gateway import JavaMember
 from pyspark.sql import functions as F
 
 from riskframe.operators import matrices
 from riskframe.plans import exports, volatility
 from riskframe.plans.ingest import stored_bars
 from riskframe.schemas import CORE_TABLES, DAILY_PRICES, RISK_METRICS, TICKERS
+from riskframe.sources import csv_exports, fixed_folder
 from riskframe.sources.files import Folder
 from riskframe.sources.fixed_folder import IncompleteSetError
 from riskframe.sources.tables import scratch_store
@@ -27,6 +31,26 @@ def files_of(folder: Path) -> list[list[list[str]]]:
     return [list(csv.reader(text.split("\n")[:-1])) for text in texts]
 
 
+def rows_seen(export_dir: Path) -> Counter:
+    """What a dashboard gets from a plain glob of every export."""
+    files = ((e.name, file) for e in exports.DASHBOARD for file in files_of(export_dir / e.name))
+    return Counter((name, *row) for name, (_, *rows) in files for row in rows)
+
+
+@contextmanager
+def failing_move(staged: str, target_ending: str = ""):
+    """Expect a job to stop, because the moves from a staged folder onto some names fail."""
+
+    def failing(files, source: str, target: str, move=fixed_folder._move) -> None:
+        if f"/{staged}/" in source and target.endswith(target_ending):
+            raise OSError("made-up loss of the connection")
+        move(files, source, target)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="made-up loss"):
+        patch.setattr(fixed_folder, "_move", failing)
+        yield
+
+
 def test_files_have_headers_date_order_and_utc_times(market, tmp_path):
     exports.write_exports(market, str(tmp_path))
     for export in exports.DASHBOARD:
@@ -42,7 +66,7 @@ def test_files_have_headers_date_order_and_utc_times(market, tmp_path):
 
 
 def test_a_new_export_replaces_the_earlier_one_wholly_and_nothing_else(spark, market, tmp_path):
-    exports.write_exports(market, str(tmp_path), [exports.PRICES])
+    exports.write_exports(market, str(tmp_path), [exports.PRICES], rows_per_file=500)
     own_files = [tmp_path / "notes.txt", tmp_path / "prices" / "notes.txt"]
     for path in own_files:
         path.write_text("mine")
@@ -80,13 +104,100 @@ def test_the_training_folder_holds_one_set(spark, market, tmp_path):
     assert 0 < samples_on_disk() == counts.agg(F.sum("n_samples")).first()[0] < everything
 
 
-def test_a_half_replaced_training_set_is_refused(spark, market, tmp_path, monkeypatch):
+def test_a_half_replaced_training_set_is_refused_until_finished(spark, market, tmp_path):
     volatility.prepare_training_set(market, str(tmp_path))
-    monkeypatch.setattr(Folder, "move", lambda *_: 1 / 0)
-    with pytest.raises(ZeroDivisionError):
+    market.replace(DAILY_PRICES, market.read(DAILY_PRICES).where("ticker_id = 1"))
+    with failing_move("rows/training_set"):
         volatility.prepare_training_set(market, str(tmp_path))
     with pytest.raises(IncompleteSetError):
         volatility.read_training_set(spark, str(tmp_path))
+    assert fixed_folder.finish_switch(spark, str(tmp_path))
+    assert not fixed_folder.finish_switch(spark, str(tmp_path))
+    saved = volatility.read_training_set(spark, str(tmp_path)).groupBy("symbol").count()
+    assert saved.collect() == [("BUSY", 263)]
+
+
+@pytest.mark.parametrize(
+    ("staged", "target_ending"),
+    [
+        ("blanks/prices", "000002.csv"),
+        ("blanks/portfolio_holdings", ""),
+        ("rows/prices", "000000.csv"),
+        ("rows/prices", "000002.csv"),
+        ("rows/volatility_forecasts", ""),
+    ],
+)
+def test_a_restart_finishes_a_stopped_switch_from_the_staged_files(
+    spark, market, tmp_path, monkeypatch, staged, target_ending
+):
+    def export(name: str) -> Counter:
+        exports.write_exports(market, str(tmp_path / name), rows_per_file=500)
+        return rows_seen(tmp_path / name)
+
+    old = export("live")
+    market.replace(DAILY_PRICES, market.read(DAILY_PRICES).where("ticker_id < 9"))
+    market.replace(TICKERS, market.read(TICKERS).withColumn("symbol", F.expr("'NEW' || id")))
+    new = export("fresh")
+
+    with failing_move(staged, target_ending):
+        export("live")
+    meanwhile = rows_seen(tmp_path / "live")
+    assert meanwhile <= old or meanwhile <= new
+    with pytest.raises(IncompleteSetError, match="being replaced"):
+        exports.read_export(spark, str(tmp_path / "live"), exports.RISK_HISTORY)
+
+    monkeypatch.setattr(csv_exports, "write", lambda *_, **__: pytest.fail("written again"))
+    assert export("live") == new
+    assert not any(b"FLAT" in path.read_bytes() for path in tmp_path.rglob("*") if path.is_file())
+
+
+def test_a_restart_after_the_store_has_changed_exports_its_latest_state(market, tmp_path):
+    with failing_move("rows/prices", "000001.csv"):
+        exports.write_exports(market, str(tmp_path), [exports.PRICES], rows_per_file=500)
+    market.replace(DAILY_PRICES, market.read(DAILY_PRICES).where("ticker_id = 12"))
+    exports.write_exports(market, str(tmp_path), [exports.PRICES], rows_per_file=500)
+    assert [row[:2] for row in rows_seen(tmp_path).elements()] == [("prices", "ONEBAR")]
+
+
+def test_files_are_bounded_and_in_order_across_tasks(spark, market, tmp_path):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        exports.write_exports(market, str(tmp_path), [exports.PRICES], rows_per_file=30)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    tasks = Counter(path.name.split("-")[1] for path in tmp_path.glob("prices/*.csv"))
+    assert len(tasks) == 8 and min(tasks.values()) > 10
+    files = [rows for _, *rows in files_of(tmp_path / "prices")]
+    assert max(map(len, files)) == 30
+    expected = stored_bars(market).selectExpr("STRING(price_date)", "symbol").collect()
+    assert [(date, symbol) for rows in files for symbol, date, *_ in rows] == sorted(expected)
+
+
+def test_the_application_makes_no_call_for_each_file(market, tmp_path, monkeypatch):
+    def counted(member, *arguments, call=JavaMember.__call__):
+        calls.append(member.name)
+        return call(member, *arguments)
+
+    monkeypatch.setattr(JavaMember, "__call__", counted)
+    n_calls = {}
+    for rows_per_file in (2_000, 20):
+        calls, export_dir = [], tmp_path / str(rows_per_file)
+        for _ in range(2):
+            exports.write_exports(market, str(export_dir), [exports.PRICES], rows_per_file)
+        n_calls[len(files_of(export_dir / "prices"))] = len(calls)
+    few, many = n_calls
+    assert many > few + 150
+    assert n_calls[many] <= n_calls[few]
+
+
+def test_a_numbered_file_with_a_checksum_is_blanked_along_with_it(spark, market, tmp_path):
+    Folder(spark, str(tmp_path)).write_text("prices/part-000003.csv", "symbol\nEARLIER\n")
+    (tmp_path / "prices" / "archive").mkdir()
+    (own_file := tmp_path / "prices" / "archive" / "part-000000-000000.csv").write_text("mine")
+    exports.write_exports(market, str(tmp_path), [exports.PRICES])
+    exported = exports.read_export(spark, str(tmp_path), exports.PRICES)
+    assert exported.count() == market.read(DAILY_PRICES).count()
+    assert own_file.read_text() == "mine"
 
 
 def test_wide_tables_hold_every_stored_value(market, tmp_path):
