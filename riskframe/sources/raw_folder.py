@@ -17,12 +17,12 @@ from functools import partial
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.session import materialize, task_count
 from riskframe.sources.files import Folder, open_with_arrow
+from riskframe.sources.listing import list_files
 
 _STREAM_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _UNSAFE_IN_NAME = re.compile(r"\A[._]|_(?=COPYING_\Z)|[\x00-\x1f%/:\\*?\[\]{}]")
@@ -34,7 +34,7 @@ _STAND_IN = re.compile("%LONG-[0-9a-f]{64}")
 
 
 def read_raw_files(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Every file in the folder. It is listed once, and the files are read by all tasks."""
+    """Every file in the folder. It is listed once, in batches, and read by all tasks."""
     return read_listed(list_raw_files(spark, raw_dir), raw_dir)
 
 
@@ -44,16 +44,9 @@ def list_raw_files(spark: SparkSession, raw_dir: str, only_unstreamed: bool = Fa
     Those are the empty ones, and CSV files to which another tool gave a hidden name. Other hidden
     files are unfinished, and never listed.
     """
-    files, folder = open_with_arrow(Folder(spark, raw_dir).url)
-
-    def is_listed(entry: fs.FileInfo) -> bool:
-        if entry.base_name.startswith((".", "_")):
-            return entry.base_name.endswith(".csv")
-        return entry.size == 0 or not only_unstreamed
-
-    entries = files.get_file_info(fs.FileSelector(folder))
-    names = [entry.base_name for entry in entries if entry.is_file and is_listed(entry)]
-    return spark.createDataFrame(pa.table({"stored_name": pa.array(names, pa.string())}))
+    name, is_wanted = F.col("stored_name"), F.col("n_bytes") == 0 if only_unstreamed else True
+    is_listed = F.when(name.rlike("^[._]"), name.endswith(".csv")).otherwise(is_wanted)
+    return list_files(spark, raw_dir).where(is_listed).select(name)
 
 
 def stream_listing(spark: SparkSession, raw_dir: str, files_per_batch: int) -> DataFrame:

@@ -1,6 +1,6 @@
-"""Keeping the price table current. A batch rewrites only the partitions that it changes."""
+"""Keeping the price table current. A batch appends new bars, and rewrites only for corrections."""
 
-from functools import partial
+import time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,6 +54,9 @@ LOADED_FILES = Table(
     },
 )
 
+# How often a running job lists the folder itself, for the files that Spark's stream skips.
+SWEEP_SECONDS = 3_600
+
 # The files that the job has taken from the folder itself, because Spark's stream skips them.
 _PICKED_FILES = Table("picked_files", {"stored_name": "string"})
 
@@ -70,14 +73,21 @@ def start_file_ingest(
     """Load each file that appears in a raw folder once, and keep its counts in ``loaded_files``.
 
     Spark's stream does not see files that are empty or have a hidden name, such as ``.DJI.csv``.
-    The job picks those up when it starts and with every batch.
+    The job lists the folder for those when it starts, and then at most every ``SWEEP_SECONDS``. Any
+    other batch costs no listing beyond Spark's own.
     """
-    with store.transaction() as draft:
-        if not _unpicked(draft, raw_dir).isEmpty():
-            _load_files(raw_dir, draft, _PICKED_FILES.empty(store.spark))
-    arrivals = stream_listing(store.spark, raw_dir, files_per_batch)
-    logs = [TICKERS, REJECTED_LINES, LOADED_FILES, _PICKED_FILES]
-    return start_job(store, LOADED_FILES, arrivals, partial(_load_files, raw_dir), every, logs)
+
+    def load(draft: Store, arrivals: DataFrame) -> None:
+        nonlocal swept_at
+        _load_files(raw_dir, draft, arrivals)
+        if time.monotonic() - swept_at >= SWEEP_SECONDS:
+            swept_at = _sweep(draft, raw_dir)
+
+    with store.transaction() as setup:
+        swept_at = _sweep(setup, raw_dir)
+    stream = stream_listing(store.spark, raw_dir, files_per_batch)
+    logs = [TICKERS, REJECTED_LINES, LOADED_FILES]
+    return start_job(store, LOADED_FILES, stream, load, every, logs)
 
 
 def ingest_report(store: Store) -> DataFrame:
@@ -98,24 +108,27 @@ def _merge_deliveries(draft: Store, batch: DataFrame) -> None:
 
     earlier = draft.read_keys(DELIVERED_BARS, arrived.select(*BAR))
     ends = upsert.outermost_ends(
-        arrived.withColumn("from_feed", F.lit(False)).unionByName(earlier),
+        arrived.unionByName(earlier, allowMissingColumns=True),
         F.max("from_feed").alias("from_feed"),
     )
     # A bar that came from the feed follows its first delivery, which may only now have arrived.
     merged = ingest.merge_bars(draft, upsert.with_measures(ends), overwrite=F.col("from_feed"))
-    from_feed = F.expr("from_feed OR outcome = 'inserted'")
-    draft.upsert(DELIVERED_BARS, merged.withColumn("from_feed", from_feed))
+    seen_before = merged.where("from_feed IS NOT NULL").select(*BAR)
+    from_feed = F.expr("coalesce(from_feed, outcome = 'inserted')")
+    draft.replace_keys(DELIVERED_BARS, seen_before, merged.withColumn("from_feed", from_feed))
 
 
-def _unpicked(draft: Store, raw_dir: str) -> DataFrame:
+def _sweep(draft: Store, raw_dir: str) -> float:
+    """Load the files that the stream skips and no earlier sweep took. Returns the time."""
+    draft.create(_PICKED_FILES)
     skipped = list_raw_files(draft.spark, raw_dir, only_unstreamed=True)
-    if not draft.has(_PICKED_FILES):
-        return skipped
-    return skipped.join(draft.read(_PICKED_FILES), "stored_name", "left_anti")
+    unpicked = skipped.join(draft.read(_PICKED_FILES), "stored_name", "left_anti")
+    if not unpicked.isEmpty():
+        _load_files(raw_dir, draft, draft.append(_PICKED_FILES, unpicked))
+    return time.monotonic()
 
 
-def _load_files(raw_dir: str, draft: Store, arrivals: DataFrame) -> None:
-    listing = arrivals.union(draft.append(_PICKED_FILES, _unpicked(draft, raw_dir)))
+def _load_files(raw_dir: str, draft: Store, listing: DataFrame) -> None:
     parsed = ingest.quarantine_lines(draft, raw_files.parse_files(read_listed(listing, raw_dir)))
     new_tickers = ingest.register_tickers(draft, raw_files.loaded_symbols(parsed))
     merged = ingest.merge_lines(draft, raw_files.accepted_lines(parsed))
