@@ -42,7 +42,7 @@ def stream_ticker_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's running volatility, parametric Value-at-Risk and Sharpe ratio."""
     store = scratch_store(spark, data_dir)
     risk.start_ticker_risk(store, _replayed(spark, data_dir, DAILY_PRICES)).awaitTermination()
-    return store.read(risk.TICKER_BOARD)
+    return risk.ticker_board(store)
 
 
 def stream_portfolio_risk(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,15 +3,18 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskframe.models.scoring import predict_windows
-from riskframe.operators import features
+from riskframe.operators import features, periods, skew
 from riskframe.operators.feed import accepted_deliveries, latest_deliveries
 from riskframe.operators.forecasts import forecast_breaches, next_day_forecasts
 from riskframe.operators.returns import log_returns
 from riskframe.operators.series import TICKER
 from riskframe.schemas import METRIC, PRICE, VOLATILITY_FORECASTS, VOLATILITY_MODELS, Table
+from riskframe.session import materialize
+from riskframe.sources.partitions import period_start
 from riskframe.sources.store import Store
 from riskframe.streaming.risk import CLOSE_COLUMNS
 from riskframe.streaming.runner import Touched, start_job
@@ -46,7 +49,7 @@ FORECAST_BOARD_BARS = Table(
 )
 
 BREACH_ALERTS = Table(
-    "breach_alerts",
+    "forecast_alerts",
     {
         "forecast_id": "bigint",
         "ticker_id": "bigint",
@@ -57,13 +60,22 @@ BREACH_ALERTS = Table(
     },
     key=("forecast_id",),
     grouped_by="ticker_id",
+    dated_by="forecast_date",
 )
 
-# Both inputs as they arrived: a row is either a forecast or a close.
+# Both inputs as they arrived: a row is either a forecast or a close, and has the date of that.
 BREACH_EVENTS = Table(
-    "breach_events",
-    {**VOLATILITY_FORECASTS.columns, **CLOSE_COLUMNS},
+    "alert_events",
+    {**VOLATILITY_FORECASTS.columns, **CLOSE_COLUMNS, "event_date": "date"},
     file_order=TICKER,
+    dated_by="event_date",
+)
+
+# Every period in which a ticker has an event, with the closes that other periods may need of it.
+_PERIOD_EDGES = Table(
+    "alert_period_edges",
+    {"ticker_id": "bigint", "period": "date", "edges": periods.EDGES},
+    key=periods.PERIOD,
     grouped_by="ticker_id",
 )
 
@@ -86,10 +98,13 @@ def start_breach_alerts(
     """Keep one alert for each forecast that the following move far exceeded.
 
     A stream-to-stream join could not take back a match when a late bar splits the return behind
-    it, so both streams are recorded and the alerts of the touched tickers are worked out anew.
+    it. So both streams are logged by period, and a batch works out anew the alerts of the periods
+    that it adds to, and of those next to them whose nearest outside closes it changes.
     """
     closes = bars.where("close_price > 0").select(*CLOSE_COLUMNS)
     events = next_day_forecasts(forecasts).unionByName(closes, allowMissingColumns=True)
+    events = events.withColumn("event_date", F.coalesce("forecast_date", "price_date"))
+    store.create(_PERIOD_EDGES)
     return start_job(store, BREACH_ALERTS, events, _renew_alerts, every, [BREACH_EVENTS])
 
 
@@ -104,8 +119,32 @@ def _renew_forecasts(model_root: str, draft: Store, batch: DataFrame) -> None:
 
 
 def _renew_alerts(draft: Store, batch: DataFrame) -> None:
-    touched = Touched(draft.append(BREACH_EVENTS, batch), "ticker_id")
-    events = touched.read(draft, BREACH_EVENTS)
-    returns = log_returns(events.select(*CLOSE_COLUMNS))
-    alerts = forecast_breaches(events.select(*VOLATILITY_FORECASTS.columns), returns)
-    draft.replace_keys(BREACH_ALERTS, touched.keys, alerts)
+    period = period_start("event_date").alias("period")
+    close = F.struct("price_date", "close_price").alias("close")
+    due = _changed_periods(draft, draft.append(BREACH_EVENTS, batch).select(*TICKER, period, close))
+
+    logged = draft.read(BREACH_EVENTS, near=due.selectExpr("period AS event_date"))
+    events = skew.lookup(logged.select("*", period), due, periods.PERIOD, "id", "left_semi")
+    around = due.select(*TICKER, F.inline("surroundings"))
+    closes = events.select(*CLOSE_COLUMNS).union(around).where("close_price > 0").distinct()
+    forecasts = materialize(VOLATILITY_FORECASTS.conform(events).where("id IS NOT NULL"))
+    days = forecasts.select(*TICKER, "forecast_date").distinct()
+    draft.replace_keys(BREACH_ALERTS, days, forecast_breaches(forecasts, log_returns(closes)))
+
+
+def _changed_periods(draft: Store, arrived: DataFrame) -> DataFrame:
+    """Store the new edges, and return the periods that got an event or other ``surroundings``."""
+    tickers = arrived.select(*TICKER).distinct()
+    stored = draft.read_keys(_PERIOD_EDGES, tickers)
+    known = stored.selectExpr(*periods.PERIOD, "explode_outer(edges) AS close", "false AS is_new")
+    close = F.when(F.col("close.close_price") > 0, F.col("close"))
+    merged = known.union(arrived.selectExpr("*", "true")).groupBy(*periods.PERIOD).agg(
+        periods.edges(F.when(~F.col("is_new"), close)).alias("old_edges"),
+        periods.edges(close).alias("edges"),
+        F.max("is_new").alias("is_new"),
+    )
+    before, after = map(periods.surroundings, ("old_edges", "edges"))
+    changes = {"surroundings": after, "is_due": F.col("is_new") | (before != after)}
+    merged = materialize(merged.withColumns(changes))
+    draft.replace_keys(_PERIOD_EDGES, tickers, merged)
+    return merged.where("is_due").select(*periods.PERIOD, "surroundings")

@@ -1,42 +1,42 @@
 """Live risk boards over a stream of stored bars.
 
-A late bar changes returns in the middle of a history, and exact quantiles have no running form. So
-closes are logged in a table that is partitioned by ticker, and a batch reads back only the tickers
-that it brings bars of. No history is held in streaming state.
+A late bar changes returns in the middle of a history, so closes are logged in tables, and no
+history is held in streaming state. The ticker board keeps a summary of each period, and a batch
+reads back only the periods that it brings bars of. Exact quantiles have no such summary, so the
+portfolio board reads back the tickers that a batch touches.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from riskframe.functions import statistics as stats
-from riskframe.operators.features import rolling_volatility
+from riskframe.operators import periods
 from riskframe.operators.holdings import net_positions
 from riskframe.operators.portfolios import STEP, Book, common_steps
-from riskframe.operators.returns import log_returns, steps
+from riskframe.operators.returns import steps
 from riskframe.operators.risk import latest_risk
 from riskframe.operators.series import PORTFOLIO, TICKER
 from riskframe.schemas import DAILY_PRICES, PORTFOLIO_HOLDINGS, PRICE, WEIGHT_TOTAL, Table
-from riskframe.session import materialize, task_count
+from riskframe.session import materialize
+from riskframe.sources.partitions import period_start
 from riskframe.sources.store import Store
 from riskframe.streaming.runner import Touched, start_job
 
 CLOSE_COLUMNS = {"ticker_id": "bigint", "price_date": "date", "close_price": PRICE}
 
-TICKER_BOARD = Table(
-    "ticker_risk_board",
+TICKER_FIGURES = Table(
+    "ticker_figures",
     {
         "ticker_id": "bigint",
         "n_returns": "bigint",
         "last_date": "date",
         **dict.fromkeys(("rolling_vol", "parametric_var_95", "sharpe_ratio"), "double"),
+        "periods": f"array<struct<period:date,summary:{periods.SUMMARY}>>",
     },
     key=TICKER,
     grouped_by="ticker_id",
 )
-TICKER_BOARD_CLOSES = Table(
-    "ticker_risk_closes", CLOSE_COLUMNS, file_order=TICKER, grouped_by="ticker_id"
-)
+TICKER_CLOSES = Table("ticker_closes", CLOSE_COLUMNS, file_order=TICKER, dated_by="price_date")
 
 PORTFOLIO_BOARD = Table(
     "portfolio_risk_board",
@@ -81,7 +81,12 @@ _BOARD_POSITIONS = Table(
 def start_ticker_risk(store: Store, bars: DataFrame, every: str | None = None) -> StreamingQuery:
     """Maintain each ticker's volatility, parametric VaR and Sharpe ratio."""
     closes = bars.where("close_price > 0")
-    return start_job(store, TICKER_BOARD, closes, _update_tickers, every, [TICKER_BOARD_CLOSES])
+    return start_job(store, TICKER_FIGURES, closes, _update_tickers, every, [TICKER_CLOSES])
+
+
+def ticker_board(store: Store) -> DataFrame:
+    """The figures that :func:`start_ticker_risk` has published for the tickers with a return."""
+    return store.read(TICKER_FIGURES).where("n_returns > 0").drop("periods")
 
 
 def start_portfolio_risk(store: Store, bars: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -99,17 +104,19 @@ def start_portfolio_risk(store: Store, bars: DataFrame, every: str | None = None
 
 
 def _update_tickers(draft: Store, batch: DataFrame) -> None:
-    touched = Touched(draft.append(TICKER_BOARD_CLOSES, batch), "ticker_id")
-    logged = touched.read(draft, TICKER_BOARD_CLOSES)
-    closes = logged.repartition(task_count(draft.spark), *TICKER).distinct()
-    figures = rolling_volatility(log_returns(closes)).groupBy("ticker_id").agg(
-        F.count("*").alias("n_returns"),
-        F.max("price_date").alias("last_date"),
-        F.max_by("rolling_vol", "price_date").alias("rolling_vol"),
-        stats.parametric_var(F.col("log_return")).alias("parametric_var_95"),
-        stats.sharpe_ratio(F.col("log_return")).alias("sharpe_ratio"),
-    )
-    draft.replace_keys(TICKER_BOARD, touched.keys, figures)
+    period = period_start("price_date").alias("period")
+    arrived = draft.append(TICKER_CLOSES, batch)
+    touched = arrived.select(*TICKER, period).distinct()
+    logged = draft.read(TICKER_CLOSES, near=arrived).select("*", period)
+    renewed = periods.summarise(logged.join(touched, list(periods.PERIOD), "left_semi"))
+
+    def updated(stored: DataFrame) -> DataFrame:
+        earlier = stored.selectExpr(*TICKER, "inline(periods)", "false AS is_new")
+        both = earlier.union(renewed.selectExpr("*", "true")).repartition(*TICKER)
+        newest = F.max_by("summary", "is_new").alias("summary")
+        return periods.running_risk(both.groupBy(*periods.PERIOD).agg(newest))
+
+    draft.rewrite(TICKER_FIGURES, arrived, updated)
 
 
 def _update_portfolios(draft: Store, batch: DataFrame) -> None:
