@@ -37,10 +37,14 @@ def on_dates(days: Sequence[str], date: str = "price_date") -> Column:
     return F.expr(f"{date} IN ({_literals(days)})") if days else F.lit(False)
 
 
+def date_array(days: Sequence[str]) -> Column:
+    """The given :func:`dates_of` as one literal."""
+    return F.expr(f"CAST(array({_literals(days)}) AS array<date>)")
+
+
 def numbered_dates(spark: SparkSession, days: Sequence[str]) -> DataFrame:
     """The given :func:`dates_of` as ``price_date``, each with its ``day_no`` from 0."""
-    dates = f"CAST(array({_literals(days)}) AS array<date>)"
-    return spark.sql(f"SELECT posexplode({dates}) AS (day_no, price_date)")
+    return spark.sql("SELECT 1").select(F.posexplode(date_array(days))).toDF("day_no", "price_date")
 
 
 def _literals(days: Sequence[str]) -> str:

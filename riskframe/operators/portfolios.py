@@ -84,19 +84,22 @@ class Book:
         members = self.members(prices).groupBy("portfolio_id")
         return rows.join(members.agg(F.count("*").alias("n_members")), "portfolio_id")
 
+    def paired(self, per_ticker: DataFrame, per_portfolio: DataFrame) -> DataFrame:
+        """Each position with the one wide row of its ticker and that of its portfolio."""
+        held = self._tickers.fan_out(self.positions, per_ticker, "portfolio_id")
+        return self._portfolios.fan_out(held, per_portfolio, "ticker_id")
+
     def member_series(self, series: DataFrame, daily: DataFrame, *values: str) -> DataFrame:
         """One row per member, holding its ticker's ``values`` on its portfolio's dates.
 
         ``series`` is a packed frame with one row per portfolio. Its columns are repeated for each
         member, and each of ``values`` becomes an array parallel to its ``price_date``.
         """
-        histories = pack_by_day(daily, TICKER, *values)
-        held = self._tickers.fan_out(self.positions, histories, "portfolio_id")
         on_dates = {
             name: F.expr(f"transform(price_date, day -> get({name}, datediff(day, first_day)))")
             for name in values
         }
-        members = self._portfolios.fan_out(held, series, "ticker_id")
+        members = self.paired(pack_by_day(daily, TICKER, *values), series)
         return members.withColumns(on_dates).drop("first_day")
 
 

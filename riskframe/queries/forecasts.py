@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.operators import forecasts, scenarios
+from riskframe.operators import forecasts, scenarios, strategies
 from riskframe.operators.holdings import net_positions
 from riskframe.operators.returns import log_returns
 from riskframe.operators.tickers import by_symbol
@@ -39,3 +39,10 @@ def forecast_scaled_var(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = DAILY_PRICES, PORTFOLIO_HOLDINGS, VOLATILITY_FORECASTS
     prices, holdings, history = read_tables(spark, data_dir, *sources)
     return scenarios.forecast_scaled_var(prices, net_positions(holdings), history)
+
+
+def forecast_strategy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each portfolio fares if traded weekly toward its calmer tickers, or to equal weights."""
+    sources = DAILY_PRICES, PORTFOLIO_HOLDINGS, VOLATILITY_FORECASTS
+    prices, holdings, history = read_tables(spark, data_dir, *sources)
+    return strategies.backtest_strategies(prices, net_positions(holdings), history)

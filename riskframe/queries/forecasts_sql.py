@@ -1,6 +1,12 @@
 """DuckDB definitions of the queries in ``forecasts``."""
 
-from riskframe.queries.common_sql import PORTFOLIO_RETURNS, POSITIONS, TICKER_RETURNS, with_symbols
+from riskframe.queries.common_sql import (
+    PORTFOLIO_RETURNS,
+    POSITIONS,
+    TICKER_RETURNS,
+    sharpe,
+    with_symbols,
+)
 
 _KEPT = """
 kept AS (
@@ -63,3 +69,54 @@ scenarios AS (
 SELECT portfolio_id, count(*) AS n_returns, scaled_members,
        quantile_cont(outcome, 0.05) AS scaled_var_95, quantile_cont(outcome, 0.01) AS scaled_var_99
 FROM scenarios GROUP BY ALL"""
+
+FORECAST_STRATEGY_BACKTEST = f"""
+WITH {POSITIONS},
+days AS (
+    SELECT *, price_date = min(price_date) OVER (PARTITION BY yearweek(price_date)) AS opens
+    FROM (SELECT DISTINCT price_date FROM daily_prices)
+),
+signals AS (
+    SELECT ticker_id, forecast_date AS price_date, arg_max(predicted_volatility, id) AS signal
+    FROM volatility_forecasts WHERE horizon_days = 1 AND predicted_volatility > 0 GROUP BY ALL
+),
+quotes AS (
+    SELECT ticker_id, price_date, opens, close_price::DOUBLE AS price, signal::DOUBLE AS signal
+    FROM (FROM days, (SELECT DISTINCT ticker_id FROM positions))
+    ASOF JOIN (FROM daily_prices WHERE close_price > 0) USING (ticker_id, price_date)
+    ASOF JOIN signals USING (ticker_id, price_date)
+),
+purchases AS (
+    SELECT portfolio_id, strategy, ticker_id, price_date AS bought_on, price AS paid,
+           score / sum(score) OVER (PARTITION BY portfolio_id, strategy, price_date) AS share
+    FROM (SELECT *, if(strategy = 'equal', 1, 1 / signal) AS score
+          FROM positions JOIN quotes USING (ticker_id),
+               (VALUES ('equal'), ('inverse_forecast')) strategies(strategy)
+          WHERE opens)
+),
+held AS (
+    SELECT portfolio_id, strategy, ticker_id, price_date, bought_on, share,
+           share * (price / paid) AS worth
+    FROM (SELECT days.price_date, max(trade.price_date) AS bought_on FROM days
+          JOIN days trade ON trade.opens AND trade.price_date < days.price_date GROUP BY ALL)
+    JOIN purchases USING (bought_on) JOIN quotes USING (ticker_id, price_date)
+),
+daily AS (
+    SELECT *, ln(value / coalesce(lag(value) OVER week, invested)) AS p
+    FROM (SELECT portfolio_id, strategy, price_date, bought_on,
+                 sum(worth ORDER BY ticker_id) AS value, sum(share ORDER BY ticker_id) AS invested
+          FROM held GROUP BY ALL)
+    WINDOW week AS (PARTITION BY portfolio_id, strategy, bought_on ORDER BY price_date)
+),
+traded AS (
+    SELECT portfolio_id, strategy, min(bought_on) AS start_date,
+           sum(abs(share - coalesce(drifted, 0))) AS turnover
+    FROM purchases LEFT JOIN (
+        SELECT portfolio_id, strategy, ticker_id, price_date AS bought_on, worth / value AS drifted
+        FROM held JOIN daily USING (portfolio_id, strategy, price_date)
+    ) USING (portfolio_id, strategy, ticker_id, bought_on) GROUP BY ALL
+)
+SELECT portfolio_id, strategy, start_date, count(*) AS n_returns, exp(sum(p)) AS final_value,
+       quantile_cont(p, 0.05) AS var_95, {sharpe("p")} AS sharpe_ratio, turnover
+FROM daily JOIN traded USING (portfolio_id, strategy)
+GROUP BY portfolio_id, strategy, start_date, turnover"""
