@@ -6,11 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.operators import attribution, market, portfolios, risk
+from riskframe.operators import attribution, feed, market, portfolios, risk, risk_changes
+from riskframe.operators.holdings import rebalance_equally
 from riskframe.operators.returns import ALIGNMENTS, PER_SYMBOL, STRICT
+from riskframe.operators.tickers import resolve_ticker_ids
 from riskframe.plans.portfolios import backfill_risk_history, simulate_risk, take_risk_snapshot
 from riskframe.queries.inputs import RUN_DATE, prices_and_positions
-from riskframe.schemas import DAILY_PRICES, PORTFOLIO_HOLDINGS, RISK_METRICS, TICKERS
+from riskframe.schemas import DAILY_PRICES, PORTFOLIO_HOLDINGS, PRICE_FEED, RISK_METRICS, TICKERS
 from riskframe.sources.tables import read_table, read_tables, scratch_store
 
 
@@ -106,3 +108,13 @@ def monte_carlo_var(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_portfolio_loss_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each date, how the worst 1%, the worst 5% and the median portfolio fared."""
     return market.loss_bands(portfolio_daily_returns(spark, data_dir))
+
+
+def risk_change_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the feed's corrections, its new bars and equal weights each move Value-at-Risk."""
+    prices, positions = prices_and_positions(spark, data_dir)
+    deliveries, tickers = read_tables(spark, data_dir, PRICE_FEED, TICKERS)
+    accepted = feed.accepted_deliveries(deliveries)
+    closes = accepted.select(*feed.BAR, *feed.DELIVERY_ORDER, "close_price")
+    incoming = resolve_ticker_ids(feed.latest_deliveries(closes), tickers)
+    return risk_changes.attribute_var_change(prices, incoming, rebalance_equally(positions))

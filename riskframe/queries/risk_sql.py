@@ -9,6 +9,8 @@ from riskframe.queries.common_sql import (
     risk_figures,
     sharpe,
 )
+from riskframe.queries.holdings_sql import REBALANCE_PORTFOLIOS_EQUALLY
+from riskframe.queries.ingest_sql import UPSERT_FEED_PRICES
 from riskframe.queries.inputs import RUN_DATE
 
 _EVERY_PORTFOLIO = "(SELECT DISTINCT portfolio_id FROM positions)"
@@ -20,6 +22,15 @@ def _own_outcome_share(alike: str) -> str:
     return f"count(*) OVER ({days}, breach) / count(*) OVER ({days})"
 
 
+def _stored_figures(bars: str, holdings: str) -> str:
+    """Each portfolio's rounded VaR per level, with other relations in place of the two tables."""
+    return f"""
+SELECT portfolio_id, unnest([95, 99]) AS confidence_pct, n_returns,
+       unnest([var_95, var_99])::DECIMAL(18,6) AS figure
+FROM (WITH daily_prices AS (FROM {bars}), portfolio_holdings AS (FROM {holdings})
+      FROM ({RISK_SUMMARY}))"""
+
+
 PORTFOLIO_DAILY_RETURNS = f"""
 WITH {PORTFOLIO_RETURNS}
 SELECT portfolio_id, price_date, p AS portfolio_return FROM portfolio_returns"""
@@ -163,3 +174,20 @@ WITH {PORTFOLIO_RETURNS}
 SELECT portfolio_id, ticker_id, quantile_cont(p, 0.05) AS var_95,
        quantile_cont(p - weight::DOUBLE * r, 0.05) AS var_95_without
 FROM grid JOIN portfolio_returns USING (portfolio_id, price_date) GROUP BY ALL"""
+
+RISK_CHANGE_ATTRIBUTION = f"""
+WITH old_bars AS (FROM daily_prices), old_weights AS (FROM portfolio_holdings),
+new_bars AS (SELECT id AS ticker_id, * FROM ({UPSERT_FEED_PRICES}) JOIN tickers USING (symbol)),
+new_weights AS ({REBALANCE_PORTFOLIOS_EQUALLY}),
+given AS ({_stored_figures("old_bars", "old_weights")}),
+corrected AS ({_stored_figures("new_bars WHERE outcome <> 'inserted'", "old_weights")}),
+extended AS ({_stored_figures("new_bars", "old_weights")}),
+reweighted AS ({_stored_figures("new_bars", "new_weights")})
+SELECT portfolio_id, confidence_pct, given.n_returns AS returns_before,
+       reweighted.n_returns AS returns_after, given.figure AS var_before,
+       corrected.figure - given.figure AS correction_effect,
+       extended.figure - corrected.figure AS new_bar_effect,
+       reweighted.figure - extended.figure AS weight_effect, reweighted.figure AS var_after
+FROM given JOIN corrected USING (portfolio_id, confidence_pct)
+JOIN extended USING (portfolio_id, confidence_pct)
+JOIN reweighted USING (portfolio_id, confidence_pct)"""

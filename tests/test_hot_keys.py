@@ -15,6 +15,7 @@ QUERIES_THAT_SPLIT = [
     "export_forecasts",
     "feed_constraint_violations",
     "forecast_scaled_var",
+    "forecast_strategy_backtest",
     "held_pair_correlations",
     "holding_var_contributions",
     "holdings_validation",
@@ -28,6 +29,7 @@ QUERIES_THAT_SPLIT = [
     "portfolio_forecast_exposure",
     "portfolio_price_volume_matrix",
     "read_raw_prices",
+    "risk_change_attribution",
     "risk_summary",
     "risk_summary_unaligned",
     "stream_forecast_breaches",
