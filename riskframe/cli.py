@@ -29,8 +29,9 @@ from riskframe.schemas import (
     Table,
 )
 from riskframe.session import build_session, task_count
+from riskframe.sources.csv_exports import ROWS_PER_FILE
 from riskframe.sources.database import Database
-from riskframe.sources.fixed_folder import IncompleteSetError
+from riskframe.sources.fixed_folder import IncompleteSetError, finish_switch
 from riskframe.sources.raw_folder import read_raw_files
 from riskframe.sources.store import MissingTableError, Store
 from riskframe.sources.tables import read_as_written
@@ -51,10 +52,12 @@ OPTIONS = {
     "bars": {"help": "folder in which Parquet files of stored bars arrive"},
     "forecasts": {"help": "folder in which Parquet files of forecasts arrive"},
     "models": {"help": "Parquet table of saved models"},
+    "weights": {"help": "Parquet table of portfolio_id, symbol and weight"},
     "raw-dir": {"help": "folder of SYMBOL.csv files"},
     "training-dir": {"help": "folder of the training set"},
     "model-dir": {"help": "folder of the model store (default: the store)"},
     "export-dir": {"help": "folder of the CSV exports"},
+    "rows-per-file": {"type": int, "default": ROWS_PER_FILE, "help": "most rows in one CSV file"},
     "start": {**_DATE, "help": "first date to fetch"},
     "end": {**_DATE, "help": "first date not to fetch"},
     "run-date": {**_DATE, "help": "date to record the run under (default: today in UTC)"},
@@ -77,7 +80,8 @@ OPTIONS = {
     "name": {"choices": sorted(all_queries()), "metavar": "QUERY", "help": "one of %(choices)s"},
 }
 
-_GROWING_TABLES = (*CORE_TABLES, REJECTED_DELIVERIES, REJECTED_LINES, refresh.RUN_FIGURES)
+_RUN_TABLES = (refresh.RUN_FIGURES, refresh.FINISHED_RUNS)
+_GROWING_TABLES = (*CORE_TABLES, REJECTED_DELIVERIES, REJECTED_LINES, *_RUN_TABLES)
 
 _REFUSALS = (MissingTableError, IncompleteSetError, tables.ConstraintError, tables.SchemaError)
 
@@ -117,7 +121,7 @@ def check(spark: SparkSession, args: Namespace) -> DataFrame:
 
 @command("store")
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge the small folders that batch jobs have appended; streams merge their own."""
+    """Merge all appended folders now, instead of when a partition has too many of them."""
     with _store(spark, args).transaction() as draft:
         for table in _GROWING_TABLES:
             if draft.has(table):
@@ -158,8 +162,9 @@ def load(spark: SparkSession, args: Namespace) -> DataFrame:
 
 @command("store", "feed")
 def merge_feed(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Upsert the feed's deliveries into the price table."""
-    return ingest.merge_feed(_store(spark, args), _feed(spark, args)).groupBy("outcome").count()
+    """Upsert the feed's deliveries into the price table, and report the latest dates first."""
+    report = ingest.merge_feed_by_date(_store(spark, args), _feed(spark, args))
+    return report.orderBy("price_date", ascending=False)
 
 
 @command("store", "feed")
@@ -180,6 +185,18 @@ def equal_weights(spark: SparkSession, args: Namespace) -> DataFrame:
     return portfolios.set_equal_weights(_store(spark, args), args.portfolio)
 
 
+@command("store", "weights")
+def set_weights(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Replace the holdings of the portfolios in a table of weights, and keep all others."""
+    return portfolios.set_weights(_store(spark, args), spark.read.parquet(args.weights))
+
+
+@command("store")
+def net_holdings(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Replace the rows of a ticker that a portfolio lists several times by one."""
+    return portfolios.net_repeated_holdings(_store(spark, args))
+
+
 @command("store")
 def rebalance(spark: SparkSession, args: Namespace) -> DataFrame:
     """Reset every portfolio to equal weights over its own tickers."""
@@ -248,13 +265,27 @@ def forecast(spark: SparkSession, args: Namespace) -> DataFrame:
     return run.forecasts
 
 
-@command("store", "export-dir")
+@command("store", optional=["model-dir"])
+def backfill_forecasts(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Append the forecast of every past day that the forecast history lacks."""
+    run = volatility.backfill_forecasts(_store(spark, args), _model_store(spark, args))
+    _show_skipped(volatility.SKIPPED_BACKFILLS, run.skipped, args)
+    return run.forecasts
+
+
+@command("store", "export-dir", optional=["rows-per-file"])
 def export(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace the four CSV data sets of the dashboard, each at EXPORT_DIR/NAME/*.csv."""
-    exports.write_exports(_store(spark, args), args.export_dir)
+    exports.write_exports(_store(spark, args), args.export_dir, rows_per_file=args.rows_per_file)
     return exports.audit_exports(spark, args.export_dir)
 
 
+@command("export-dir")
+def finish_export(spark: SparkSession, args: Namespace) -> None:
+    """Finish an export that stopped while its files were being switched, without the store."""
+    print("Finished the switch." if finish_switch(spark, args.export_dir) else "Nothing to finish.")
+
+
 @command("store", "export-dir")
 def export_matrices(spark: SparkSession, args: Namespace) -> None:
     """Write closes and volumes as wide CSV tables with a column per symbol."""
@@ -321,7 +352,7 @@ def stream_ticker_risk(spark: SparkSession, args: Namespace) -> DataFrame:
     """Maintain the board of ticker risk."""
     bars = read_stream(spark, args.bars, DAILY_PRICES, args.files_per_batch)
     risk.start_ticker_risk(_store(spark, args), bars, args.every).awaitTermination()
-    return _store(spark, args).read(risk.TICKER_BOARD)
+    return risk.ticker_board(_store(spark, args))
 
 
 @command("store", "bars", optional=_STREAM_TAKES)
