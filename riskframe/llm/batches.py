@@ -8,6 +8,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+_MATRIX_ENTRIES = 1 << 21
+
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of some items starts when they lie end to end, and where the last one ends."""
@@ -37,6 +39,23 @@ def text_blocks(
             yield texts[start:stop]
 
 
+def vector_blocks(batches: Iterable[pa.Array], width: int) -> Iterator[pa.Array]:
+    """The same vectors in arrays whose :func:`padded_matrix` is of a bounded size."""
+    n_rows = _MATRIX_ENTRIES // max(width, 1)
+    return (batch[at : at + n_rows] for batch in batches for at in range(0, len(batch), n_rows))
+
+
+def padded_matrix(vectors: pa.Array, width: int) -> np.ndarray:
+    """Vectors without null entries as rows, cut or filled with zeros to ``width``."""
+    lengths = pc.list_value_length(vectors).fill_null(0).to_numpy()
+    if lengths.max() > width:
+        vectors = pc.list_slice(vectors, 0, max(width, 1))
+    entries = vectors.flatten().to_numpy()
+    matrix = np.zeros((len(vectors), max(width, 1)), entries.dtype)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, np.newaxis]] = entries
+    return matrix[:, :width]
+
+
 def byte_view(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null strings end to end, and the offsets of the strings in them."""
     values = values.cast(pa.large_binary())

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ from riskframe.llm import (
     warc,
     whitening,
 )
+from riskframe.llm.batches import padded_matrix, vector_blocks
 from riskframe.session import materialize, scratch_folder
 
 N_SHARDS = 8
@@ -214,23 +216,26 @@ def _round_trip_digests(docs: DataFrame, round_trip: Column) -> DataFrame:
 
 
 def _deviation(fitted: DataFrame, n_vectors: int) -> Column:
-    """The sum of ``(n * x - S) ** 2`` over an ``embedding``, where S sums the fitted ones.
-
-    With S as ``n * quotient + remainder``, no step overflows unless the result does.
-    """
+    """The exact sum of ``(n * x - S) ** 2`` over an ``embedding``, where S sums the fitted ones."""
     entries = fitted.select(F.posexplode("embedding"))
-    sums = sorted(entries.groupBy("pos").agg(F.sum(F.col("col").cast("decimal(20)"))).collect())
-    shares = [divmod(int(total), n_vectors) for _, total in sums]
-    means = F.from_json(F.lit(str(list(map(list, shares)))), "array<array<bigint>>")
-
-    def scaled(entry: Column, mean: Column) -> Column:
-        above = F.try_subtract(F.zeroifnull(entry), mean[0])
-        return F.try_subtract(F.try_multiply(above, F.lit(n_vectors)), mean[1])
-
-    def add_square(total: Column, term: Column) -> Column:
-        return F.try_add(total, F.try_multiply(term, term))
-
-    return F.aggregate(F.zip_with("embedding", means, scaled), F.lit(0).cast("long"), add_square)
+    totals = entries.groupBy("pos").agg(F.sum(F.col("col").cast("decimal(20)"))).collect()
+    # With S as n * quotient + remainder, no step overflows unless the result does.
+    shares = [divmod(int(total), n_vectors) for _, total in sorted(totals)]
+    quotients, remainders = np.array(shares, np.int64).reshape(-1, 2).T
+
+    def squares(steps: np.ndarray) -> np.ndarray:
+        return ((n_vectors * steps - remainders) ** 2).sum(axis=1)
+
+    @F.arrow_udf("long")
+    def deviation(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for vectors in vector_blocks(batches, len(shares)):
+            matrix = padded_matrix(vectors, len(shares))
+            steps = matrix - quotients
+            exact, rough = squares(steps), squares(steps.astype(float))
+            wrapped = ((steps < 0) != (matrix < quotients)).any(axis=1) | (exact < rough / 2)
+            yield pa.array(exact, mask=wrapped)
+
+    return deviation("embedding")
 
 
 def _joined_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

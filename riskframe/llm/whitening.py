@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm import eigen
+from riskframe.llm.batches import padded_matrix, vector_blocks
 from riskframe.operators.arrays import list_column
 
 # This bounds the covariance matrix, and with it the broadcast projection, at 128 MB.
@@ -28,8 +29,6 @@ MAX_DIMENSIONS = 4_096
 # A variance below this share of the greatest cannot be told from rounding errors.
 LEAST_VARIANCE_SHARE = 1e-11
 
-_BLOCK_ENTRIES = 1 << 21
-
 
 class Moments(NamedTuple):
     """Of ``n_vectors``: their mean, as a ``centre`` plus a ``correction``, and their covariance.
@@ -91,11 +90,12 @@ def whiten(rows: DataFrame, model: WhiteningModel, vector: str = "embedding") ->
     @F.arrow_udf("array<double>")
     def project(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         centre, correction, onto = shared.value
-        for vectors in _blocks(batches, len(centre)):
-            projected = list_column((_matrix(vectors, len(centre)) - centre - correction) @ onto)
-            yield pc.if_else(vectors.is_valid(), projected, None)
+        for vectors in vector_blocks(batches, len(centre)):
+            centred = padded_matrix(vectors, len(centre)) - centre - correction
+            yield pc.if_else(vectors.is_valid(), list_column(centred @ onto), None)
 
-    return rows.withColumn("whitened", project(_as_doubles(vector)))
+    # The marking stops the optimiser from projecting once for a filter and again for the result.
+    return rows.withColumn("whitened", project.asNondeterministic()(_as_doubles(vector)))
 
 
 def identity_error(rows: DataFrame, vector: str = "whitened") -> float:
@@ -154,24 +154,9 @@ def _centred_sums(
     """One row for a task: the sum of its deviations, then the upper half of their products."""
     width = len(centre)
     deviations, products = np.zeros(width), np.zeros((width, width))
-    for vectors in _blocks((batch["vector"].drop_null() for batch in batches), width):
-        centred = _matrix(vectors, width) - centre
+    for vectors in vector_blocks((batch["vector"].drop_null() for batch in batches), width):
+        centred = padded_matrix(vectors, width) - centre
         deviations += centred.sum(axis=0)
         products += centred.T @ centred
     sums = np.append(deviations, products[np.triu_indices(width)])
     yield pa.record_batch({"sums": list_column(sums[np.newaxis])})
-
-
-def _blocks(batches: Iterator[pa.Array], width: int) -> Iterator[pa.Array]:
-    n_rows = _BLOCK_ENTRIES // max(width, 1)
-    return (batch[at : at + n_rows] for batch in batches for at in range(0, len(batch), n_rows))
-
-
-def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
-    """The vectors as rows, cut or filled with zeros to ``width``."""
-    lengths = pc.list_value_length(vectors).fill_null(0).to_numpy()
-    if lengths.max() > width:
-        vectors = pc.list_slice(vectors, 0, max(width, 1))
-    matrix = np.zeros((len(vectors), max(width, 1)))
-    matrix[np.arange(matrix.shape[1]) < lengths[:, np.newaxis]] = vectors.flatten().to_numpy()
-    return matrix[:, :width]
