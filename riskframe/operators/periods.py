@@ -2,9 +2,6 @@
 
 A summary depends on its own period alone. So a new or late bar changes one summary, whatever the
 length of the history, and the return that bridges two periods is made from their summaries.
-
-``closes`` always means positive closes with a ``ticker_id``, ``price_date`` and ``period``, which
-is any value that rises with the date. A close may be repeated.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,12 +11,12 @@ from riskframe.functions import statistics as stats
 from riskframe.operators.features import VOLATILITY_WINDOW
 from riskframe.operators.series import TICKER, by_date
 from riskframe.schemas import PRICE
+from riskframe.session import task_count
 
 PERIOD = (*TICKER, "period")
 
-# The count, mean, summed squared deviations and range of some returns, which can be merged with
-# those of others without losing precision (Chan, Golub and LeVeque, 1983).
-_MOMENTS = "struct<n:bigint,mean:double,squares:double,low:double,high:double>"
+# The count, mean and summed squared deviations of some returns.
+_MOMENTS = "struct<n:bigint,mean:double,squares:double>"
 
 # The moments of the returns inside a period, its first close, and its latest ones, newest first.
 SUMMARY = f"struct<inside:{_MOMENTS},first_close:double,latest_closes:array<double>,last_date:date>"
@@ -28,61 +25,50 @@ SUMMARY = f"struct<inside:{_MOMENTS},first_close:double,latest_closes:array<doub
 EDGES = f"array<struct<price_date:date,close_price:{PRICE}>>"
 
 
-def summarise(closes: DataFrame) -> DataFrame:
-    """The ``summary`` of each ticker and period."""
-    history, close = by_date(PERIOD), F.col("close_price").cast("double")
-    steps = closes.withColumns(
-        {
-            "log_return": F.log(close / F.lag(close).over(history)),
-            "is_repeat": F.lag("price_date").over(history).eqNullSafe(F.col("price_date")),
-        }
+def updated_periods(stored: DataFrame, closes: DataFrame) -> DataFrame:
+    """Each ticker's ``periods`` with their summaries, newest first, after renewing some of them.
+
+    ``stored`` is an earlier result. ``closes`` has every positive close of the tickers and periods
+    to renew, repeats allowed, with a ``period`` that rises with the ``price_date``.
+    """
+    day = "struct(price_date, DOUBLE(close_price) AS close) AS day"
+    rows = closes.selectExpr(*PERIOD, day).unionByName(
+        stored.selectExpr(*TICKER, "inline(periods)"), allowMissingColumns=True
     )
-    inside = (
-        "struct(count(log_return), avg(log_return), count(log_return) * var_pop(log_return),"
-        " min(log_return), max(log_return))"
+    grouped = rows.repartition(task_count(rows.sparkSession), *TICKER).groupBy(*PERIOD).agg(
+        F.expr("sort_array(collect_set(day), false) AS days"),
+        F.expr("first(summary, true) AS summary"),
     )
-    days = F.sort_array(F.collect_list(F.struct("price_date", close.alias("close"))), asc=False)
-    summary = F.struct(
-        F.expr(inside),
-        F.min_by(close, "price_date"),
-        F.slice(days["close"], 1, VOLATILITY_WINDOW + 1),
-        F.max("price_date"),
+    renewed = (
+        f"struct({_moments(_returns('days.close'))}, element_at(days, -1).close,"
+        f" slice(days.close, 1, {VOLATILITY_WINDOW + 1}), days[0].price_date)"
     )
-    return steps.where("NOT is_repeat").groupBy(*PERIOD).agg(summary.cast(SUMMARY).alias("summary"))
+    summary = f"IF(size(days) > 0, CAST({renewed} AS {SUMMARY}), summary) AS summary"
+    newest_first = F.expr("sort_array(collect_list(struct(period, summary)), false) AS periods")
+    return grouped.selectExpr(*PERIOD, summary).groupBy(*TICKER).agg(newest_first)
 
 
-def running_risk(summaries: DataFrame) -> DataFrame:
-    """Each ticker's figures over all its periods, and the list of those ``periods``.
+def running_risk(tickers: DataFrame) -> DataFrame:
+    """Add the figures of each ticker's whole history to its :func:`updated_periods`.
 
     A ticker with a single close has ``n_returns`` 0 and null figures.
     """
-    close_before = F.lag(F.col("summary.latest_closes")[0]).over(by_date(TICKER, "period"))
-    bridged = summaries.withColumn("bridge", F.log(F.col("summary.first_close") / close_before))
-    own = f"CAST(struct(nvl2(bridge, 1, 0), bridge, 0, bridge, bridge) AS {_MOMENTS})"
-    parts = bridged.selectExpr("*", f"posexplode(array(summary.inside, {own})) AS (kind, part)")
-
-    n, mean, whole = F.col("part.n"), F.col("part.mean"), Window.partitionBy(*TICKER)
-    parts = parts.withColumn("mean", F.try_divide(*(F.sum(v).over(whole) for v in (n * mean, n))))
-    squares = F.sum(F.col("part.squares") + n * (mean - F.col("mean")) ** 2)
-    squares = F.when(F.min("part.low") < F.max("part.high"), squares).otherwise(0.0)
-    period = F.when(F.col("kind") == 0, F.struct("period", "summary"))
-    merged = parts.groupBy(*TICKER, "mean").agg(
-        F.sum(n).alias("n_returns"),
-        F.sqrt(F.try_divide(squares, F.sum(n) - 1)).alias("deviation"),
-        F.sort_array(F.collect_list(period), asc=False).alias("periods"),
+    bridge = "ln(p.summary.first_close / get(periods, i + 1).summary.latest_closes[0])"
+    bridges = f"array_compact(transform(periods, (p, i) -> {bridge}))"
+    closes = f"slice(flatten(periods.summary.latest_closes), 1, {VOLATILITY_WINDOW + 1})"
+    merged = tickers.selectExpr(
+        "*",
+        f"{_moments(bridges, others='periods.summary.inside')} AS whole",
+        f"{_moments(_returns(closes))} AS latest",
     )
-
-    closes = F.flatten("periods.summary.latest_closes")
-    ends = (F.slice(closes, start, VOLATILITY_WINDOW) for start in (1, 2))
-    latest = F.zip_with(*ends, lambda close, before: F.log(close / before))
-    rolling = stats.array_deviation(latest, stats.array_mean(latest))
-    mean, deviation = F.col("mean"), F.col("deviation")
+    mean, deviation = F.when(F.col("whole.n") > 0, F.col("whole.mean")), _deviation("whole")
     return merged.select(
-        *(*TICKER, "n_returns", F.col("periods")[0]["summary"]["last_date"].alias("last_date")),
-        F.when(F.col("n_returns") >= VOLATILITY_WINDOW, rolling).alias("rolling_vol"),
+        *tickers.columns,
+        F.col("whole.n").alias("n_returns"),
+        F.expr("periods[0].summary.last_date AS last_date"),
+        F.when(F.col("latest.n") == VOLATILITY_WINDOW, _deviation("latest")).alias("rolling_vol"),
         (mean + stats.normal_quantile(0.95) * deviation).alias("parametric_var_95"),
         stats.annualised_ratio(mean, deviation, stats.RISK_FREE_RATE).alias("sharpe_ratio"),
-        "periods",
     )
 
 
@@ -102,3 +88,26 @@ def surroundings(edges_column: str) -> Column:
     later = history.rowsBetween(1, Window.unboundedFollowing)
     before, after = (F.flatten(F.collect_list(edges_column).over(w)) for w in (earlier, later))
     return F.concat(F.slice(before, -1, 1), F.slice(after, 1, 2))
+
+
+def _returns(closes: str) -> str:
+    """SQL for the log returns between an array's closes, which come newest first."""
+    later, earlier = (f"slice({closes}, {start}, size({closes}) - 1)" for start in (1, 2))
+    return f"zip_with({later}, {earlier}, (close, before) -> ln(close / before))"
+
+
+def _moments(returns: str, others: str = "array()") -> str:
+    """SQL for the moments of an array of returns, merged with an array of ``others``.
+
+    The update is that of Chan, Golub and LeVeque (1983). It subtracts no large sums, and leaves
+    equal returns with no deviation at all.
+    """
+    parts = f"concat({others}, transform({returns}, r -> CAST(struct(1, r, 0) AS {_MOMENTS})))"
+    gap, share = "(b.mean - a.mean)", "(b.n / greatest(a.n + b.n, 1))"
+    squares = f"a.squares + b.squares + {gap} * {gap} * a.n * {share}"
+    both = f"struct(a.n + b.n AS n, a.mean + {gap} * {share} AS mean, {squares} AS squares)"
+    return f"aggregate({parts}, CAST(struct(0, 0, 0) AS {_MOMENTS}), (a, b) -> {both})"
+
+
+def _deviation(moments: str) -> Column:
+    return F.expr(f"sqrt(try_divide({moments}.squares, {moments}.n - 1))")

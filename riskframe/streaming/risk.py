@@ -106,15 +106,11 @@ def start_portfolio_risk(store: Store, bars: DataFrame, every: str | None = None
 def _update_tickers(draft: Store, batch: DataFrame) -> None:
     period = period_start("price_date").alias("period")
     arrived = draft.append(TICKER_CLOSES, batch)
-    touched = arrived.select(*TICKER, period).distinct()
     logged = draft.read(TICKER_CLOSES, near=arrived).select("*", period)
-    renewed = periods.summarise(logged.join(touched, list(periods.PERIOD), "left_semi"))
+    closes = logged.join(arrived.select(*TICKER, period), list(periods.PERIOD), "left_semi")
 
     def updated(stored: DataFrame) -> DataFrame:
-        earlier = stored.selectExpr(*TICKER, "inline(periods)", "false AS is_new")
-        both = earlier.union(renewed.selectExpr("*", "true")).repartition(*TICKER)
-        newest = F.max_by("summary", "is_new").alias("summary")
-        return periods.running_risk(both.groupBy(*periods.PERIOD).agg(newest))
+        return periods.running_risk(periods.updated_periods(stored, closes))
 
     draft.rewrite(TICKER_FIGURES, arrived, updated)
 
