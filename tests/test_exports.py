@@ -15,7 +15,7 @@ from riskframe.plans import exports, volatility
 from riskframe.plans.ingest import stored_bars
 from riskframe.schemas import CORE_TABLES, DAILY_PRICES, RISK_METRICS, TICKERS
 from riskframe.sources import csv_exports, fixed_folder
-from riskframe.sources.files import Folder
+from riskframe.sources.files import Folder, open_with_arrow
 from riskframe.sources.fixed_folder import IncompleteSetError
 from riskframe.sources.tables import scratch_store
 from tests.support import bars, frame, keyed, weekdays
@@ -159,6 +159,16 @@ def test_a_restart_after_the_store_has_changed_exports_its_latest_state(market,
     assert [row[:2] for row in rows_seen(tmp_path).elements()] == [("prices", "ONEBAR")]
 
 
+def test_a_retried_move_does_no_harm_and_a_lost_file_is_an_error(tmp_path):
+    files, root = open_with_arrow(f"file:{tmp_path}")
+    (tmp_path / "staged").write_text("new")
+    for _ in range(2):
+        fixed_folder._move(files, f"{root}/staged", f"{root}/target")
+    assert (tmp_path / "target").read_text() == "new"
+    with pytest.raises(FileNotFoundError):
+        fixed_folder._move(files, f"{root}/staged", f"{root}/elsewhere")
+
+
 def test_files_are_bounded_and_in_order_across_tasks(spark, market, tmp_path):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
