@@ -60,6 +60,7 @@ OPTIONS = {
     "rows-per-file": {"type": int, "default": ROWS_PER_FILE, "help": "most rows in one CSV file"},
     "start": {**_DATE, "help": "first date to fetch"},
     "end": {**_DATE, "help": "first date not to fetch"},
+    "overlap-days": {"type": int, "help": "fetch a symbol from so many days before its last bar"},
     "run-date": {**_DATE, "help": "date to record the run under (default: today in UTC)"},
     "fresh-from": {**_DATE, "help": "models saved before this date are retrained"},
     "run-id": {"help": "the id of a stopped run to resume, or a name for a new one"},
@@ -299,7 +300,7 @@ def matrix(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 _RUN_NEEDS = ("store", "feed", "watchlist", "start", "end", "raw-dir", "training-dir")
-_RUN_TAKES = ("model-dir", "export-dir", "run-date", "run-id", "align", "seed")
+_RUN_TAKES = ("model-dir", "export-dir", "run-date", "run-id", "align", "seed", "overlap-days")
 
 
 @command(*_RUN_NEEDS, optional=_RUN_TAKES)
@@ -479,4 +480,5 @@ def _refresh(spark: SparkSession, args: Namespace) -> refresh.Refresh:
         export_dir=args.export_dir,
         align=args.align or PER_SYMBOL,
         seed=args.seed,
+        overlap_days=args.overlap_days,
     )

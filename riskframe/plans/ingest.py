@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.dates import dates_of, numbered_dates, on_dates
 from riskframe.functions.measures import to_price
 from riskframe.operators import feed as deliveries
-from riskframe.operators import raw_files, upsert
+from riskframe.operators import raw_files, skew, upsert
 from riskframe.operators.ids import with_fresh_ids
 from riskframe.operators.series import TICKER, join_by_date
 from riskframe.operators.tickers import (
@@ -32,17 +32,40 @@ from riskframe.sources.store import Store
 
 
 def fetch_prices(
-    feed: DataFrame, symbols: DataFrame, start: dt.date, end: dt.date, raw_dir: str
+    feed: DataFrame,
+    symbols: DataFrame,
+    start: dt.date,
+    end: dt.date,
+    raw_dir: str,
+    resume: DataFrame | None = None,
 ) -> DataFrame:
     """Save the adjusted bars of ``symbols`` from ``start`` until before ``end``, a file each.
 
+    A symbol that is among the :func:`resume_dates` given as ``resume`` starts no earlier than that.
     A listed symbol's earlier file is replaced even if no bars come; other files are left alone.
     Returns the number of bars saved per symbol.
     """
+    if resume is not None:
+        dated = skew.lookup(feed, resume, ["symbol"], "delivery_id", "left")
+        feed = dated.where("(price_date < resume_date) IS NOT TRUE").drop("resume_date")
     bars = deliveries.adjust_ohlc(deliveries.select_universe(feed, symbols, start, end))
     return write_raw_files(raw_files.format_files(valid_symbols(symbols), bars), raw_dir)
 
 
+def resume_dates(store: Store, overlap_days: int) -> DataFrame:
+    """For each symbol with bars, the ``resume_date`` that is ``overlap_days`` before its last.
+
+    Fetching from there costs only the days that a symbol lacks, however many runs it has missed,
+    and still takes in recent corrections. A new symbol has no such date and is fetched in full.
+    """
+    if overlap_days < 0:
+        raise ValueError("a negative overlap would leave a gap after the stored bars")
+    with store.transaction() as snapshot:
+        resume_date = F.date_sub(F.max("price_date"), overlap_days).alias("resume_date")
+        dates = snapshot.read(DAILY_PRICES).groupBy(*TICKER).agg(resume_date)
+        return by_symbol(dates, snapshot.read(TICKERS))
+
+
 def check_raw_files(store: Store, files: DataFrame) -> DataFrame:
     """Quarantine what a load of ``files`` would reject, and return its report; load nothing."""
     return raw_files.load_report(quarantine_lines(store, raw_files.parse_files(files)))

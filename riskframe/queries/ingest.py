@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators import feed, raw_files, revisions
 from riskframe.plans import ingest
-from riskframe.queries.inputs import FETCH_END, FETCH_START, restore_raw_folder
+from riskframe.queries.inputs import FETCH_END, FETCH_START, OVERLAP_DAYS, restore_raw_folder
 from riskframe.schemas import DAILY_PRICES, PRICE_FEED, RAW_PRICE_FILES, TICKERS, WATCHLIST
 from riskframe.session import materialize, scratch_folder
 from riskframe.sources.raw_folder import read_raw_files
@@ -53,6 +53,22 @@ def load_raw_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.stored_bars(store)
 
 
+def catch_up_prices(
+    spark: SparkSession,
+    data_dir: str,
+    start: dt.date = FETCH_START,
+    end: dt.date = FETCH_END,
+    overlap_days: int = OVERLAP_DAYS,
+) -> DataFrame:
+    """The price table after fetching and loading only the recent days of each watched symbol."""
+    store = scratch_store(spark, data_dir, TICKERS, DAILY_PRICES)
+    wanted = *read_tables(spark, data_dir, PRICE_FEED, WATCHLIST), start, end
+    raw_dir = scratch_folder(spark, "raw")
+    ingest.fetch_prices(*wanted, raw_dir, ingest.resume_dates(store, overlap_days))
+    ingest.load_raw_prices(store, raw_dir)
+    return ingest.stored_bars(store)
+
+
 def register_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticker table after the feed's unseen symbols have been added, with each earlier id."""
     store = scratch_store(spark, data_dir, TICKERS)

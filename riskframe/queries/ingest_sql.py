@@ -1,7 +1,7 @@
 """DuckDB definitions of the queries in ``ingest``."""
 
 from riskframe.queries.common_sql import ADJUSTED_DELIVERIES, CLEAN_DELIVERIES, STORED_BARS
-from riskframe.queries.inputs import FETCH_END, FETCH_START
+from riskframe.queries.inputs import FETCH_END, FETCH_START, OVERLAP_DAYS
 
 LATEST_OF_BAR = """
 QUALIFY row_number() OVER (
@@ -94,6 +94,19 @@ FROM files LEFT JOIN lines USING (file_name) GROUP BY file_name, status"""
 LOAD_RAW_PRICE_FILES = f"""
 WITH {RAW_LINES}, {merged("accepted", "line_no")} SELECT * EXCLUDE (outcome) FROM merged"""
 
+CATCH_UP_PRICES = f"""
+WITH {CLEAN_DELIVERIES},
+last_bars AS (
+    SELECT symbol, max(price_date) AS last_date
+    FROM daily_prices JOIN tickers ON tickers.id = ticker_id GROUP BY symbol
+),
+fetched AS (
+    FROM clean LEFT JOIN last_bars USING (symbol)
+    WHERE delivery_id IN (SELECT delivery_id FROM price_feed {WATCHED})
+      AND (last_date IS NULL OR price_date >= last_date - {OVERLAP_DAYS})
+), {merged("fetched", "delivery_id")}
+SELECT * EXCLUDE (outcome) FROM merged"""
+
 CLEAN_FEED_BARS = f"WITH {CLEAN_DELIVERIES} SELECT * FROM clean"
 
 UPSERT_FEED_PRICES = f"""

@@ -23,6 +23,9 @@ FETCH_END = dt.date(2026, 8, 18)
 RUN_DATE = dt.date(2026, 8, 22)
 MODELS_FRESH_FROM = dt.date(2026, 6, 1)
 
+# How far before its last stored bar a symbol is fetched again when it is only caught up.
+OVERLAP_DAYS = 7
+
 # The symbols that a matrix shows unless the caller names others.
 MATRIX_SYMBOLS = ("QZVORA", "IIWTSQ", "FLSYOJ", "VUWOTX")
 
