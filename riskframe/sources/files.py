@@ -73,23 +73,16 @@ class Folder:
 
     def replace_text(self, name: str, text: str) -> None:
         """Make a file appear whole, in place of any that has the name."""
-        draft = f"{name}.{uuid.uuid4().hex}.draft"
-        self.write_text(draft, text)
-        overwrite = self._context._gateway.new_array(self._rename_options, 1)
-        overwrite[0] = self._rename_options.OVERWRITE
-        self._tools.rename(self._files, self._path(draft), self._path(name), overwrite)
+        # Hadoop would delete the earlier file first, and leave a local draft's checksum behind.
+        files, root = open_with_arrow(self.url)
+        draft = f"{root}/{name}.{uuid.uuid4().hex}.draft"
+        with files.open_output_stream(draft) as stream:
+            stream.write(text.encode())
+        files.move(draft, f"{root}/{name}")
 
     def discard(self, subfolder: str) -> None:
         """Delete a working subfolder that the caller has itself made."""
         self._files.delete(self._path(subfolder), True)
 
-    @property
-    def _tools(self):
-        return getattr(self._context._jvm, "org.apache.hadoop.fs.FileUtil")
-
-    @property
-    def _rename_options(self):
-        return getattr(self._context._jvm, "org.apache.hadoop.fs.Options$Rename")
-
     def _path(self, name: str):
         return self._path_class(f"{self.url}/{name}")

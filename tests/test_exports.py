@@ -232,7 +232,7 @@ def test_wide_tables_have_one_layout_at_every_size(spark, store, tmp_path, n_sym
     store.replace(TICKERS, frame(spark, TICKERS, list(enumerate(symbols))))
     store.replace(DAILY_PRICES, frame(spark, DAILY_PRICES, bars(closes)))
     exports.write_matrices(store, str(tmp_path / "wide"))
-    assert sorted(path.name for path in (tmp_path / "wide").iterdir()) == ["closes", "volumes"]
+    assert {path.name for path in (tmp_path / "wide").iterdir()} == {"_STATE", "closes", "volumes"}
     files, holes = files_of(tmp_path / "wide" / "closes"), [""] * (n_symbols - 1)
     assert all(header == ["price_date", *symbols] for header, *_ in files)
     cells = [["1.0000"] * n_symbols, ["2.0000", *holes], [*holes, "3.0000"]]
