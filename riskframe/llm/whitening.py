@@ -58,8 +58,11 @@ class WhiteningModel(NamedTuple):
         return self.variances / self.total_variance
 
 
-def is_usable(vector: Column | str = "embedding") -> Column:
-    return F.forall(vector, lambda entry: F.abs(entry.cast("double")) < np.inf).eqNullSafe(True)
+def is_usable(vector: str = "embedding") -> Column:
+    # These searches are compiled, as a test of each entry would not be. A null makes them null.
+    doubles = F.col(vector).cast("array<double>")
+    nan, low, high = (F.array_contains(doubles, value) for value in (np.nan, -np.inf, np.inf))
+    return (nan | low | high).eqNullSafe(False)
 
 
 def fit_whitening(rows: DataFrame, n_components: int, vector: str = "embedding") -> WhiteningModel:
@@ -67,7 +70,7 @@ def fit_whitening(rows: DataFrame, n_components: int, vector: str = "embedding")
 
     Directions without variance cannot be scaled to one and are left out, so a table that is empty
     or holds one distinct vector gives a model without components. Where variances tie, any
-    orthogonal choice is right, and the same input gives the same one. Raises ``ValueError`` for
+    orthogonal choice is right, and the model fixes one for all rows. Raises ``ValueError`` for
     vectors of more than ``MAX_DIMENSIONS`` entries. Other columns are ignored.
     """
     if n_components < 1:
