@@ -169,6 +169,14 @@ def test_a_retried_move_does_no_harm_and_a_lost_file_is_an_error(tmp_path):
         fixed_folder._move(files, f"{root}/staged", f"{root}/elsewhere")
 
 
+def test_a_retried_task_passes_over_the_files_that_are_gone(spark, tmp_path):
+    for name in ("moved", "left"):
+        (tmp_path / name).write_text("rows")
+    listed = fixed_folder._files(spark, str(tmp_path))
+    (tmp_path / "moved").rename(tmp_path / "_in_place")
+    assert listed.collect() == [(tmp_path.name, "left")]
+
+
 def test_files_are_bounded_and_in_order_across_tasks(spark, market, tmp_path):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
