@@ -47,7 +47,7 @@ def tail_length(n_returns: int, confidence: float) -> int:
 
 
 def historical_var(
-    ascending: Column, confidence: float = 0.95, n_returns: int | None = None
+    ascending: Column, confidence: float = 0.95, n_returns: Column | int | None = None
 ) -> Column:
     """The loss-tail quantile of an ascending array, interpolated at position ``(n - 1) * q``.
 

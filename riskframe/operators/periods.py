@@ -15,11 +15,11 @@ from riskframe.session import task_count
 
 PERIOD = (*TICKER, "period")
 
-# The count, mean and summed squared deviations of some returns.
-_MOMENTS = "struct<n:bigint,mean:double,squares:double>"
+# The count, mean and summed squared deviations of some values.
+MOMENTS = "struct<n:bigint,mean:double,squares:double>"
 
 # The moments of the returns inside a period, its first close, and its latest ones, newest first.
-SUMMARY = f"struct<inside:{_MOMENTS},first_close:double,latest_closes:array<double>,last_date:date>"
+SUMMARY = f"struct<inside:{MOMENTS},first_close:double,latest_closes:array<double>,last_date:date>"
 
 # A period's first two closes and its last, by date.
 EDGES = f"array<struct<price_date:date,close_price:{PRICE}>>"
@@ -40,7 +40,7 @@ def updated_periods(stored: DataFrame, closes: DataFrame) -> DataFrame:
         F.expr("first(summary, true) AS summary"),
     )
     renewed = (
-        f"struct({_moments(_returns('days.close'))}, element_at(days, -1).close,"
+        f"struct({moments(_returns('days.close'))}, element_at(days, -1).close,"
         f" slice(days.close, 1, {VOLATILITY_WINDOW + 1}), days[0].price_date)"
     )
     summary = f"IF(size(days) > 0, CAST({renewed} AS {SUMMARY}), summary) AS summary"
@@ -58,17 +58,17 @@ def running_risk(tickers: DataFrame) -> DataFrame:
     closes = f"slice(flatten(periods.summary.latest_closes), 1, {VOLATILITY_WINDOW + 1})"
     merged = tickers.selectExpr(
         "*",
-        f"{_moments(bridges, others='periods.summary.inside')} AS whole",
-        f"{_moments(_returns(closes))} AS latest",
+        f"{moments(bridges, others='periods.summary.inside')} AS whole",
+        f"{moments(_returns(closes))} AS latest",
     )
-    mean, deviation = F.when(F.col("whole.n") > 0, F.col("whole.mean")), _deviation("whole")
+    mean, spread = F.when(F.col("whole.n") > 0, F.col("whole.mean")), deviation("whole")
     return merged.select(
         *tickers.columns,
         F.col("whole.n").alias("n_returns"),
         F.expr("periods[0].summary.last_date AS last_date"),
-        F.when(F.col("latest.n") == VOLATILITY_WINDOW, _deviation("latest")).alias("rolling_vol"),
-        (mean + stats.normal_quantile(0.95) * deviation).alias("parametric_var_95"),
-        stats.annualised_ratio(mean, deviation, stats.RISK_FREE_RATE).alias("sharpe_ratio"),
+        F.when(F.col("latest.n") == VOLATILITY_WINDOW, deviation("latest")).alias("rolling_vol"),
+        (mean + stats.normal_quantile(0.95) * spread).alias("parametric_var_95"),
+        stats.annualised_ratio(mean, spread, stats.RISK_FREE_RATE).alias("sharpe_ratio"),
     )
 
 
@@ -90,24 +90,25 @@ def surroundings(edges_column: str) -> Column:
     return F.concat(F.slice(before, -1, 1), F.slice(after, 1, 2))
 
 
-def _returns(closes: str) -> str:
-    """SQL for the log returns between an array's closes, which come newest first."""
-    later, earlier = (f"slice({closes}, {start}, size({closes}) - 1)" for start in (1, 2))
-    return f"zip_with({later}, {earlier}, (close, before) -> ln(close / before))"
-
-
-def _moments(returns: str, others: str = "array()") -> str:
-    """SQL for the moments of an array of returns, merged with an array of ``others``.
+def moments(values: str, others: str = "array()") -> str:
+    """SQL for the moments of an array of values, merged with an array of ``others``.
 
     The update is that of Chan, Golub and LeVeque (1983). It subtracts no large sums, and leaves
-    equal returns with no deviation at all.
+    equal values with no deviation at all.
     """
-    parts = f"concat({others}, transform({returns}, r -> CAST(struct(1, r, 0) AS {_MOMENTS})))"
+    parts = f"concat({others}, transform({values}, v -> CAST(struct(1, v, 0) AS {MOMENTS})))"
     gap, share = "(b.mean - a.mean)", "(b.n / greatest(a.n + b.n, 1))"
     squares = f"a.squares + b.squares + {gap} * {gap} * a.n * {share}"
     both = f"struct(a.n + b.n AS n, a.mean + {gap} * {share} AS mean, {squares} AS squares)"
-    return f"aggregate({parts}, CAST(struct(0, 0, 0) AS {_MOMENTS}), (a, b) -> {both})"
+    return f"aggregate({parts}, CAST(struct(0, 0, 0) AS {MOMENTS}), (a, b) -> {both})"
 
 
-def _deviation(moments: str) -> Column:
-    return F.expr(f"sqrt(try_divide({moments}.squares, {moments}.n - 1))")
+def deviation(column: str) -> Column:
+    """The sample deviation that a column of ``MOMENTS`` stands for."""
+    return F.expr(f"sqrt(try_divide({column}.squares, {column}.n - 1))")
+
+
+def _returns(closes: str) -> str:
+    """SQL for the log returns between an array's closes, which come newest first."""
+    later, earlier = (f"slice({closes}, {start}, size({closes}) - 1)" for start in (1, 2))
+    return f"zip_with({later}, {earlier}, (close, before) -> ln(close / before))"

@@ -30,7 +30,9 @@ ROLLING_SHARPE_WINDOW = 60
 CRITICAL_RATIO = 3.841459
 
 
-def var_columns(ascending: Column, n_returns: int | None = None, prefix: str = "") -> list[Column]:
+def var_columns(
+    ascending: Column, n_returns: Column | int | None = None, prefix: str = ""
+) -> list[Column]:
     """``var_95`` and ``var_99`` of an ascending array of returns."""
     return [
         stats.historical_var(ascending, level / 100, n_returns).alias(f"{prefix}var_{level}")
@@ -99,17 +101,6 @@ def var_by_confidence(returns: DataFrame, levels: Sequence[int] = CONFIDENCE_LEV
     return grouped.select("portfolio_id", F.inline(F.array(*rows)))
 
 
-def latest_risk(returns: DataFrame) -> DataFrame:
-    """Each portfolio's most recent return next to its historical VaR."""
-    grouped = returns.groupBy("portfolio_id").agg(
-        F.count("*").alias("n_returns"),
-        F.max("price_date").alias("last_date"),
-        F.max_by("portfolio_return", "price_date").alias("last_return"),
-        stats.sorted_values(F.col("portfolio_return")).alias("ascending"),
-    )
-    return grouped.select("*", *var_columns(F.col("ascending"))).drop("ascending")
-
-
 def rolling_sharpe(
     returns: DataFrame,
     window: int = ROLLING_SHARPE_WINDOW,

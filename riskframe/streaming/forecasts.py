@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskframe.models.scoring import predict_windows
-from riskframe.operators import features, periods, skew
+from riskframe.operators import periods, recent_windows, skew
 from riskframe.operators.feed import accepted_deliveries, latest_deliveries
 from riskframe.operators.forecasts import forecast_breaches, next_day_forecasts
+from riskframe.operators.recent_windows import SYMBOL
 from riskframe.operators.returns import log_returns
 from riskframe.operators.series import TICKER
 from riskframe.schemas import METRIC, PRICE, VOLATILITY_FORECASTS, VOLATILITY_MODELS, Table
@@ -17,9 +18,13 @@ from riskframe.session import materialize
 from riskframe.sources.partitions import period_start
 from riskframe.sources.store import Store
 from riskframe.streaming.risk import CLOSE_COLUMNS
-from riskframe.streaming.runner import Touched, start_job
-
-_SYMBOL = ("symbol",)
+from riskframe.streaming.runner import (
+    Touched,
+    create_summaries,
+    read_periods,
+    start_job,
+    with_period,
+)
 
 FORECAST_BOARD = Table(
     "forecast_board",
@@ -29,7 +34,7 @@ FORECAST_BOARD = Table(
         "forecast_date": "date",
         "predicted_volatility": "double",
     },
-    key=_SYMBOL,
+    key=SYMBOL,
     grouped_by="symbol",
 )
 
@@ -44,7 +49,16 @@ FORECAST_BOARD_BARS = Table(
         "close_price": PRICE,
         "volume": "bigint",
     },
-    file_order=_SYMBOL,
+    file_order=SYMBOL,
+    grouped_by="symbol",
+    dated_by="price_date",
+)
+
+_VOLUME_SUMMARIES = Table(
+    "forecast_board_volumes",
+    recent_windows.SUMMARY_COLUMNS,
+    key=recent_windows.PERIOD,
+    file_order=SYMBOL,
     grouped_by="symbol",
 )
 
@@ -86,8 +100,10 @@ def start_forecast_board(
     """Renew a symbol's forecast whenever the feed brings one of its bars.
 
     Each batch uses the models then in the model store. A correction that spoils a symbol's window
-    withdraws its forecast.
+    withdraws its forecast. A batch reads back only the periods that it brings bars of, and those
+    in which its symbols' latest windows lie; the others count through their summaries.
     """
+    create_summaries(store, _VOLUME_SUMMARIES, FORECAST_BOARD_BARS, _volume_summaries)
     renew, logs = partial(_renew_forecasts, model_store.root), [FORECAST_BOARD_BARS]
     return start_job(store, FORECAST_BOARD, accepted_deliveries(feed), renew, every, logs)
 
@@ -110,14 +126,24 @@ def start_breach_alerts(
 
 def _renew_forecasts(model_root: str, draft: Store, batch: DataFrame) -> None:
     newest = latest_deliveries(FORECAST_BOARD_BARS.conform(batch))
-    touched = Touched(draft.append(FORECAST_BOARD_BARS, newest), "symbol")
+    arrived = with_period(draft.append(FORECAST_BOARD_BARS, newest)).select(*recent_windows.PERIOD)
+    renewed = materialize(_volume_summaries(read_periods(draft, FORECAST_BOARD_BARS, arrived)))
+    draft.upsert(_VOLUME_SUMMARIES, renewed)
+
+    touched = Touched(renewed, "symbol")
     models = touched.read(draft.at(model_root), VOLATILITY_MODELS)
-    history = touched.read(draft, FORECAST_BOARD_BARS)
-    bars = latest_deliveries(history).join(models, "symbol", "left_semi")
-    windows = features.latest_window(features.volatility_features(bars, _SYMBOL), _SYMBOL)
+    summaries = touched.read(draft, _VOLUME_SUMMARIES).join(models, "symbol", "left_semi")
+    scales = materialize(recent_windows.volume_scales(summaries))
+    recent = scales.selectExpr("symbol", "explode(recent_periods) AS period")
+    bars = latest_deliveries(read_periods(draft, FORECAST_BOARD_BARS, recent))
+    windows = recent_windows.latest_windows(bars, scales)
     draft.replace_keys(FORECAST_BOARD, touched.keys, predict_windows(windows, models))
 
 
+def _volume_summaries(logged: DataFrame) -> DataFrame:
+    return recent_windows.volume_summaries(with_period(latest_deliveries(logged)))
+
+
 def _renew_alerts(draft: Store, batch: DataFrame) -> None:
     period = period_start("event_date").alias("period")
     close = F.struct("price_date", "close_price").alias("close")

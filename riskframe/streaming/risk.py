@@ -1,26 +1,30 @@
 """Live risk boards over a stream of stored bars.
 
 A late bar changes returns in the middle of a history, so closes are logged in tables, and no
-history is held in streaming state. The ticker board keeps a summary of each period, and a batch
-reads back only the periods that it brings bars of. Exact quantiles have no such summary, so the
-portfolio board reads back the tickers that a batch touches.
+history is held in streaming state. A batch reads back only the periods that it brings bars of. For
+the others, the ticker board keeps a summary of each, and the portfolio board their edge closes and
+each portfolio's lowest returns.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from riskframe.operators import periods
+from riskframe.operators import periods, tails
 from riskframe.operators.holdings import net_positions
-from riskframe.operators.portfolios import STEP, Book, common_steps
+from riskframe.operators.portfolios import STEP, Book
 from riskframe.operators.returns import steps
-from riskframe.operators.risk import latest_risk
 from riskframe.operators.series import PORTFOLIO, TICKER
 from riskframe.schemas import DAILY_PRICES, PORTFOLIO_HOLDINGS, PRICE, WEIGHT_TOTAL, Table
 from riskframe.session import materialize
-from riskframe.sources.partitions import period_start
 from riskframe.sources.store import Store
-from riskframe.streaming.runner import Touched, start_job
+from riskframe.streaming.runner import (
+    Touched,
+    create_summaries,
+    read_periods,
+    start_job,
+    with_period,
+)
 
 CLOSE_COLUMNS = {"ticker_id": "bigint", "price_date": "date", "close_price": PRICE}
 
@@ -50,7 +54,21 @@ PORTFOLIO_BOARD = Table(
     grouped_by="portfolio_id",
 )
 PORTFOLIO_BOARD_CLOSES = Table(
-    "portfolio_risk_closes", CLOSE_COLUMNS, file_order=TICKER, grouped_by="ticker_id"
+    "portfolio_risk_closes", CLOSE_COLUMNS, file_order=TICKER, dated_by="price_date"
+)
+_CLOSE_EDGES = Table(
+    "portfolio_risk_edges",
+    {"ticker_id": "bigint", "period": "date", "edges": periods.EDGES},
+    key=periods.PERIOD,
+    file_order=TICKER,
+    grouped_by="ticker_id",
+)
+_RETURN_TAILS = Table(
+    "portfolio_risk_tails",
+    tails.COLUMNS,
+    key=PORTFOLIO,
+    file_order=PORTFOLIO,
+    grouped_by="portfolio_id",
 )
 
 # For each step from one date to another: how many of a portfolio's members take it, and the sum of
@@ -93,9 +111,12 @@ def start_portfolio_risk(store: Store, bars: DataFrame, every: str | None = None
     """Maintain the latest return and historical VaR of the portfolios as of the job's first start.
 
     A bar changes its holders' stored sums on the dates next to it, and the other members' prices
-    are not read, not even when a ticker's first bar makes it a member.
+    are not read, not even when a ticker's first bar makes it a member. New returns are merged into a
+    portfolio's tail, and all its sums are read only where ``tails.extended_tails`` cannot do that.
     """
     with store.transaction() as draft:
+        create_summaries(draft, _CLOSE_EDGES, PORTFOLIO_BOARD_CLOSES, _close_edges)
+        draft.create(_RETURN_TAILS)
         if not draft.has(_BOARD_POSITIONS):
             draft.create(PORTFOLIO_STEPS)
             draft.replace(_BOARD_POSITIONS, net_positions(draft.read(PORTFOLIO_HOLDINGS)))
@@ -104,10 +125,8 @@ def start_portfolio_risk(store: Store, bars: DataFrame, every: str | None = None
 
 
 def _update_tickers(draft: Store, batch: DataFrame) -> None:
-    period = period_start("price_date").alias("period")
-    arrived = draft.append(TICKER_CLOSES, batch)
-    logged = draft.read(TICKER_CLOSES, near=arrived).select("*", period)
-    closes = logged.join(arrived.select(*TICKER, period), list(periods.PERIOD), "left_semi")
+    arrived = with_period(draft.append(TICKER_CLOSES, batch))
+    closes = read_periods(draft, TICKER_CLOSES, arrived.select(*periods.PERIOD))
 
     def updated(stored: DataFrame) -> DataFrame:
         return periods.running_risk(periods.updated_periods(stored, closes))
@@ -118,22 +137,47 @@ def _update_tickers(draft: Store, batch: DataFrame) -> None:
 def _update_portfolios(draft: Store, batch: DataFrame) -> None:
     arrived = materialize(PORTFOLIO_BOARD_CLOSES.conform(batch).distinct())
     moved = Touched(arrived, "ticker_id")
-    before = moved.read(draft, PORTFOLIO_BOARD_CLOSES)
-    unseen = arrived.join(before, list(DAILY_PRICES.key), "left_anti")
-    after = before.union(draft.append(PORTFOLIO_BOARD_CLOSES, unseen))
+    ticker_steps = _log_closes(draft, arrived, moved)
 
     book = Book(moved.read(draft, _BOARD_POSITIONS))
-    days = book.member_days(_changed_steps(before, after), "previous_date", "log_return", "sign")
+    days = book.member_days(ticker_steps, "previous_date", "log_return", "sign")
     terms = {"portfolio_return": "sign * weight * log_return", "takers": "sign"}
     changes = materialize(book.sum_members(days, STEP, terms))
-    stored = draft.read_keys(PORTFOLIO_STEPS, changes.select(*PORTFOLIO_STEPS.key))
-    sums = stored.unionByName(changes).groupBy(*PORTFOLIO_STEPS.key)
-    sums = sums.agg(*(F.sum(name).alias(name) for name in terms)).where("takers > 0")
-    draft.replace_keys(PORTFOLIO_STEPS, changes.select(*PORTFOLIO_STEPS.key), sums)
-
-    affected = Touched(changes, "portfolio_id")
-    returns = common_steps(affected.read(draft, PORTFOLIO_STEPS))
-    draft.replace_keys(PORTFOLIO_BOARD, affected.keys, latest_risk(returns))
+    keys = changes.select(*PORTFOLIO_STEPS.key)
+    stored = draft.read_keys(PORTFOLIO_STEPS, keys).selectExpr("*", "takers AS old_takers")
+    sums = stored.unionByName(changes.selectExpr("*", "0 AS old_takers")).groupBy(*keys.columns)
+    sums = sums.agg(*(F.sum(name).alias(name) for name in (*terms, "old_takers")))
+    draft.replace_keys(PORTFOLIO_STEPS, keys, sums.where("takers > 0"))
+    _renew_board(draft, sums, Touched(changes, "portfolio_id"))
+
+
+def _log_closes(draft: Store, arrived: DataFrame, moved: Touched) -> DataFrame:
+    """Log the unseen closes, and return their :func:`_changed_steps`.
+
+    A period without a new close is stood in for by its edges. The false step across it is the same
+    before and after, and cancels.
+    """
+    due = with_period(arrived).select(*periods.PERIOD)
+    edges = moved.read(draft, _CLOSE_EDGES).select(*TICKER, F.inline("edges"))
+    logged = read_periods(draft, PORTFOLIO_BOARD_CLOSES, due)
+    before = logged.select(*CLOSE_COLUMNS).union(edges).distinct()
+    unseen = arrived.join(logged, list(DAILY_PRICES.key), "left_anti")
+    after = before.union(draft.append(PORTFOLIO_BOARD_CLOSES, unseen))
+    draft.replace_keys(_CLOSE_EDGES, moved.keys, _close_edges(after))
+    return _changed_steps(before, after)
+
+
+def _close_edges(closes: DataFrame) -> DataFrame:
+    edges = periods.edges(F.struct("price_date", "close_price")).alias("edges")
+    return with_period(closes).groupBy(*periods.PERIOD).agg(edges)
+
+
+def _renew_board(draft: Store, changed: DataFrame, affected: Touched) -> None:
+    renewed = materialize(tails.extended_tails(affected.read(draft, _RETURN_TAILS), changed))
+    others = Touched(affected.keys.join(renewed, "portfolio_id", "left_anti"), "portfolio_id")
+    renewed = materialize(renewed.union(tails.return_tails(others.read(draft, PORTFOLIO_STEPS))))
+    draft.upsert(_RETURN_TAILS, renewed)
+    draft.replace_keys(PORTFOLIO_BOARD, renewed.select(*PORTFOLIO), tails.latest_risk(renewed))
 
 
 def _changed_steps(before: DataFrame, after: DataFrame) -> DataFrame:

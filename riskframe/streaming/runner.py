@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskframe.schemas import Table
 from riskframe.session import scratch_folder, task_count
+from riskframe.sources.partitions import period_start
 from riskframe.sources.store import Store
 
 REPLAY_BATCHES = 3
@@ -85,6 +86,31 @@ def start_job(
         return writer.start(checkpointLocation=f"{store.root}/_streams/{target.name}")
 
 
+def create_summaries(
+    store: Store, summaries: Table, log: Table, summarise: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Add the table of a log's ``summaries``, unless the store has it.
+
+    A log that was kept without them is partitioned anew and summarised, so that its job carries on
+    from its checkpoint and needs no input again.
+    """
+    with store.transaction() as draft:
+        if draft.has(log) and not draft.has(summaries):
+            draft.replace(summaries, summarise(draft.replace(log, draft.read(log))))
+        draft.create(summaries)
+
+
+def with_period(rows: DataFrame) -> DataFrame:
+    """Add the ``period`` that each row's ``price_date`` is stored under."""
+    return rows.withColumn("period", period_start("price_date"))
+
+
+def read_periods(store: Store, log: Table, wanted: DataFrame) -> DataFrame:
+    """The logged bars of the ``wanted`` keys and ``period``s, from their partitions alone."""
+    logged = store.read(log, near=wanted.withColumnRenamed("period", "price_date"))
+    return with_period(logged).join(wanted, wanted.columns, "left_semi")
+
+
 class Touched:
     """The keys that a batch touches, for picking their rows out of stored tables.
 

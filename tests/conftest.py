@@ -1,14 +1,18 @@
 """The session and the data folders that all tests share."""
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow.parquet as pq
 import pytest
 
 from riskframe.queries.catalog import all_queries
+from riskframe.schemas import Table
 from riskframe.session import SHARED_FOLDER_SETTING, build_session
 from riskframe.sources.store import Store
+from riskframe.streaming.runner import read_stream
 from tests import odd_market
-from tests.support import data_dir, write_tables
+from tests.support import arrow_table, data_dir, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -44,6 +48,20 @@ def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Drop rows into a table's inbox, and return the stream over that inbox."""
+
+    def drop(table: Table, rows: list):
+        inbox = tmp_path / table.name
+        inbox.mkdir(exist_ok=True)
+        if rows:
+            pq.write_table(arrow_table(table, rows), inbox / f"{uuid.uuid4().hex}.parquet")
+        return read_stream(spark, str(inbox), table)
+
+    return drop
+
+
 @pytest.fixture(scope="module")
 def result(request, spark, folders):
     """The result of a query on a folder, for tests with the parameters ``query`` and ``folder``.
