@@ -135,7 +135,7 @@ def _update_tickers(draft: Store, batch: DataFrame) -> None:
 
 
 def _update_portfolios(draft: Store, batch: DataFrame) -> None:
-    arrived = materialize(PORTFOLIO_BOARD_CLOSES.conform(batch).distinct())
+    arrived = materialize(PORTFOLIO_BOARD_CLOSES.conform(batch))
     moved = Touched(arrived, "ticker_id")
     ticker_steps = _log_closes(draft, arrived, moved)
 
@@ -159,12 +159,13 @@ def _log_closes(draft: Store, arrived: DataFrame, moved: Touched) -> DataFrame:
     """
     due = with_period(arrived).select(*periods.PERIOD)
     edges = moved.read(draft, _CLOSE_EDGES).select(*TICKER, F.inline("edges"))
-    logged = read_periods(draft, PORTFOLIO_BOARD_CLOSES, due)
-    before = logged.select(*CLOSE_COLUMNS).union(edges).distinct()
-    unseen = arrived.join(logged, list(DAILY_PRICES.key), "left_anti")
-    after = before.union(draft.append(PORTFOLIO_BOARD_CLOSES, unseen))
-    draft.replace_keys(_CLOSE_EDGES, moved.keys, _close_edges(after))
-    return _changed_steps(before, after)
+    known = read_periods(draft, PORTFOLIO_BOARD_CLOSES, due).select(*CLOSE_COLUMNS).union(edges)
+    both = known.selectExpr("*", "false AS is_new").union(arrived.selectExpr("*", "true"))
+    bars = both.groupBy(*DAILY_PRICES.key).agg(F.expr("min(struct(is_new, close_price)) AS bar"))
+    closes = materialize(bars.select(*DAILY_PRICES.key, "bar.*"))
+    draft.append(PORTFOLIO_BOARD_CLOSES, closes.where("is_new"))
+    draft.replace_keys(_CLOSE_EDGES, moved.keys, _close_edges(closes))
+    return _changed_steps(closes.where("NOT is_new"), closes)
 
 
 def _close_edges(closes: DataFrame) -> DataFrame:
