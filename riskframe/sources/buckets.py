@@ -9,10 +9,17 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskframe.schemas import Table
 from riskframe.session import scratch_folder, task_count
 
+# Steps of this share of a circle spread evenly over it, however many are taken.
+_GOLDEN_SHARE = 0.618034
+
+# With this many numbers to try for each bucket, one row in 3,000 finds none that hashes to its own.
+_TRIES_PER_BUCKET = 8
+
 
 def write_bucketed(rows: DataFrame, folder: str, table: Table, buckets: int) -> None:
     """Write a new folder with one file per bucket."""
@@ -28,16 +35,37 @@ def read_bucketed(spark: SparkSession, folder: str, table: Table, buckets: int)
 
 
 def stored_in_buckets(rows: DataFrame, column: str) -> DataFrame:
-    """Compute a few large rows per task into the shared folder, bucketed but never shuffled."""
+    """Compute a few large rows per task into the shared folder, bucketed but never shuffled.
+
+    They get distinct numbers as ``column``, chosen so that buckets hold about equally many rows.
+    """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "buckets")
     buckets = min(task_count(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    rows = _dealt(rows, column, buckets)
     with _catalog_name(spark) as name:
         writer = rows.write.bucketBy(buckets, column)
         writer.saveAsTable(name, format="parquet", path=folder, compression="zstd")
     return _read(spark, folder, rows.schema.toNullable().toDDL(), column, buckets)
 
 
+def _dealt(rows: DataFrame, column: str, buckets: int) -> DataFrame:
+    """Number the rows so that their hashes go round the buckets.
+
+    With about a row per bucket, arbitrary numbers would leave a third empty and give some five. So
+    each row has a range of numbers to itself, and takes the first that hashes to its own bucket.
+    """
+    task, row = F.shiftright(column, 33), F.col(column) % (1 << 33)
+    bucket = (task + F.floor(row * buckets * _GOLDEN_SHARE)) % buckets
+    tries = _TRIES_PER_BUCKET * buckets
+    # Cantor's pairing gives each task and row a place of its own without a bound on either.
+    first = (F.shiftright((task + row) * (task + row + 1), 1) + row) * tries
+    numbers = F.sequence(first, first + tries - 1)
+    fitting = F.filter(numbers, lambda number: F.pmod(F.hash(number), buckets) == bucket)
+    placed = rows.withColumn(column, F.monotonically_increasing_id())
+    return placed.withColumn(column, F.coalesce(F.get(fitting, 0), first))
+
+
 def _read(spark: SparkSession, folder: str, ddl: str, column: str, buckets: int) -> DataFrame:
     location = folder.replace("\\", "\\\\").replace("'", "\\'")
     with _catalog_name(spark) as name:
