@@ -139,8 +139,7 @@ def _partitions_for(docs: DataFrame, n_words: int) -> int:
 def _stored_blocks(docs: DataFrame) -> tuple[DataFrame, int]:
     """The texts as blocks of numbered words, bucketed so that they need not move again."""
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    blocks = texts.mapInArrow(partial(_blocks, BLOCK_BYTES), _BLOCK)
-    blocks = stored_in_buckets(blocks.withColumn("block", F.monotonically_increasing_id()), "block")
+    blocks = stored_in_buckets(texts.mapInArrow(partial(_blocks, BLOCK_BYTES), _BLOCK), "block")
     return blocks, blocks.agg(F.zeroifnull(F.sum("n_words"))).first()[0]
 
 
