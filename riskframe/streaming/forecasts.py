@@ -50,7 +50,6 @@ FORECAST_BOARD_BARS = Table(
         "volume": "bigint",
     },
     file_order=SYMBOL,
-    grouped_by="symbol",
     dated_by="price_date",
 )
 

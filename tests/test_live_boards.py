@@ -60,7 +60,7 @@ def test_a_tail_is_extended_exactly_or_not_at_all(spark, monkeypatch):
     new = {1: [-1, 0.01, 0.035, 9] * 5, 2: [5, 6, 7], 3: [], 4: [9] * 30, 5: [1], 6: [1]}
     stored = [(p, date, r, 2, 0) for p, some in old.items() for date, r in zip(dates, some)]
     stored += [(p, None, None, 2, 0) for p in old]
-    changed = [(p, day, r / 1, 2, 1) for p, some in new.items() for day, r in zip(dates[50:], some)]
+    changed = [(p, d, float(r), 2, 1) for p, some in new.items() for d, r in zip(dates[50:], some)]
     changed += [(3, dates[0], 0.5, 1, 0), (5, dates[40], 0.2, 1, 2), (6, None, None, 3, 2)]
 
     before = tails.return_tails(spark.createDataFrame(stored, SUMS))
@@ -191,7 +191,7 @@ def test_forecasts_match_whole_histories_after_corrections_in_any_order(store, d
 
 def test_a_forecast_log_without_summaries_carries_on(spark, store, deliver):
     feed = daily_feed(200)
-    undated = dataclasses.replace(forecasts.FORECAST_BOARD_BARS, dated_by=None)
+    undated = dataclasses.replace(forecasts.FORECAST_BOARD_BARS, grouped_by="symbol", dated_by=None)
     give_models(store, ["AAA"])
     store.replace(undated, accepted_deliveries(frame(spark, PRICE_FEED, feed[:-1])))
     forecasts.start_forecast_board(store, deliver(PRICE_FEED, feed[-1:]), store).awaitTermination()
