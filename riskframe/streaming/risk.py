@@ -111,8 +111,8 @@ def start_portfolio_risk(store: Store, bars: DataFrame, every: str | None = None
     """Maintain the latest return and historical VaR of the portfolios as of the job's first start.
 
     A bar changes its holders' stored sums on the dates next to it, and the other members' prices
-    are not read, not even when a ticker's first bar makes it a member. New returns are merged into a
-    portfolio's tail, and all its sums are read only where ``tails.extended_tails`` cannot do that.
+    are not read, not even when a ticker's first bar makes it a member. New returns are merged into
+    a portfolio's tail, and all its sums are read only if ``tails.extended_tails`` cannot do that.
     """
     with store.transaction() as draft:
         create_summaries(draft, _CLOSE_EDGES, PORTFOLIO_BOARD_CLOSES, _close_edges)
