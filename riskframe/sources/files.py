@@ -50,6 +50,10 @@ class Folder:
             if (entry := entries.next()).isFile():
                 yield entry.getPath().getName(), entry.getLen()
 
+    def size(self, subfolder: str) -> int:
+        """The bytes of all files under a subfolder."""
+        return self._files.getContentSummary(self._path(subfolder)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path(name))
         try:

@@ -10,10 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.schemas import Table
-from riskframe.session import task_count
 
+MIN_KEY_GROUPS = 8
 MAX_KEY_GROUPS = 1_024
 
+# The size to aim at for a partition, which is what changing one of its rows costs.
+PARTITION_BYTES = 128 << 20
+
 # The folders that a partition may have before they are merged: more than a period has days while
 # rows are still being added to it, and a few for late rows once a later period has begun.
 OPEN_PERIOD_FOLDERS = 96
@@ -29,8 +32,20 @@ _WRITTEN_PARTITION = f"([0-9a-f]{{32}}/{_COLUMN}=[^/]*)"
 
 
 def key_groups(spark: SparkSession) -> int:
-    """The groups of a table that is written from scratch: one for each task of the session."""
-    return min(task_count(spark), MAX_KEY_GROUPS)
+    """The groups that a table starts with: one for each core.
+
+    The shuffle width is no guide. It is set for the largest table, and would shred all others.
+    """
+    return min(max(spark.sparkContext.defaultParallelism, MIN_KEY_GROUPS), MAX_KEY_GROUPS)
+
+
+def split_factor(table: Table, n_groups: int, partition_bytes: int) -> int:
+    """Into how many each group is due to be split, once partitions have grown to that size.
+
+    A whole factor keeps each new group inside an old one, so work planned by group stays apart.
+    """
+    factor = min(partition_bytes // PARTITION_BYTES, MAX_KEY_GROUPS // n_groups)
+    return max(factor, 1) if table.grouped_by else 1
 
 
 def key_group(table: Table, n_groups: int) -> Column:
@@ -59,6 +74,11 @@ def name_of(subfolder: str) -> str:
     return subfolder.rpartition(f"/{_COLUMN}=")[2]
 
 
+def parent_of(written: Listed) -> str:
+    """The folder that :func:`write` made these partitions in."""
+    return next(iter(written.values()))[0].rpartition("/")[0]
+
+
 def reached(table: Table, n_groups: int, rows: DataFrame, names: set[str]) -> set[str]:
     """Those of the partitions ``names`` that ``rows`` fall into, as far as their columns tell."""
     if not names:

@@ -134,7 +134,7 @@ class Store:
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content, partitioned anew. Returns them as read back."""
         with self._editing(table) as (draft, entry):
-            entry["key_groups"] = partitions.key_groups(self.spark)
+            entry["key_groups"] = max(entry["key_groups"], partitions.key_groups(self.spark))
             draft._swap(table, entry, entry["partitions"], rows)
             return draft.read(table)
 
@@ -146,7 +146,7 @@ class Store:
             if entry["spark_buckets"]:
                 draft.replace(table, draft.read(table).union(added))
             else:
-                _extend(entry["partitions"], written)
+                draft._enlist(table, entry, written)
                 draft._merge(table, entry, partitions.crowded(entry["partitions"]))
             return added
 
@@ -273,7 +273,17 @@ class Store:
         gone = {folder for folders in old.values() for folder in folders}
         kept = {n: [f for f in some if f not in gone] for n, some in entry["partitions"].items()}
         entry["partitions"] = {name: folders for name, folders in kept.items() if folders}
-        _extend(entry["partitions"], written)
+        self._enlist(table, entry, written)
+
+    def _enlist(self, table: Table, entry: dict, written: Listed) -> None:
+        """Add the folders of one write, and split the key groups if they have become too large."""
+        for name, folders in written.items():
+            entry["partitions"].setdefault(name, []).extend(folders)
+        if written and _UNPARTITIONED not in written:
+            mean_bytes = self._folder.size(partitions.parent_of(written)) // len(written)
+            if (factor := partitions.split_factor(table, entry["key_groups"], mean_bytes)) > 1:
+                entry["key_groups"] *= factor
+                self._merge(table, entry, entry["partitions"])
 
     def _write(self, table: Table, entry: dict, rows: DataFrame) -> Listed:
         url = self.new_folder(table)
@@ -301,10 +311,5 @@ def _matching(stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return stored.alias("stored").join(keys.alias("wanted"), F.expr(same), how)
 
 
-def _extend(listed: Listed, written: Listed) -> None:
-    for name, folders in written.items():
-        listed.setdefault(name, []).extend(folders)
-
-
 def _version_file(version: int) -> str:
     return f"_versions/{version:012d}.json"
