@@ -6,6 +6,8 @@ the others, the ticker board keeps a summary of each, and the portfolio board th
 each portfolio's lowest returns.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,7 +18,7 @@ from riskframe.operators.portfolios import STEP, Book
 from riskframe.operators.returns import steps
 from riskframe.operators.series import PORTFOLIO, TICKER
 from riskframe.schemas import DAILY_PRICES, PORTFOLIO_HOLDINGS, PRICE, WEIGHT_TOTAL, Table
-from riskframe.session import materialize
+from riskframe.session import concurrently, materialize
 from riskframe.sources.store import Store
 from riskframe.streaming.runner import (
     Touched,
@@ -137,22 +139,20 @@ def _update_tickers(draft: Store, batch: DataFrame) -> None:
 def _update_portfolios(draft: Store, batch: DataFrame) -> None:
     arrived = materialize(PORTFOLIO_BOARD_CLOSES.conform(batch))
     moved = Touched(arrived, "ticker_id")
-    ticker_steps = _log_closes(draft, arrived, moved)
-
-    book = Book(moved.read(draft, _BOARD_POSITIONS))
-    days = book.member_days(ticker_steps, "previous_date", "log_return", "sign")
-    terms = {"portfolio_return": "sign * weight * log_return", "takers": "sign"}
-    changes = materialize(book.sum_members(days, STEP, terms))
-    keys = changes.select(*PORTFOLIO_STEPS.key)
-    stored = draft.read_keys(PORTFOLIO_STEPS, keys).selectExpr("*", "takers AS old_takers")
-    sums = stored.unionByName(changes.selectExpr("*", "0 AS old_takers")).groupBy(*keys.columns)
-    sums = sums.agg(*(F.sum(name).alias(name) for name in (*terms, "old_takers")))
-    draft.replace_keys(PORTFOLIO_STEPS, keys, sums.where("takers > 0"))
-    _renew_board(draft, sums, Touched(changes, "portfolio_id"))
+    gather = partial(_among_known_closes, draft, arrived, moved)
+    closes, book = concurrently(
+        draft.spark, [gather, lambda: Book(moved.read(draft, _BOARD_POSITIONS))]
+    )
+    writes = [
+        lambda: draft.append(PORTFOLIO_BOARD_CLOSES, closes.where("is_new")),
+        lambda: draft.replace_keys(_CLOSE_EDGES, moved.keys, _close_edges(closes)),
+        lambda: _renew_board(draft, _changed_sums(draft, book, closes)),
+    ]
+    concurrently(draft.spark, writes)
 
 
-def _log_closes(draft: Store, arrived: DataFrame, moved: Touched) -> DataFrame:
-    """Log the unseen closes, and return their :func:`_changed_steps`.
+def _among_known_closes(draft: Store, arrived: DataFrame, moved: Touched) -> DataFrame:
+    """The arriving closes and the known ones around them, each once and with whether it ``is_new``.
 
     A period without a new close is stood in for by its edges. The false step across it is the same
     before and after, and cancels.
@@ -162,10 +162,7 @@ def _log_closes(draft: Store, arrived: DataFrame, moved: Touched) -> DataFrame:
     known = read_periods(draft, PORTFOLIO_BOARD_CLOSES, due).select(*CLOSE_COLUMNS).union(edges)
     both = known.selectExpr("*", "false AS is_new").union(arrived.selectExpr("*", "true"))
     bars = both.groupBy(*DAILY_PRICES.key).agg(F.expr("min(struct(is_new, close_price)) AS bar"))
-    closes = materialize(bars.select(*DAILY_PRICES.key, "bar.*"))
-    draft.append(PORTFOLIO_BOARD_CLOSES, closes.where("is_new"))
-    draft.replace_keys(_CLOSE_EDGES, moved.keys, _close_edges(closes))
-    return _changed_steps(closes.where("NOT is_new"), closes)
+    return materialize(bars.select(*DAILY_PRICES.key, "bar.*"))
 
 
 def _close_edges(closes: DataFrame) -> DataFrame:
@@ -173,12 +170,37 @@ def _close_edges(closes: DataFrame) -> DataFrame:
     return with_period(closes).groupBy(*periods.PERIOD).agg(edges)
 
 
-def _renew_board(draft: Store, changed: DataFrame, affected: Touched) -> None:
-    renewed = materialize(tails.extended_tails(affected.read(draft, _RETURN_TAILS), changed))
-    others = Touched(affected.keys.join(renewed, "portfolio_id", "left_anti"), "portfolio_id")
-    renewed = materialize(renewed.union(tails.return_tails(others.read(draft, PORTFOLIO_STEPS))))
-    draft.upsert(_RETURN_TAILS, renewed)
-    draft.replace_keys(PORTFOLIO_BOARD, renewed.select(*PORTFOLIO), tails.latest_risk(renewed))
+def _changed_sums(draft: Store, book: Book, closes: DataFrame) -> DataFrame:
+    """The sums that the new closes change, with their ``old_takers``; 0 for one not yet stored."""
+    ticker_steps = _changed_steps(closes.where("NOT is_new"), closes)
+    days = book.member_days(ticker_steps, "previous_date", "log_return", "sign")
+    terms = {"portfolio_return": "sign * weight * log_return", "takers": "sign"}
+    changes = materialize(book.sum_members(days, STEP, terms))
+    keys = changes.select(*PORTFOLIO_STEPS.key)
+    stored = draft.read_keys(PORTFOLIO_STEPS, keys).selectExpr("*", "takers AS old_takers")
+    sums = stored.unionByName(changes.selectExpr("*", "0 AS old_takers")).groupBy(*keys.columns)
+    return materialize(sums.agg(*(F.sum(name).alias(name) for name in (*terms, "old_takers"))))
+
+
+def _renew_board(draft: Store, sums: DataFrame) -> None:
+    """Store the changed sums, appending the new ones, and renew their portfolios' figures."""
+    affected = Touched(sums, "portfolio_id")
+    superseded = sums.where("old_takers > 0").select(*PORTFOLIO_STEPS.key)
+    extended, _ = concurrently(
+        draft.spark,
+        [
+            lambda: materialize(tails.extended_tails(affected.read(draft, _RETURN_TAILS), sums)),
+            lambda: draft.replace_keys(PORTFOLIO_STEPS, superseded, sums.where("takers > 0")),
+        ],
+    )
+    others = Touched(affected.keys.join(extended, "portfolio_id", "left_anti"), "portfolio_id")
+    renewed = materialize(extended.union(tails.return_tails(others.read(draft, PORTFOLIO_STEPS))))
+    figures = tails.latest_risk(renewed)
+    writes = [
+        lambda: draft.upsert(_RETURN_TAILS, renewed),
+        lambda: draft.replace_keys(PORTFOLIO_BOARD, renewed.select(*PORTFOLIO), figures),
+    ]
+    concurrently(draft.spark, writes)
 
 
 def _changed_steps(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameReader
 
 from riskframe.models.network import N_WEIGHTS
@@ -20,6 +21,7 @@ from tests.support import (
     bars,
     frame,
     keyed,
+    rows_on_disk,
     sql_result,
     weekdays,
     write_tables,
@@ -93,6 +95,35 @@ def test_a_new_day_reads_only_its_own_quarter_of_closes_and_sums(
     assert_portfolio_board(store, tmp_path / "all", holdings, rows)
 
 
+def test_a_new_day_appends_one_sum_for_each_portfolio(spark, store, deliver, tmp_path):
+    choose, holdings = random.Random(3), [(1, 7, 1, 0.6), (2, 7, 2, 0.4), (3, 8, 2, 1)]
+    rows = bars({n: [choose.uniform(90, 110) for _ in range(50)] for n in (1, 2)})
+    rows.sort(key=lambda row: row["price_date"])
+    store.replace(PORTFOLIO_HOLDINGS, frame(spark, PORTFOLIO_HOLDINGS, holdings))
+    risk.start_portfolio_risk(store, deliver(DAILY_PRICES, rows[:-2])).awaitTermination()
+    n_written = rows_on_disk(store, risk.PORTFOLIO_STEPS)
+
+    risk.start_portfolio_risk(store, deliver(DAILY_PRICES, rows[-2:])).awaitTermination()
+
+    assert rows_on_disk(store, risk.PORTFOLIO_STEPS) == n_written + 2
+    assert_portfolio_board(store, tmp_path / "all", holdings, rows)
+
+
+def test_a_batch_publishes_nothing_if_one_of_its_parallel_writes_fails(
+    spark, store, deliver, tmp_path, monkeypatch
+):
+    holdings, rows = [(1, 7, 1, 1)], bars({1: [100, 90, 120, 110]})
+    store.replace(PORTFOLIO_HOLDINGS, frame(spark, PORTFOLIO_HOLDINGS, holdings))
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
+        broken.setattr(Store, "append", lambda *_: 1 / 0)
+        risk.start_portfolio_risk(store, deliver(DAILY_PRICES, rows)).awaitTermination()
+    assert not store.folders(risk.PORTFOLIO_STEPS) + store.folders(risk.PORTFOLIO_BOARD)
+
+    risk.start_portfolio_risk(store, deliver(DAILY_PRICES, [])).awaitTermination()
+
+    assert_portfolio_board(store, tmp_path / "all", holdings, rows)
+
+
 def test_portfolios_match_their_sql_after_timely_late_and_repeated_bars(
     spark, store, deliver, tmp_path, monkeypatch
 ):
