@@ -127,13 +127,17 @@ def start_portfolio_risk(store: Store, bars: DataFrame, every: str | None = None
 
 
 def _update_tickers(draft: Store, batch: DataFrame) -> None:
-    arrived = with_period(draft.append(TICKER_CLOSES, batch))
-    closes = read_periods(draft, TICKER_CLOSES, arrived.select(*periods.PERIOD))
+    arrived = with_period(materialize(TICKER_CLOSES.conform(batch)))
+    known = read_periods(draft, TICKER_CLOSES, arrived.select(*periods.PERIOD))
 
     def updated(stored: DataFrame) -> DataFrame:
-        return periods.running_risk(periods.updated_periods(stored, closes))
+        return periods.running_risk(periods.updated_periods(stored, known.unionByName(arrived)))
 
-    draft.rewrite(TICKER_FIGURES, arrived, updated)
+    writes = [
+        lambda: draft.append(TICKER_CLOSES, arrived),
+        lambda: draft.rewrite(TICKER_FIGURES, arrived, updated),
+    ]
+    concurrently(draft.spark, writes)
 
 
 def _update_portfolios(draft: Store, batch: DataFrame) -> None:

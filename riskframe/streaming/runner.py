@@ -108,7 +108,7 @@ def with_period(rows: DataFrame) -> DataFrame:
 def read_periods(store: Store, log: Table, wanted: DataFrame) -> DataFrame:
     """The logged bars of the ``wanted`` keys and ``period``s, from their partitions alone."""
     logged = store.read(log, near=wanted.withColumnRenamed("period", "price_date"))
-    return with_period(logged).join(wanted, wanted.columns, "left_semi")
+    return with_period(logged).join(wanted.distinct(), wanted.columns, "left_semi")
 
 
 class Touched:
