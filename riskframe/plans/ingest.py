@@ -1,6 +1,7 @@
 """Getting prices into the store: from the vendor feed to raw files, and from either to bars."""
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from riskframe.schemas import (
     REJECTED_LINES,
     TICKERS,
 )
-from riskframe.session import materialize
+from riskframe.session import concurrently, materialize
 from riskframe.sources.raw_folder import read_raw_files, write_raw_files
 from riskframe.sources.store import Store
 
@@ -172,8 +173,9 @@ def merge_bars(draft: Store, bars: DataFrame, overwrite: Column | bool = False)
     bars writes N rows, and only a folder in which a known bar changes is rewritten. Loading the
     same bars again writes nothing.
     """
-    days = dates_of(bars)
-    incoming = materialize(_as_price_rows(draft, bars, days))
+    lookups = [partial(dates_of, bars), partial(draft.last_id, DAILY_PRICES)]
+    days, last_id = concurrently(draft.spark, lookups)
+    incoming = materialize(_as_price_rows(draft, bars, days, last_id))
     stored = draft.read(DAILY_PRICES, near=incoming).where(on_dates(days))
     merged = materialize(upsert.upsert_prices(stored, incoming, overwrite))
     changed = merged.where("is_changed")
@@ -183,19 +185,24 @@ def merge_bars(draft: Store, bars: DataFrame, overwrite: Column | bool = False)
 
 
 def _merge_deliveries(draft: Store, feed: DataFrame) -> DataFrame:
-    bars = materialize(upsert.collapse_bars(clean_feed(draft, feed), deliveries.DELIVERY_ORDER))
-    register_tickers(draft, bars)
-    return merge_bars(draft, bars)
+    def merge() -> DataFrame:
+        accepted = deliveries.accepted_deliveries(feed)
+        bars = materialize(upsert.collapse_bars(accepted, deliveries.DELIVERY_ORDER))
+        register_tickers(draft, bars)
+        return merge_bars(draft, bars)
+
+    merged, _ = concurrently(draft.spark, [merge, partial(clean_feed, draft, feed)])
+    return merged
 
 
-def _as_price_rows(draft: Store, bars: DataFrame, days: list[str]) -> DataFrame:
+def _as_price_rows(draft: Store, bars: DataFrame, days: list[str], last_id: int) -> DataFrame:
     """Give each bar its ticker id, and the id that it gets if it is new.
 
     Each ticker is dealt a run of unused ids, one for each of the dates that the bars fall on. So
     only the tickers are shuffled to be numbered, and not their bars.
     """
     runs = with_fresh_ids(ticker_symbols(draft.read(TICKERS)), 0, TICKERS.key)
-    run_start = draft.last_id(DAILY_PRICES) + 1 + (F.col("id") - 1) * len(days)
+    run_start = last_id + 1 + (F.col("id") - 1) * len(days)
     dated = join_by_date(bars.join(runs, "symbol"), numbered_dates(draft.spark, days))
     return dated.withColumn("id", run_start + F.col("day_no")).drop("day_no")
 
