@@ -58,6 +58,7 @@ OPTIONS = {
     "model-dir": {"help": "folder of the model store (default: the store)"},
     "export-dir": {"help": "folder of the CSV exports"},
     "rows-per-file": {"type": int, "default": ROWS_PER_FILE, "help": "most rows in one CSV file"},
+    "only-changed": {"action": "store_true", "help": "keep the price files of unchanged quarters"},
     "start": {**_DATE, "help": "first date to fetch"},
     "end": {**_DATE, "help": "first date not to fetch"},
     "overlap-days": {"type": int, "help": "fetch a symbol from so many days before its last bar"},
@@ -274,10 +275,11 @@ def backfill_forecasts(spark: SparkSession, args: Namespace) -> DataFrame:
     return run.forecasts
 
 
-@command("store", "export-dir", optional=["rows-per-file"])
+@command("store", "export-dir", optional=["rows-per-file", "only-changed"])
 def export(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace the four CSV data sets of the dashboard, each at EXPORT_DIR/NAME/*.csv."""
-    exports.write_exports(_store(spark, args), args.export_dir, rows_per_file=args.rows_per_file)
+    options = {"rows_per_file": args.rows_per_file, "only_changed": args.only_changed}
+    exports.write_exports(_store(spark, args), args.export_dir, **options)
     return exports.audit_exports(spark, args.export_dir)
 
 

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from riskframe.operators import matrices, panels
 from riskframe.operators.holdings import net_positions
 from riskframe.operators.tickers import by_symbol, with_symbol
-from riskframe.plans import exports
+from riskframe.plans import exports, ingest
 from riskframe.queries.inputs import MATRIX_SYMBOLS
 from riskframe.schemas import (
     CORE_TABLES,
     DAILY_PRICES,
     PORTFOLIO_HOLDINGS,
+    PRICE_FEED,
     RISK_METRICS,
     TICKERS,
     VOLATILITY_FORECASTS,
@@ -84,6 +85,17 @@ def export_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _exported_rows(spark, data_dir, exports.PRICES)
 
 
+def update_price_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export all bars, merge the feed, export the quarters it changed, and read all rows back."""
+    store, export_dir = scratch_store(spark, data_dir, TICKERS), scratch_folder(spark, "exports")
+    prices, feed = read_tables(spark, data_dir, DAILY_PRICES, PRICE_FEED)
+    store.replace(DAILY_PRICES, prices)
+    exports.write_exports(store, export_dir, [exports.PRICES], only_changed=True)
+    ingest.merge_feed_by_date(store, feed)
+    exports.write_exports(store, export_dir, [exports.PRICES], only_changed=True)
+    return exports.read_export(spark, export_dir, exports.PRICES, numbered=True)
+
+
 def export_risk_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the risk history by date and id, and read it back with each row's position."""
     return _exported_rows(spark, data_dir, exports.RISK_HISTORY)

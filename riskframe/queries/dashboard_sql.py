@@ -1,6 +1,7 @@
 """DuckDB definitions of the queries in ``dashboard``."""
 
 from riskframe.queries.common_sql import PORTFOLIO_RETURNS, POSITIONS, STORED_BARS, with_symbols
+from riskframe.queries.ingest_sql import UPSERT_FEED_PRICES
 from riskframe.queries.inputs import MATRIX_SYMBOLS
 
 PANEL_ALLOCATION = with_symbols(f"""
@@ -61,6 +62,10 @@ EXPORT_PRICE_HISTORY = f"""
 WITH {STORED_BARS}
 SELECT row_number() OVER (ORDER BY price_date, symbol) AS row_no, * FROM stored"""
 
+UPDATE_PRICE_EXPORT = f"""
+SELECT row_number() OVER (ORDER BY price_date, symbol) AS row_no, * EXCLUDE (outcome)
+FROM ({UPSERT_FEED_PRICES})"""
+
 EXPORT_RISK_METRICS = """
 SELECT row_number() OVER (ORDER BY calc_date, id) AS row_no,
        * REPLACE (date_trunc('second', created_at) AS created_at)

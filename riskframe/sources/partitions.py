@@ -29,6 +29,7 @@ _GROUP, _PERIOD = 0, 1
 _COLUMN = "part"
 _SEPARATOR = "_"
 _WRITTEN_PARTITION = f"([0-9a-f]{{32}}/{_COLUMN}=[^/]*)"
+_DATED_PARTITION = re.compile(rf"/[0-9a-f]{{32}}/{_COLUMN}=\w+{_SEPARATOR}(\d{{1,5}})Q(\d)$")
 
 
 def key_groups(spark: SparkSession) -> int:
@@ -58,6 +59,21 @@ def period_start(date: str) -> Column:
     return F.trunc(date, "quarter")
 
 
+def period_number(date: str) -> Column:
+    """A date's year and quarter as one rising number, such as 20254."""
+    return F.year(date) * 10 + F.quarter(date)
+
+
+def by_period(folders: list[str]) -> dict[int, list[str]]:
+    """Folders under their :func:`period_number`; none at all if one is not confined to a period."""
+    periods = {}
+    for folder in folders:
+        if not (found := _DATED_PARTITION.search(folder)):
+            return {}
+        periods.setdefault(int("".join(found.groups())), []).append(folder)
+    return periods
+
+
 def write(table: Table, n_groups: int, rows: DataFrame, folder: str) -> None:
     """Write a new folder; for a partitioned table, with a subfolder for each partition."""
     if not table.is_partitioned:

@@ -218,6 +218,75 @@ def test_a_numbered_file_with_a_checksum_is_blanked_along_with_it(spark, market,
     assert own_file.read_text() == "mine"
 
 
+@pytest.fixture
+def export_changes(spark, store, tmp_path):
+    """Store and export three quarters of two tickers, and give a function that exports again.
+
+    It checks that a plain glob then has exactly the stored bars in order, and returns the quarters
+    whose files were left in place.
+    """
+    folder = tmp_path / "out" / "prices"
+
+    def identities() -> set[tuple]:
+        return {(f.name, f.stat().st_ino, f.stat().st_mtime_ns) for f in folder.glob("*.csv")}
+
+    def export(only_changed: bool = True, rows_per_file: int = 5) -> set[int]:
+        before = identities()
+        arguments = [exports.PRICES], rows_per_file, only_changed
+        exports.write_exports(store, str(folder.parent), *arguments)
+        stored = stored_bars(store).orderBy(*exports.PRICES.order).select(*exports.PRICES.columns)
+        expected = [["" if v is None else str(v) for v in row] for row in stored.collect()]
+        files = files_of(folder)
+        assert [row for _, *rows in files for row in rows] == expected
+        assert {tuple(header) for header, *_ in files} == {exports.PRICES.columns}
+        assert max(map(len, files)) <= rows_per_file + 1
+        return {int(name.split("-")[1]) for name, *_ in before & identities()}
+
+    history = bars({1: range(10, 28), 2: range(50, 68)}, weekdays(180)[::10])
+    store.replace(TICKERS, frame(spark, TICKERS, [(1, "BBB"), (2, "AAA")]))
+    store.replace(DAILY_PRICES, frame(spark, DAILY_PRICES, history))
+    export()
+    return export
+
+
+def test_only_quarters_with_new_or_corrected_bars_are_exported_again(spark, store, export_changes):
+    assert export_changes() == {20241, 20242, 20243}
+
+    store.append(TICKERS, frame(spark, TICKERS, [(3, "ABC")]))
+    new_days = bars({1: [1, 2], 3: [3, 4]}, ["2024-09-30", "2024-10-01"])
+    store.append(DAILY_PRICES, frame(spark, DAILY_PRICES, new_days))
+    assert export_changes() == {20241, 20242}
+
+    store.upsert(DAILY_PRICES, frame(spark, DAILY_PRICES, bars({2: [99]})))
+    assert export_changes() == {20242, 20243, 20244}
+
+
+def test_a_quarter_that_is_gone_leaves_no_rows_behind(spark, store, export_changes):
+    nothing, spring = DAILY_PRICES.empty(spark), "quarter(price_date) = 2"
+    store.rewrite(DAILY_PRICES, store.read(DAILY_PRICES).where(spring), lambda _: nothing)
+    assert export_changes() == {20241, 20243}
+    store.replace(DAILY_PRICES, nothing)
+    assert not export_changes()
+
+
+def test_no_file_is_kept_after_a_renaming_a_new_file_size_or_a_whole_export(
+    spark, store, export_changes
+):
+    store.replace(TICKERS, frame(spark, TICKERS, [(1, "BBB"), (2, "CCC")]))
+    assert not export_changes()
+    assert not export_changes(rows_per_file=4)
+    assert not export_changes(only_changed=False, rows_per_file=4)
+    assert not export_changes(rows_per_file=4)
+
+
+@pytest.mark.parametrize("staged", ["blanks/prices", "rows/prices"])
+def test_a_stopped_switch_of_one_quarter_spares_the_others(spark, store, export_changes, staged):
+    store.append(DAILY_PRICES, frame(spark, DAILY_PRICES, bars({1: [1]}, ["2024-09-30"])))
+    with failing_move(staged, "-000001.csv"):
+        export_changes()
+    assert export_changes() >= {20241, 20242}
+
+
 def test_wide_tables_hold_every_stored_value(market, tmp_path):
     exports.write_matrices(market, str(tmp_path))
     stored = keyed(stored_bars(market), "symbol", "price_date")
