@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from riskframe.llm import golay
 from riskframe.llm.batches import offsets_of, runs
 from riskframe.llm.frames import document_key, key_table, keyed_rows, lookup, with_row_ids
+from riskframe.operators import skew
 from riskframe.operators.arrays import flat_values, row_lengths
 from riskframe.operators.components import EDGE_SCHEMA, as_stars, connected_components
 from riskframe.session import materialize, task_count
@@ -100,9 +101,11 @@ def near_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> Dat
     # Few bytes become many keys here, so the tasks must not be merged for being small.
     spread = fingerprints.repartition(task_count(fingerprints.sparkSession), fingerprints[0])
     keyed = spread.mapInArrow(_fuzzy_keys, "key long, fingerprint long")
-    buckets = keyed.groupBy("key").count().where("count > 1")
+    buckets = materialize(keyed.groupBy("key").count().where("count > 1"))
+    hot_keys = skew.Shards(buckets, ["key"], skew.THIN_SHARD_ROWS, counted="count")
+    # Spark takes the keys to be as few as the fingerprints, and left alone would broadcast them.
     blocks = (
-        lookup(keyed, buckets, ["key"], "fingerprint", counted="count")
+        hot_keys.join(keyed, buckets.hint("merge"), "fingerprint")
         .withColumn("n_blocks", F.ceil(F.col("count") / BLOCK_FINGERPRINTS))
         .groupBy("key", "n_blocks", F.expr("pmod(hash(fingerprint), n_blocks) AS block"))
         .agg(F.collect_list("fingerprint").alias("members"))
