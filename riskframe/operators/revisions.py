@@ -3,7 +3,7 @@
 This needs a bar's deliveries in order, and one bar may have a large share of them. So deliveries
 are range-partitioned into equal *chunks*, which cuts a hot bar into pieces. Runs of equal closes
 are found within each chunk, and only the first and last run of each piece are compared across
-chunks.
+chunks. Most bars are never revised, and those are dropped before that comparison.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -18,7 +18,7 @@ _VERSION = (*BAR, "version_no", "close_price", "valid_from", "valid_to", "delive
 
 def close_versions(deliveries: DataFrame) -> DataFrame:
     """One row per version of every bar whose close changed. Replays count once."""
-    runs = _runs_in_chunks(deliveries)
+    runs = _without_settled_bars(_runs_in_chunks(deliveries))
     is_edge = (F.col("run_no") == 1) | F.col("valid_to").isNull()
     edges = _numbered_edges(runs.where(is_edge))
     edge_versions = edges.groupBy(*BAR, "version_no", "close_price").agg(
@@ -38,11 +38,13 @@ def close_versions(deliveries: DataFrame) -> DataFrame:
 
 def _runs_in_chunks(deliveries: DataFrame) -> DataFrame:
     """Runs of equal closes in each piece; the last run of a piece has no ``valid_to`` yet."""
+    tasks = task_count(deliveries.sparkSession)
     once = deliveries.select(*BAR, *DELIVERY_ORDER, "close_price").distinct()
-    chunked = once.repartitionByRange(task_count(once.sparkSession), *BAR, *DELIVERY_ORDER)
+    chunked = once.repartitionByRange(tasks, *BAR, *DELIVERY_ORDER)
+    pieces = chunked.withColumn("chunk", F.spark_partition_id()).repartition(tasks, *_PIECE)
     piece = Window.partitionBy(*_PIECE)
     ordered = piece.orderBy(*DELIVERY_ORDER)
-    placed = chunked.withColumn("chunk", F.spark_partition_id()).withColumns(
+    placed = pieces.withColumns(
         {
             "place": F.row_number().over(ordered),
             "end": F.count("*").over(piece) + 1,
@@ -62,6 +64,17 @@ def _runs_in_chunks(deliveries: DataFrame) -> DataFrame:
     return materialize(runs)
 
 
+def _without_settled_bars(runs: DataFrame) -> DataFrame:
+    """Leave out the bars with a single run, except those that may go on in another chunk."""
+    bar = F.struct(*BAR)
+    borders = runs.groupBy("chunk").agg(F.min(bar).alias("first_bar"), F.max(bar).alias("last_bar"))
+    is_revised = F.expr("run_no > 1 OR valid_to IS NOT NULL")
+    is_border = (bar == F.col("first_bar")) | (bar == F.col("last_bar"))
+    # There is one row of borders per task.
+    bordered = runs.join(F.broadcast(borders), "chunk")
+    return bordered.where(is_revised | is_border).select(*runs.columns)
+
+
 def _numbered_edges(edges: DataFrame) -> DataFrame:
     """Number the edge runs of a bar; one that carries on the chunk before shares its version."""
     ordered = Window.partitionBy(*BAR).orderBy("chunk", "run_no")

@@ -22,6 +22,7 @@ from riskframe.schemas import (
     TICKERS,
     WATCHLIST,
 )
+from riskframe.session import task_count
 from riskframe.sources.raw_folder import read_raw_files, write_raw_files
 from riskframe.sources.tables import read_table, scratch_store
 from tests import odd_market
@@ -292,3 +293,18 @@ def test_versions_of_a_bar_whose_deliveries_span_all_tasks(spark, tmp_path, run_
     folder = write_tables(tmp_path, {PRICE_FEED: feed + feed[::3]})
     versions = revisions.close_versions(accepted_deliveries(read_table(spark, folder, PRICE_FEED)))
     assert_same_rows(versions, sql_result(BAR_REVISION_HISTORY, folder))
+
+
+def test_bars_without_a_revision_are_not_compared_across_tasks(spark, tmp_path, monkeypatch):
+    compared = []
+
+    def numbered_edges(edges, number=revisions._numbered_edges):
+        compared.append(edges.count())
+        return number(edges)
+
+    monkeypatch.setattr(revisions, "_numbered_edges", numbered_edges)
+    feed = [delivery(n, f"S{n % 999}", "2024-01-02", 1, 1, 1, n + 1.0, 1) for n in range(1_000)]
+    folder = write_tables(tmp_path, {PRICE_FEED: feed})
+    versions = revisions.close_versions(accepted_deliveries(read_table(spark, folder, PRICE_FEED)))
+    assert_same_rows(versions, sql_result(BAR_REVISION_HISTORY, folder))
+    assert sum(compared) <= 2 + 2 * task_count(spark)
