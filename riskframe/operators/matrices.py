@@ -176,9 +176,14 @@ def _priced(prices: DataFrame, tickers: DataFrame) -> DataFrame:
 
 
 def _whole_rows(slices: DataFrame, group: str) -> DataFrame:
-    """Lay each date's slices side by side, with nulls for the blocks that have no bar on it."""
+    """Lay each date's slices side by side, with nulls for the blocks that have no bar on it.
+
+    The slices of a group with a single block are whole rows already, and are not shuffled again.
+    """
+    is_whole = F.col("width") <= BLOCK_MEMBERS
     gathered = F.sort_array(F.collect_list(F.struct("block", *MATRICES))).alias("slices")
-    dates = slices.repartition(task_count(slices.sparkSession), group, "price_date")
+    tasks = task_count(slices.sparkSession)
+    dates = slices.where(~is_whole).repartition(tasks, group, "price_date")
     skipped = f"{BLOCK_MEMBERS} * (one.block - coalesce(get(slices, i - 1).block, -1) - 1)"
     joined = [
         f"flatten(transform(slices, (one, i) -> array_repeat(NULL, {skipped}) || one.{m})) AS {m}"
@@ -186,7 +191,8 @@ def _whole_rows(slices: DataFrame, group: str) -> DataFrame:
     ]
     padded = [f"{m} || array_repeat(NULL, width - size({m})) AS {m}" for m in MATRICES]
     rows = dates.groupBy(group, "price_date", "width").agg(gathered)
-    return rows.selectExpr("*", *joined).selectExpr(group, "price_date", *padded)
+    wide = rows.selectExpr("*", *joined).selectExpr(group, "price_date", *padded)
+    return wide.union(slices.where(is_whole).select(*wide.columns))
 
 
 def _ticker_months(prices: DataFrame, cell_type: str) -> DataFrame:
