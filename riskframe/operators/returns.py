@@ -36,8 +36,14 @@ def steps(bars: DataFrame, keys: Sequence[str] = TICKER, with_entries: bool = Fa
     ``with_entries`` adds a step without dates or return for each ticker's first bar. Every ticker
     takes that one, so counting the takers of steps then counts the tickers as well.
     """
+    spread = bars.repartition(task_count(bars.sparkSession), *keys)
+    return steps_in_place(spread, keys, with_entries)
+
+
+def steps_in_place(bars: DataFrame, keys: Sequence[str], with_entries: bool = False) -> DataFrame:
+    """:func:`steps` without a shuffle, for bars that are partitioned by some of the ``keys``."""
     history = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY price_date)"
-    paired = bars.repartition(task_count(bars.sparkSession), *keys).selectExpr(
+    paired = bars.selectExpr(
         "*",
         f"lag(price_date) {history} AS previous_date",
         f"lag(DOUBLE(close_price)) {history} AS previous_close",

@@ -5,21 +5,29 @@ state is aligned on its own, since a correction or a new bar can also cost a por
 Figures are rounded as the risk history stores them, so the effects add up to the move exactly.
 """
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.operators.portfolios import Book
+from riskframe.operators.portfolios import STEP, Book
+from riskframe.operators.returns import steps_in_place
 from riskframe.operators.risk import CONFIDENCE_LEVELS, risk_summary
-from riskframe.operators.series import PORTFOLIO
+from riskframe.operators.series import PORTFOLIO, TICKER
 from riskframe.schemas import DAILY_PRICES
-from riskframe.session import materialize
+from riskframe.session import materialize, task_count
 
 EFFECTS = ("correction_effect", "new_bar_effect", "weight_effect")
 
 _FIGURE = "decimal(18,6)"
 
+# A bit for each version of the prices, and the version and the weights of each state.
+_STORED, _CORRECTED, _MERGED = _VERSIONS = 1, 2, 4
+_STATES = {
+    "stored": (_STORED, "old_weight"),
+    "corrected": (_CORRECTED, "old_weight"),
+    "extended": (_MERGED, "old_weight"),
+    "reweighted": (_MERGED, "weight"),
+}
+
 
 def attribute_var_change(prices: DataFrame, incoming: DataFrame, positions: DataFrame) -> DataFrame:
     """Split the change in historical VaR from merging ``incoming`` bars and changing the weights.
@@ -28,29 +36,12 @@ def attribute_var_change(prices: DataFrame, incoming: DataFrame, positions: Data
     ``weight``. Returns a row per portfolio and confidence level. A state without returns has a null
     figure, which makes the effects on either side of it null.
     """
-    key = list(DAILY_PRICES.key)
-    old, new = (
-        bars.select(*key, F.struct("close_price").alias(side))
-        for side, bars in {"old": prices, "new": incoming}.items()
-    )
-    book = Book(materialize(positions))
+    book, states = Book(materialize(positions)), list(_STATES)
     held = book.positions.select("ticker_id").distinct()
-    versions = materialize(old.join(new, key, "full").join(held, "ticker_id", "left_semi"))
-    merged = versions.withColumn("close_price", F.coalesce("new", "old")["close_price"])
-
-    def figures(bars: DataFrame, weights: dict[str, str]) -> DataFrame:
-        returns = book.returns(bars.select(*key, "close_price"), weights=weights)
-        by_state = returns.unpivot(list(PORTFOLIO), list(weights), "state", "portfolio_return")
-        return risk_summary(by_state, (*PORTFOLIO, "state"))
-
-    states = "stored", "corrected", "extended", "reweighted"
-    summaries = [
-        figures(prices, {"stored": "old_weight"}),
-        figures(merged.where("old IS NOT NULL"), {"corrected": "old_weight"}),
-        figures(merged, {"extended": "old_weight", "reweighted": "weight"}),
-    ]
+    returns = _state_returns(book, _versioned_steps(prices, incoming, held))
+    summaries = risk_summary(returns, (*PORTFOLIO, "state"))
     rounded = (F.expr(f"CAST(var_{n} AS {_FIGURE}) AS var_{n}") for n in CONFIDENCE_LEVELS)
-    by_portfolio = reduce(DataFrame.union, summaries).groupBy(*PORTFOLIO).pivot("state", states)
+    by_portfolio = summaries.groupBy(*PORTFOLIO).pivot("state", states)
     wide = by_portfolio.agg(F.first(F.struct("n_returns", *rounded), ignorenulls=True))
 
     def attribution(level: int) -> Column:
@@ -67,3 +58,43 @@ def attribute_var_change(prices: DataFrame, incoming: DataFrame, positions: Data
 
     everyone = book.positions.select(*PORTFOLIO).distinct().join(wide, "portfolio_id", "left")
     return everyone.select(*PORTFOLIO, F.inline(F.array(*map(attribution, CONFIDENCE_LEVELS))))
+
+
+def _versioned_steps(prices: DataFrame, incoming: DataFrame, held: DataFrame) -> DataFrame:
+    """Each distinct step of the ``held`` tickers, with the bits of the ``versions`` that have it.
+
+    Most steps are the same in all versions, and so travel to a ticker's holders only once.
+    """
+    key = list(DAILY_PRICES.key)
+    old, new = (
+        bars.select(*key, F.struct("close_price").alias(side))
+        for side, bars in {"old": prices, "new": incoming}.items()
+    )
+    both = old.join(new, key, "full").join(held, "ticker_id", "left_semi")
+    bars = (
+        both.repartition(task_count(prices.sparkSession), *TICKER)
+        .withColumn("version", F.explode(F.lit(list(_VERSIONS))))
+        .where(f"version = {_MERGED} OR old IS NOT NULL")
+    )
+    close = f"IF(version = {_STORED}, old, coalesce(new, old)).close_price AS close_price"
+    closes = bars.selectExpr(*key, "version", close)
+    taken = steps_in_place(closes, (*TICKER, "version"), with_entries=True)
+    versions = F.bit_or("version").cast("byte").alias("versions")
+    return taken.groupBy(*TICKER, *STEP, "log_return").agg(versions)
+
+
+def _state_returns(book: Book, ticker_steps: DataFrame) -> DataFrame:
+    """Each portfolio's strictly aligned returns in every ``state``, from one pass."""
+    days = book.member_days(ticker_steps, "previous_date", "log_return", "versions")
+    terms = {f"takers_{version}": f"IF(versions & {version} > 0, 1, 0)" for version in _VERSIONS}
+    aligned = []
+    for state, (version, weight) in _STATES.items():
+        terms[state] = f"IF(versions & {version} > 0, {weight} * log_return, NULL)"
+        takers = F.col(f"takers_{version}")
+        is_common = takers == F.max(takers).over(Window.partitionBy(*PORTFOLIO))
+        aligned.append(F.when(is_common, F.col(state)).alias(state))
+    sums = book.sum_members(days, STEP, terms).select(*PORTFOLIO, *aligned)
+    # Unlike an unpivot, this leaves the rows partitioned by portfolio.
+    pairs = (F.expr(f"struct('{s}' AS state, {s} AS portfolio_return)") for s in _STATES)
+    by_state = sums.select(*PORTFOLIO, F.inline(F.array(*pairs)))
+    return by_state.where("portfolio_return IS NOT NULL")

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from riskframe.operators.holdings import net_positions, rebalance_equally
+from riskframe.operators.portfolios import Book
 from riskframe.operators.risk_changes import EFFECTS, attribute_var_change
 from riskframe.schemas import DAILY_PRICES, PORTFOLIO_HOLDINGS
 from tests.support import bars, frame, keyed
@@ -32,3 +33,19 @@ def test_each_kind_of_change_gets_its_own_share(spark):
     figures = "returns_before", "returns_after", *EFFECTS, "var_after"
     assert [rows[8, 95][name] for name in figures] == [1, 0, 0, None, None, None]
     assert [rows[9, 99][name] for name in figures] == [0, 0, None, None, None, None]
+
+
+def test_a_step_that_all_states_share_travels_to_its_holders_once(spark, monkeypatch):
+    sent = []
+
+    def member_days(book, daily, *values, spread=Book.member_days):
+        sent.append(daily.count())
+        return spread(book, daily, *values)
+
+    monkeypatch.setattr(Book, "member_days", member_days)
+    stored, incoming = bars({1: range(100, 130)}), bars({1: [...] * 29 + [90, 91]})
+    positions = rebalance_equally(net_positions(frame(spark, PORTFOLIO_HOLDINGS, [(1, 7, 1, 1)])))
+    attribute_var_change(*(frame(spark, DAILY_PRICES, b) for b in (stored, incoming)), positions)
+
+    # One step for each stored bar, one for the correction and one for the new bar.
+    assert sum(sent) == 32
