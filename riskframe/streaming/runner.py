@@ -123,10 +123,12 @@ class Touched:
         self._literals = [_sql_literal(value) for (value,) in self.keys.take(MAX_LITERALS + 1)]
 
     def read(self, store: Store, table: Table) -> DataFrame:
-        stored = store.read(table, near=self.keys)
+        return self.among(store.read(table, near=self.keys))
+
+    def among(self, rows: DataFrame) -> DataFrame:
         if 0 < len(self._literals) <= MAX_LITERALS:
-            return stored.where(f"{self.key} IN ({', '.join(self._literals)})")
-        return stored.join(self.keys, self.key, "left_semi")
+            return rows.where(f"{self.key} IN ({', '.join(self._literals)})")
+        return rows.join(self.keys, self.key, "left_semi")
 
 
 def _sql_literal(value: int | str) -> str:

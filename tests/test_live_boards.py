@@ -227,3 +227,15 @@ def test_a_forecast_log_without_summaries_carries_on(spark, store, deliver):
     store.replace(undated, accepted_deliveries(frame(spark, PRICE_FEED, feed[:-1])))
     forecasts.start_forecast_board(store, deliver(PRICE_FEED, feed[-1:]), store).awaitTermination()
     assert_forecast_board(store, feed)
+
+
+def test_steps_that_only_some_members_take_are_not_stored(spark, store, deliver, tmp_path):
+    holdings = [(n, 7, n, 0.25) for n in (2, 3, 5)]
+    closes = {n: [100 + d if d % n == 0 or d > 57 else ... for d in range(60)] for n in (2, 3, 5)}
+    store.replace(PORTFOLIO_HOLDINGS, frame(spark, PORTFOLIO_HOLDINGS, holdings))
+
+    risk.start_portfolio_risk(store, deliver(DAILY_PRICES, bars(closes))).awaitTermination()
+
+    # The count of the members, and their one common step.
+    assert rows_on_disk(store, risk.PORTFOLIO_STEPS) == 2
+    assert_portfolio_board(store, tmp_path / "all", holdings, bars(closes))
