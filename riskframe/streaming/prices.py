@@ -19,7 +19,6 @@ from riskframe.schemas import (
     TICKERS,
     Table,
 )
-from riskframe.session import materialize
 from riskframe.sources.raw_folder import list_raw_files, read_listed, stream_listing
 from riskframe.sources.store import Store
 from riskframe.streaming.runner import start_job
@@ -31,6 +30,7 @@ def _delivery_type(measures: tuple[str, ...]) -> str:
 
 
 # The first and last delivery seen of each bar, and whether it was the stream that stored the bar.
+# A batch appends a row for each of its bars, which takes in what the bar's earlier rows say.
 DELIVERED_BARS = Table(
     "delivered_bars",
     {
@@ -40,11 +40,14 @@ DELIVERED_BARS = Table(
         "last": _delivery_type(upsert.UPDATED_ON_MATCH),
         "from_feed": "boolean",
     },
-    key=BAR,
+    file_order=BAR,
     grouped_by="symbol",
     dated_by="price_date",
 )
 
+# Once a bar has this many rows there, the next one replaces them.
+MAX_LOGGED_ROWS = 4
+
 LOADED_FILES = Table(
     "loaded_files",
     {
@@ -102,20 +105,20 @@ def ingest_report(store: Store) -> DataFrame:
 
 
 def _merge_deliveries(draft: Store, batch: DataFrame) -> None:
-    accepted = upsert.as_ends(ingest.clean_feed(draft, batch), DELIVERY_ORDER)
-    arrived = materialize(upsert.outermost_ends(accepted))
+    arrived = upsert.as_ends(ingest.clean_feed(draft, batch), DELIVERY_ORDER)
     ingest.register_tickers(draft, arrived)
 
     earlier = draft.read_keys(DELIVERED_BARS, arrived.select(*BAR))
     ends = upsert.outermost_ends(
         arrived.unionByName(earlier, allowMissingColumns=True),
         F.max("from_feed").alias("from_feed"),
+        (F.count("from_feed") >= MAX_LOGGED_ROWS).alias("is_crowded"),
     )
     # A bar that came from the feed follows its first delivery, which may only now have arrived.
     merged = ingest.merge_bars(draft, upsert.with_measures(ends), overwrite=F.col("from_feed"))
-    seen_before = merged.where("from_feed IS NOT NULL").select(*BAR)
+    crowded = merged.where("is_crowded").select(*BAR)
     from_feed = F.expr("coalesce(from_feed, outcome = 'inserted')")
-    draft.replace_keys(DELIVERED_BARS, seen_before, merged.withColumn("from_feed", from_feed))
+    draft.replace_keys(DELIVERED_BARS, crowded, merged.withColumn("from_feed", from_feed))
 
 
 def _sweep(draft: Store, raw_dir: str) -> float:
