@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions import measures
-from riskframe.operators.tickers import valid_symbols
+from riskframe.operators.tickers import are_few, valid_symbols
 from riskframe.schemas import MAX_SYMBOL_LENGTH, MEASURES, PRICE_COLUMNS
 
 BAR = ("symbol", "price_date")
@@ -33,8 +33,11 @@ def latest_deliveries(feed: DataFrame) -> DataFrame:
 def select_universe(feed: DataFrame, symbols: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """The latest delivery of each bar of ``symbols`` from ``start`` up to but excluding ``end``."""
     in_range = feed.where((F.col("price_date") >= start) & (F.col("price_date") < end))
-    # After the aggregate no symbol is hot. Spark moves the join before it if it can broadcast.
-    return latest_deliveries(in_range).join(valid_symbols(symbols), "symbol", "left_semi")
+    wanted = valid_symbols(symbols)
+    if are_few(symbols):
+        return latest_deliveries(in_range.join(F.broadcast(wanted), "symbol", "left_semi"))
+    # A join that shuffles has to follow the aggregate, after which no symbol is hot.
+    return latest_deliveries(in_range).join(wanted, "symbol", "left_semi")
 
 
 def adjust_ohlc(feed: DataFrame) -> DataFrame:
