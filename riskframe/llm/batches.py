@@ -1,5 +1,7 @@
 """Arrow and NumPy helpers for the code that runs inside tasks."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -93,5 +95,7 @@ def hash_words(words: pa.Array) -> np.ndarray:
 
 
 def release_memory() -> None:
-    """Give back what Arrow keeps for reuse, since NumPy cannot take it over."""
+    """Give back what Arrow and the C library keep for reuse, since neither can use the other's."""
     pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(ctypes.pythonapi, "malloc_trim"):
+        ctypes.pythonapi.malloc_trim(ctypes.c_size_t(0))

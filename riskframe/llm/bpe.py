@@ -10,7 +10,6 @@ once for each prefix, however many words share it, and in time linear in the len
 import math
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 from os.path import commonprefix
 
@@ -103,7 +102,9 @@ class MergeRules:
         self._number = {token: number for number, token in enumerate(tokens)}
         self._merged = {pair: number for number, pair in enumerate(halves) if pair}
         self._longest = {token[-3:]: len(token) for token in sorted(tokens, key=len)}
-        self._may_follow = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
+        # Keyed by one number a pair. A cache around a method would refer back to these rules, and
+        # so keep them in a reused worker long after their task.
+        self._verdicts: dict[int, bool] = {}
 
     @classmethod
     def from_model(cls, model: dict) -> "MergeRules":
@@ -126,7 +127,8 @@ class MergeRules:
 
     def encode_trie(self, trie: WordTrie) -> dict[str, list[int]]:
         """The ids of every word in the trie."""
-        number, longest, may_follow = self._number.get, self._longest.get, self._may_follow
+        number, longest, verdict = self._number.get, self._longest.get, self._verdicts.get
+        n_tokens = len(self.tokens)
         encoded: dict[str, list[int]] = {}
         # The last token of each prefix of the path walked, by the length of the prefix.
         last: list[int] = [-1]
@@ -139,7 +141,10 @@ class MergeRules:
                 reach = longest(prefix[end - 3 : end], 2) if end > 3 else 3
                 for start in range(end - reach if end > reach else 0, end):
                     token = number(prefix[start:end])
-                    if token is not None and (start == 0 or may_follow(last[start], token)):
+                    if token is None:
+                        continue
+                    fits = start == 0 or verdict(last[start] * n_tokens + token)
+                    if fits or (fits is None and self._may_follow(last[start], token)):
                         last.append(token)
                         break
             if node.word is not None:
@@ -156,14 +161,20 @@ class MergeRules:
             end -= len(self.tokens[token])
         return ids[::-1]
 
+    def _may_follow(self, left: int, right: int) -> bool:
+        if len(self._verdicts) >= _REMEMBERED_PAIRS:
+            self._verdicts.clear()
+        verdict = self._verdicts[left * len(self.tokens) + right] = self._stay_apart(left, right)
+        return verdict
+
     def _stay_apart(self, left: int, right: int, until: float = math.inf) -> bool:
         """Whether no merge numbered below ``until`` would join the two tokens' facing edges.
 
         Their own merges are undone from the newest on, which shows each pair that ever faced each
         other. Of two equal merges the one further left comes first.
         """
-        while self._merged.get((left, right), math.inf) >= until:
-            if max(left, right) < _N_BYTES:
+        while self._merged.get((left, right), until) >= until:
+            if left < _N_BYTES and right < _N_BYTES:
                 return True
             if left > right:
                 until, left = left, self.halves[left][1]

@@ -19,8 +19,8 @@ from riskframe.llm.batches import (
     binary_array,
     byte_view,
     list_array,
+    offsets_of,
     release_memory,
-    runs,
     text_blocks,
 )
 
@@ -97,14 +97,9 @@ def encode_by_pieces(
     """The ids of each of the non-null texts, in order. No cut falls in or before an added token."""
     protected = [token.encode() for token in added]
     for texts in text_blocks(batches, BLOCK_BYTES):
-        data, text_starts = byte_view(texts)
-        pieces, first_piece = _pieces(data, text_starts, protected)
         release_memory()
-        ids_of_piece = _encode_distinct(pieces.dictionary.cast(pa.string()), encode)
-        for start, stop in runs(np.diff(text_starts), SLICE_BYTES):
-            firsts = first_piece[start : stop + 1]
-            packed, starts = byte_view(ids_of_piece.take(pieces.indices[firsts[0] : firsts[-1]]))
-            yield list_array(packed.view(np.int32), starts[firsts - firsts[0]] // _ID_BYTES)
+        yield from _encode_block(texts, encode, protected)
+    release_memory()
 
 
 def rejoined(pieces: pa.StringArray, added: Iterable[str], run_pieces: int) -> list[str]:
@@ -117,17 +112,30 @@ def rejoined(pieces: pa.StringArray, added: Iterable[str], run_pieces: int) -> l
     return binary_array(data, starts[~is_safe]).cast(pa.string()).to_pylist()
 
 
-def _pieces(
-    data: np.ndarray, text_starts: np.ndarray, protected: list[bytes]
-) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The pieces of some texts, and the number of each text's first one."""
-    cuts = []
-    for start, stop in runs(np.diff(text_starts), SLICE_BYTES):
-        low, starts = text_starts[start], text_starts[start : stop + 1]
-        cuts.append(np.int32(low + _cuts(data[low : starts[-1]], starts - low, protected)[:-1]))
-    cuts = np.concatenate([*cuts, [len(data)]], dtype=np.int32)
-    first_piece = np.searchsorted(cuts, np.int32(text_starts))
-    return binary_array(data, cuts).dictionary_encode(), first_piece
+def _encode_block(
+    texts: pa.Array, encode: PieceEncoder, protected: list[bytes]
+) -> Iterator[pa.ListArray]:
+    """The ids, a slice at a time. Only each slice's distinct pieces meet those of the others."""
+    slices = (_pieces(some, protected) for some in text_blocks([texts], SLICE_BYTES))
+    pieces, occurrences, first_pieces = zip(*slices)
+    slice_starts = offsets_of(list(map(len, pieces)))
+    pieces = pa.concat_arrays(pieces)
+    release_memory()
+    pieces = pieces.dictionary_encode()
+    release_memory()
+    ids_of_piece = _encode_distinct(pieces.dictionary.cast(pa.string()), encode)
+    for start, used, firsts in zip(slice_starts, occurrences, first_pieces):
+        packed, starts = byte_view(ids_of_piece.take(pieces.indices[start:].take(used)))
+        yield list_array(packed.view(np.int32), starts[firsts] // _ID_BYTES)
+
+
+def _pieces(texts: pa.Array, protected: list[bytes]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct pieces, each occurrence's index among them, and each text's first occurrence."""
+    data, text_starts = byte_view(texts)
+    cuts = _cuts(data, text_starts, protected)
+    pieces = binary_array(data, cuts).dictionary_encode()
+    indices = pieces.indices.to_numpy().astype(np.min_scalar_type(len(pieces.dictionary)))
+    return pieces.dictionary, indices, np.searchsorted(cuts, text_starts)
 
 
 def _cuts(data: np.ndarray, text_starts: np.ndarray, protected: list[bytes]) -> np.ndarray:

@@ -1,10 +1,15 @@
 """Trie-based BPE against the tokenizers library and against merging pairs one by one."""
 
+import gc
 import hashlib
 import itertools
 import json
 import random
+import tracemalloc
+import weakref
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from riskframe.llm import bpe, pieces, queries
@@ -94,3 +99,37 @@ def test_a_tokenizer_that_normalises_is_refused(tmp_path):
     path.write_text(json.dumps(pieces.read_tokenizer() | {"normalizer": {"type": "Lowercase"}}))
     with pytest.raises(ValueError, match="not a plain byte-level"):
         pieces.read_tokenizer(str(path))
+
+
+def test_merge_rules_are_freed_without_waiting_for_the_garbage_collector():
+    spellings = [*pieces.byte_alphabet(), "ab"]
+    model = {"vocab": {token: id_ for id_, token in enumerate(spellings)}, "merges": ["a b"]}
+    trie = bpe.WordTrie()
+    trie.insert("abab")
+    gc.disable()
+    try:
+        rules = bpe.MergeRules.from_model(model)
+        assert rules.encode_trie(trie) == {"abab": [256, 256]}
+        rules = weakref.ref(rules)
+        assert rules() is None
+    finally:
+        gc.enable()
+
+
+def test_a_block_is_encoded_in_less_than_an_offsets_size_for_each_piece(monkeypatch):
+    def one_id_each(distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return np.zeros(len(distinct)), np.arange(len(distinct) + 1)
+
+    def n_ids(texts: pa.Array) -> int:
+        return sum(len(ids.values) for ids in pieces.encode_by_pieces([texts], one_id_each, []))
+
+    monkeypatch.setattr(pieces, "SLICE_BYTES", 1 << 15)
+    texts = pa.array([" to be" * 500] * 1_000)
+    assert n_ids(texts[:1]) == 1_000
+    tracemalloc.start()
+    try:
+        assert n_ids(texts) == 1_000_000
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 4_000_000
