@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.session import materialize, task_count
+from riskframe.sources.file_streams import stream_files
 from riskframe.sources.files import Folder, open_with_arrow
 from riskframe.sources.listing import list_files
 
@@ -28,6 +29,9 @@ _STREAM_SCHEMA = "path string, modificationTime timestamp, length long, content
 _UNSAFE_IN_NAME = re.compile(r"\A[._]|_(?=COPYING_\Z)|[\x00-\x1f%/:\\*?\[\]{}]")
 _BATCH_BYTES = 16 << 20
 
+# The stream opens no file. Charging 4 MB for each, Spark would give a task only 32 names.
+_NAMES_ONLY = {"spark.sql.files.openCostInBytes": 4_096}
+
 # A name that no file can have is replaced by its hash, and becomes the first line of the file.
 _LONGEST_NAME_BYTES = 240
 _STAND_IN = re.compile("%LONG-[0-9a-f]{64}")
@@ -51,10 +55,8 @@ def list_raw_files(spark: SparkSession, raw_dir: str, only_unstreamed: bool = Fa
 
 def stream_listing(spark: SparkSession, raw_dir: str, files_per_batch: int) -> DataFrame:
     """A listing of each file of the folder once, as it appears, unless it is hidden or empty."""
-    reader = spark.readStream.format("binaryFile").schema(_STREAM_SCHEMA)
-    # Spark would otherwise pass over a file whose time stamp is a week behind the newest one.
-    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    arrivals = reader.load(Folder(spark, raw_dir).url)
+    url = Folder(spark, raw_dir).url
+    arrivals = stream_files(spark, url, "binaryFile", _STREAM_SCHEMA, files_per_batch, _NAMES_ONLY)
     return arrivals.select(F.substring_index("path", "/", -1).alias("stored_name"))
 
 

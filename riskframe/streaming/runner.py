@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskframe.schemas import Table
 from riskframe.session import scratch_folder, task_count
+from riskframe.sources.file_streams import LOOKUP_TASKS_SETTING, stream_files
 from riskframe.sources.files import Folder
 from riskframe.sources.partitions import period_start
 from riskframe.sources.store import Store
@@ -24,23 +25,16 @@ MAX_LITERALS = 2_000
 # A batch adds a folder to each partition of a log that it touches; they are merged this often.
 COMPACTION_BATCHES = 16
 
-# Left alone, Spark looks up each file of a batch in a task of its own, and shuffles a batch into
-# 200 partitions even on one machine.
-_WIDTH_SETTINGS = (
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism",
-    "spark.sql.shuffle.partitions",
-)
+# Left alone, Spark lists each folder that a batch reads in a task of its own, and shuffles a batch
+# into 200 partitions even on one machine.
+_WIDTH_SETTINGS = (LOOKUP_TASKS_SETTING, "spark.sql.shuffle.partitions")
 
 
 def read_stream(
     spark: SparkSession, inbox: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
     """The rows of the Parquet files that appear in ``inbox``, with the table's declared schema."""
-    # Spark would otherwise pass over a file whose time stamp is a week behind the newest one.
-    reader = spark.readStream.schema(table.ddl).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(inbox)
+    return stream_files(spark, inbox, "parquet", table.ddl, files_per_batch or None)
 
 
 def replay(rows: DataFrame, table: Table, batches: int = REPLAY_BATCHES) -> DataFrame:
